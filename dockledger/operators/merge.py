@@ -1,0 +1,116 @@
+"""``MERGE INTO`` for plain Parquet: bring a stored table up to date without reloading it.
+
+A merge scans the table's key columns and rewrites only the files that hold a replaced row.
+Rewritten rows are clustered by key, so settled orders end up in files that no later batch touches.
+Every function here can be repeated, or stopped and run again, with the same result.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dockledger.operators.dedupe import OnePerKey
+from dockledger.operators.totals import summed
+from dockledger.storage.versioned import FILE_OF_ROW, VersionedTable
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold a frame for one batch. Filling the cache first tells the optimizer its true size."""
+    frame.persist()
+    try:
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def _other(key: Sequence[str]) -> list[str]:
+    return [f"{name} AS _other_{name}" for name in key]
+
+
+def _same(key: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in key))
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return [row[0] for row in rows.select("_file").dropna().distinct().collect()]
+
+
+def insert_new(table: VersionedTable, rows: DataFrame, key: Sequence[str], **progress: Any) -> None:
+    """Add those of ``rows``, one per key, whose key is not stored yet. No file is rewritten."""
+    base = table.version()
+    if base.files:
+        stored = table.read_files(base.files).selectExpr(*_other(key))
+        rows = rows.join(stored, _same(key), "left_anti")
+    table.commit(base, rows, **progress)
+
+
+def upsert(table: VersionedTable, rows: DataFrame, rule: OnePerKey, **progress: Any) -> None:
+    """Leave for each key the row that wins by ``rule``, whether it is stored or among ``rows``."""
+    base = table.version()
+    winners = rule.pick(rows.selectExpr(*table.columns))
+    if not base.files:
+        table.commit(base, winners, **progress)
+        return
+
+    rank = f"struct({', '.join(rule.order)})"
+    wins = f"_file IS NULL OR {rank} {'>' if rule.highest else '<'} _stored_rank"
+    stored = table.read_files(base.files).selectExpr(
+        *_other(rule.key), f"{rank} AS _stored_rank", f"{FILE_OF_ROW} AS _file"
+    )
+    with cached(winners) as incoming:
+        rivals = stored.join(incoming, _same(rule.key), "left_semi")
+        with cached(incoming.join(rivals, _same(rule.key), "left").where(wins)) as accepted:
+            if accepted.isEmpty():
+                table.commit(base, **progress)
+                return
+            retired = _files_of(accepted)
+            merged = table.read_files(retired).unionByName(accepted.selectExpr(*table.columns))
+            table.commit(base, rule.pick(merged.repartitionByRange(*rule.key)), retired, **progress)
+
+
+def replace_keys(table: VersionedTable, keys: DataFrame, rows: DataFrame, **progress: Any) -> None:
+    """Take out the stored rows that match a row of ``keys`` and put ``rows`` in their place."""
+    base = table.version()
+    key = keys.columns
+    retired: list[str] = []
+    if base.files:
+        others = keys.selectExpr(*_other(key))
+        stored = table.read_files(base.files).selectExpr(*key, f"{FILE_OF_ROW} AS _file")
+        retired = _files_of(stored.join(others, _same(key), "left_semi"))
+        staying = table.read_files(retired).join(others, _same(key), "left_anti")
+        rows = staying.unionByName(rows.selectExpr(*table.columns)).repartitionByRange(*key)
+    table.commit(base, rows, retired, **progress)
+
+
+def refresh_totals(
+    summary: VersionedTable,
+    source: VersionedTable,
+    key: Sequence[str],
+    contributions: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Bring sums over ``source`` up to date from what changed there since the last refresh.
+
+    ``contributions`` maps source rows to the summary's columns and keeps their ``sign``. Written
+    rows are added and retired rows subtracted; a group whose totals all return to 0 disappears,
+    so one of them should count rows.
+    """
+    base, latest = summary.version(), source.version()
+    seen = base.progress.get("source_version", 0)
+    if seen == latest.number:
+        return
+    totals = [name for name in summary.columns if name not in key]
+    changes = contributions(source.changes(source.version(seen), latest))
+    signed = changes.selectExpr(*key, *(f"IF(sign > 0, {n}, -{n}) AS {n}" for n in totals))
+    refreshed = (
+        summary.read_files(base.files)
+        .unionByName(signed)
+        .groupBy(*key)
+        .agg(*summed(*totals))
+        .where(" OR ".join(f"{name} != 0" for name in totals))
+    )
+    summary.commit(base, refreshed, base.files, source_version=latest.number)

@@ -1,0 +1,95 @@
+"""A Parquet table that changes one whole step at a time."""
+
+import uuid
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockledger.schemas import column_names
+from dockledger.storage.files import Journal, Location
+
+# The file a row was read from, spelt as in ``Version.files``.
+FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -2)"
+
+
+@dataclass(frozen=True)
+class Version:
+    """The files that make up the table at one moment, and how far its loader had come."""
+
+    number: int = 0
+    files: list[str] = field(default_factory=list)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+
+class VersionedTable:
+    """Parquet files plus a journal that says which of them are current.
+
+    A step writes new files and then adds one journal entry. A job that stops before the entry
+    leaves the table as it was, and readers never see half a step. One job writes at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ddl: str):
+        self.spark = spark
+        self.columns = column_names(ddl)
+        self._ddl = ddl
+        self._data = f"{folder}/data"
+        self._journal = Journal(spark, f"{folder}/versions")
+
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or an earlier one. Version 0 is the empty table."""
+        number = self._journal.length() if number is None else number
+        return Version(**self._journal.entry(number)) if number else Version()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_files(self.version().files)
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        if not files:
+            return self.spark.createDataFrame([], self._ddl).limit(0)
+        paths = [f"{self._data}/{name}" for name in sorted(files)]
+        return self.spark.read.schema(self._ddl).parquet(*paths)
+
+    def changes(self, old: Version, new: Version) -> DataFrame:
+        """Rows written (``sign`` 1) and retired (``sign`` -1) between two versions."""
+        before, after = set(old.files), set(new.files)
+        written = self.read_files(after - before).selectExpr("*", "1 AS sign")
+        return written.unionByName(self.read_files(before - after).selectExpr("*", "-1 AS sign"))
+
+    def commit(
+        self,
+        base: Version,
+        rows: DataFrame | None = None,
+        retire: Collection[str] = (),
+        **progress: Any,
+    ) -> None:
+        """Follow ``base`` with a version that gains ``rows`` and loses the files in ``retire``.
+
+        ``progress`` is recorded in the same step, so it can never disagree with the rows.
+        """
+        files = set(base.files).difference(retire)
+        if rows is not None:
+            step = uuid.uuid4().hex
+            rows.selectExpr(*self.columns).write.parquet(f"{self._data}/{step}")
+            files.update(self._files_of(step))
+        version = Version(base.number + 1, sorted(files), base.progress | progress)
+        self._journal.add(version.number, asdict(version))
+
+    def retired_files(self, keep_versions: int = 2) -> list[str]:
+        """Paths that none of the latest versions reads, for a retention job to expire.
+
+        Ask while no job is writing: the files of an unfinished step are listed too.
+        """
+        latest = self._journal.length()
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        in_use = {name for number in kept for name in self.version(number).files}
+        steps = Location(self.spark, self._data).names()
+        written = (name for step in steps for name in self._files_of(step))
+        return [f"{self._data}/{name}" for name in written if name not in in_use]
+
+    def _files_of(self, step: str) -> list[str]:
+        names = Location(self.spark, f"{self._data}/{step}").names()
+        return [f"{step}/{name}" for name in names if name.endswith(".parquet")]
