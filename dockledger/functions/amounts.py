@@ -11,17 +11,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
-MEASURE = "decimal(38,12)"
+
+
+def _decimal(value: str, places: int) -> Column:
+    """A cast from double goes by way of text, so values of up to 15 digits are scaled instead."""
+    return F.expr(f"""
+        IF(abs({value}) < 1e{15 - places}D,
+           bigint(rint(({value}) * 1e{places}D)) * 1e-{places}BD,
+           CAST({value} AS DECIMAL(38, {places})))""")
+
+
+def money(amount: str) -> Column:
+    """An amount of whole cents as a decimal."""
+    return _decimal(amount, 2)
+
+
+def measure(value: str) -> Column:
+    """A quantity or fraction as a decimal of twelve places."""
+    return _decimal(value, 12)
 
 
 def money_sum(amount: str) -> Column:
     """The exact sum of amounts that are whole cents."""
-    return F.expr(f"sum(CAST({amount} AS {MONEY}))")
+    return F.sum(money(amount))
 
 
 def measure_sum(value: str) -> Column:
-    """The exact sum of quantities or fractions, each taken to twelve places."""
-    return F.expr(f"sum(CAST({value} AS {MEASURE}))")
+    """The exact sum of quantities or fractions."""
+    return F.sum(measure(value))
 
 
 def as_double(value: str) -> Column:
@@ -29,6 +46,11 @@ def as_double(value: str) -> Column:
     return F.expr(f"CAST({value} AS DOUBLE)")
 
 
+def or_zero(value: str) -> Column:
+    """Like :func:`as_double`, with 0 for a sum of nothing."""
+    return F.expr(f"coalesce(CAST({value} AS DOUBLE), 0D)")
+
+
 def ratio(numerator: str, denominator: str) -> Column:
     """The unrounded quotient as a double; null where the denominator is 0 or null."""
     return F.expr(f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))")

@@ -3,6 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# RFC 4180: inner quotes are doubled, a backslash is an ordinary character, spaces are kept.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 # A field has no double quote, or stands wholly in double quotes with inner ones doubled.
 # Possessive repeats keep the match linear, and off the stack, however long the line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'

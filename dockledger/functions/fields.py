@@ -35,8 +35,6 @@ MISSING_TOKENS = (
 )
 
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-# Nearly every number is this plain. It cannot overflow, so it is converted once, unchecked.
-_PLAIN_NUMBER = r"\A[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
 _WHOLE = r"\A *+[+-]?[0-9]{1,9}+(?:\.0*+)? *+\z"
 _DATE = r"\A[1-9][0-9]{3}-[0-9]{1,2}+-[0-9]{1,2}+\z"
 
@@ -45,19 +43,25 @@ def _is_given(name: str) -> str:
     return f"{name} NOT IN {sql_list(MISSING_TOKENS)}"
 
 
+def _number(name: str) -> str:
+    """Nearly every number is a short run of digits with at most a point, and skips the pattern.
+
+    Of the texts that start with a digit, only those can still be cast with ``e0`` appended.
+    """
+    return f"""coalesce(
+        CASE WHEN {name} >= '0' AND {name} < ':' AND octet_length({name}) < 300
+             THEN TRY_CAST({name} || 'e0' AS DOUBLE) END,
+        CASE WHEN {name} RLIKE r'{_NUMBER}' AND abs(TRY_CAST({name} AS DOUBLE)) < double('inf')
+             THEN TRY_CAST({name} AS DOUBLE) END)"""
+
+
 def _value(name: str, kind: Kind) -> str:
-    number = f"CAST({name} AS DOUBLE)"
-    branches = {
-        Kind.TEXT: f"WHEN {_is_given(name)} THEN {name}",
-        Kind.NUMBER: (
-            f"WHEN {name} RLIKE r'{_PLAIN_NUMBER}' THEN {number} "
-            f"WHEN {name} RLIKE r'{_NUMBER}' "
-            f"THEN IF(abs({number}) < double('inf'), {number}, NULL)"
-        ),
-        Kind.WHOLE: f"WHEN {name} RLIKE r'{_WHOLE}' THEN CAST({number} AS INT)",
-        Kind.DATE: f"WHEN {name} RLIKE r'{_DATE}' THEN TRY_CAST({name} AS DATE)",
-    }
-    return f"CASE {branches[kind]} END"
+    return {
+        Kind.TEXT: f"CASE WHEN {_is_given(name)} THEN {name} END",
+        Kind.NUMBER: _number(name),
+        Kind.WHOLE: f"CASE WHEN {name} RLIKE r'{_WHOLE}' THEN int(double({name})) END",
+        Kind.DATE: f"CASE WHEN {name} RLIKE r'{_DATE}' THEN TRY_CAST({name} AS DATE) END",
+    }[kind]
 
 
 def _is_unreadable(name: str, kind: Kind) -> str:

@@ -18,6 +18,15 @@ class OnePerKey:
     order: tuple[str, ...]
     highest: bool = False
 
+    @property
+    def standing(self) -> str:
+        """A row's place in the order, as one comparable value."""
+        return f"struct({', '.join(self.order)})"
+
+    def beats(self, rival: str) -> str:
+        """The condition that a row wins outright against one whose standing is ``rival``."""
+        return f"{self.standing} {'>' if self.highest else '<'} {rival}"
+
     def pick(self, rows: DataFrame, eligible: str = "true") -> DataFrame:
         """Keep the winner of each key among the rows that meet the ``eligible`` condition.
 

@@ -1,6 +1,6 @@
 """From raw inventory rows and monthly counts to cleaned stock figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.amounts import round_half_even
@@ -52,3 +52,14 @@ def clean_counts(raw_snapshots: DataFrame) -> DataFrame:
 def clean_snapshots(raw_snapshots: DataFrame) -> DataFrame:
     """One count per product and day: the one that arrived last."""
     return LAST_RECOUNT.pick(clean_counts(raw_snapshots))
+
+
+def with_spell_end(snapshots: DataFrame) -> DataFrame:
+    """Add ``ended_on``: the day of the product's first count, from this one on, that is not below.
+
+    The counts of one unbroken spell below the reorder level share it; it is null while the spell
+    lasts. A product has one snapshot a day at most, so the calendar bounds the window.
+    """
+    latest_first = Window.partitionBy("product_id").orderBy(F.desc("snapshot_date"))
+    recovery = F.expr("min(IF(below_reorder = 0, snapshot_date, NULL))").over(latest_first)
+    return snapshots.withColumn("ended_on", recovery)

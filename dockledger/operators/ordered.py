@@ -5,72 +5,86 @@ into *slices* of even size, and the window runs within a slice. Only a slice's f
 begun in an earlier one, so what must be carried over is at most one row per shuffle partition.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockledger.storage.scratch import materialize
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 
-def slice_in_order(
-    rows: DataFrame, within: Sequence[str], order: Sequence[str | Column]
-) -> DataFrame:
-    """Add the :data:`SLICE` column. Range bounds come from a sample, so the result is stored."""
-    return materialize(
-        rows.repartitionByRange(*within, *order).withColumn(SLICE, F.spark_partition_id())
-    )
+@dataclass(frozen=True)
+class Ordering:
+    """An order of rows within groups. With no ``within`` columns, all rows are one group."""
 
+    within: tuple[str, ...]
+    order: tuple[str | Column, ...]
 
-def _group(within: Sequence[str]) -> Column:
-    """The group as one value that compares equal also where its columns are null."""
-    return F.struct(*within) if within else F.lit(True)
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows for the other methods. The cuts come from a sample, so this stores them."""
+        ranges = rows.repartitionByRange(*self.within, *self.order)
+        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
+    def running_totals(self, sliced: DataFrame, **totals: str) -> DataFrame:
+        """Add, for each ``name=expression``, its sum over the group up to and including the row.
 
-def running_totals(
-    rows: DataFrame,
-    within: Sequence[str],
-    order: Sequence[str | Column],
-    totals: Mapping[str, str],
-) -> DataFrame:
-    """Add, for each ``name: expression``, its sum over the group up to and including the row.
+        The order must leave no ties and the expressions must not be null. The sum of ``1`` is the
+        row's position.
+        """
+        earlier = (
+            Window.partitionBy("_group").orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        )
+        before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
+        carried = (
+            sliced.groupBy(_SLICE, self._group().alias("_group"))
+            .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
+            .withColumns({"_carried": before, "_earlier_slices": F.count("*").over(earlier)})
+            .where("_earlier_slices > 0")
+            .select(_SLICE, "_group", "_carried")
+        )
+        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        continues = F.col("_group") == self._group()
+        local = {name: F.expr(f"sum({term})").over(so_far) for name, term in totals.items()}
+        whole = {
+            name: F.when(continues, F.expr(f"{name} + _carried.{name}")).otherwise(F.col(name))
+            for name in totals
+        }
+        return (
+            sliced.withColumns(local)
+            .join(F.broadcast(carried), _SLICE, "left")
+            .withColumns(whole)
+            .drop(_SLICE, "_group", "_carried")
+        )
 
-    ``order`` must leave no ties within a group and the expressions must not be null. The sum of
-    ``1`` is the row's position. With no ``within`` columns the whole frame is one group.
-    """
-    sliced = slice_in_order(rows, within, order)
-    earlier = Window.partitionBy("_group").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(SLICE, _group(within).alias("_group"))
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
-        .select(
-            SLICE,
-            "_group",
-            F.count("*").over(earlier).alias("_earlier_slices"),
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_carried"),
+    def with_previous(self, sliced: DataFrame, *values: str) -> DataFrame:
+        """Add ``previous``: a struct of ``values`` from the preceding row, null on a group's first.
+
+        The order must be ascending. The result, or any subset of it, is still sliced.
+        """
+        value = F.struct(*values)
+        last_row = F.max(F.struct(self._group().alias("group"), *self.order, value.alias("value")))
+        carried = (
+            sliced.groupBy(_SLICE)
+            .agg(last_row.alias("_last"))
+            .select(_SLICE, F.lag("_last").over(Window.orderBy(_SLICE)).alias("_carried"))
         )
-        .where("_earlier_slices > 0")
-    )
-    so_far = (
-        Window.partitionBy(SLICE, *within)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = sliced.withColumns(
-        {name: F.expr(f"sum({term})").over(so_far) for name, term in totals.items()}
-    )
-    continues = F.col("_group") == _group(within)
-    whole = {
-        name: F.when(continues, F.expr(f"{name} + _carried.{name}")).otherwise(F.col(name))
-        for name in totals
-    }
-    return (
-        local.join(F.broadcast(carried), SLICE, "left")
-        .withColumns(whole)
-        .selectExpr(*rows.columns, *totals)
-    )
+        continued = F.when(F.col("_carried.group") == self._group(), F.col("_carried.value"))
+        return (
+            sliced.withColumn("previous", F.lag(value).over(self._in_slice()))
+            .join(F.broadcast(carried), _SLICE, "left")
+            .withColumn("previous", F.coalesce("previous", continued))
+            .drop("_carried")
+        )
+
+    def _group(self) -> Column:
+        """The group as one value that compares equal also where its columns are null."""
+        return F.struct(*self.within) if self.within else F.lit(True)
+
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(_SLICE, *self.within).orderBy(*self.order)
 
 
 def rank_descending(rows: DataFrame, within: Sequence[str], value: str, name: str) -> DataFrame:
@@ -79,30 +93,9 @@ def rank_descending(rows: DataFrame, within: Sequence[str], value: str, name: st
     Ties are counted first, so any number of them is fine. ``rows`` is read twice, and ``within``
     and ``value`` must not be null.
     """
-    ties = rows.groupBy(*within, value).agg(F.expr("count(*) AS _tied"))
-    ranks = running_totals(ties, within, [F.desc(value)], {"_through": "_tied"}).selectExpr(
+    highest_first = Ordering(tuple(within), (F.desc(value),))
+    ties = highest_first.slice(rows.groupBy(*within, value).agg(F.expr("count(*) AS _tied")))
+    ranks = highest_first.running_totals(ties, _through="_tied").selectExpr(
         *within, value, f"CAST(_through - _tied + 1 AS INT) AS {name}"
     )
     return rows.join(ranks, [*within, value])
-
-
-def with_previous(
-    sliced: DataFrame, within: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``: a struct of ``values`` from the group's preceding row, null on its first.
-
-    Takes the result of :func:`slice_in_order` for the same ascending order, or any subset of it.
-    """
-    value = F.struct(*values)
-    last_rows = sliced.groupBy(SLICE).agg(
-        F.max(F.struct(_group(within).alias("group"), *order, value.alias("value"))).alias("_last")
-    )
-    carried = last_rows.select(SLICE, F.lag("_last").over(Window.orderBy(SLICE)).alias("_carried"))
-    local = F.lag(value).over(Window.partitionBy(SLICE, *within).orderBy(*order))
-    continued = F.when(F.col("_carried.group") == _group(within), F.col("_carried.value"))
-    return (
-        sliced.withColumn("previous", local)
-        .join(F.broadcast(carried), SLICE, "left")
-        .withColumn("previous", F.coalesce("previous", continued))
-        .drop("_carried")
-    )

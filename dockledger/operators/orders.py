@@ -63,6 +63,11 @@ def complete_orders(typed: DataFrame) -> DataFrame:
     )
 
 
+def usable_orders(raw: DataFrame) -> DataFrame:
+    """Every row that has a quantity and a price, cleaned; repeated ids included."""
+    return complete_orders(type_orders(raw).where(IS_USABLE))
+
+
 def kept_orders(raw: DataFrame) -> DataFrame:
     """Cleaned orders without the outlier flag, which takes a pass of its own."""
     return complete_orders(first_usable(type_orders(raw)))
@@ -82,3 +87,13 @@ def orders_table(typed: DataFrame, *extra_columns: str) -> DataFrame:
 def clean_orders(raw: DataFrame, *extra_columns: str) -> DataFrame:
     """The rows of the orders table, from raw rows with a ``row_id`` that gives their order."""
     return orders_table(type_orders(raw), *extra_columns)
+
+
+def regular_demand(orders: DataFrame) -> DataFrame:
+    """The orders to plan stock by: dated, for a product, not cancelled and of a plausible size."""
+    if "is_quantity_outlier" not in orders.columns:
+        orders = flag_quantity_outliers(orders)
+    return orders.where(
+        "product_id IS NOT NULL AND order_date IS NOT NULL "
+        f"AND quantity > 0 AND is_quantity_outlier = 0 AND {IS_NOT_CANCELLED}"
+    )

@@ -9,7 +9,7 @@ DEVIATIONS = 3.0
 def upper_limits(
     rows: DataFrame, value: str, *keys: str, deviations: float = DEVIATIONS
 ) -> DataFrame:
-    """Per key, or in one row for all: ``observations``, ``mean``, ``std`` and ``upper_limit``.
+    """Per key, or for all: ``observations``, ``mean``, ``std``, ``largest`` and ``upper_limit``.
 
     The limit is null where all values are equal. Floating point may put their mean a hair below
     them, and none of them is an outlier.
@@ -19,6 +19,7 @@ def upper_limits(
         F.expr(f"count({value}) AS observations"),
         F.expr(f"avg({value}) AS mean"),
         F.expr(f"stddev_samp({value}) AS std"),
+        F.expr(f"max({value}) AS largest"),
         F.expr(f"IF(max({value}) > min({value}), {limit}, NULL) AS upper_limit"),
     )
 

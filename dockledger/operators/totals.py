@@ -1,39 +1,39 @@
 """The additive measures that every order report is derived from."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.functions.amounts import measure_sum, money_sum
-
-_MEASURES: dict[str, Callable[[], Column]] = {
-    "order_rows": lambda: F.expr("count(*)"),
-    "total_orders": lambda: F.expr("count(order_id)"),
-    "revenue": lambda: money_sum("revenue"),
-    "units": lambda: measure_sum("quantity"),
-    "discounts": lambda: measure_sum("discount"),
-    "late_orders": lambda: F.expr("count_if(is_late = 1)"),
-    "on_time_orders": lambda: F.expr("count_if(is_late = 0)"),
-    "variance_days": lambda: F.expr("sum(delivery_variance)"),
-    "timed_orders": lambda: F.expr("count(delivery_variance)"),
-}
+from dockledger.functions.amounts import as_double, measure_sum, money_sum
 
 
-def measures(*names: str) -> list[Column]:
-    """Aggregates over cleaned orders, by name. All are exact and can be summed further.
+def order_totals(orders: DataFrame, *keys: str | Column) -> DataFrame:
+    """Exact totals of cleaned orders per key. Spark computes only those that the caller selects.
 
     ``order_rows`` counts every order, ``total_orders`` those with an id and ``timed_orders`` those
-    with a known delivery variance. ``revenue``, ``units`` and ``discounts`` are decimal sums.
+    with a known delivery variance. ``revenue``, ``units`` and ``discounts`` are decimal sums, and
+    ``total_revenue`` is the revenue as a double. Each task sums its own rows before the shuffle,
+    so a key may hold any share of them.
     """
-    return [_MEASURES[name]().alias(name) for name in names]
-
-
-def order_totals(orders: DataFrame, keys: Sequence[str | Column], *names: str) -> DataFrame:
-    """The named :func:`measures` per key. Each task sums its own rows before the shuffle."""
-    return orders.groupBy(*keys).agg(*measures(*names))
+    totals = orders.groupBy(*keys).agg(
+        F.expr("count(*) AS order_rows"),
+        F.expr("count(order_id) AS total_orders"),
+        F.expr("count_if(is_late = 1) AS late_orders"),
+        F.expr("count_if(is_late = 0) AS on_time_orders"),
+        F.expr("count(delivery_variance) AS timed_orders"),
+        F.expr("sum(delivery_variance) AS variance_days"),
+        F.expr("sum(greatest(delivery_variance, 0)) AS days_late"),
+        money_sum("revenue").alias("revenue"),
+        measure_sum("quantity").alias("units"),
+        measure_sum("discount").alias("discounts"),
+    )
+    return totals.withColumn("total_revenue", as_double("revenue"))
 
 
 def summed(*names: str) -> list[Column]:
     """Aggregates that add up existing totals under their own names."""
     return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def overall(rows: DataFrame, *names: str) -> Column:
+    """The sums of the named columns over all of ``rows``, as a struct from a scalar subquery."""
+    return rows.agg(*summed(*names)).select(F.struct(*names)).scalar()

@@ -71,6 +71,17 @@ INVENTORY_TABLE = (
     f"row_id bigint, {typed_ddl(INVENTORY_FIELDS)}, below_reorder int, inventory_value double"
 )
 
+# An order in the tables that change row by row, where no flag can depend on all the other orders.
+ORDER_COLUMNS = (
+    f"{typed_ddl(ORDER_FIELDS)}, revenue double, delivery_variance int, is_late int, "
+    "order_yearmonth string"
+)
+
+COUNTS_TABLE = (
+    f"{typed_ddl(INVENTORY_FIELDS)}, below_reorder int, inventory_value double, "
+    "snapshot_date date, row_id bigint"
+)
+
 
 def column_names(ddl: str) -> list[str]:
     """The column names of a flat ``name type, name type`` declaration."""

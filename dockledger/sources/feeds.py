@@ -32,8 +32,8 @@ FEEDS = {
 
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
 
-# About as much compressed text as one core parses in the time it takes to start a stage.
-_BYTES_WORTH_A_TASK = 400 * 1024
+# A lone file of this size is worth many cores, but has too few row groups to be read by them.
+_SIZES_TO_SHARE_OUT = range(768 * 1024, 64 * 1024**2)
 
 
 class Feeds:
@@ -41,7 +41,7 @@ class Feeds:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
 
     def _locate(self, name: str) -> tuple[str, Location]:
         path = f"{self.folder}/{name}.parquet"
@@ -61,7 +61,8 @@ class Feeds:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of its files, in micro-batches of bounded size."""
         path, location = self._locate(name)
-        reader = self.spark.readStream.schema(FEEDS[name])
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(FEEDS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
@@ -71,16 +72,9 @@ class Feeds:
         return self._share_out(reader.parquet(source), location)
 
     def _share_out(self, feed: DataFrame, location: Location) -> DataFrame:
-        """Deal out a feed that came as one file with too few row groups to keep the cores busy.
-
-        Reading fields as values costs several times more than moving their text.
-        """
-        if not location.is_file():
-            return feed
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, location.size() // _BYTES_WORTH_A_TASK)
-        if tasks > 2 and tasks > 2 * location.row_groups():
-            return feed.repartition(tasks, feed.columns[0])
+        """Deal a mid-sized file out to all cores: parsing fields costs more than moving them."""
+        if location.is_file() and location.size() in _SIZES_TO_SHARE_OUT:
+            return feed.repartition(self.spark.sparkContext.defaultParallelism, feed.columns[0])
         return feed
 
     def orders(self) -> DataFrame:

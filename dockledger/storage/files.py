@@ -1,23 +1,24 @@
-"""Small bookkeeping files, reached through the same file system layer as Spark's own reads."""
+"""Folders and marker files, reached through the same file system layer as Spark's own reads."""
 
-import json
 import uuid
-from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def marking_success(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves :data:`SUCCESS_MARKER` in a finished folder, however Spark is set up."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 class Location:
     """A path on HDFS, an object store or a mounted disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._java = spark._jvm
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._class("org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(self._settings)
-
-    def _class(self, name: str) -> Any:
-        return getattr(self._java, name)
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -25,80 +26,46 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def modified_at(self) -> int | None:
+        """When this file was last written, in milliseconds; ``None`` if it does not exist."""
+        if not self.exists():
+            return None
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def size(self) -> int:
-        """The length of the file in bytes."""
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes in this file or below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
-
-    def row_groups(self) -> int:
-        """The number of row groups of this Parquet file, which is how many tasks can read it."""
-        source = self._class("org.apache.parquet.hadoop.util.HadoopInputFile")
-        reader = self._class("org.apache.parquet.hadoop.ParquetFileReader").open(
-            source.fromPath(self._path, self._settings)
-        )
-        try:
-            return reader.getRowGroups().size()
-        finally:
-            reader.close()
-
-    def read_json(self) -> Any:
-        stream = self._system.open(self._path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def create_json(self, content: Any) -> None:
-        """Make the file appear whole or not at all. An existing file is never replaced."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(f"{self._path.toString()} was written by another job")
-
-    def new_temporary_child(self) -> str:
-        """Name a new folder in this one, which is removed when the application ends."""
-        child = self._path.suffix(f"/intermediate-{uuid.uuid4().hex}")
+    def folders_with(self, file_name: str) -> list[str]:
+        """The sorted names of the folders in this one that hold a file called ``file_name``."""
+        found = self._system.globStatus(self._path.suffix(f"/*/{file_name}")) or []
+        return sorted(entry.getPath().getParent().getName() for entry in found)
+
+    def touch(self) -> None:
+        """Create this path as an empty file, unless it exists."""
+        self._system.createNewFile(self._path)
+
+    def new_temporary_child(self, label: str) -> str:
+        """Make a new folder in this one, which is removed again when the application ends."""
+        child = self._path.suffix(f"/{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(child)
         self._system.deleteOnExit(child)
         return child.toString()
 
 
-class Journal:
-    """Numbered JSON entries that are only ever added to; the last one is the current state."""
+class Progress:
+    """The steps of a job that are finished, each recorded by an empty file."""
+
+    _MARKER = "_DONE"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._known_length = 0
-
-    def _file(self, number: int) -> Location:
-        return Location(self._spark, f"{self._folder}/{number:012d}.json")
-
-    def length(self) -> int:
-        """The number of entries, found by doubling steps instead of listing the folder."""
-        step = 1
-        while step:
-            if self._file(self._known_length + step).exists():
-                self._known_length += step
-                step *= 2
-            else:
-                step //= 2
-        return self._known_length
-
-    def entry(self, number: int) -> Any:
-        """The entry with this number, counted from 1."""
-        return self._file(number).read_json()
-
-    def add(self, number: int, entry: Any) -> None:
-        """Write entry ``number``. Fails if another writer got there first."""
-        self._file(number).create_json(entry)
-        self._known_length = number
+
+    def finished(self) -> list[str]:
+        """The names of the recorded steps, sorted."""
+        return Location(self._spark, self._folder).folders_with(self._MARKER)
+
+    def record(self, step: str) -> None:
+        """Record a step. Call this only after all its output is written."""
+        Location(self._spark, f"{self._folder}/{step}/{self._MARKER}").touch()

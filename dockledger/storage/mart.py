@@ -1,20 +1,21 @@
 """The output folder of the batch jobs: Parquet tables for Spark, CSV files for dashboards."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dockledger.functions.csv_text import plain_number
+from dockledger.functions.amounts import money_sum, or_zero
+from dockledger.functions.csv_text import CSV_DIALECT, plain_number
 from dockledger.schemas import INVENTORY_TABLE, ORDERS_TABLE, InputError, column_names
-from dockledger.storage.files import Location
+from dockledger.session import run_together
+from dockledger.storage.files import SUCCESS_MARKER, Location, marking_success
+from dockledger.storage.scratch import new_folder
 
-# RFC 4180: inner quotes are doubled, a backslash is an ordinary character, spaces are kept.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Every output has one of these columns. Its sum is the output's control total.
+_AMOUNT_COLUMNS = ("total_revenue", "monthly_revenue", "revenue", "inventory_value")
 
 
 def write_csv(frame: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -24,18 +25,34 @@ def write_csv(frame: DataFrame, folder: str, mode: str = "errorifexists") -> Non
     gets its header. A small sorted result comes out as a single part.
     """
     numbers = {name: plain_number(f"`{name}`") for name, kind in frame.dtypes if kind == "double"}
-    frame.withColumns(numbers).write.mode(mode).options(**CSV_DIALECT).csv(folder)
+    frame.withColumns(numbers).write.mode(mode).options(**CSV_DIALECT).csv(folder, lineSep="\n")
+
+
+def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per output: ``name``, ``row_count``, ``column_count`` and the exact ``amount``."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        amount = next(column for column in _AMOUNT_COLUMNS if column in rows.columns)
+        return rows.agg(F.expr("count(*) AS row_count"), money_sum(amount).alias("amount")).select(
+            F.lit(name).alias("name"),
+            "row_count",
+            F.lit(len(rows.columns)).alias("column_count"),
+            or_zero("amount").alias("amount"),
+        )
+
+    return reduce(DataFrame.unionByName, (totals(name, rows) for name, rows in outputs.items()))
 
 
 class Mart:
     """Named tables in ``<folder>/tables`` and named CSV exports in ``<folder>/csv``.
 
-    Writing a name replaces that output and touches nothing else in the folder.
+    Writing a name replaces that output and touches nothing else in the folder. Without a folder
+    the mart is a temporary one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = (folder or new_folder(spark)).rstrip("/")
 
     def _path(self, section: str, name: str) -> str:
         if not name.isidentifier():
@@ -53,8 +70,8 @@ class Mart:
     ) -> DataFrame:
         """Store ``rows`` under ``name`` and return the stored table."""
         path = self.table_path(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
+        writer = marking_success(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(list(partition_by)).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
     def replace_orders(self, orders: DataFrame) -> DataFrame:
@@ -75,20 +92,36 @@ class Mart:
 
     def _table(self, name: str, ddl: str) -> DataFrame:
         path = self.table_path(name)
-        if not Location(self.spark, path).exists():
-            raise InputError(f"no table {name} in {self.folder}; load it first")
+        if self._stored_at(name) is None:
+            raise InputError(f"no complete table {name} in {self.folder}; load it first")
         return self.spark.read.schema(ddl).parquet(path).selectExpr(*column_names(ddl))
 
+    def _stored_at(self, name: str) -> int | None:
+        return Location(self.spark, f"{self.table_path(name)}/{SUCCESS_MARKER}").modified_at()
+
+    def load_id(self) -> str:
+        """A text that changes as soon as anything starts to replace orders or inventory."""
+        return f"load-{self._stored_at('orders')}-{self._stored_at('inventory')}"
+
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which ``orders`` and ``inventory`` name the stored tables."""
         self.orders().createOrReplaceTempView("orders")
         self.inventory().createOrReplaceTempView("inventory")
         return self.spark.sql(statement)
 
-    def export(self, name: str, rows: DataFrame) -> None:
-        """Replace the CSV export ``name``."""
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the CSV export ``name`` and return it as read back."""
         write_csv(rows, self.csv_path(name), mode="overwrite")
-
-    def exported(self, name: str) -> DataFrame:
-        """Read a CSV export back as text columns, named by its header."""
-        return self.spark.read.options(**CSV_DIALECT, multiLine=True).csv(self.csv_path(name))
+        return self.exported(name, rows.schema)
+
+    def export_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Run several exports side by side."""
+        jobs = [partial(self.export, name, rows) for name, rows in outputs.items()]
+        return dict(zip(outputs, run_together(self.spark, jobs), strict=True))
+
+    def exported(self, name: str, schema: StructType) -> DataFrame:
+        """Read a CSV export back."""
+        # Spark reads "" as null unless some other text is named as the null value. Cleaning turns
+        # NULL into null, so no export holds that text.
+        reader = self.spark.read.options(**CSV_DIALECT, nullValue="NULL")
+        return reader.csv(self.csv_path(name), schema, multiLine=True, lineSep="\n")

@@ -4,7 +4,8 @@ They outlive any executor, so losing one never sends a job back to its raw input
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for the outputs of a job that was given no place."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str = "output") -> str:
+    """An empty folder in the shared one, which lasts as long as this application."""
+    return Location(spark, shared_folder(spark)).new_temporary_child(label)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -35,6 +36,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     tells the optimizer its true size.
     """
     spark = frame.sparkSession
-    path = Location(spark, shared_folder(spark)).new_temporary_child()
+    path = new_folder(spark, "intermediate")
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold a frame for a few actions. Filling the cache first tells the optimizer its size."""
+    frame.persist()
+    try:
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
