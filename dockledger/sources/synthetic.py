@@ -77,14 +77,11 @@ def _numbered(choices: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The choices with a ``lot`` number from 1, and how many there are."""
     by_key = Ordering(within=(), order=(key,))
     lots = materialize(by_key.running_totals(by_key.slice(choices), lot="1"))
-    count = lots.count()
-    if not count:
-        raise ValueError(f"there is no {key} to choose from")
-    return lots, count
+    return lots, lots.count()
 
 
 def generate_orders(assortment: Assortment, count: int = 2000, seed: int = 42) -> DataFrame:
-    """``count`` orders with the 13 order fields, at list prices."""
+    """``count`` orders with the 13 order fields, at list prices. An empty choice gives nulls."""
     spark = assortment.catalog.sparkSession
     dice = _Dice(seed, "id")
     choices = {
@@ -95,8 +92,8 @@ def generate_orders(assortment: Assortment, count: int = 2000, seed: int = 42) -
     numbered = run_together(spark, [lambda key=key: _numbered(choices[key], key) for key in choices])
     orders = spark.range(1, count + 1)
     for key, (lots, size) in zip(choices, numbered, strict=True):
-        drawn = orders.withColumn("lot", dice.between(key, 1, size))
-        orders = lookup(drawn, lots, "lot", "inner", spread_by="id")
+        drawn = orders.withColumn("lot", dice.between(key, 1, max(size, 1)))
+        orders = lookup(drawn, lots, "lot", spread_by="id")
 
     promised = dice.between("promise", *PROMISED_DAYS)
     actual = promised + dice.between("variance", *DELIVERY_VARIANCES)

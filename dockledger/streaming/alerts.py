@@ -10,7 +10,7 @@ from dockledger.registry import query
 from dockledger.schemas import CLOSED_STATUSES, OPEN_STATUSES
 from dockledger.sources.feeds import Feeds
 from dockledger.storage.keyed import KeyedTable
-from dockledger.storage.scratch import cached, new_folder
+from dockledger.storage.scratch import new_folder
 from dockledger.streaming.live import LiveTable
 
 # An open order is overdue this many days after its promised day.
@@ -49,12 +49,7 @@ def live_anomaly_alerts(raw_orders: DataFrame, raw_changes: DataFrame, output: s
             "order_id", "-worst.days_early AS worst_variance", "worst.supplier", "worst.warehouse"
         )
     )
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows) as updated:
-            alerts.put(updated, batch_id)
-
-    return LiveTable(worst, apply, alerts)
+    return LiveTable(worst, alerts.put, alerts, keeps_state=True)
 
 
 @query
@@ -109,19 +104,22 @@ def live_overdue_orders(raw_orders: DataFrame, raw_changes: DataFrame, output: s
     overdue = KeyedTable(spark, f"{folder}/overdue", figures, ["order_id"], "deadline IS NOT NULL")
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows) as updated:
-            unsettled.put(updated, batch_id)
-            days = clock.read().select("today").union(updated.select("last_changed_on"))
-            clock.put(days.selectExpr("'order_changes' AS feed", "max(today) AS today"), batch_id)
-        now, before = (rows.select("today").scalar() for rows in clock.changes(batch_id))
+        unsettled.put(rows, batch_id)
+        days = clock.read().select("today").union(rows.select("last_changed_on"))
+        clock.put(days.selectExpr("'order_changes' AS feed", "max(today) AS today"), batch_id)
+
+        is_due, was_due = (
+            F.col("deadline") < reading.select("today").scalar()
+            for reading in clock.changes(batch_id)
+        )
         brought, replaced = unsettled.changes(batch_id)
-        deadline = F.col("deadline")
-        fell_due = unsettled.read().where((deadline >= before) & (deadline < now))
-        listed = brought.where(deadline < now).union(fell_due).distinct()
+        fell_due = unsettled.read().where(is_due & ~was_due.eqNullSafe(True))
+        listed = brought.where(is_due).union(fell_due).distinct()
         struck_off = replaced.select("order_id").join(listed, "order_id", "left_anti")
         overdue.put(listed.unionByName(struck_off, allowMissingColumns=True), batch_id)
 
-    return LiveTable(_deadlines_and_closings(raw_orders, raw_changes), apply, overdue)
+    matched = _deadlines_and_closings(raw_orders, raw_changes)
+    return LiveTable(matched, apply, overdue, keeps_state=True)
 
 
 @query

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockledger.operators.totals import summed
 from dockledger.storage.keyed import KeyedTable
+from dockledger.storage.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,23 @@ class LiveTable:
     stream: DataFrame
     apply: Callable[[DataFrame, int], None]
     table: KeyedTable
+    keeps_state: bool = False
+
+    def _apply_batch(self, rows: DataFrame, number: int) -> None:
+        if not self.keeps_state:
+            self.apply(rows, number + 1)
+            return
+        # State is saved as the batch is computed, so that must happen once, even on a replay that
+        # writes nothing. Spark fails to cache a batch that claims a sort order; coalesce drops it.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        with cached(rows.coalesce(tasks)) as updated:
+            self.apply(updated, number + 1)
 
     def _writer(self) -> DataStreamWriter:
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.folder}/checkpoint")
-            .foreachBatch(lambda rows, number: self.apply(rows, number + 1))
+            .foreachBatch(self._apply_batch)
         )
 
     def catch_up(self) -> DataFrame:

@@ -9,7 +9,7 @@ from dockledger.registry import query
 from dockledger.schemas import ORDER_COLUMNS
 from dockledger.sources.feeds import Feeds
 from dockledger.storage.keyed import KeyedTable
-from dockledger.storage.scratch import cached, new_folder
+from dockledger.storage.scratch import new_folder
 from dockledger.streaming.live import LiveTable, update_totals
 
 # A row received more than this many days after its order date is late.
@@ -117,11 +117,10 @@ def live_feed_quality(raw_orders: DataFrame, output: str) -> LiveTable:
         return rows.selectExpr("received_on", "1 AS files", *_FEED_COUNTS)
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows) as updated:
-            files.put(updated, batch_id)
+        files.put(rows, batch_id)
         update_totals(days, files, batch_id, contributions)
 
-    return LiveTable(per_file, apply, days)
+    return LiveTable(per_file, apply, days, keeps_state=True)
 
 
 @query

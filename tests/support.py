@@ -4,11 +4,14 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.sources.feeds import FEEDS
@@ -156,3 +159,23 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def file_times(folder: str | Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int):
+    """Let the given call of a method fail, as if the job had been killed just before it."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) == call:
+            raise ConnectionError("stopped for the test")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, interrupted):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
