@@ -1,12 +1,14 @@
 """Refreshing everything that the dashboard reads, in stages that a restart does not repeat."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.jobs.etl import CsvInputs, InputRefused, etl_files, extract, load_tables, log_audit
 from dockledger.plans.kpis import EXPORTS
 from dockledger.plans.reports import all_reports
+from dockledger.session import run_together
 from dockledger.sources.csv_files import fingerprint
 from dockledger.storage.files import Progress
 from dockledger.storage.mart import Mart, control_totals
@@ -38,7 +40,8 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Run the stages that are not finished yet, and return each feed's rows and control total.
 
-    If the input is refused, nothing is written and there are no rows.
+    After the tables, each file of the load and each report is a stage of its own. If the input is
+    refused, nothing is written and there are no rows.
     """
     mart = Mart(spark, output)
     try:
@@ -48,12 +51,13 @@ def refresh_dashboard(
         return spark.createDataFrame([], "feed string, row_count bigint, amount double")
 
     progress = _progress(mart)
-    stages = {"exports": etl_files(mart), "reports": all_reports(mart.orders(), mart.inventory())}
-    for stage, files in stages.items():
-        if stage not in progress.finished():
-            mart.export_all(files)
-            progress.record(stage)
+    files = etl_files(mart) | all_reports(mart.orders(), mart.inventory())
 
-    files = stages["exports"] | stages["reports"]
+    def publish(name: str) -> None:
+        mart.export(name, files[name])
+        progress.record(name)
+
+    finished = progress.finished()
+    run_together(spark, [partial(publish, name) for name in files if name not in finished])
     feeds = {name: mart.exported(name, files[name].schema) for name in DASHBOARD_FEEDS}
     return control_totals(feeds).selectExpr("name AS feed", "row_count", "amount")

@@ -5,6 +5,7 @@ nothing, so a stop between storing and recording is harmless too.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from dockledger.operators.changes import (
     clean_changes,
     unchanged_orders,
 )
+from dockledger.operators.dedupe import OnePerKey
 from dockledger.operators.inventory import LATEST_COUNT, clean_counts
 from dockledger.operators.orders import FIRST_COPY, usable_orders
 from dockledger.registry import query
@@ -27,28 +29,63 @@ from dockledger.storage.scratch import new_folder
 LOG_BATCHES = 3
 
 
+class _Loaded(NamedTuple):
+    """The rows taken in so far: how many, and their lowest and highest position in the feed."""
+
+    rows: int
+    first: int
+    last: int
+
+    def plus(self, other: "_Loaded | None") -> "_Loaded":
+        if other is None:
+            return self
+        first, last = min(self.first, other.first), max(self.last, other.last)
+        return _Loaded(self.rows + other.rows, first, last)
+
+
 def _apply_new_batches(
-    table: KeyedTable, raw: DataFrame, position: str, batch: Column, apply: Callable[..., None]
+    table: KeyedTable,
+    feed: DataFrame,
+    position: str,
+    cut: Callable[[DataFrame], Column],
+    apply: Callable[[DataFrame], None],
 ) -> None:
-    """Call ``apply`` with the rows of each value of ``batch``, lowest first, unless recorded.
+    """Apply the rows beyond the last recorded position, in the batches that ``cut`` numbers.
 
-    The record names a batch's range of positions and its size, so one that has grown is taken again.
+    If the feed up to that position is not what was recorded, all of it is taken again.
     """
-    loaded = Progress(table.spark, f"{table.folder}/loaded")
-    finished = set(loaded.finished())
-    batches = raw.groupBy(batch).agg(F.min(position), F.max(position), F.count("*"))
-    for value, first, last, size in sorted(batches.collect()):
-        name = f"{size}-rows-from-{first}-to-{last}"
-        if name not in finished:
-            apply(raw.where(F.col(position).between(first, last) & (batch == value)))
-            loaded.record(name)
+    records = Progress(table.spark, f"{table.folder}/loaded")
+    steps = records.finished()
+    extent = (F.count("*"), F.min(position), F.max(position))
+    loaded = None
+    if steps:
+        recorded = _Loaded(*map(int, steps[-1].split("_")[1::2]))
+        if feed.where(F.col(position) <= recorded.last).agg(*extent).first() == recorded:
+            loaded, feed = recorded, feed.where(F.col(position) > recorded.last)
+
+    batch = cut(feed)
+    batches = sorted(feed.groupBy(batch).agg(*extent).collect())
+    for step, (number, rows, first, last) in enumerate(batches, len(steps)):
+        apply(feed.where(F.col(position).between(first, last) & (batch == number)))
+        loaded = _Loaded(rows, first, last).plus(loaded)
+        records.record(f"{step:08d}-rows_{loaded.rows}_from_{loaded.first}_to_{loaded.last}")
+
+
+def _merge_log(
+    table: KeyedTable,
+    log: DataFrame,
+    clean: Callable[[DataFrame], DataFrame],
+    rule: OnePerKey,
+    position: str,
+    batches: int,
+) -> None:
+    """Merge what is new in a log, cut into equal stretches by order of arrival."""
 
+    def stretch(new: DataFrame) -> Column:
+        first, last = (end or 0 for end in new.agg(F.min(position), F.max(position)).first())
+        return F.expr(f"({position} - {first}BD) DIV {(last - first) // batches + 1}BD")
 
-def _stretch_of_log(log: DataFrame, position: str, batches: int) -> Column:
-    """The number of the stretch that a row is in, when the log is cut into equal ones."""
-    first, last = log.agg(F.min(position), F.max(position)).first()
-    length = 1 if first is None else (last - first) // batches + 1
-    return F.expr(f"({position} - {first or 0}L) DIV {length}L")
+    _apply_new_batches(table, log, position, stretch, lambda rows: table.merge(clean(rows), rule))
 
 
 def loaded_orders(spark: SparkSession, output: str) -> KeyedTable:
@@ -64,7 +101,7 @@ def load_new_orders(table: KeyedTable, raw_orders: DataFrame) -> None:
     def insert(rows: DataFrame) -> None:
         table.insert(usable_orders(rows).withColumn("load_year", year), FIRST_COPY)
 
-    _apply_new_batches(table, raw_orders, "row_id", year, insert)
+    _apply_new_batches(table, raw_orders, "row_id", lambda _: year, insert)
 
 
 @query
@@ -86,12 +123,7 @@ def changing_orders(spark: SparkSession, output: str) -> KeyedTable:
 
 def merge_changes(table: KeyedTable, raw_changes: DataFrame, batches: int = LOG_BATCHES) -> None:
     """Apply inserts, updates and deletes. Their order and the split into batches do not matter."""
-
-    def merge(rows: DataFrame) -> None:
-        table.merge(clean_changes(rows), LATEST_CHANGE)
-
-    stretch = _stretch_of_log(raw_changes, "change_id", batches)
-    _apply_new_batches(table, raw_changes, "change_id", stretch, merge)
+    _merge_log(table, raw_changes, clean_changes, LATEST_CHANGE, "change_id", batches)
 
 
 @query
@@ -111,12 +143,7 @@ def current_inventory(spark: SparkSession, output: str) -> KeyedTable:
 
 def merge_counts(table: KeyedTable, raw_snapshots: DataFrame, batches: int = LOG_BATCHES) -> None:
     """Take in stock counts. One that arrives late never displaces a newer one."""
-
-    def merge(rows: DataFrame) -> None:
-        table.merge(clean_counts(rows), LATEST_COUNT)
-
-    stretch = _stretch_of_log(raw_snapshots, "row_id", batches)
-    _apply_new_batches(table, raw_snapshots, "row_id", stretch, merge)
+    _merge_log(table, raw_snapshots, clean_counts, LATEST_COUNT, "row_id", batches)
 
 
 @query

@@ -20,7 +20,7 @@ def monthly_table(spark: SparkSession, output: str) -> KeyedTable:
 def before_and_after(raw_orders: DataFrame, raw_changes: DataFrame) -> DataFrame:
     """Per month, the orders and exact revenue as loaded and with all changes applied.
 
-    Both inputs are already partitioned by order once deduplicated, so joining them shuffles nothing.
+    Deduplication leaves both inputs partitioned by order, so joining them shuffles nothing.
     """
     figures = "named_struct('month', order_yearmonth, 'revenue', revenue)"
     loaded = unchanged_orders(raw_orders).selectExpr("order_id", f"{figures} AS loaded")
@@ -74,7 +74,7 @@ def restate(table: KeyedTable, raw_orders: DataFrame, raw_changes: DataFrame) ->
 def monthly_revenue_restatement(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Correct the stored monthly revenue for later changes, and show by how much each month moved."""
+    """Correct the stored monthly revenue for later changes, and show how far each month moved."""
     feeds = Feeds(spark, folder)
     table = monthly_table(spark, output or new_folder(spark))
     return restate(table, feeds.read("raw_orders"), feeds.read("order_changes"))

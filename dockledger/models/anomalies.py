@@ -7,6 +7,9 @@ each ordinary stands out too. Typical values and spreads are quantiles, and the
 taken from clipped values, so that the anomalies do not hide themselves.
 """
 
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +23,18 @@ from dockledger.storage.scratch import materialize
 # An order is unusual from this distance on.
 UNUSUAL_SCORE = 6.0
 
-# Per signal, how it is measured and the least spread it is judged by. Most orders are at exactly
-# the list price, and a cent off that is not worth a look.
+
+class _Signal(NamedTuple):
+    value: str
+    # Most orders are at exactly the list price, and a cent off that is not worth a look.
+    least_spread: float
+
+
 _SIGNALS = {
-    "quantity": ("signum(quantity) * sqrt(abs(quantity))", 0.5),
-    "price": ("signum(unit_price) * log1p(100 * abs(unit_price))", 0.05),
-    "discount": ("discount", 0.02),
-    "delivery": ("double(delivery_variance)", 1.0),
+    "quantity": _Signal("signum(quantity) * sqrt(abs(quantity))", 0.5),
+    "price": _Signal("signum(unit_price) * log1p(100 * abs(unit_price))", 0.05),
+    "discount": _Signal("discount", 0.02),
+    "delivery": _Signal("double(delivery_variance)", 1.0),
 }
 _PEERS = {"product_id": ("quantity", "price"), "supplier": ("delivery",)}
 _MIN_PEERS = 3
@@ -39,20 +47,19 @@ _MIDDLE_WIDTH = 2.563
 _SHOWN = ("row_id", "order_id", *_PEERS, "quantity", "unit_price", "discount", "delivery_variance")
 
 
+def _peer_medians(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the usual value of the signals judged within it; null with too few orders."""
+    medians = []
+    for name in _PEERS[key]:
+        value = F.expr(_SIGNALS[name].value)
+        median = F.when(F.count(value) >= _MIN_PEERS, F.percentile_approx(value, 0.5, _ACCURACY))
+        medians.append(median.alias(f"usual_{name}"))
+    return materialize(rows.dropna(subset=key).groupBy(key).agg(*medians))
+
+
 def _against_peers(rows: DataFrame) -> DataFrame:
-    """Add ``<signal>_gap``: the distance from the peers' median; null with too few peers."""
-
-    def medians(key: str) -> DataFrame:
-        columns = [
-            F.expr(
-                f"IF(count({value}) >= {_MIN_PEERS}, percentile_approx({value}, 0.5, {_ACCURACY}), NULL)"
-            ).alias(f"usual_{name}")
-            for name, (value, _) in _SIGNALS.items()
-            if name in _PEERS[key]
-        ]
-        return materialize(rows.dropna(subset=key).groupBy(key).agg(*columns))
-
-    usual = run_together(rows.sparkSession, [lambda key=key: medians(key) for key in _PEERS])
+    """Add ``<signal>_gap``: the distance from the usual value among the order's peers."""
+    usual = run_together(rows.sparkSession, [partial(_peer_medians, rows, key) for key in _PEERS])
     compared = rows.withColumn("usual_discount", F.lit(0.0))
     for key, table in zip(_PEERS, usual, strict=True):
         compared = lookup(compared, table, key)

@@ -1,14 +1,16 @@
 """How many days of delay each supplier and each warehouse adds, with the other held equal.
 
-An order's variance is modelled as the overall mean plus an effect of each of its two parties, fitted
-by ridge regression. The orders enter only through the count and sum of each route, a route being a
-pair of supplier and warehouse. For every party the solution satisfies::
+An order's variance is modelled as the overall mean plus an effect of each of its two parties,
+fitted by ridge regression. The orders enter only through the count and sum of each route, a route
+being a pair of supplier and warehouse. For every party the solution satisfies::
 
     (orders + penalty) * effect + sum(route's orders * partner's effect) = excess days
 
 These equations are solved by conjugate gradients, preconditioned with their diagonal.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ PENALTY = 10.0
 TOLERANCE = 1e-8
 
 # Routes up to this size are solved in memory, which saves several Spark jobs per iteration.
-IN_MEMORY_BYTES = 128 * 1024**2
+IN_MEMORY_BYTES = 64 * 1024**2
 
 _KINDS = ("supplier", "warehouse")
 
@@ -77,6 +79,16 @@ def _solve_in_memory(routes: DataFrame, penalty: float) -> DataFrame:
     return routes.sparkSession.createDataFrame(pa.table(solution))
 
 
+def _from_partners(links: DataFrame, parties: DataFrame) -> DataFrame:
+    """Per party, the ``direction`` of its partners, weighted by the orders it shares with each."""
+    partners = parties.selectExpr("party AS partner", "direction")
+    return (
+        lookup(links, partners, "partner", "inner", spread_by="party")
+        .groupBy("party")
+        .agg(F.expr("sum(order_rows * direction) AS from_partners"))
+    )
+
+
 def _solve_on_cluster(routes: DataFrame, penalty: float) -> DataFrame:
     supplier, warehouse = (f"concat('{kind}:', {kind})" for kind in _KINDS)
     both_ways = f"stack(2, {supplier}, {warehouse}, {warehouse}, {supplier}) AS (party, partner)"
@@ -86,30 +98,20 @@ def _solve_on_cluster(routes: DataFrame, penalty: float) -> DataFrame:
         .agg(*summed("order_rows", "excess"))
         .selectExpr("party", "order_rows", "excess AS residual", "0D AS effect", "0D AS direction")
     )
+    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
     diagonal = F.col("order_rows") + penalty
-    residual, direction = F.col("residual"), F.col("direction")
-    last_misfit = float("inf")
+    pull = diagonal * direction + F.col("from_partners")
+    last_misfit = math.inf
     while True:
-        norm, misfit = parties.agg(F.sqrt(F.sum(residual**2)), F.sum(residual**2 / diagonal)).first()
-        if norm is None or norm <= TOLERANCE * penalty:
+        squares, misfit = parties.agg(F.sum(residual**2), F.sum(residual**2 / diagonal)).first()
+        if math.sqrt(squares or 0) <= TOLERANCE * penalty:
             break
-        turned = parties.withColumn("direction", residual / diagonal + misfit / last_misfit * direction)
-        moves = turned.selectExpr("party AS partner", "direction")
-        from_partners = (
-            lookup(links, moves, "partner", "inner", spread_by="party")
-            .groupBy("party")
-            .agg(F.expr("sum(order_rows * direction) AS pull"))
-        )
-        pulled = materialize(
-            turned.join(from_partners, "party").withColumn(
-                "pull", diagonal * direction + F.col("pull")
-            )
-        )
-        step = misfit / pulled.agg(F.sum(direction * F.col("pull"))).first()[0]
-        parties = pulled.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("pull")}
-        ).drop("pull")
-        last_misfit = misfit
+        turn = residual / diagonal + misfit / last_misfit * direction
+        parties = parties.withColumn("direction", turn)
+        parties = materialize(parties.join(_from_partners(links, parties), "party"))
+        step = misfit / parties.agg(F.sum(direction * pull)).first()[0]
+        moved = {"effect": effect + step * direction, "residual": residual - step * pull}
+        parties, last_misfit = parties.withColumns(moved).drop("from_partners"), misfit
     return parties.selectExpr(
         "substring_index(party, ':', 1) AS kind",
         "substr(party, instr(party, ':') + 1) AS name",

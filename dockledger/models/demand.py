@@ -73,12 +73,13 @@ def forecast(
     steps = ", ".join(
         f"{step}, actual_{step}, followed_{step}, pooled.followed_{step}" for step in range(horizon)
     )
+    one_row_per_step = f"stack({horizon}, {steps}) AS (step, actual_units, followed, all_followed)"
     prior = f"{_PRIOR_ORDERS} * pooled.past_units / pooled.past_orders"
     pooled_uplift = f"(all_followed + {prior}) / (pooled.earlier_levels + {prior})"
     uplift = f"(followed + {prior} * {pooled_uplift}) / (earlier_levels + {prior})"
     return (
         products.withColumn("pooled", pooled)
-        .selectExpr("*", f"stack({horizon}, {steps}) AS (step, actual_units, followed, all_followed)")
+        .selectExpr("*", one_row_per_step)
         .select(
             "product_id",
             month_label(f"add_months(DATE '{first_month}', step)").alias("month"),

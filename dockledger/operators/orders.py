@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.amounts import round_half_even
 from dockledger.functions.dates import month_label
-from dockledger.functions.fields import read_fields
+from dockledger.functions.fields import read_field, read_fields
 from dockledger.functions.text import normalise_status
 from dockledger.operators.dedupe import OnePerKey
 from dockledger.operators.outliers import flag_high_outliers
-from dockledger.schemas import ORDER_FIELDS, ORDERS_TABLE, column_names, require_columns
+from dockledger.schemas import ORDER_FIELDS, ORDERS_TABLE, Kind, column_names, require_columns
+from dockledger.storage.scratch import materialize
 
 # The address given to orders that name no buyer.
 PLACEHOLDER_EMAIL = "unknown@client.com"
@@ -73,6 +74,23 @@ def kept_orders(raw: DataFrame) -> DataFrame:
     return complete_orders(first_usable(type_orders(raw)))
 
 
+def delayed_orders(raw: DataFrame, days: int = ANOMALY_DAYS) -> DataFrame:
+    """The :func:`kept_orders` that ran more than ``days`` past their promise.
+
+    The many other rows still decide which copy of an order is kept, but they go through the
+    shuffle with only the fields which that takes.
+    """
+    actual = read_field("actual_delivery_days", Kind.WHOLE)
+    promised = read_field("promised_delivery_days", Kind.WHOLE)
+    details = [name for name in ORDER_FIELDS if name not in ("order_id", "quantity", "unit_price")]
+    lightened = (
+        raw.withColumn("_is_delayed", actual - promised > days)
+        .withColumns({name: F.expr(f"IF(_is_delayed, {name}, NULL)") for name in details})
+        .drop("_is_delayed")
+    )
+    return kept_orders(lightened).where("delivery_variance IS NOT NULL")
+
+
 def flag_quantity_outliers(orders: DataFrame) -> DataFrame:
     """Add ``is_quantity_outlier``, judged against all the given orders."""
     return flag_high_outliers(orders, "quantity", "is_quantity_outlier")
@@ -89,11 +107,13 @@ def clean_orders(raw: DataFrame, *extra_columns: str) -> DataFrame:
     return orders_table(type_orders(raw), *extra_columns)
 
 
-def regular_demand(orders: DataFrame) -> DataFrame:
-    """The orders to plan stock by: dated, for a product, not cancelled and of a plausible size."""
-    if "is_quantity_outlier" not in orders.columns:
-        orders = flag_quantity_outliers(orders)
-    return orders.where(
-        "product_id IS NOT NULL AND order_date IS NOT NULL "
-        f"AND quantity > 0 AND is_quantity_outlier = 0 AND {IS_NOT_CANCELLED}"
+def regular_demand(orders: DataFrame, *extra_columns: str) -> DataFrame:
+    """Product, day and quantity of the orders to plan by: not cancelled and of plausible size."""
+    columns = ("product_id", "order_date", "quantity", *extra_columns)
+    counts = f"quantity > 0 AND {IS_NOT_CANCELLED} AS counts"
+    return (
+        flag_quantity_outliers(materialize(orders.selectExpr(*columns, counts)))
+        .where("counts AND is_quantity_outlier = 0")
+        .dropna(subset=["product_id", "order_date"])
+        .select(*columns)
     )

@@ -7,7 +7,8 @@ required_fields AS (
             'contact_email'] AS required
     UNION ALL
     SELECT 'inventory',
-           ['product_id', 'category', 'stock_on_hand', 'reorder_level', 'unit_cost', 'last_restocked']
+           ['product_id', 'category', 'stock_on_hand', 'reorder_level', 'unit_cost',
+            'last_restocked']
 ),
 dropped_lines AS (
     SELECT line_id, file_name, is_header,

@@ -24,11 +24,11 @@ def distinct_buyers(raw_orders: DataFrame) -> DataFrame:
 
     This starts from raw rows because the address that cleaning fills in is not a buyer.
     """
-    buyer = "nullif(lower(trim(contact_email)), '')"
+    buyer = F.expr("nullif(lower(trim(contact_email)), '')")
     return (
         first_usable(type_orders(raw_orders))
         .groupBy("category", month_label("order_date").alias("month"))
-        .agg(F.expr("count(*) AS order_rows"), F.expr(f"hll_sketch_agg({buyer}, {_HLL_BITS}) AS seen"))
+        .agg(F.expr("count(*) AS order_rows"), F.hll_sketch_agg(buyer, _HLL_BITS).alias("seen"))
         .withColumn("month", F.expr("explode(array(month, 'all'))"))
         .groupBy("category", "month")
         .agg(

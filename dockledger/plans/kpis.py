@@ -214,13 +214,13 @@ def cube(orders: DataFrame) -> DataFrame:
 
     Orders are summed at the finest grain first, so only those totals are copied sixteen times.
     """
-    totals = ("order_rows", "total_orders", "revenue", "late_orders", "variance_days", "timed_orders")
+    counts = ("order_rows", "total_orders", "late_orders", "timed_orders")
     return (
         order_totals(orders, *CUBE_FILTERS)
         .cube(*CUBE_FILTERS)
-        .agg(F.expr("int(grouping_id()) AS rolled_up"), *summed(*totals))
+        .agg(F.grouping_id().alias("rolled_up"), *summed(*counts, "revenue", "variance_days"))
         .select(
-            "rolled_up",
+            F.col("rolled_up").cast("int"),
             *CUBE_FILTERS,
             "total_orders",
             as_double("revenue").alias("total_revenue"),

@@ -138,6 +138,6 @@ def abc_classes(orders: DataFrame, inventory: DataFrame) -> DataFrame:
 
 @query
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The few products that bring most revenue, the many that do not, and the stock held of each."""
+    """The few products that bring most revenue, the many that do not, and the stock of each."""
     feeds = Feeds(spark, folder)
     return abc_classes(feeds.orders(), feeds.inventory())

@@ -1,6 +1,6 @@
 """What cleaning found wrong with the raw rows, so that senders can put it right."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from dockledger.functions.fields import is_unreadable, read_field
 from dockledger.functions.text import normalise_status
 from dockledger.operators.fuzzy import nearest_names
 from dockledger.operators.lookup import lookup
-from dockledger.operators.orders import IS_USABLE, complete_orders, orders_table, type_orders
+from dockledger.operators.orders import IS_USABLE, orders_table, type_orders, usable_orders
 from dockledger.operators.totals import summed
 from dockledger.registry import query
 from dockledger.schemas import KNOWN_STATUSES, ORDER_FIELDS, Kind
@@ -42,7 +42,7 @@ def audit_counts(typed_orders: DataFrame, orders: DataFrame, inventory: DataFram
             "count(*) AS inventory_loaded", "count_if(below_reorder = 1) AS below_reorder_rows"
         ),
     ]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), counts)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
     return stacked.agg(*summed(*stacked.columns)).selectExpr(
         "orders_loaded",
         "orders_loaded - usable AS unusable_dropped",
@@ -124,8 +124,13 @@ def unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_copies(raw_orders: DataFrame) -> DataFrame:
-    """Per order id with several usable rows: how many differ, and its first and last figures."""
-    rows = complete_orders(type_orders(raw_orders).where(f"order_id IS NOT NULL AND {IS_USABLE}"))
+    """Per order id with several usable rows: how many differ, and its first and last figures.
+
+    Few ids repeat, so they are found first and only their rows are parsed and compared.
+    """
+    sent = raw_orders.groupBy(read_field("order_id", Kind.TEXT).alias("order_id")).count()
+    repeated_ids = materialize(sent.where(F.col("count") > 1).select("order_id"))
+    rows = usable_orders(lookup(raw_orders, repeated_ids, "order_id", "inner"))
     versions = rows.groupBy(*ORDER_FIELDS, "revenue").agg(
         F.expr("count(*) AS copies"),
         F.expr("min(row_id) AS first_id"),

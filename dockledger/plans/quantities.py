@@ -16,9 +16,10 @@ _ORDER = ("row_id", "order_id", "product_id", "quantity")
 
 def overall_outliers(orders: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """The orders that stand out among all orders, with the mean and deviation they are held to."""
-    limits = upper_limits(orders, "quantity", deviations=deviations)
+    rows = materialize(orders.select(*_ORDER))
+    limits = upper_limits(rows, "quantity", deviations=deviations)
     return (
-        orders.withColumn("norm", limits.select(F.struct("mean", "std", "upper_limit")).scalar())
+        rows.withColumn("norm", limits.select(F.struct("mean", "std", "upper_limit")).scalar())
         .where("quantity > norm.upper_limit")
         .selectExpr(*_ORDER, "norm.mean AS mean_quantity", "norm.std AS std_quantity")
     )
@@ -41,7 +42,10 @@ def outliers_by_product(orders: DataFrame, deviations: float = DEVIATIONS) -> Da
         lookup(rows, materialize(limits.where("largest > upper_limit")), "product_id", "inner")
         .where("quantity > upper_limit")
         .selectExpr(
-            *_ORDER, "observations AS product_orders", "mean AS mean_quantity", "std AS std_quantity"
+            *_ORDER,
+            "observations AS product_orders",
+            "mean AS mean_quantity",
+            "std AS std_quantity",
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.amounts import as_double, percent_half_away, ratio_half_away
-from dockledger.operators.orders import ANOMALY_DAYS
+from dockledger.operators.orders import ANOMALY_DAYS, delayed_orders
 from dockledger.operators.totals import order_totals
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
@@ -121,13 +121,13 @@ def anomalies(orders: DataFrame, days: int = ANOMALY_DAYS, top: int | None = Non
 @query
 def sql_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty orders that ran furthest past their promise."""
-    return anomalies(Feeds(spark, folder).orders(), top=WORST_ANOMALIES)
+    return anomalies(delayed_orders(Feeds(spark, folder).read("raw_orders")), top=WORST_ANOMALIES)
 
 
 @query
 def sql_anomalies_all(spark: SparkSession, folder: str) -> DataFrame:
     """All orders that ran over a week past their promise."""
-    return anomalies(Feeds(spark, folder).orders())
+    return anomalies(delayed_orders(Feeds(spark, folder).read("raw_orders")))
 
 
 def monthly_growth(orders: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH exports(export_name, place) AS (
     VALUES ('kpi_monthly_revenue', 1), ('kpi_category_performance', 2),
-           ('kpi_supplier_performance', 3), ('kpi_warehouse_performance', 4), ('kpi_order_status', 5)
+           ('kpi_supplier_performance', 3), ('kpi_warehouse_performance', 4),
+           ('kpi_order_status', 5)
 ),
 keyed AS (
     SELECT order_id, cents, unnest([1, 2, 3, 4, 5]) AS place,

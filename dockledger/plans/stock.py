@@ -107,8 +107,8 @@ def suggested_reorder_levels(
     days = (date(year + 1, 1, 1) - date(year, 1, 1)).days
     squares = f"count(*) * (var_pop(units) + pow(avg(units), 2) * (1 - count(*) / {days}))"
     demand = (
-        regular_demand(orders)
-        .where(F.col("order_year") == year)
+        regular_demand(orders, "actual_delivery_days")
+        .where(F.col("order_date").between(date(year, 1, 1), date(year, 12, 31)))
         .withColumn("lead", F.expr("IF(actual_delivery_days > 0, actual_delivery_days, NULL)"))
         .groupBy("product_id", "order_date")
         .agg(

@@ -88,6 +88,12 @@ def column_names(ddl: str) -> list[str]:
     return [column.split()[0] for column in ddl.split(", ")]
 
 
+def as_declared(frame: DataFrame, ddl: str) -> DataFrame:
+    """Select the declared columns, each with its declared type."""
+    columns = (column.split() for column in ddl.split(", "))
+    return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
+
+
 class InputError(ValueError):
     """An input is absent or lacks a required column."""
 

@@ -27,6 +27,12 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
         raise InputError(f"no input at {path}") from error
 
 
+def _has_open_quotes(lines: DataFrame) -> bool:
+    """Whether any line ends inside quotes, so that its record goes on in the next."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).count() > 0
+
+
 def _numbered(stored: DataFrame, name: str) -> DataFrame:
     """Turn the stored :data:`_PLACE` of each row into 1, 2, 3 by file name and line."""
     in_file_order = Ordering(within=(), order=("_split",))
@@ -48,8 +54,7 @@ def read_csv(
     or a fatally unreadable one. ``row_id`` counts rows in file order, unless the files state it in
     ``position_column``. Large files are split over tasks unless a quoted field spans lines.
     """
-    open_quotes = _text(spark, path).where("""length(value) % 2 != length(replace(value, '"')) % 2""")
-    reader = spark.read.options(**CSV_DIALECT, multiLine=open_quotes.count() > 0)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=_has_open_quotes(_text(spark, path)))
     header = reader.csv(path).schema
     rows = reader.options(
         enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="_odd_line"
@@ -70,7 +75,7 @@ def read_csv(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of dropped files, unparsed: ``line_id``, ``file_name``, ``line_text``."""
+    """The unparsed lines of a folder of files: ``line_id``, ``file_name``, ``line_text``."""
     lines = _text(spark, path).selectExpr(
         *_PLACE,
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",

@@ -32,8 +32,8 @@ FEEDS = {
 
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
 
-# A lone file of this size is worth many cores, but has too few row groups to be read by them.
-_SIZES_TO_SHARE_OUT = range(768 * 1024, 64 * 1024**2)
+# About as much compressed text as one core parses in the time it takes to start a stage.
+_BYTES_WORTH_A_TASK = 600 * 1024
 
 
 class Feeds:
@@ -53,10 +53,8 @@ class Feeds:
     def read(self, name: str) -> DataFrame:
         """A whole feed, after checking that it has its declared columns."""
         path, location = self._locate(name)
-        columns = column_names(FEEDS[name])
-        feed = self.spark.read.parquet(path)
-        require_columns(feed, columns, name)
-        return self._share_out(feed.selectExpr(*columns), location)
+        require_columns(self.spark.read.parquet(path), column_names(FEEDS[name]), name)
+        return self._share_out(self.spark.read.schema(FEEDS[name]).parquet(path), location)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of its files, in micro-batches of bounded size."""
@@ -72,9 +70,16 @@ class Feeds:
         return self._share_out(reader.parquet(source), location)
 
     def _share_out(self, feed: DataFrame, location: Location) -> DataFrame:
-        """Deal a mid-sized file out to all cores: parsing fields costs more than moving them."""
-        if location.is_file() and location.size() in _SIZES_TO_SHARE_OUT:
-            return feed.repartition(self.spark.sparkContext.defaultParallelism, feed.columns[0])
+        """Deal out a feed that came as one file with too few row groups to keep the cores busy.
+
+        One task reads a whole row group, and parsing fields costs far more than moving them.
+        """
+        if not location.is_file():
+            return feed
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, location.size() // _BYTES_WORTH_A_TASK)
+        if tasks > 2 and tasks > 2 * location.row_groups():
+            return feed.repartition(tasks, feed.columns[0])
         return feed
 
     def orders(self) -> DataFrame:

@@ -6,6 +6,7 @@ the same on any cluster, also when a task is run again.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def generate_orders(assortment: Assortment, count: int = 2000, seed: int = 42) -
         "supplier": assortment.suppliers.select("supplier"),
         "warehouse": assortment.warehouses.select("warehouse"),
     }
-    numbered = run_together(spark, [lambda key=key: _numbered(choices[key], key) for key in choices])
+    numbered = run_together(spark, [partial(_numbered, choices[key], key) for key in choices])
     orders = spark.range(1, count + 1)
     for key, (lots, size) in zip(choices, numbered, strict=True):
         drawn = orders.withColumn("lot", dice.between(key, 1, max(size, 1)))

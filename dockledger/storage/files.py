@@ -16,9 +16,10 @@ class Location:
     """A path on HDFS, an object store or a mounted disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._java = spark.sparkContext._jvm
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = getattr(self._java, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -36,6 +37,11 @@ class Location:
         """The bytes in this file or below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file."""
+        reader = getattr(self._java, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._settings, self._path).getBlocks().size()
+
     def folders_with(self, file_name: str) -> list[str]:
         """The sorted names of the folders in this one that hold a file called ``file_name``."""
         found = self._system.globStatus(self._path.suffix(f"/*/{file_name}")) or []

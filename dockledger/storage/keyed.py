@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators.dedupe import OnePerKey
-from dockledger.schemas import column_names
+from dockledger.schemas import as_declared, column_names
 from dockledger.storage.files import SUCCESS_MARKER, Location, marking_success
-from dockledger.storage.scratch import cached
 
 # A snapshot is taken when this many batches have gathered and they add this share to the table.
 SNAPSHOT_AFTER_BATCHES = 4
 SNAPSHOT_AFTER_GROWTH = 0.25
 
+_ALWAYS = "true"
+
 
 class _Folder(NamedTuple):
     batch_id: int
@@ -37,7 +38,7 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str], present: str = "true"
+        self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str], present: str = _ALWAYS
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -71,9 +72,11 @@ class KeyedTable:
         """Let ``rows``, one per key, take the place of whatever is stored under their keys."""
         if self.has(batch_id):
             return
-        listed = self.read().selectExpr(*_renamed(self.key), "true AS _is_listed")
-        marked = rows.join(listed, _same(self.key), "left")
-        self._add(marked.where(f"({self._present}) OR _is_listed"), batch_id)
+        if self._present != _ALWAYS:
+            # Removing a key that the table does not hold takes no row.
+            held = self.read().selectExpr(*_renamed(self.key), "true AS _is_held")
+            rows = rows.join(held, _same(self.key), "left").where(f"({self._present}) OR _is_held")
+        self._add(rows, batch_id)
 
     def merge(self, rows: DataFrame, rule: OnePerKey, batch_id: int | None = None) -> None:
         """Leave for each key the row that wins by ``rule``, be it stored or among ``rows``."""
@@ -99,22 +102,18 @@ class KeyedTable:
     def _admit(self, rows: DataFrame, rule: OnePerKey, replaces: str, batch_id: int | None) -> None:
         if self.has(batch_id):
             return
-        folders = self._in_force()
-        winners = rule.pick(rows.selectExpr(*self.columns))
-        if not folders:
-            self._add(winners, batch_id)
-            return
-        with cached(winners) as incoming:
-            rivals = self._matching(incoming.select(*self.key), folders).selectExpr(
-                *_renamed(self.key), f"{rule.standing} AS _stored"
-            )
-            loses = _same(self.key) & ~F.expr(replaces)
-            self._add(incoming.join(rivals, loses, "left_anti"), batch_id)
+        keys = rows.select(*self.key).distinct()
+        rivals = self._matching(keys, self._in_force()).selectExpr(
+            *_renamed(self.key), f"{rule.standing} AS _stored"
+        )
+        loses = _same(self.key) & ~F.expr(replaces)
+        self._add(rule.pick(rows).join(rivals, loses, "left_anti"), batch_id)
 
     def _add(self, rows: DataFrame, batch_id: int | None) -> None:
         if batch_id is None:
             batch_id = max((folder.batch_id + 1 for folder in self._finished()), default=0)
-        self._write(rows.selectExpr(*self.columns, f"{batch_id}L AS batch_id"), "batch", batch_id)
+        stamped = as_declared(rows.withColumn("batch_id", F.lit(batch_id)), self._schema)
+        self._write(stamped, "batch", batch_id)
         folders = self._in_force()
         if len(folders) > SNAPSHOT_AFTER_BATCHES:
             base, *later = (Location(self.spark, folder.path).size() for folder in folders)

@@ -161,8 +161,9 @@ def live_reorder_alerts(raw_snapshots: DataFrame, output: str) -> LiveTable:
                 F.expr("max_by(reorder_level, snapshot_date) AS reorder_level"),
                 F.expr("min(IF(ended_on IS NULL, snapshot_date, NULL)) AS below_since"),
             )
+            .withColumn("shortfall", F.expr("reorder_level - stock_on_hand"))
         )
-        alerts.put(latest.withColumn("shortfall", F.expr("reorder_level - stock_on_hand")), batch_id)
+        alerts.put(latest, batch_id)
 
     return LiveTable(clean_counts(raw_snapshots).select(counts.columns), apply, alerts)
 

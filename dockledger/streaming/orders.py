@@ -57,7 +57,8 @@ def live_monthly_revenue(raw_orders: DataFrame, output: str) -> LiveTable:
     months = KeyedTable(
         spark,
         f"{folder}/months",
-        f"month string, order_rows bigint, total_orders bigint, revenue {MONEY}, late_orders bigint",
+        "month string, order_rows bigint, total_orders bigint, "
+        f"revenue {MONEY}, late_orders bigint",
         ["month"],
         present="order_rows > 0",
     )

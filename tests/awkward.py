@@ -10,7 +10,10 @@ from dockledger.schemas import INVENTORY_FIELDS, ORDER_FIELDS
 
 PRODUCTS = ["P1"] * 6 + ["P2", "P3", "P4", "P5", "P6", "P7", "P8", "p1", " P2", "NA", None]
 CATEGORIES = ["Tools", "Tools", "TOOLS", "Paints, Coatings", "Café", " ", "", None]
-SUPPLIERS = ["Acme", "Acme", "acme ", 'Smith "& Sons"', "Back\\slash\\", "#1", "\U0001f69a", "Ａ", None]
+SUPPLIERS = [
+    *["Acme", "Acme", "acme ", 'Smith "& Sons"', "Back\\slash\\", "#1", None],
+    *["\N{DELIVERY TRUCK}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"],
+]
 WAREHOUSES = ["North", "North", "South", "East", "north", "null", None]
 STATUSES = [
     *["Delivered", "Pending", "In Transit"] * 2,
@@ -46,6 +49,9 @@ STOCK_VALUES = {
     "last_restocked": ["2024-1-5", "2024-11-30", "yesterday", None],
 }
 
+# Those of the values above that get a CSV file refused.
+FATAL_TEXTS = {"2023-02-29", "2024-01-06 10:00:00", "2.5", "soon", "few", "free", "yesterday"}
+
 
 def _draw(dice: random.Random, values: dict) -> dict:
     return {name: dice.choice(choices) for name, choices in values.items()}
@@ -74,22 +80,21 @@ def _dropped_file(dice: random.Random, kind: str) -> list[str]:
     if fault == "lost":
         names = names[2:]
 
+    def quoted(cell: str | None) -> str:
+        text = (cell or "").replace("\n", " ").replace('"', '""')
+        return f'"{text}"' if set(text) & set('",') or dice.random() < 0.1 else text
+
     def line(cells: list) -> str:
-        texts = [(cell or "").replace("\n", " ") for cell in cells]
-        return ",".join(
-            '"' + text.replace('"', '""') + '"' if set(text) & set('",') or dice.random() < 0.1 else text
-            for text in texts
-        )
+        return ",".join(map(quoted, cells))
 
     header = line([name.upper() for name in names] if fault == "upper" else names)
     lines = [""] * dice.randrange(2) + [dice.choice(["", "\N{BYTE ORDER MARK}"]) + header]
     if fault == "header":
         lines[-1] += ',"open'
-    fatal = {"2023-02-29", "2024-01-06 10:00:00", "2.5", "soon", "few", "free", "yesterday"}
     for _ in range(dice.randrange(12)):
         row = _order(dice, 60) if kind == "orders" else _draw(dice, STOCK_VALUES)
         cells = [row.pop(name, "extra") for name in names]
-        cells = [None if cell in fatal and fault != "value" else cell for cell in cells]
+        cells = [None if cell in FATAL_TEXTS and fault != "value" else cell for cell in cells]
         lines.append(line(cells[: dice.choice([99, 99, 99, 4, 0])]))
     extra = {"quote": ['a,b"c'], "long": ["," * len(names)], "value": [header]}.get(fault, [])
     return ["", ""] if fault == "bare" else lines + extra
@@ -108,11 +113,13 @@ def awkward_feeds(seed: int = 11) -> dict[str, list[dict]]:
         for number in range(900)
     ]
     changes = [
-        {"change_id": n, "op": dice.choice("UUUUIDd"), "changed_at": _moment(dice), **_order(dice, 90)}
+        {"change_id": n, "op": dice.choice("UUUUIDd"), "changed_at": _moment(dice)}
+        | _order(dice, 90)
         for n in range(400)
     ]
     counts = [
-        {"row_id": n, "snapshot_date": date(2024, dice.randint(1, 12), 1), **_draw(dice, STOCK_VALUES)}
+        {"row_id": n, "snapshot_date": date(2024, dice.randint(1, 12), 1)}
+        | _draw(dice, STOCK_VALUES)
         for n in range(200)
     ]
     kinds = ["orders", "orders", "inventory"] * 16

@@ -74,7 +74,8 @@ def feed_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     schema = arrow_schema(FEEDS[name])
     records = []
     for number, row in enumerate(rows, 1):
-        record = {schema.names[0]: number, "order_id": f"O{number}", **_DEFAULTS.get(name, {}), **row}
+        ids = {schema.names[0]: number, "order_id": f"O{number}"}
+        record = {**ids, **_DEFAULTS.get(name, {}), **row}
         for column in schema:
             if column.type == pa.string() and record.get(column.name) is not None:
                 record[column.name] = str(record[column.name])
@@ -116,7 +117,7 @@ def _equal(found: object, expected: object) -> bool:
     return found == expected
 
 
-def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence], ordered=False) -> None:
+def assert_same_rows(found: Iterable, expected: Iterable, ordered=False) -> None:
     arrange = list if ordered else in_order
     found, expected = arrange(found), arrange(expected)
     for row, wanted in zip(found, expected, strict=False):

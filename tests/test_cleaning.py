@@ -72,7 +72,8 @@ def test_nulls_are_counted_before_anything_is_dropped_or_filled(raw):
 
 
 def test_rejected_rows_keep_their_raw_text_and_point_to_the_kept_row(raw):
-    assert in_order(rows_of(quality.rejected_rows(raw), "row_id", "quantity", "reason", "kept_row_id")) == [
+    rejected = quality.rejected_rows(raw)
+    assert in_order(rows_of(rejected, "row_id", "quantity", "reason", "kept_row_id")) == [
         (2, "bad", "bad_quantity", 3),
         (4, "99", "duplicate", 1),
         (5, "1", "bad_unit_price", None),

@@ -42,8 +42,8 @@ def test_rows_are_numbered_by_file_and_line_across_splits(spark, tmp_path):
     for number, (first, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
         lines = [f"row,{units}\n" for units in range(first, end)]
         (tmp_path / f"day {number}.csv").write_text("".join(["name,units\n", *lines]))
-    small_splits = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 10}
-    with settings(spark, small_splits):
+    tiny = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 10}
+    with settings(spark, tiny):
         rows = rows_of(read_csv(spark, str(tmp_path), FIELDS), "row_id", "units")
     assert sorted(rows) == [(number, number) for number in range(1, 2400)]
 

@@ -61,7 +61,8 @@ def assert_frequent(found, counts):
 
 def test_frequent_products_are_found_with_close_counts(spark, folder):
     counts = exact(
-        """SELECT warehouse, product_id, (sum(count(*)) OVER (PARTITION BY warehouse))::INT, count(*)
+        """SELECT warehouse, product_id, (sum(count(*)) OVER (PARTITION BY warehouse))::INT,
+                  count(*)
            FROM kept_orders WHERE warehouse IS NOT NULL AND product_id IS NOT NULL
            GROUP BY warehouse, product_id""",
         folder,
@@ -70,7 +71,7 @@ def test_frequent_products_are_found_with_close_counts(spark, folder):
 
 
 def test_frequent_products_are_found_among_far_more_than_the_sketch_holds(spark):
-    product = "CASE WHEN id % 100 = 0 THEN 'just' WHEN id % 130 = 1 THEN 'short' ELSE string(id) END"
+    product = "IF(id % 100 = 0, 'just', IF(id % 130 = 1, 'short', string(id)))"
     orders = spark.range(200_000).selectExpr("'North' AS warehouse", f"{product} AS product_id")
     counts = {("North", "just"): (200_000, 2000), ("North", "short"): (200_000, 1539)}
     assert_frequent(by_key(rows_of(estimates.frequent_products(orders))), counts)

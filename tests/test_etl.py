@@ -127,7 +127,9 @@ def test_tables_that_another_job_replaced_are_loaded_again(spark, tmp_path, mart
 
 
 def test_refused_drops_are_reported_and_give_no_rows(spark, awkward_folder, mart):
-    loaded = {row.file_name for row in orders_csv_load(spark, awkward_folder, mart.folder).collect()}
+    orders = orders_csv_load(spark, awkward_folder, mart.folder).collect()
+    loaded = {order.file_name for order in orders}
     refused = spark.read.csv(mart.csv_path("refused_orders_files"), header=True).collect()
     assert loaded and refused and loaded.isdisjoint(row.file_name for row in refused)
-    assert all(row.missing_columns or int(row.bad_lines) + int(row.bad_value_rows) for row in refused)
+    for file in refused:
+        assert file.missing_columns or int(file.bad_lines) or int(file.bad_value_rows)

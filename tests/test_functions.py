@@ -53,7 +53,8 @@ def whole(text):
 @pytest.mark.parametrize(("kind", "read"), [(Kind.NUMBER, number), (Kind.WHOLE, whole)])
 def test_every_short_text_reads_as_the_grammar_says(spark, kind, read):
     texts = all_texts("019.eE+- \t\ndfxp,", 4) + ["inf", "Infinity", "0x1p3", "1e308", "1e309"]
-    texts += ["9" * 9, "9" * 10, "9" * 299, "9" * 308, "9" * 309, "\N{ARABIC-INDIC DIGIT ONE}", "1\0"]
+    texts += ["9" * digits for digits in (9, 10, 299, 308, 309)]
+    texts += ["\N{ARABIC-INDIC DIGIT ONE}", "1\0"]
     assert evaluate(spark, read_field("x", kind), texts) == [read(text) for text in texts]
 
 
@@ -91,9 +92,9 @@ def test_half_even_rounding_equals_that_of_numpy(spark):
 
 
 def test_the_two_rounding_rules_part_on_a_tie(spark):
-    month = frame(spark, "total double, orders int", [(556890.0, 80)])
+    month = frame(spark, "total double, n int", [(556890.0, 80)])
     month = month.withColumn("total", money("total"))
-    means = month.select(ratio_half_even("total", "orders", 2), ratio_half_away("total", "orders", 2))
+    means = month.select(*(mean("total", "n", 2) for mean in (ratio_half_even, ratio_half_away)))
     assert tuple(means.first()) == (6961.12, 6961.13)
 
 
@@ -116,7 +117,7 @@ def test_half_away_rounding_is_exact_on_ties_and_near_ties(spark):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_sums_are_exact_however_the_rows_are_split(spark, partitions):
     dice = random.Random(1)
-    amounts = [Decimal(dice.randint(-(10**n), 10**n)) / 100 for n in range(1, 16) for _ in range(40)]
+    amounts = [Decimal(dice.randint(-(10**n), 10**n)) / 100 for n in [*range(1, 16)] * 40]
     amounts += [Decimal("1.10")] * 1000 + [Decimal(10) ** 20]
     rows = frame(spark, "x double", zip(map(float, amounts))).repartition(partitions)
     assert tuple(rows.agg(money_sum("x"), measure_sum("x")).first()) == (sum(amounts),) * 2

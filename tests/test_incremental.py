@@ -9,11 +9,15 @@ from dockledger.jobs import incremental, restatement
 from dockledger.storage.files import Progress
 from tests.support import assert_matches_sql, feed, file_times, rows_of, stopping_at
 
-LOADS = [incremental.orders_incremental_load, incremental.orders_upsert, incremental.inventory_upsert]
+LOADS = [
+    incremental.orders_incremental_load,
+    incremental.orders_upsert,
+    incremental.inventory_upsert,
+]
 
 
 @pytest.mark.parametrize("load", LOADS)
-def test_a_stopped_load_resumes_and_a_finished_one_writes_nothing(spark, awkward_folder, tmp_path, load):
+def test_a_stopped_load_resumes_and_a_rerun_writes_nothing(spark, awkward_folder, tmp_path, load):
     with stopping_at(Progress, "record", call=2):
         load(spark, awkward_folder, str(tmp_path))
     result = load(spark, awkward_folder, str(tmp_path))
@@ -33,11 +37,21 @@ def test_more_files_for_a_loaded_year_add_only_their_new_orders(spark, tmp_path)
     assert sorted(rows_of(table.read(), "row_id")) == [(3,), (5,), (6,)]
 
 
+def test_a_grown_log_is_read_only_from_where_the_last_run_ended(spark, tmp_path, monkeypatch):
+    table = incremental.current_inventory(spark, str(tmp_path))
+    incremental.merge_counts(table, feed(spark, "inventory_snapshots", [{}] * 5), batches=1)
+    merged = []
+    monkeypatch.setattr(table, "merge", lambda rows, _: merged.append(rows_of(rows, "row_id")))
+    incremental.merge_counts(table, feed(spark, "inventory_snapshots", [{}] * 9), batches=2)
+    assert merged == [[(6,), (7,)], [(8,), (9,)]]
+
+
 def test_only_a_newer_change_revives_a_deleted_order(spark, tmp_path):
     table = incremental.changing_orders(spark, str(tmp_path))
 
     def after(change_id, op, day):
-        change = {"change_id": change_id, "order_id": "A", "op": op, "changed_at": datetime(2024, 5, day)}
+        moment = datetime(2024, 5, day)
+        change = {"change_id": change_id, "order_id": "A", "op": op, "changed_at": moment}
         incremental.merge_changes(table, feed(spark, "order_changes", [change]))
         return rows_of(table.read(), "change_id")
 
@@ -49,7 +63,7 @@ def test_only_a_newer_change_revives_a_deleted_order(spark, tmp_path):
 def test_only_restated_months_are_written_and_only_once(spark, tmp_path):
     table = restatement.monthly_table(spark, str(tmp_path))
     orders = feed(spark, "raw_orders", [{"order_date": f"2024-{month}-1"} for month in (1, 2, 3)])
-    changes = [{"order_id": "O2", "order_date": "2024-3-9"}, {"order_id": "new", "order_date": None}]
+    changes = [{"order_id": "O2", "order_date": "2024-3-9"}, {"order_id": "N", "order_date": None}]
 
     def restate():
         restatement.restate(table, orders, feed(spark, "order_changes", changes))
@@ -61,5 +75,5 @@ def test_only_restated_months_are_written_and_only_once(spark, tmp_path):
     restate()
     assert file_times(tmp_path) == before
 
-    changes.append({"order_id": "new", "op": "D"})
+    changes.append({"order_id": "N", "op": "D"})
     assert restate() == [("2024-01", 1, 10), ("2024-03", 2, 20)]

@@ -28,7 +28,8 @@ def skewed():
 
 
 def groups(rows):
-    return [list(group) for _, group in groupby(sorted(rows, key=lambda r: r[0] or ""), lambda r: r[0])]
+    by_key = sorted(rows, key=lambda row: row[0] or "")
+    return [list(group) for _, group in groupby(by_key, lambda row: row[0])]
 
 
 def test_one_eligible_row_wins_per_key(spark, skewed):
@@ -91,14 +92,15 @@ def test_ties_share_a_rank(spark, skewed):
 
 def test_each_row_gets_the_latest_state_up_to_its_day(spark):
     states = [("a", 10, "first"), ("a", 20, None), ("a", 30, "last"), (None, 1, "keyless")]
-    rows = [("a", 9), ("a", 10), ("a", 19), ("a", 25), ("a", 99), ("a", None), ("b", 15), (None, 15)]
+    rows = [("a", day) for day in (9, 10, 19, 25, 99, None)] + [("b", 15), (None, 15)]
     found = as_of_join(
         frame(spark, "key string, day int", rows),
         frame(spark, "key string, since int, state string", states),
         *("key", "day", "since", ["state"]),
     )
     wanted = [None, "first", "first", None, "last", None, None, None]
-    assert_same_rows(rows_of(found), [(*row, state) for row, state in zip(rows, wanted, strict=True)])
+    expected = [(*row, state) for row, state in zip(rows, wanted, strict=True)]
+    assert_same_rows(rows_of(found), expected)
 
 
 def edit_distance(first, second):
@@ -106,7 +108,8 @@ def edit_distance(first, second):
     for row, letter in enumerate(first, 1):
         above, costs = costs, [row]
         for column, other in enumerate(second):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
+            replaced = above[column] + (letter != other)
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, replaced))
     return costs[-1]
 
 
@@ -121,7 +124,8 @@ def test_matching_by_pieces_finds_what_comparing_all_pairs_finds(spark, limit):
     dice = random.Random(limit)
 
     def texts(count):
-        return {"".join(dice.choices("abBé \U0001f69a", k=dice.randint(0, 9))) for _ in range(count)}
+        letters = "abBé \N{DELIVERY TRUCK}"
+        return {"".join(dice.choices(letters, k=dice.randint(0, 9))) for _ in range(count)}
 
     names, spellings = texts(25), texts(600)
     found = nearest_names(

@@ -26,7 +26,8 @@ def plan(spark, awkward_folder, as_if_large, capsys):
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(plan, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|collect_(list|set)", plan(READ_ONLY[name]))
+    unwanted = "Cartesian|NestedLoop|Python|Pandas|collect_(list|set)"
+    assert not re.search(unwanted, plan(READ_ONLY[name]))
 
 
 def test_a_report_reads_only_its_columns(plan):

@@ -74,7 +74,8 @@ def test_a_batch_that_fails_midway_leaves_no_trace(spark, table):
 
 def test_exports_survive_odd_text_and_are_ordinary_csv(spark, tmp_path):
     # Awkward texts, made up for the test.
-    texts = ["", None, " padded ", 'say "hi"', '"', '""', "a,b", "back\\", "#1", "a\nb", "a\r\nb", "a\rb"]
+    texts = ["", None, " padded ", 'say "hi"', '"', '""', "a,b", "back\\", "#1"]
+    texts += ["a\nb", "a\r\nb", "a\rb"]
     rows = [(text, number * 1e7) for number, text in enumerate(texts)] + [("none", None)]
     mart = Mart(spark, str(tmp_path))
     written = frame(spark, "name string, amount double", rows).coalesce(1)
@@ -84,7 +85,7 @@ def test_exports_survive_odd_text_and_are_ordinary_csv(spark, tmp_path):
     with part.open(newline="") as file:
         header, *lines = csv.reader(file)
     assert header == ["name", "amount"]
-    assert lines == [[text or "", "" if amount is None else f"{amount:.1f}"] for text, amount in rows]
+    assert lines == [[text or "", f"{amount:.1f}"] for text, amount in rows[:-1]] + [["none", ""]]
 
 
 def test_an_export_replaces_itself_and_nothing_else(spark, tmp_path):

@@ -22,7 +22,8 @@ def test_orders_fill_their_ranges_in_the_stated_shares(spark):
     assert span(orders.promised_delivery_days) == (3, 14)
     assert span(orders.actual_delivery_days - orders.promised_delivery_days) == (-2, 10)
     assert span(orders.order_date) == (date(2023, 1, 1), date(2024, 12, 31))
-    assert len(orders.groupby(["product_id", "category", "unit_price", "supplier", "warehouse"])) == 250
+    choices = ["product_id", "category", "unit_price", "supplier", "warehouse"]
+    assert len(orders.groupby(choices)) == 10 * 5 * 5
     assert set(orders.discount) == {0, 0.05, 0.1, 0.15}
     shares = [orders.discount == 0, orders.status == "Delivered", orders.contact_email.isna()]
     assert [share.mean() for share in shares] == pytest.approx([1 / 2, 3 / 7, 0.05], abs=0.012)
