@@ -80,6 +80,13 @@ def _load_drops(options: argparse.Namespace) -> int:
     return _show(load(read_lines(spark, options.drops), Mart(spark, options.output)), options)
 
 
+def _superseded(options: argparse.Namespace) -> int:
+    """List the replaced versions of tables and exports, which nothing reads any more."""
+    for folder in Mart(build_session(), options.tables).superseded_folders():
+        print(folder)
+    return 0
+
+
 def _list(options: argparse.Namespace) -> int:
     """Name the queries and say what each is for."""
     for name, query in all_queries().items():
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load-drops", _load_drops, "drops", "output").add_argument(
         "kind", choices=["orders", "inventory"]
     )
+    command("superseded", _superseded, "tables")
     command("list", _list)
     query = command("query", _query, "feeds")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

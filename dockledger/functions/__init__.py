@@ -1,4 +1,4 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM.
 
-Arguments are column names or SQL expressions; results are ``Column`` objects.
+Text arguments are column names or SQL expressions; results are ``Column`` objects.
 """

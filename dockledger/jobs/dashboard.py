@@ -1,6 +1,7 @@
 """Refreshing everything that the dashboard reads, in stages that a restart does not repeat."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from dockledger.plans.kpis import EXPORTS
 from dockledger.plans.reports import all_reports
 from dockledger.session import run_together
 from dockledger.sources.csv_files import fingerprint
-from dockledger.storage.files import Progress
+from dockledger.storage.files import Location, Progress
 from dockledger.storage.mart import Mart, control_totals
 
 log = logging.getLogger(__name__)
@@ -35,13 +36,22 @@ def ensure_tables(inputs: CsvInputs, mart: Mart) -> None:
     _progress(mart).record(stage)
 
 
+def _publish(mart: Mart, feeds: Mapping[str, DataFrame]) -> None:
+    """Copy each feed, a small summary, to the one file of fixed name that the dashboard imports."""
+    for name, rows in feeds.items():
+        file = Location(mart.spark, f"{mart.folder}/dashboard/{name}.csv")
+        header = ",".join(rows.columns) + "\n"
+        file.join_parts(Location(mart.spark, mart.csv_path(name)), header.encode())
+
+
 def refresh_dashboard(
     spark: SparkSession, inputs: CsvInputs, output: str | None = None
 ) -> DataFrame:
     """Run the stages that are not finished yet, and return each feed's rows and control total.
 
-    After the tables, each file of the load and each report is a stage of its own. If the input is
-    refused, nothing is written and there are no rows.
+    After the tables, each file of the load and each report is a stage of its own. The dashboard's
+    files change last, when all its feeds are ready. If the input is refused, nothing is written and
+    there are no rows.
     """
     mart = Mart(spark, output)
     try:
@@ -53,11 +63,14 @@ def refresh_dashboard(
     progress = _progress(mart)
     files = etl_files(mart) | all_reports(mart.orders(), mart.inventory())
 
-    def publish(name: str) -> None:
+    def export(name: str) -> None:
         mart.export(name, files[name])
         progress.record(name)
 
     finished = progress.finished()
-    run_together(spark, [partial(publish, name) for name in files if name not in finished])
+    run_together(spark, [partial(export, name) for name in files if name not in finished])
     feeds = {name: mart.exported(name, files[name].schema) for name in DASHBOARD_FEEDS}
+    if "dashboard" not in finished:
+        _publish(mart, feeds)
+        progress.record("dashboard")
     return control_totals(feeds).selectExpr("name AS feed", "row_count", "amount")

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.functions.quantiles import grid_quantiles
 from dockledger.operators.lookup import lookup
 from dockledger.registry import query
 from dockledger.session import run_together
@@ -29,6 +30,9 @@ class _Signal(NamedTuple):
     # Most orders are at exactly the list price, and a cent off that is not worth a look.
     least_spread: float
 
+    def quantiles(self, column: Column, shares: float | list[float]) -> Column:
+        return grid_quantiles(column, shares, self.least_spread / 10)
+
 
 _SIGNALS = {
     "quantity": _Signal("signum(quantity) * sqrt(abs(quantity))", 0.5),
@@ -39,7 +43,6 @@ _SIGNALS = {
 _PEERS = {"product_id": ("quantity", "price"), "supplier": ("delivery",)}
 _MIN_PEERS = 3
 _CLIP = 3.0
-_ACCURACY = 200
 
 # The middle 80 percent of a normal distribution are this many deviations wide.
 _MIDDLE_WIDTH = 2.563
@@ -52,7 +55,7 @@ def _peer_medians(rows: DataFrame, key: str) -> DataFrame:
     medians = []
     for name in _PEERS[key]:
         value = F.expr(_SIGNALS[name].value)
-        median = F.when(F.count(value) >= _MIN_PEERS, F.percentile_approx(value, 0.5, _ACCURACY))
+        median = F.when(F.count(value) >= _MIN_PEERS, _SIGNALS[name].quantiles(value, 0.5))
         medians.append(median.alias(f"usual_{name}"))
     return materialize(rows.dropna(subset=key).groupBy(key).agg(*medians))
 
@@ -70,7 +73,7 @@ def _against_peers(rows: DataFrame) -> DataFrame:
 def _departures(gaps: DataFrame) -> dict[str, Column]:
     """Each gap in units of its own spread, and 0 where it is unknown."""
     quantiles = gaps.agg(
-        *(F.percentile_approx(f"{name}_gap", [0.1, 0.5, 0.9], _ACCURACY) for name in _SIGNALS)
+        *(_SIGNALS[name].quantiles(F.col(f"{name}_gap"), [0.1, 0.5, 0.9]) for name in _SIGNALS)
     ).first()
     departures = {}
     for (name, (_, least_spread)), found in zip(_SIGNALS.items(), quantiles, strict=True):

@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.functions.quantiles import grid_quantiles
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
 from dockledger.storage.scratch import materialize
@@ -29,7 +30,7 @@ _LONGEST_VARIANCE = 30
 
 _TRAITS = ("supplier", "warehouse", "season", "size")
 _HASH_SLOTS = 2**16
-_FIT = {"weightCol": "orders", "standardization": False, "maxIter": 30, "tol": 1e-4}
+_FIT = {"weightCol": "orders", "standardization": False, "maxIter": 12, "tol": 1e-4}
 
 
 def _deliveries(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -60,11 +61,11 @@ def _with_features(rows: DataFrame) -> DataFrame:
 def late_probabilities(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The orders dated from ``cutoff`` on, each with its ``late_probability``."""
     past, new = _deliveries(orders, cutoff)
-    cells = past.groupBy(*_TRAITS, "is_late").agg(F.expr("count(*) AS orders"))
     count, late_rate = past.agg(F.count("*"), F.avg("is_late")).first()
     if late_rate in (None, 0, 1):
         scored = new.withColumn("late_probability", F.lit(0.5 if late_rate is None else late_rate))
     else:
+        cells = past.groupBy(*_TRAITS, "is_late").agg(F.expr("count(*) AS orders"))
         regression = LogisticRegression(labelCol="is_late", regParam=1 / count, **_FIT)
         model = regression.fit(_with_features(cells))
         scored = model.transform(_with_features(new)).withColumn(
@@ -95,7 +96,7 @@ def delivery_days(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
         regression = LinearRegression(labelCol="delay", regParam=5 / count, **_FIT)
         model = regression.fit(_with_features(cells))
         errors = F.expr("delivery_variance - prediction")
-        quantiles = F.percentile_approx(errors, [0.5, SAFE_SHARE], 1000)
+        quantiles = grid_quantiles(errors, [0.5, SAFE_SHARE], step=0.05)
         likeliest, safe = model.transform(_with_features(past)).agg(quantiles).first()[0]
         scored = model.transform(_with_features(new))
     else:

@@ -1,6 +1,7 @@
 """Folders and marker files, reached through the same file system layer as Spark's own reads."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -27,12 +28,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def modified_at(self) -> int | None:
-        """When this file was last written, in milliseconds; ``None`` if it does not exist."""
-        if not self.exists():
-            return None
-        return self._system.getFileStatus(self._path).getModificationTime()
-
     def size(self) -> int:
         """The bytes in this file or below this folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -42,11 +37,25 @@ class Location:
         reader = getattr(self._java, "org.apache.parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._settings, self._path).getBlocks().size()
 
+    def folders(self) -> list[str]:
+        """The sorted names of the folders in this one."""
+        found = self._system.globStatus(self._path.suffix("/*")) or []
+        return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
+
     def folders_with(self, file_name: str) -> list[str]:
         """The sorted names of the folders in this one that hold a file called ``file_name``."""
         found = self._system.globStatus(self._path.suffix(f"/*/{file_name}")) or []
         return sorted(entry.getPath().getParent().getName() for entry in found)
 
+    def join_parts(self, folder: "Location", header: bytes) -> None:
+        """Write this file as the part files of ``folder`` in order, with their header only once."""
+        with closing(self._system.create(self._path)) as target:
+            target.write(header)
+            for part in folder._system.globStatus(folder._path.suffix("/part-*")):
+                with closing(folder._system.open(part.getPath())) as source:
+                    source.seek(len(header))
+                    source.transferTo(target)
+
     def touch(self) -> None:
         """Create this path as an empty file, unless it exists."""
         self._system.createNewFile(self._path)

@@ -1,5 +1,6 @@
 """The output folder of the batch jobs: Parquet tables for Spark, CSV files for dashboards."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -18,14 +19,14 @@ from dockledger.storage.scratch import new_folder
 _AMOUNT_COLUMNS = ("total_revenue", "monthly_revenue", "revenue", "inventory_value")
 
 
-def write_csv(frame: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_csv(frame: DataFrame, folder: str) -> None:
     """Write CSV part files, each with a header; read in name order, they keep the frame's order.
 
     Nulls are empty, empty text is ``""`` and numbers have no exponent. A frame without rows still
     gets its header. A small sorted result comes out as a single part.
     """
     numbers = {name: plain_number(f"`{name}`") for name, kind in frame.dtypes if kind == "double"}
-    frame.withColumns(numbers).write.mode(mode).options(**CSV_DIALECT).csv(folder, lineSep="\n")
+    marking_success(frame.withColumns(numbers)).options(**CSV_DIALECT).csv(folder, lineSep="\n")
 
 
 def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,32 +47,55 @@ def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
 class Mart:
     """Named tables in ``<folder>/tables`` and named CSV exports in ``<folder>/csv``.
 
-    Writing a name replaces that output and touches nothing else in the folder. Without a folder
-    the mart is a temporary one.
+    An output is replaced by writing its next version to a new folder, which takes over once Spark
+    has marked it ``_SUCCESS``. Until then readers get the old one, and a job that fails costs them
+    nothing. Without a folder the mart is a temporary one.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = (folder or new_folder(spark)).rstrip("/")
 
-    def _path(self, section: str, name: str) -> str:
+    def _versions(self, section: str, name: str) -> list[str]:
+        """The folder names of an output's complete versions, oldest first."""
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a plain output name")
-        return f"{self.folder}/{section}/{name}"
+        return Location(self.spark, f"{self.folder}/{section}/{name}").folders_with(SUCCESS_MARKER)
+
+    def _current(self, section: str, name: str) -> str:
+        versions = self._versions(section, name)
+        if not versions:
+            raise InputError(f"no complete {name} in {self.folder}/{section}; write it first")
+        return f"{self.folder}/{section}/{name}/{versions[-1]}"
+
+    def _next(self, section: str, name: str) -> str:
+        numbers = [int(version.split("-")[0]) for version in self._versions(section, name)]
+        version = f"{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.folder}/{section}/{name}/{version}"
 
     def table_path(self, name: str) -> str:
-        return self._path("tables", name)
+        """The folder of a table's current version."""
+        return self._current("tables", name)
 
     def csv_path(self, name: str) -> str:
-        return self._path("csv", name)
+        """The folder of an export's current version."""
+        return self._current("csv", name)
+
+    def superseded_folders(self) -> list[str]:
+        """The versions that have been replaced, for a retention job to expire."""
+        return [
+            f"{self.folder}/{section}/{name}/{version}"
+            for section in ("tables", "csv")
+            for name in Location(self.spark, f"{self.folder}/{section}").folders()
+            for version in self._versions(section, name)[:-1]
+        ]
 
     def replace_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Store ``rows`` under ``name`` and return the stored table."""
-        path = self.table_path(name)
-        writer = marking_success(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(list(partition_by)).parquet(path)
+        path = self._next("tables", name)
+        marking_success(rows).partitionBy(list(partition_by)).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
     def replace_orders(self, orders: DataFrame) -> DataFrame:
@@ -91,17 +115,13 @@ class Mart:
         return self._table("inventory", INVENTORY_TABLE)
 
     def _table(self, name: str, ddl: str) -> DataFrame:
-        path = self.table_path(name)
-        if self._stored_at(name) is None:
-            raise InputError(f"no complete table {name} in {self.folder}; load it first")
-        return self.spark.read.schema(ddl).parquet(path).selectExpr(*column_names(ddl))
-
-    def _stored_at(self, name: str) -> int | None:
-        return Location(self.spark, f"{self.table_path(name)}/{SUCCESS_MARKER}").modified_at()
+        stored = self.spark.read.schema(ddl).parquet(self.table_path(name))
+        return stored.selectExpr(*column_names(ddl))
 
     def load_id(self) -> str:
-        """A text that changes as soon as anything starts to replace orders or inventory."""
-        return f"load-{self._stored_at('orders')}-{self._stored_at('inventory')}"
+        """A text that changes whenever orders or inventory are replaced."""
+        orders, inventory = (self._versions("tables", name) for name in ("orders", "inventory"))
+        return "_".join(["load", *orders[-1:], *inventory[-1:]])
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which ``orders`` and ``inventory`` name the stored tables."""
@@ -111,7 +131,7 @@ class Mart:
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the CSV export ``name`` and return it as read back."""
-        write_csv(rows, self.csv_path(name), mode="overwrite")
+        write_csv(rows, self._next("csv", name))
         return self.exported(name, rows.schema)
 
     def export_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

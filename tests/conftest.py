@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_feeds
-from tests.support import settings, write_feeds
+from tests.support import AS_IF_LARGE, settings, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -46,11 +46,5 @@ def empty_folder(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for big inputs: nothing is small enough to broadcast or to gather in one task."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 5,
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

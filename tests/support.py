@@ -16,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.sources.feeds import FEEDS
 
+# Plan as for big inputs: nothing is small enough to broadcast or to gather in one task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 5,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

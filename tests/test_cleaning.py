@@ -114,6 +114,12 @@ def test_a_huge_quantity_hides_a_large_one_only_from_the_first_pass(spark):
     assert sorted(rows_of(found, "flag_round", "quantity")) == [(1, 1e12), (2, 100.0)]
 
 
+def test_growth_is_in_percent_to_two_places(spark):
+    months = [("2023-01-31", 553489.15), ("2023-02-28", 541507.75), ("2023-03-31", 519603.75)]
+    orders = orders_of(spark, [{"order_date": day, "unit_price": price} for day, price in months])
+    assert rows_of(reports.monthly_growth(orders), "mom_growth_pct")[1:] == [(-2.16,), (-4.05,)]
+
+
 def test_growth_spans_gaps_and_is_null_after_a_month_of_nothing(spark):
     months = [("2024-01-09", 10), ("2024-02-09", 0), ("2024-04-09", -5), ("2024-05-09", 5)]
     orders = orders_of(spark, [{"order_date": day, "unit_price": price} for day, price in months])

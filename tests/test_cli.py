@@ -27,6 +27,7 @@ def test_from_made_up_files_to_reports(run, tmp_path):
 
     assert "false" not in run("check-drops", "--drops", raw / "orders")
     assert "ORD-" in run("load-drops", "orders", "--drops", raw / "orders", "--output", mart)
+    assert run("superseded", "--tables", mart).startswith(f"{mart}/tables/orders/000001-")
 
     # A damaged file, made up for the test.
     header = next((raw / "inventory").glob("*.csv")).read_text().splitlines()[0]

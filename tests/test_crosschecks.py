@@ -1,36 +1,48 @@
 """Every query that SQL can state must agree with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dockledger.crosscheck import statements
 from dockledger.plans.kpis import EXPORTS
 from dockledger.registry import all_queries
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = statements()
 SORTED = {*EXPORTS, *(name for name in QUERIES if name.startswith("sql_"))} - {"sql_report_run"}
-
-each_query = pytest.mark.parametrize("name", sorted(STATEMENTS))
-
-
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder, name in SORTED)
-
-
-@each_query
-def test_on_realistic_feeds(spark, realistic_folder, name):
-    check(spark, name, realistic_folder)
-
-
-@each_query
-def test_on_awkward_feeds_planned_as_if_large(spark, awkward_folder, as_if_large, name):
-    check(spark, name, awkward_folder)
-
-
-@each_query
-def test_on_empty_feeds(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+FOLDERS = {"realistic_folder": {}, "awkward_folder": AS_IF_LARGE, "empty_folder": {}}
+
+
+def check(session, name, folder):
+    assert_matches_sql(QUERIES[name](session, folder), STATEMENTS[name], folder, name in SORTED)
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected comparisons, started side by side: each alone leaves most cores idle."""
+    sessions = {feeds: spark.newSession() for feeds in FOLDERS}
+    for feeds, session in sessions.items():
+        for setting in FOLDERS[feeds].items():
+            session.conf.set(*setting)
+    selected = [
+        (test.callspec.params["feeds"], test.callspec.params["name"])
+        for test in request.session.items
+        if "checks" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (feeds, name): pool.submit(check, sessions[feeds], name, request.getfixturevalue(feeds))
+        for feeds, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("feeds", FOLDERS)
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_the_query_agrees_with_its_statement(checks, feeds, name):
+    checks[feeds, name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

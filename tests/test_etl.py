@@ -105,17 +105,23 @@ def test_a_stopped_refresh_resumes_without_redoing_its_stages(spark, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Mart, "export", stop_in_the_reports)
         refresh_dashboard(spark, inputs, mart.folder)
-    finished = (mart.table_path("orders"), mart.csv_path("kpi_order_status"))
-    before = [file_times(path) for path in finished]
+    dashboard = Path(mart.folder, "dashboard")
+    assert text_of(mart, "kpi_order_status") and not dashboard.exists()
 
     feeds = {feed: rest for feed, *rest in refresh_dashboard(spark, inputs, mart.folder).collect()}
-    assert [file_times(path) for path in finished] == before
+    assert mart.superseded_folders() == []
     assert set(feeds) == set(DASHBOARD_FEEDS)
     assert feeds["sql_mom_growth"] == feeds["kpi_monthly_revenue"] == [2, 20_000_010.0]
     assert feeds["sql_anomalies"] == [1, 20_000_000.0]
 
+    before = file_times(mart.folder)
+    refresh_dashboard(spark, inputs, mart.folder)
+    assert file_times(mart.folder) == before
+
     write_inputs(tmp_path, [{"actual_delivery_days": 15}])
     assert set(rows_of(refresh_dashboard(spark, inputs, mart.folder), "amount")) == {(10.0,)}
+    for feed in DASHBOARD_FEEDS:
+        assert (dashboard / f"{feed}.csv").read_text() == text_of(mart, feed)
 
 
 def test_tables_that_another_job_replaced_are_loaded_again(spark, tmp_path, mart, empty_folder):

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dockledger.functions.amounts import (
     measure_sum,
@@ -25,6 +26,7 @@ from dockledger.functions.amounts import (
 )
 from dockledger.functions.csv_text import csv_cells, plain_number
 from dockledger.functions.fields import MISSING_TOKENS, is_unreadable, read_field
+from dockledger.functions.quantiles import grid_quantiles
 from dockledger.functions.text import normalise_status
 from dockledger.schemas import Kind
 from tests.support import frame
@@ -123,6 +125,12 @@ def test_sums_are_exact_however_the_rows_are_split(spark, partitions):
     assert tuple(rows.agg(money_sum("x"), measure_sum("x")).first()) == (sum(amounts),) * 2
 
 
+def test_grid_quantiles_skip_nulls_and_count_far_values_at_the_edge(spark):
+    quantiles = grid_quantiles(F.col("x"), [0.0, 0.5, 1.0], step=0.5)
+    values = [-1e300, 0.9, 1.4, 2.1, 1e300, None]
+    assert evaluate(spark, quantiles, values, "double") == [[-5000.0, 1.5, 5000.0]]
+
+
 def test_every_short_line_splits_like_the_csv_module_or_is_broken(spark):
     def expected(line):
         if not re.fullmatch(r'(,("([^"]|"")*"|[^",]*))+', f",{line}"):

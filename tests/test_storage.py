@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from dockledger.operators.dedupe import OnePerKey
 from dockledger.schemas import InputError
+from dockledger.storage.files import Location
 from dockledger.storage.keyed import KeyedTable
-from dockledger.storage.mart import Mart
+from dockledger.storage.mart import Mart, write_csv
 from dockledger.storage.scratch import materialize, shared_folder
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -88,23 +89,38 @@ def test_exports_survive_odd_text_and_are_ordinary_csv(spark, tmp_path):
     assert lines == [[text or "", f"{amount:.1f}"] for text, amount in rows[:-1]] + [["none", ""]]
 
 
-def test_an_export_replaces_itself_and_nothing_else(spark, tmp_path):
-    bystander = tmp_path / "notes.txt"
-    bystander.write_text("keep me")
+def test_a_new_version_replaces_the_old_one_without_removing_it(spark, tmp_path):
     mart = Mart(spark, str(tmp_path))
     mart.export("report", frame(spark, "a int, b int", [(1, 2)]))
+    first = mart.csv_path("report")
     mart.export("report", frame(spark, "a int, b int", []))
     assert [part.read_text() for part in Path(mart.csv_path("report")).glob("*.csv")] == ["a,b\n"]
-    assert bystander.read_text() == "keep me"
+    assert mart.superseded_folders() == [first] and Path(first).exists()
     with pytest.raises(ValueError, match="plain output name"):
         mart.export("..", frame(spark, "a int", []))
 
 
 def test_a_half_written_table_is_not_read(spark, tmp_path):
     mart = Mart(spark, str(tmp_path))
-    Path(mart.table_path("orders")).mkdir(parents=True)
-    with pytest.raises(InputError, match="no complete table orders"):
-        mart.orders()
+
+    def fail_to_replace():
+        with pytest.raises(PySparkException, match="lost"):
+            mart.replace_table("numbers", spark.range(9).where("id < 8 OR raise_error('lost')"))
+
+    fail_to_replace()
+    with pytest.raises(InputError, match="no complete numbers"):
+        mart.table_path("numbers")
+    mart.replace_table("numbers", spark.range(2))
+    fail_to_replace()
+    assert spark.read.parquet(mart.table_path("numbers")).count() == 2
+
+
+@pytest.mark.parametrize("rows", [0, 30])
+def test_parts_are_joined_in_order_under_one_header(spark, tmp_path, rows):
+    parts, whole = tmp_path / "parts", tmp_path / "whole.csv"
+    write_csv(spark.range(0, rows, numPartitions=12), str(parts))
+    Location(spark, str(whole)).join_parts(Location(spark, str(parts)), b"id\n")
+    assert whole.read_text().splitlines() == ["id", *map(str, range(rows))]
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
