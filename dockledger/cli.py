@@ -18,14 +18,14 @@ from dockledger.schemas import InputError
 from dockledger.session import build_session
 from dockledger.sources.csv_files import read_lines
 from dockledger.sources.synthetic import Assortment
-from dockledger.storage.mart import Mart
+from dockledger.storage.mart import Mart, without_exponents
 from dockledger.storage.scratch import cached
 
 log = logging.getLogger(__name__)
 
 
 def _show(result: DataFrame, options: argparse.Namespace) -> int:
-    result.show(options.rows, truncate=60)
+    without_exponents(result).show(options.rows, truncate=60)
     return 0
 
 

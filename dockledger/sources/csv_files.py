@@ -1,5 +1,7 @@
 """CSV files, read by header name and numbered in file order."""
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from dockledger.operators.ordered import Ordering
 from dockledger.schemas import Fields, InputError, require_columns
 from dockledger.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Where a row stands: in which split of which file, and how far into the task that read it.
@@ -56,6 +60,8 @@ def read_csv(
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=_has_open_quotes(_text(spark, path)))
     header = reader.csv(path).schema
+    width = len(header)
+    log.info("%s has %d columns", path, width)
     rows = reader.options(
         enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="_odd_line"
     ).csv(path, header.add("_odd_line", "string"))
@@ -63,7 +69,7 @@ def read_csv(
     require_columns(rows, [*fields, position_column] if position_column else fields, path)
 
     # Spark sets short lines aside as well, but those are only padded with nulls.
-    is_short = F.size(csv_cells("_odd_line")).between(0, len(rows.columns) - 1)
+    is_short = F.size(csv_cells("_odd_line")).between(0, width)
     is_misshapen = F.col("_odd_line").isNotNull() & ~is_short.eqNullSafe(True)
     place = [f"bigint(`{position_column}`) AS row_id"] if position_column else _PLACE
     stored = materialize(

@@ -19,14 +19,19 @@ from dockledger.storage.scratch import new_folder
 _AMOUNT_COLUMNS = ("total_revenue", "monthly_revenue", "revenue", "inventory_value")
 
 
+def without_exponents(frame: DataFrame) -> DataFrame:
+    """The frame with its doubles as plain decimal text."""
+    doubles = [name for name, kind in frame.dtypes if kind == "double"]
+    return frame.withColumns({name: plain_number(f"`{name}`") for name in doubles})
+
+
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write CSV part files, each with a header; read in name order, they keep the frame's order.
 
     Nulls are empty, empty text is ``""`` and numbers have no exponent. A frame without rows still
     gets its header. A small sorted result comes out as a single part.
     """
-    numbers = {name: plain_number(f"`{name}`") for name, kind in frame.dtypes if kind == "double"}
-    marking_success(frame.withColumns(numbers)).options(**CSV_DIALECT).csv(folder, lineSep="\n")
+    marking_success(without_exponents(frame)).options(**CSV_DIALECT).csv(folder, lineSep="\n")
 
 
 def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
