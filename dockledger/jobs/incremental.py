@@ -4,7 +4,7 @@ A batch is recorded once it is stored, and a later run passes over it. Applying
 nothing, so a stop between storing and recording is harmless too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,13 @@ class _Loaded(NamedTuple):
     first: int
     last: int
 
+    @classmethod
+    def from_record(cls, record: str) -> "_Loaded":
+        return cls(*map(int, record.split("_")[2::2]))
+
+    def as_record(self, step: int) -> str:
+        return f"{step:08d}_rows_{self.rows}_from_{self.first}_to_{self.last}"
+
     def plus(self, other: "_Loaded | None") -> "_Loaded":
         if other is None:
             return self
@@ -43,49 +50,41 @@ class _Loaded(NamedTuple):
         return _Loaded(self.rows + other.rows, first, last)
 
 
-def _apply_new_batches(
-    table: KeyedTable,
-    feed: DataFrame,
-    position: str,
-    cut: Callable[[DataFrame], Column],
-    apply: Callable[[DataFrame], None],
-) -> None:
-    """Apply the rows beyond the last recorded position, in the batches that ``cut`` numbers.
+def _new_batches(
+    table: KeyedTable, feed: DataFrame, position: str, cut: Callable[[DataFrame], Column]
+) -> Iterator[Column]:
+    """Yield the condition that selects each batch, and record the batch once the caller is done.
 
-    If the feed up to that position is not what was recorded, all of it is taken again.
+    The rows beyond the last recorded position are new, and ``cut`` numbers their batches. If the
+    feed up to that position is not what was recorded, all of it is taken again.
     """
     records = Progress(table.spark, f"{table.folder}/loaded")
     steps = records.finished()
     extent = (F.count("*"), F.min(position), F.max(position))
     loaded = None
     if steps:
-        recorded = _Loaded(*map(int, steps[-1].split("_")[1::2]))
+        recorded = _Loaded.from_record(steps[-1])
         if feed.where(F.col(position) <= recorded.last).agg(*extent).first() == recorded:
             loaded, feed = recorded, feed.where(F.col(position) > recorded.last)
 
     batch = cut(feed)
     batches = sorted(feed.groupBy(batch).agg(*extent).collect())
     for step, (number, rows, first, last) in enumerate(batches, len(steps)):
-        apply(feed.where(F.col(position).between(first, last) & (batch == number)))
+        yield F.col(position).between(first, last) & (batch == number)
         loaded = _Loaded(rows, first, last).plus(loaded)
-        records.record(f"{step:08d}-rows_{loaded.rows}_from_{loaded.first}_to_{loaded.last}")
+        records.record(loaded.as_record(step))
 
 
-def _merge_log(
-    table: KeyedTable,
-    log: DataFrame,
-    clean: Callable[[DataFrame], DataFrame],
-    rule: OnePerKey,
-    position: str,
-    batches: int,
-) -> None:
-    """Merge what is new in a log, cut into equal stretches by order of arrival."""
+def _new_stretches(
+    table: KeyedTable, log: DataFrame, position: str, batches: int
+) -> Iterator[Column]:
+    """The :func:`_new_batches` of a log that is cut into equal stretches by order of arrival."""
 
     def stretch(new: DataFrame) -> Column:
         first, last = (end or 0 for end in new.agg(F.min(position), F.max(position)).first())
         return F.expr(f"({position} - {first}BD) DIV {(last - first) // batches + 1}BD")
 
-    _apply_new_batches(table, log, position, stretch, lambda rows: table.merge(clean(rows), rule))
+    return _new_batches(table, log, position, stretch)
 
 
 def loaded_orders(spark: SparkSession, output: str) -> KeyedTable:
@@ -97,11 +96,9 @@ def loaded_orders(spark: SparkSession, output: str) -> KeyedTable:
 def load_new_orders(table: KeyedTable, raw_orders: DataFrame) -> None:
     """Add the orders that the table lacks, in one batch per year of arrival."""
     year = F.year("received_at")
-
-    def insert(rows: DataFrame) -> None:
-        table.insert(usable_orders(rows).withColumn("load_year", year), FIRST_COPY)
-
-    _apply_new_batches(table, raw_orders, "row_id", lambda _: year, insert)
+    orders = usable_orders(raw_orders).withColumn("load_year", year)
+    for in_batch in _new_batches(table, raw_orders, "row_id", lambda _: year):
+        table.insert(orders.where(in_batch), FIRST_COPY)
 
 
 @query
@@ -123,7 +120,9 @@ def changing_orders(spark: SparkSession, output: str) -> KeyedTable:
 
 def merge_changes(table: KeyedTable, raw_changes: DataFrame, batches: int = LOG_BATCHES) -> None:
     """Apply inserts, updates and deletes. Their order and the split into batches do not matter."""
-    _merge_log(table, raw_changes, clean_changes, LATEST_CHANGE, "change_id", batches)
+    changes = clean_changes(raw_changes)
+    for in_batch in _new_stretches(table, raw_changes, "change_id", batches):
+        table.merge(changes.where(in_batch), LATEST_CHANGE)
 
 
 @query
@@ -143,7 +142,9 @@ def current_inventory(spark: SparkSession, output: str) -> KeyedTable:
 
 def merge_counts(table: KeyedTable, raw_snapshots: DataFrame, batches: int = LOG_BATCHES) -> None:
     """Take in stock counts. One that arrives late never displaces a newer one."""
-    _merge_log(table, raw_snapshots, clean_counts, LATEST_COUNT, "row_id", batches)
+    counts = clean_counts(raw_snapshots)
+    for in_batch in _new_stretches(table, raw_snapshots, "row_id", batches):
+        table.merge(counts.where(in_batch), LATEST_COUNT)
 
 
 @query

@@ -8,7 +8,7 @@ its own size, not the table's. Batches that have piled up are folded into a snap
 
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,10 @@ _ALWAYS = "true"
 
 
 class _Folder(NamedTuple):
+    """One finished write. A snapshot sorts after the last batch that it includes."""
+
     batch_id: int
-    is_snapshot: bool
+    kind: Literal["added", "changed", "snapshot"]
     path: str
 
 
@@ -59,7 +61,7 @@ class KeyedTable:
     def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The rows that a batch brought, and those it replaced or removed."""
         brought = self._scan(
-            [f for f in self._finished() if f.batch_id == batch_id and not f.is_snapshot]
+            [f for f in self._finished() if f.batch_id == batch_id and f.kind != "snapshot"]
         )
         replaced = self._matching(brought.select(*self.key), self._in_force(before=batch_id))
         return self._visible(brought), self._visible(replaced)
@@ -76,15 +78,17 @@ class KeyedTable:
             # Removing a key that the table does not hold takes no row.
             held = self.read().selectExpr(*_renamed(self.key), "true AS _is_held")
             rows = rows.join(held, _same(self.key), "left").where(f"({self._present}) OR _is_held")
-        self._add(rows, batch_id)
+        self._apply(rows, "changed", batch_id)
 
     def merge(self, rows: DataFrame, rule: OnePerKey, batch_id: int | None = None) -> None:
         """Leave for each key the row that wins by ``rule``, be it stored or among ``rows``."""
-        self._admit(rows, rule, rule.beats("_stored"), batch_id)
+        if not self.has(batch_id):
+            self._apply(self._admitted(rows, rule, rule.beats("_stored")), "changed", batch_id)
 
     def insert(self, rows: DataFrame, rule: OnePerKey, batch_id: int | None = None) -> None:
         """Add the row that wins by ``rule`` for each new key. Stored rows never change."""
-        self._admit(rows, rule, "false", batch_id)
+        if not self.has(batch_id):
+            self._apply(self._admitted(rows, rule, replaces="false"), "added", batch_id)
 
     def snapshot(self) -> str | None:
         """Fold the table into one folder that any Parquet reader can use, and return its path."""
@@ -99,21 +103,24 @@ class KeyedTable:
         needed = self._in_force(before=folders[-1].batch_id) if folders else []
         return [folder.path for folder in folders if needed and folder < needed[0]]
 
-    def _admit(self, rows: DataFrame, rule: OnePerKey, replaces: str, batch_id: int | None) -> None:
-        if self.has(batch_id):
-            return
+    def _admitted(self, rows: DataFrame, rule: OnePerKey, replaces: str) -> DataFrame:
+        """The winners among ``rows`` whose key is new, or that meet the ``replaces`` condition.
+
+        The stored rows are first cut down to the batch's keys, which for a small batch needs no
+        shuffle of the table.
+        """
         keys = rows.select(*self.key).distinct()
         rivals = self._matching(keys, self._in_force()).selectExpr(
             *_renamed(self.key), f"{rule.standing} AS _stored"
         )
         loses = _same(self.key) & ~F.expr(replaces)
-        self._add(rule.pick(rows).join(rivals, loses, "left_anti"), batch_id)
+        return rule.pick(rows).join(rivals, loses, "left_anti")
 
-    def _add(self, rows: DataFrame, batch_id: int | None) -> None:
+    def _apply(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         if batch_id is None:
             batch_id = max((folder.batch_id + 1 for folder in self._finished()), default=0)
         stamped = as_declared(rows.withColumn("batch_id", F.lit(batch_id)), self._schema)
-        self._write(stamped, "batch", batch_id)
+        self._write(stamped, kind, batch_id)
         folders = self._in_force()
         if len(folders) > SNAPSHOT_AFTER_BATCHES:
             base, *later = (Location(self.spark, folder.path).size() for folder in folders)
@@ -129,13 +136,13 @@ class KeyedTable:
         folders = []
         for name in Location(self.spark, self.folder).folders_with(SUCCESS_MARKER):
             kind, batch_id, _ = name.split("-")
-            folders.append(_Folder(int(batch_id), kind == "snapshot", f"{self.folder}/{name}"))
+            folders.append(_Folder(int(batch_id), kind, f"{self.folder}/{name}"))
         return sorted(folders)
 
     def _in_force(self, before: int | None = None) -> list[_Folder]:
         """The last snapshot and the batches since."""
         folders = [f for f in self._finished() if before is None or f.batch_id < before]
-        snapshots = [place for place, folder in enumerate(folders) if folder.is_snapshot]
+        snapshots = [place for place, folder in enumerate(folders) if folder.kind == "snapshot"]
         return folders[max(snapshots, default=0) :]
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
@@ -144,11 +151,11 @@ class KeyedTable:
         return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
-        if len(folders) < 2:
-            return self._scan(folders)
-        base, later = self._scan(folders[:1]), self._scan(folders[1:])
-        untouched = base.join(later.selectExpr(*_renamed(self.key)), _same(self.key), "left_anti")
-        return untouched.unionByName(self._latest.pick(later))
+        """The rows of the folders, less those that a later one of them replaces."""
+        changed = self._scan([folder for folder in folders[1:] if folder.kind == "changed"])
+        successors = changed.selectExpr(*_renamed([*self.key, "batch_id"]))
+        is_replaced = _same(self.key) & F.expr("batch_id < _other_batch_id")
+        return self._scan(folders).join(successors, is_replaced, "left_anti")
 
     def _matching(self, keys: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         wanted = keys.selectExpr(*_renamed(keys.columns))

@@ -33,7 +33,7 @@ class LiveTable:
         # writes nothing. Spark fails to cache a batch that claims a sort order; coalesce drops it.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         with cached(rows.coalesce(tasks)) as updated:
-            self.apply(updated, number + 1)
+            self.apply(updated.hint("rebalance"), number + 1)
 
     def _writer(self) -> DataStreamWriter:
         return (

@@ -49,10 +49,12 @@ def test_merging_batches_equals_updating_a_dictionary(spark, table):
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
-def test_inserting_never_changes_a_stored_row(spark, table):
+def test_inserting_changes_no_stored_row_and_reading_stays_a_scan(spark, table, capsys):
     table.insert(frame(spark, DDL, [("a", 1, False), (None, 1, False)]), NEWEST)
     table.insert(frame(spark, DDL, [("a", 2, False), (None, 2, False), ("b", 2, False)]), NEWEST)
     assert_same_rows(rows_of(table.read(), "key", "version"), [("a", 1), (None, 1), ("b", 2)])
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_a_batch_id_takes_effect_once(spark, table):
