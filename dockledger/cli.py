@@ -64,7 +64,9 @@ def _report(options: argparse.Namespace) -> int:
 
 def _sql(options: argparse.Namespace) -> int:
     """Run Spark SQL over the stored tables orders and inventory."""
-    return _show(Mart(build_session(), options.tables).sql(options.statement), options)
+    mart = Mart(build_session(), options.tables)
+    result = mart.sql(options.statement)
+    return _show(mart.export(options.export, result) if options.export else result, options)
 
 
 def _check_drops(options: argparse.Namespace) -> int:
@@ -126,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
             "--position-column", help="a column that numbers the rows, in place of file order"
         )
     command("report", _report, "tables").add_argument("--output", metavar="PATH")
-    command("sql", _sql, "tables").add_argument("statement")
+    sql = command("sql", _sql, "tables")
+    sql.add_argument("statement")
+    sql.add_argument("--export", metavar="NAME", help="keep the result as a CSV export")
     command("check-drops", _check_drops, "drops")
     command("load-drops", _load_drops, "drops", "output").add_argument(
         "kind", choices=["orders", "inventory"]

@@ -26,7 +26,8 @@ def _progress(mart: Mart) -> Progress:
 
 def ensure_tables(inputs: CsvInputs, mart: Mart) -> None:
     """The first stage: load the tables, unless they were loaded from these very files."""
-    stage = f"tables-from-{fingerprint(mart.spark, inputs.orders, inputs.inventory)}"
+    files = fingerprint(mart.spark, inputs.orders, inputs.inventory)
+    stage = f"tables-from-{files}-by-{inputs.position_column or 'line'}"
     if stage in _progress(mart).finished():
         log.info("the tables are up to date")
         return

@@ -16,7 +16,6 @@ from dockledger.operators.changes import (
     clean_changes,
     unchanged_orders,
 )
-from dockledger.operators.dedupe import OnePerKey
 from dockledger.operators.inventory import LATEST_COUNT, clean_counts
 from dockledger.operators.orders import FIRST_COPY, usable_orders
 from dockledger.registry import query

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from dockledger.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 1024**2
 
+# Hot keys are cut this fine, so that pieces which hash to the same task do little harm.
+_PIECES_PER_TASK = 16
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
@@ -53,11 +58,11 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by
 def _hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """Hashes of the keys that alone exceed a task's fair share, and how many ways to split each.
 
-    There are fewer such keys than shuffle partitions. They are cut into quarters of a share, so
-    that pieces which hash to the same task do little harm.
+    There are fewer such keys than shuffle partitions, so the limit misses none.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.selectExpr(f"xxhash64({key}) AS hashed").rollup("hashed").count()
     largest = dict(counts.orderBy(F.desc("count"), "hashed").limit(tasks + 1).collect())
     share = largest.pop(None, 0) / tasks
-    return {hashed: math.ceil(4 * size / share) for hashed, size in largest.items() if size > share}
+    piece = share / _PIECES_PER_TASK
+    return {hashed: math.ceil(size / piece) for hashed, size in largest.items() if size > share}

@@ -1,0 +1,31 @@
+"""Keeping most of a large table out of the shuffle when it is joined with a much smaller batch."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Hashes take eight bytes each, which bounds what is broadcast.
+MAX_STEMS = 2_000_000
+
+_CHARACTERS_CUT = (0, 2, 4, 6)
+
+
+def _stem(key: str, cut: int) -> Column:
+    return F.expr(f"xxhash64(left(string({key}), length(string({key})) - {cut}))")
+
+
+def split_nearby(
+    rows: DataFrame, batch: DataFrame, key: str, max_stems: int = MAX_STEMS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may have a key of ``batch`` and the rest.
+
+    The batch's keys are shortened at the end until few enough stems are left to broadcast. Ids that
+    count up share their stems, so even a huge batch has few. If there stay too many, as with random
+    ids, every row counts as nearby.
+    """
+    for cut in _CHARACTERS_CUT:
+        stems = batch.select(_stem(key, cut).alias("_stem")).distinct()
+        if stems.count() <= max_stems:
+            is_nearby = _stem(key, cut) == F.col("_stem")
+            known = F.broadcast(stems)
+            return rows.join(known, is_nearby, "semi"), rows.join(known, is_nearby, "anti")
+    return rows, rows.limit(0)

@@ -11,11 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dockledger.session import shuffle_partitions
 from dockledger.storage.scratch import materialize
 
 _SLICE = "_slice"
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing the slice numbers would give some tasks several slices and others none."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
 @dataclass(frozen=True)
 class Ordering:
     """An order of rows within groups. With no ``within`` columns, all rows are one group."""
@@ -34,6 +40,10 @@ class Ordering:
         The order must leave no ties and the expressions must not be null. The sum of ``1`` is the
         row's position.
         """
+        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = _task_per_slice(sliced).withColumns(
+            {name: F.expr(f"sum({term})").over(so_far) for name, term in totals.items()}
+        )
         earlier = (
             Window.partitionBy("_group").orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         )
@@ -45,16 +55,13 @@ class Ordering:
             .where("_earlier_slices > 0")
             .select(_SLICE, "_group", "_carried")
         )
-        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         continues = F.col("_group") == self._group()
-        local = {name: F.expr(f"sum({term})").over(so_far) for name, term in totals.items()}
         whole = {
             name: F.when(continues, F.expr(f"{name} + _carried.{name}")).otherwise(F.col(name))
             for name in totals
         }
         return (
-            sliced.withColumns(local)
-            .join(F.broadcast(carried), _SLICE, "left")
+            local.join(F.broadcast(carried), _SLICE, "left")
             .withColumns(whole)
             .drop(_SLICE, "_group", "_carried")
         )
@@ -65,6 +72,7 @@ class Ordering:
         The order must be ascending. The result, or any subset of it, is still sliced.
         """
         value = F.struct(*values)
+        local = _task_per_slice(sliced).withColumn("previous", F.lag(value).over(self._in_slice()))
         last_row = F.max(F.struct(self._group().alias("group"), *self.order, value.alias("value")))
         carried = (
             sliced.groupBy(_SLICE)
@@ -73,8 +81,7 @@ class Ordering:
         )
         continued = F.when(F.col("_carried.group") == self._group(), F.col("_carried.value"))
         return (
-            sliced.withColumn("previous", F.lag(value).over(self._in_slice()))
-            .join(F.broadcast(carried), _SLICE, "left")
+            local.join(F.broadcast(carried), _SLICE, "left")
             .withColumn("previous", F.coalesce("previous", continued))
             .drop("_carried")
         )

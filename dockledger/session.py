@@ -28,6 +28,11 @@ def build_session(app_name: str = "dockledger") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that one fills the cores another leaves idle.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators.dedupe import OnePerKey
+from dockledger.operators.nearby import split_nearby
 from dockledger.schemas import as_declared, column_names
 from dockledger.storage.files import SUCCESS_MARKER, Location, marking_success
 
@@ -21,6 +22,9 @@ from dockledger.storage.files import SUCCESS_MARKER, Location, marking_success
 SNAPSHOT_AFTER_BATCHES = 4
 SNAPSHOT_AFTER_GROWTH = 0.25
 
+# From this size on, sparing the table a shuffle is worth another pass over the batch.
+LARGE_TABLE_BYTES = 1024**3
+
 _ALWAYS = "true"
 
 
@@ -55,7 +59,7 @@ class KeyedTable:
         return self._visible(self._combine(self._in_force()))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys``, which has some of the key columns."""
+        """The current rows that match a row of ``keys``, which has the leading key columns."""
         return self._visible(self._matching(keys, self._in_force()))
 
     def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +80,9 @@ class KeyedTable:
             return
         if self._present != _ALWAYS:
             # Removing a key that the table does not hold takes no row.
-            held = self.read().selectExpr(*_renamed(self.key), "true AS _is_held")
+            nearby, _ = self._around(rows, self._in_force())
+            current = self._visible(self._latest.pick(nearby))
+            held = current.selectExpr(*_renamed(self.key), "true AS _is_held")
             rows = rows.join(held, _same(self.key), "left").where(f"({self._present}) OR _is_held")
         self._apply(rows, "changed", batch_id)
 
@@ -91,7 +97,7 @@ class KeyedTable:
             self._apply(self._admitted(rows, rule, replaces="false"), "added", batch_id)
 
     def snapshot(self) -> str | None:
-        """Fold the table into one folder that any Parquet reader can use, and return its path."""
+        """Fold the table into one plain Parquet folder, removal markers included, and name it."""
         folders = self._in_force()
         if len(folders) > 1:
             return self._write(self._combine(folders), "snapshot", folders[-1].batch_id)
@@ -104,11 +110,7 @@ class KeyedTable:
         return [folder.path for folder in folders if needed and folder < needed[0]]
 
     def _admitted(self, rows: DataFrame, rule: OnePerKey, replaces: str) -> DataFrame:
-        """The winners among ``rows`` whose key is new, or that meet the ``replaces`` condition.
-
-        The stored rows are first cut down to the batch's keys, which for a small batch needs no
-        shuffle of the table.
-        """
+        """The winners among ``rows`` whose key is new, or that meet the ``replaces`` condition."""
         keys = rows.select(*self.key).distinct()
         rivals = self._matching(keys, self._in_force()).selectExpr(
             *_renamed(self.key), f"{rule.standing} AS _stored"
@@ -123,7 +125,7 @@ class KeyedTable:
         self._write(stamped, kind, batch_id)
         folders = self._in_force()
         if len(folders) > SNAPSHOT_AFTER_BATCHES:
-            base, *later = (Location(self.spark, folder.path).size() for folder in folders)
+            base, *later = self._sizes(folders)
             if sum(later) >= base * SNAPSHOT_AFTER_GROWTH:
                 self.snapshot()
 
@@ -150,16 +152,31 @@ class KeyedTable:
             return self.spark.createDataFrame([], self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
+    def _sizes(self, folders: Sequence[_Folder]) -> list[int]:
+        return [Location(self.spark, folder.path).size() for folder in folders]
+
+    def _around(self, keys: DataFrame, folders: Sequence[_Folder]) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that may have one of the ``keys``, and those that cannot."""
+        stored = self._scan(folders)
+        if sum(self._sizes(folders)) < LARGE_TABLE_BYTES:
+            return stored, stored.limit(0)
+        return split_nearby(stored, keys, self.key[0])
+
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         """The rows of the folders, less those that a later one of them replaces."""
-        changed = self._scan([folder for folder in folders[1:] if folder.kind == "changed"])
+        replacing = [folder for folder in folders[1:] if folder.kind == "changed"]
+        if not replacing:
+            return self._scan(folders)
+        changed = self._scan(replacing)
+        nearby, others = self._around(changed, folders)
         successors = changed.selectExpr(*_renamed([*self.key, "batch_id"]))
         is_replaced = _same(self.key) & F.expr("batch_id < _other_batch_id")
-        return self._scan(folders).join(successors, is_replaced, "left_anti")
+        return nearby.join(successors, is_replaced, "left_anti").union(others)
 
     def _matching(self, keys: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        nearby, _ = self._around(keys, folders)
         wanted = keys.selectExpr(*_renamed(keys.columns))
-        return self._latest.pick(self._scan(folders).join(wanted, _same(keys.columns), "left_semi"))
+        return self._latest.pick(nearby.join(wanted, _same(keys.columns), "left_semi"))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(self._present).selectExpr(*self.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockledger.operators.totals import summed
+from dockledger.session import shuffle_partitions
 from dockledger.storage.keyed import KeyedTable
 from dockledger.storage.scratch import cached
 
@@ -31,8 +32,7 @@ class LiveTable:
             return
         # State is saved as the batch is computed, so that must happen once, even on a replay that
         # writes nothing. Spark fails to cache a batch that claims a sort order; coalesce drops it.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        with cached(rows.coalesce(tasks)) as updated:
+        with cached(rows.coalesce(shuffle_partitions(rows.sparkSession))) as updated:
             self.apply(updated.hint("rebalance"), number + 1)
 
     def _writer(self) -> DataStreamWriter:

@@ -24,6 +24,8 @@ def test_from_made_up_files_to_reports(run, tmp_path):
     assert "kpi_order_status" in run("etl", *inputs, "--output", mart)
     assert "sql_quarterly" in run("report", "--tables", mart)
     assert "321" in run("sql", "--tables", mart, "SELECT count(*) FROM orders")
+    run("sql", "--tables", mart, "--export", "stock", "SELECT product_id, unit_cost FROM inventory")
+    assert list(mart.glob("csv/stock/*/*.csv"))
 
     assert "false" not in run("check-drops", "--drops", raw / "orders")
     assert "ORD-" in run("load-drops", "orders", "--drops", raw / "orders", "--output", mart)
@@ -44,8 +46,8 @@ def test_an_absent_input_exits_with_2(run, tmp_path):
 def test_queries_keep_their_results_in_the_output_folder(run, awkward_folder, tmp_path):
     run("query", "kpi_cards", "--feeds", awkward_folder, "--output", tmp_path)
     run("query", "inventory_clean", "--feeds", awkward_folder, "--output", tmp_path)
-    assert list(tmp_path.glob("csv/kpi_cards/*.csv"))
-    assert list(tmp_path.glob("tables/inventory/*.parquet"))
+    assert list(tmp_path.glob("csv/kpi_cards/*/*.csv"))
+    assert list(tmp_path.glob("tables/inventory/*/*.parquet"))
 
 
 def test_every_query_is_listed_with_a_one_line_purpose(run):

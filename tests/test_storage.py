@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockledger.operators.dedupe import OnePerKey
 from dockledger.schemas import InputError
+from dockledger.storage import keyed
 from dockledger.storage.files import Location
 from dockledger.storage.keyed import KeyedTable
 from dockledger.storage.mart import Mart, write_csv
@@ -26,7 +27,9 @@ def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path / "table"), DDL, ["key"], present="NOT is_gone")
 
 
-def test_merging_batches_equals_updating_a_dictionary(spark, table):
+@pytest.mark.parametrize("large_from", [1, keyed.LARGE_TABLE_BYTES])
+def test_merging_batches_equals_updating_a_dictionary(spark, table, monkeypatch, large_from):
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", large_from)
     dice, model = random.Random(5), {}
     for batch_id in range(7):
         before = {row for row in model.values() if not row[2]}
