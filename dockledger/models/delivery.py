@@ -28,6 +28,9 @@ SAFE_SHARE = 0.9
 # A variance beyond this many days is learnt as this many, so that typos do not bend the fit.
 _LONGEST_VARIANCE = 30
 
+# The quantity in eleven steps up to 400 units, finer for small orders and 0 for a usual one.
+_SIZE = "rint(sqrt(least(greatest(quantity, 0), 400)) / 2) / 10 - 0.3D"
+
 _TRAITS = ("supplier", "warehouse", "season", "size")
 _HASH_SLOTS = 2**16
 _FIT = {"weightCol": "orders", "standardization": False, "maxIter": 12, "tol": 1e-4}
@@ -46,7 +49,7 @@ def _deliveries(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
             "supplier",
             "warehouse",
             "string(order_month) AS season",
-            "rint(sqrt(least(greatest(quantity, 0), 400)) / 2) / 10 - 0.3D AS size",
+            f"{_SIZE} AS size",
             f"order_date < DATE '{cutoff}' AS is_past",
         )
     )

@@ -69,7 +69,8 @@ class Ordering:
     def with_previous(self, sliced: DataFrame, *values: str) -> DataFrame:
         """Add ``previous``: a struct of ``values`` from the preceding row, null on a group's first.
 
-        The order must be ascending. The result, or any subset of it, is still sliced.
+        The order must be ascending. The result, or any subset of it, is still sliced. The one
+        window without a partition sees a single row per slice.
         """
         value = F.struct(*values)
         local = _task_per_slice(sliced).withColumn("previous", F.lag(value).over(self._in_slice()))

@@ -137,6 +137,16 @@ def test_equally_late_orders_are_cut_in_file_order(spark):
     assert listed == ["O27"] + [f"O{number}" for number in range(2, 21)]
 
 
+def test_ample_stock_is_valued_at_cost_and_not_at_risk(spark):
+    units = [105, 408, 186, 415, 352, 218, 130, 322, 160, 138]
+    costs = [72, 150, 21, 33, 48, 90, 7.2, 12, 180, 300]
+    values = [7560, 61200, 3906, 13695, 16896, 19620, 936, 3864, 28800, 41400]
+    stock = [{"stock_on_hand": n, "unit_cost": cost} for n, cost in zip(units, costs, strict=True)]
+    inventory = clean_inventory(feed(spark, "raw_inventory", stock))
+    assert [row.inventory_value for row in inventory.collect()] == values
+    assert reports.inventory_risk(inventory).isEmpty()
+
+
 def test_only_known_stock_strictly_below_its_level_is_at_risk(spark):
     stock = [{"stock_on_hand": units, "unit_cost": "1.125"} for units in ("10", "9", None, "-1")]
     inventory = clean_inventory(feed(spark, "raw_inventory", stock))

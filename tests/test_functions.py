@@ -94,7 +94,7 @@ def test_half_even_rounding_equals_that_of_numpy(spark):
 
 
 def test_the_two_rounding_rules_part_on_a_tie(spark):
-    month = frame(spark, "total double, n int", [(556890.0, 80)])
+    month = frame(spark, "total double, n int", [(570812.25, 82)])
     month = month.withColumn("total", money("total"))
     means = month.select(*(mean("total", "n", 2) for mean in (ratio_half_even, ratio_half_away)))
     assert tuple(means.first()) == (6961.12, 6961.13)
