@@ -1,5 +1,8 @@
 """A folder of Parquet feeds, read as tables or as streams."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators.inventory import clean_inventory, clean_snapshots
@@ -50,15 +53,21 @@ class Feeds:
             raise InputError(f"no feed {name} in {self.folder}")
         return path, location
 
+    def _check_columns(self, name: str, path: str) -> None:
+        require_columns(self.spark.read.parquet(path), column_names(FEEDS[name]), name)
+
     def read(self, name: str) -> DataFrame:
         """A whole feed, after checking that it has its declared columns."""
         path, location = self._locate(name)
-        require_columns(self.spark.read.parquet(path), column_names(FEEDS[name]), name)
+        self._check_columns(name, path)
         return self._share_out(self.spark.read.schema(FEEDS[name]).parquet(path), location)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of its files, in micro-batches of bounded size."""
         path, location = self._locate(name)
+        # Spark would read an absent column as null. A folder without files has none to check yet.
+        with suppress(AnalysisException):
+            self._check_columns(name, path)
         # By default Spark passes over files that are a week older than the newest it has seen.
         reader = self.spark.readStream.schema(FEEDS[name]).option("maxFileAge", "36500d")
         if files_per_batch:

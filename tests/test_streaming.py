@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockledger.crosscheck import statements
+from dockledger.schemas import InputError
 from dockledger.sources.feeds import FEEDS, Feeds
 from dockledger.storage.keyed import KeyedTable
 from dockledger.streaming import alerts, changes, orders
@@ -66,6 +67,15 @@ def test_shuffled_arrivals_and_a_stop_mid_batch_change_nothing(landing, stream,
         assert_matches_sql(landing.run(stream), statements()[stream.__name__], landing.folder)
 
 
+def test_a_stream_starts_without_files_but_not_without_a_column(spark, tmp_path):
+    folder = tmp_path / "raw_orders.parquet"
+    folder.mkdir()
+    assert rows_of(orders.stream_orders_ingest(spark, str(tmp_path))) == []
+    pq.write_table(feed_table("raw_orders", [{}]).drop_columns("quantity"), folder / "0.parquet")
+    with pytest.raises(InputError, match="missing columns quantity"):
+        orders.stream_orders_ingest(spark, str(tmp_path))
+
+
 def test_a_file_with_an_old_time_stamp_is_not_too_late(landing):
     landing.arrive(raw_orders=[{"row_id": 2, "order_id": "A", "order_date": "2099-12-31"}])
     assert rows_of(landing.run(orders.stream_monthly_revenue), "month") == [("2099-12",)]
