@@ -1,7 +1,8 @@
 """Folders and marker files, reached through the same file system layer as Spark's own reads."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -67,6 +68,16 @@ class Location:
         self._system.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """Make a new folder in this one, and remove it again when the block ends."""
+        child = self._path.suffix(f"/{label}-{uuid.uuid4().hex}")
+        self._system.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
 
 class Progress:
     """The steps of a job that are finished, each recorded by an empty file."""

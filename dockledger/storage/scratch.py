@@ -4,13 +4,20 @@ They outlive any executor, so losing one never sends a job back to its raw input
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.session import settings
 from dockledger.storage.files import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a result is in the shared folder, nothing needs the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -35,10 +42,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table lets each later reader scan only the columns it needs, and
     tells the optimizer its true size.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "intermediate")
+    return _write_and_read(frame, new_folder(frame.sparkSession, "intermediate"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize`, whose tables last only until the block ends."""
+    numbers = count()
+    with Location(spark, shared_folder(spark)).temporary_child("scratch") as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+                return _write_and_read(frame, f"{folder}/{next(numbers)}")
+
+        yield store
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

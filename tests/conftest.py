@@ -3,8 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from dockledger.session import settings
 from tests.awkward import awkward_feeds
-from tests.support import AS_IF_LARGE, settings, write_feeds
+from tests.support import AS_IF_LARGE, write_feeds
 
 
 @pytest.fixture(scope="session")

@@ -153,22 +153,6 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str, ordered=F
     assert_same_rows(tuples(result.toArrow()), tuples(expected), ordered)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]):
-    """Change some of the session's settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def file_times(folder: str | Path) -> dict[Path, int]:
     """When each file below a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -3,8 +3,9 @@
 import pytest
 
 from dockledger.schemas import InputError, Kind
+from dockledger.session import settings
 from dockledger.sources.csv_files import BYTE_ORDER_MARK, fingerprint, read_csv, read_lines
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 FIELDS = {"name": Kind.TEXT, "units": Kind.WHOLE}
 

@@ -6,8 +6,9 @@ import pytest
 
 from dockledger.jobs.samples import ORDERS_PER_PRODUCT, synthetic_inventory, synthetic_orders
 from dockledger.schemas import INVENTORY_FIELDS, ORDER_FIELDS
+from dockledger.session import settings
 from dockledger.sources.synthetic import Assortment, generate_inventory, generate_orders
-from tests.support import in_order, rows_of, settings
+from tests.support import in_order, rows_of
 
 
 def span(values):
