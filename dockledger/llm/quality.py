@@ -29,6 +29,10 @@ from dockledger.storage.scratch import materialize, scratch_tables
 _SCORE_BINS = 1000
 _TOLERANCE = 1e-4
 
+# The prior is read off the rows that the contrast was fitted on, so that fit must be too stiff to
+# learn them by heart.
+_CONTRAST_PENALTY = 0.03
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -75,7 +79,7 @@ def fit_quality_model(
         if rows.select("trusted").distinct().count() < 2:
             return QualityModel(untrained, 1.0)
         if prior is None:
-            contrast = _minimise(rows, _contrast_risk, penalty, untrained)
+            contrast = _minimise(rows, _contrast_risk, _CONTRAST_PENALTY, untrained)
             prior = _estimate_prior(*_sum_by_trust(rows, partial(_score_histogram, contrast)))
         weights = _minimise(rows, partial(_non_negative_risk, prior), penalty, untrained)
         return QualityModel(weights, prior)
