@@ -3,16 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STEPS_EACH_WAY = 10_000
+_SIGNIFICANT_DIGITS = 4
+
+
+def on_grid(value: Column, step: float) -> Column:
+    """The nearest multiple of ``step`` that has at most four significant digits. There is no edge."""
+    steps = value / step
+    digits = F.floor(F.log10(F.least(F.greatest(F.abs(steps), F.lit(1.0)), F.lit(1e308)))) + 1
+    coarseness = F.pow(10.0, F.greatest(digits - _SIGNIFICANT_DIGITS, F.lit(0)))
+    return F.rint(steps / coarseness) * coarseness * step
 
 
 def grid_quantiles(value: Column, shares: float | list[float], step: float) -> Column:
-    """Exact quantiles of the values snapped to the nearest of 20,001 points ``step`` apart.
+    """Exact quantiles of the values put :func:`on_grid`.
 
     Spark keeps a count per distinct value, which the grid bounds. Unlike ``percentile_approx``, the
     result does not depend on the order in which rows are seen.
     """
-    steps = F.rint(value / step)
-    edge = F.signum(steps) * _STEPS_EACH_WAY
-    snapped = F.when(F.abs(steps) > _STEPS_EACH_WAY, edge).otherwise(steps) * step
-    return F.percentile(snapped, shares)
+    return F.percentile(on_grid(value, step), shares)

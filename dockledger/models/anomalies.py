@@ -2,6 +2,7 @@
 
 Quantity, price, discount and delivery variance are each set against what is typical of the order's
 peers: its product for the first two, all orders for the discount and its supplier for the delivery.
+Where those are too few, the next wider circle takes their place: the category, then all orders.
 The score is the Mahalanobis distance of these four departures, so a rare mix of values that are
 each ordinary stands out too. Typical values and spreads are quantiles, and the correlations are
 taken from clipped values, so that the anomalies do not hide themselves.
@@ -14,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.functions.quantiles import grid_quantiles
+from dockledger.functions.quantiles import grid_quantiles, on_grid
 from dockledger.operators.lookup import lookup
 from dockledger.registry import query
 from dockledger.session import run_together
@@ -29,58 +30,77 @@ class _Signal(NamedTuple):
     value: str
     # Most orders are at exactly the list price, and a cent off that is not worth a look.
     least_spread: float
+    # The columns that name an order's peers, the closest first.
+    circles: tuple[str, ...]
 
-    def quantiles(self, column: Column, shares: float | list[float]) -> Column:
-        return grid_quantiles(column, shares, self.least_spread / 10)
+    @property
+    def step(self) -> float:
+        return self.least_spread / 10
 
 
+_EVERYONE = "everyone"
+_BY_PRODUCT = ("product_id", "category", _EVERYONE)
 _SIGNALS = {
-    "quantity": _Signal("signum(quantity) * sqrt(abs(quantity))", 0.5),
-    "price": _Signal("signum(unit_price) * log1p(100 * abs(unit_price))", 0.05),
-    "discount": _Signal("discount", 0.02),
-    "delivery": _Signal("double(delivery_variance)", 1.0),
+    "quantity": _Signal("signum(quantity) * sqrt(abs(quantity))", 0.5, _BY_PRODUCT),
+    "price": _Signal("signum(unit_price) * log1p(100 * abs(unit_price))", 0.05, _BY_PRODUCT),
+    "discount": _Signal("discount", 0.02, (_EVERYONE,)),
+    "delivery": _Signal("double(delivery_variance)", 1.0, ("supplier", _EVERYONE)),
 }
-_PEERS = {"product_id": ("quantity", "price"), "supplier": ("delivery",)}
+_NAMED_CIRCLES = ("product_id", "category", "supplier")
 _MIN_PEERS = 3
 _CLIP = 3.0
 
 # The middle 80 percent of a normal distribution are this many deviations wide.
 _MIDDLE_WIDTH = 2.563
 
-_SHOWN = ("row_id", "order_id", *_PEERS, "quantity", "unit_price", "discount", "delivery_variance")
-
+_SHOWN = (
+    "row_id",
+    "order_id",
+    "product_id",
+    "supplier",
+    "quantity",
+    "unit_price",
+    "discount",
+    "delivery_variance",
+)
+
+
+def _peer_medians(rows: DataFrame, circle: str) -> DataFrame:
+    """Per value of ``circle``, the usual value of the signals judged in it, if it has enough."""
+    median = f"IF(count({{0}}_signal) >= {_MIN_PEERS}, median({{0}}_signal), NULL)"
+    medians = [
+        F.expr(median.format(name)).alias(f"{name}_in_{circle}")
+        for name, signal in _SIGNALS.items()
+        if circle in signal.circles
+    ]
+    return materialize(rows.dropna(subset=circle).groupBy(circle).agg(*medians))
 
-def _peer_medians(rows: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the usual value of the signals judged within it; null with too few orders."""
-    medians = []
-    for name in _PEERS[key]:
-        value = F.expr(_SIGNALS[name].value)
-        median = F.when(F.count(value) >= _MIN_PEERS, _SIGNALS[name].quantiles(value, 0.5))
-        medians.append(median.alias(f"usual_{name}"))
-    return materialize(rows.dropna(subset=key).groupBy(key).agg(*medians))
 
+def _with_usual_values(rows: DataFrame) -> DataFrame:
+    """Add ``<signal>_in_<circle>``: the usual value among the order's peers, or null."""
+    jobs = [partial(_peer_medians, rows, circle) for circle in _NAMED_CIRCLES]
+    compared = rows.withColumns({f"{name}_in_{_EVERYONE}": F.lit(0.0) for name in _SIGNALS})
+    for circle, usual in zip(_NAMED_CIRCLES, run_together(rows.sparkSession, jobs), strict=True):
+        compared = lookup(compared, usual, circle)
+    return compared
 
-def _against_peers(rows: DataFrame) -> DataFrame:
-    """Add ``<signal>_gap``: the distance from the usual value among the order's peers."""
-    usual = run_together(rows.sparkSession, [partial(_peer_medians, rows, key) for key in _PEERS])
-    compared = rows.withColumn("usual_discount", F.lit(0.0))
-    for key, table in zip(_PEERS, usual, strict=True):
-        compared = lookup(compared, table, key)
-    gaps = [f"{value} - usual_{name} AS {name}_gap" for name, (value, _) in _SIGNALS.items()]
-    return compared.selectExpr(*rows.columns, *gaps)
 
+def _departures(rows: DataFrame) -> dict[str, Column]:
+    """Each signal's gap to the closest circle that has a usual value, or 0 if it is unknown.
 
-def _departures(gaps: DataFrame) -> dict[str, Column]:
-    """Each gap in units of its own spread, and 0 where it is unknown."""
-    quantiles = gaps.agg(
-        *(_SIGNALS[name].quantiles(F.col(f"{name}_gap"), [0.1, 0.5, 0.9]) for name in _SIGNALS)
-    ).first()
-    departures = {}
-    for (name, (_, least_spread)), found in zip(_SIGNALS.items(), quantiles, strict=True):
+    A gap is counted in the spread that such gaps have, which is wider in a wider circle.
+    """
+    gaps = [
+        (name, signal, F.expr(f"{name}_signal - {name}_in_{circle}"))
+        for name, signal in _SIGNALS.items()
+        for circle in signal.circles
+    ]
+    quantiles = (grid_quantiles(gap, [0.1, 0.5, 0.9], signal.step) for _, signal, gap in gaps)
+    choices = {name: [] for name in _SIGNALS}
+    for (name, signal, gap), found in zip(gaps, rows.agg(*quantiles).first(), strict=True):
         low, middle, high = found or (0.0, 0.0, 0.0)
-        spread = max((high - low) / _MIDDLE_WIDTH, least_spread)
-        departures[f"{name}_departure"] = F.zeroifnull((F.col(f"{name}_gap") - middle) / spread)
-    return departures
+        choices[name].append((gap - middle) / max((high - low) / _MIDDLE_WIDTH, signal.least_spread))
+    return {f"{name}_departure": F.coalesce(*choices[name], F.lit(0.0)) for name in _SIGNALS}
 
 
 def _distance(rows: DataFrame, names: list[str]) -> Column:
@@ -101,9 +121,13 @@ def _distance(rows: DataFrame, names: list[str]) -> Column:
 
 def score_orders(orders: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
     """Every order with its ``anomaly_score``, the ``main_signal`` behind it and ``is_unusual``."""
-    gaps = _against_peers(materialize(orders.select(*_SHOWN)))
-    departures = _departures(gaps)
-    rows = gaps.withColumns(departures)
+    signals = (
+        on_grid(F.expr(signal.value), signal.step).alias(f"{name}_signal")
+        for name, signal in _SIGNALS.items()
+    )
+    compared = _with_usual_values(materialize(orders.select(*_SHOWN, "category", *signals)))
+    departures = _departures(compared)
+    rows = compared.withColumns(departures)
     sizes = ", ".join(f"struct(abs({name}_departure), '{name}' AS signal)" for name in _SIGNALS)
     return rows.select(
         *_SHOWN,

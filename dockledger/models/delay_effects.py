@@ -11,72 +11,34 @@ These equations are solved by conjugate gradients, preconditioned with their dia
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.operators.lookup import lookup, size_in_bytes
-from dockledger.operators.totals import overall, summed
+from dockledger.operators.lookup import lookup
+from dockledger.operators.totals import summed
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
-from dockledger.storage.scratch import materialize
+from dockledger.storage.scratch import Store, materialize, scratch_tables
 
 PENALTY = 10.0
 
 # No effect is further from the exact solution than this many days.
 TOLERANCE = 1e-8
 
-# Routes up to this size are solved in memory, which saves several Spark jobs per iteration.
-IN_MEMORY_BYTES = 64 * 1024**2
-
 _KINDS = ("supplier", "warehouse")
 
 
-def delay_effects(
-    orders: DataFrame, penalty: float = PENALTY, in_memory_bytes: int = IN_MEMORY_BYTES
-) -> DataFrame:
+def delay_effects(orders: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """One row per supplier and warehouse: ``kind``, ``name``, ``order_rows``, ``effect_days``."""
-    totals = materialize(
-        orders.dropna(subset=[*_KINDS, "delivery_variance"])
-        .groupBy(*_KINDS)
-        .agg(F.expr("count(*) AS order_rows"), F.expr("sum(delivery_variance) AS days"))
-    )
-    routes = totals.withColumn("whole", overall(totals, "order_rows", "days")).selectExpr(
-        *_KINDS, "order_rows", "days - order_rows * (whole.days / whole.order_rows) AS excess"
-    )
-    solve = _solve_in_memory if size_in_bytes(totals) <= in_memory_bytes else _solve_on_cluster
-    return solve(routes, penalty)
-
-
-def _solve_in_memory(routes: DataFrame, penalty: float) -> DataFrame:
-    table = routes.toArrow()
-    suppliers, warehouses = (table[kind].combine_chunks().dictionary_encode() for kind in _KINDS)
-    sizes = len(suppliers.dictionary), len(warehouses.dictionary)
-    ends = suppliers.indices.to_numpy(), warehouses.indices.to_numpy() + sizes[0]
-    party, partner = np.concatenate(ends), np.concatenate(ends[::-1])
-    shared, excess = (np.tile(table[name].to_numpy(), 2) for name in ("order_rows", "excess"))
-
-    order_rows = np.bincount(party, shared)
-    diagonal = order_rows + penalty
-    effect = np.zeros(sum(sizes))
-    residual = np.bincount(party, excess)
-    direction = residual / diagonal
-    while np.linalg.norm(residual) > TOLERANCE * penalty:
-        pull = diagonal * direction + np.bincount(party, shared * direction[partner])
-        misfit = residual @ (residual / diagonal)
-        step = misfit / (direction @ pull)
-        effect += step * direction
-        residual -= step * pull
-        direction = residual / diagonal + residual @ (residual / diagonal) / misfit * direction
-
-    solution = {
-        "kind": pa.array(np.repeat(_KINDS, sizes), pa.string()),
-        "name": pa.concat_arrays([suppliers.dictionary, warehouses.dictionary]),
-        "order_rows": order_rows.astype(np.int64),
-        "effect_days": effect,
-    }
-    return routes.sparkSession.createDataFrame(pa.table(solution))
+    with scratch_tables(orders.sparkSession) as store:
+        totals = store(
+            orders.dropna(subset=[*_KINDS, "delivery_variance"])
+            .groupBy(*_KINDS)
+            .agg(F.expr("count(*) AS order_rows"), F.expr("sum(delivery_variance) AS days"))
+        )
+        mean = totals.selectExpr("coalesce(sum(days) / sum(order_rows), 0D)").first()[0]
+        routes = totals.withColumn("excess", F.col("days") - F.col("order_rows") * mean)
+        return materialize(_solve(routes, penalty, store))
 
 
 def _from_partners(links: DataFrame, parties: DataFrame) -> DataFrame:
@@ -89,11 +51,11 @@ def _from_partners(links: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
-def _solve_on_cluster(routes: DataFrame, penalty: float) -> DataFrame:
+def _solve(routes: DataFrame, penalty: float, store: Store) -> DataFrame:
     supplier, warehouse = (f"concat('{kind}:', {kind})" for kind in _KINDS)
     both_ways = f"stack(2, {supplier}, {warehouse}, {warehouse}, {supplier}) AS (party, partner)"
     links = routes.selectExpr(both_ways, "order_rows", "excess")
-    parties = materialize(
+    parties = store(
         links.groupBy("party")
         .agg(*summed("order_rows", "excess"))
         .selectExpr("party", "order_rows", "excess AS residual", "0D AS effect", "0D AS direction")
@@ -108,7 +70,7 @@ def _solve_on_cluster(routes: DataFrame, penalty: float) -> DataFrame:
             break
         turn = residual / diagonal + misfit / last_misfit * direction
         parties = parties.withColumn("direction", turn)
-        parties = materialize(parties.join(_from_partners(links, parties), "party"))
+        parties = store(parties.join(_from_partners(links, parties), "party"))
         step = misfit / parties.agg(F.sum(direction * pull)).first()[0]
         moved = {"effect": effect + step * direction, "residual": residual - step * pull}
         parties, last_misfit = parties.withColumns(moved).drop("from_partners"), misfit

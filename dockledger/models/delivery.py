@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.quantiles import grid_quantiles
+from dockledger.operators.lookup import lookup
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
 from dockledger.storage.scratch import materialize
@@ -25,15 +26,15 @@ CUTOFF = date(2024, 7, 1)
 # The share of orders that a safe promise should hold for.
 SAFE_SHARE = 0.9
 
-# A variance beyond this many days is learnt as this many, so that typos do not bend the fit.
-_LONGEST_VARIANCE = 30
-
-# The quantity in eleven steps up to 400 units, finer for small orders and 0 for a usual one.
-_SIZE = "rint(sqrt(least(greatest(quantity, 0), 400)) / 2) / 10 - 0.3D"
+# This share of the past orders is learnt as it stands. The largest quantities, and the delays
+# furthest from their supplier's usual one, are pulled in to it, so that typos do not bend the fit.
+TRUSTED_SHARE = 0.99
 
 _TRAITS = ("supplier", "warehouse", "season", "size")
 _HASH_SLOTS = 2**16
-_FIT = {"weightCol": "orders", "standardization": False, "maxIter": 12, "tol": 1e-4}
+
+# Only the tolerance ends a fit.
+_FIT = {"weightCol": "orders", "standardization": False, "maxIter": 2**31 - 1, "tol": 1e-4}
 
 
 def _deliveries(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -49,13 +50,28 @@ def _deliveries(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
             "supplier",
             "warehouse",
             "string(order_month) AS season",
-            f"{_SIZE} AS size",
+            "sqrt(greatest(quantity, 0)) AS size",
             f"order_date < DATE '{cutoff}' AS is_past",
         )
     )
+    largest = grid_quantiles(F.col("size"), TRUSTED_SHARE, step=0.01)
+    scale = rows.where("is_past").agg(largest).first()[0] or 1.0
+    # The quantity in eleven steps, finer for small orders and about 0 for a usual one.
+    rows = rows.withColumn("size", F.rint(10 * F.least(F.col("size") / scale, F.lit(1))) / 10 - 0.5)
     return rows.where("is_past AND delivery_variance IS NOT NULL"), rows.where("NOT is_past")
 
 
+def _with_trusted_delay(past: DataFrame) -> DataFrame:
+    """Add ``delay``: the variance, kept within the trusted distance of its supplier's median."""
+    keyed = past.withColumn("peers", F.xxhash64("supplier"))
+    median = grid_quantiles(F.col("delivery_variance"), 0.5, step=1).alias("usual")
+    compared = lookup(keyed, materialize(keyed.groupBy("peers").agg(median)), "peers")
+    gap = F.expr("delivery_variance - usual")
+    reach = compared.agg(grid_quantiles(F.abs(gap), TRUSTED_SHARE, step=1)).first()[0]
+    within_reach = F.least(F.greatest(gap, F.lit(-reach)), F.lit(reach))
+    return compared.withColumn("delay", F.col("usual") + within_reach)
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASH_SLOTS)
     return hasher.transform(rows)
@@ -92,9 +108,10 @@ def delivery_days(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     past, new = _deliveries(orders, cutoff)
     likeliest = safe = 0.0
     if count := past.count():
-        delay = f"least(greatest(delivery_variance, -{_LONGEST_VARIANCE}), {_LONGEST_VARIANCE})"
-        cells = past.groupBy(*_TRAITS).agg(
-            F.expr("count(*) AS orders"), F.expr(f"avg({delay}) AS delay")
+        cells = (
+            _with_trusted_delay(past)
+            .groupBy(*_TRAITS)
+            .agg(F.expr("count(*) AS orders"), F.expr("avg(delay) AS delay"))
         )
         regression = LinearRegression(labelCol="delay", regParam=5 / count, **_FIT)
         model = regression.fit(_with_features(cells))

@@ -82,8 +82,9 @@ def segment_products(orders: DataFrame, segments: int = SEGMENTS, seed: int = 7)
         return products.withColumn("segment", F.lit(0))
     points = _standardised(products)
     vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
-    # The block solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=25, tol=0.02, solver="row").fit(vectors)
+    # The block solver fails when there are fewer distinct points than segments. Only the
+    # tolerance ends the fit.
+    model = KMeans(k=segments, seed=seed, maxIter=2**31 - 1, tol=0.02, solver="row").fit(vectors)
     centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
     nearest = _nearest(_fill_vacancies(points, centres, segments))
     return points.select(*products.columns, nearest["segment"].alias("segment"))
