@@ -3,7 +3,9 @@
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from dockledger.operators.inventory import clean_inventory, clean_snapshots
 from dockledger.operators.orders import kept_orders
@@ -33,12 +35,37 @@ FEEDS = {
     "warehouse_sites": "warehouse string, territory string, latitude double, longitude double",
 }
 
+# Spark reads a column that a file lacks as null. Declared as the column's default, one of these
+# values is read instead. No real feed holds them, so Parquet's statistics rule out all whole files.
+_ABSENT = {
+    "string": "'\U0010ffff absent'",
+    "bigint": f"{-(2**63) + 1}L",
+    "double": "-1.7e308D",
+    "date": "DATE '0001-01-01'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00'",
+}
+_DEFAULT = "EXISTS_DEFAULT"
+
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
 
 # About as much compressed text as one core parses in the time it takes to start a stage.
 _BYTES_WORTH_A_TASK = 600 * 1024
 
 
+def _revealing_schema(name: str) -> StructType:
+    """A feed's schema under which a column that a file lacks reads as its :data:`_ABSENT` value."""
+    fields = StructType.fromDDL(FEEDS[name])
+    for field in fields:
+        field.metadata = {_DEFAULT: _ABSENT[field.dataType.simpleString()]}
+    return fields
+
+
+def _required(field: StructField) -> Column:
+    complaint = f"raise_error(_metadata.file_path || ': missing columns {field.name}')"
+    checked = f"IF({field.name} = {field.metadata[_DEFAULT]}, {complaint}, {field.name})"
+    return F.expr(f"{checked} AS {field.name}")
+
+
 class Feeds:
     """The feeds in one folder, each a file or a folder of files called ``<name>.parquet``."""
 
@@ -56,27 +83,43 @@ class Feeds:
     def _check_columns(self, name: str, path: str) -> None:
         require_columns(self.spark.read.parquet(path), column_names(FEEDS[name]), name)
 
+    def _check_every_file(self, name: str, path: str) -> None:
+        """Let the executors look for a file that lacks a column. They read only the footers."""
+        schema = _revealing_schema(name)
+        absent = {field.name: f"{field.name} = {field.metadata[_DEFAULT]}" for field in schema}
+        names = ", ".join(f"IF({test}, '{column}', NULL)" for column, test in absent.items())
+        lacking = self.spark.read.schema(schema).parquet(path).where(" OR ".join(absent.values()))
+        complaint = f"_metadata.file_path || ': missing columns ' || concat_ws(', ', {names})"
+        if first := lacking.selectExpr(f"min({complaint})").first()[0]:
+            raise InputError(first)
+
     def read(self, name: str) -> DataFrame:
-        """A whole feed, after checking that it has its declared columns."""
+        """A whole feed, after checking that each of its files has the declared columns."""
         path, location = self._locate(name)
         self._check_columns(name, path)
+        if not location.is_file():
+            self._check_every_file(name, path)
         return self._share_out(self.spark.read.schema(FEEDS[name]).parquet(path), location)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A feed as a stream of its files, in micro-batches of bounded size."""
+        """A feed as a stream of its files, in micro-batches of bounded size.
+
+        A micro-batch that reads a column which one of its files lacks fails, and names the file.
+        """
         path, location = self._locate(name)
-        # Spark would read an absent column as null. A folder without files has none to check yet.
+        # A folder without files has no columns to check yet.
         with suppress(AnalysisException):
             self._check_columns(name, path)
+        schema = _revealing_schema(name)
         # By default Spark passes over files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(FEEDS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         source = f"{self.folder}/{{{name}.parquet}}" if location.is_file() else path
-        return self._share_out(reader.parquet(source), location)
+        return self._share_out(reader.parquet(source).select(*map(_required, schema)), location)
 
     def _share_out(self, feed: DataFrame, location: Location) -> DataFrame:
         """Deal out a feed that came as one file with too few row groups to keep the cores busy.
