@@ -19,6 +19,7 @@ from dockledger.session import build_session
 from dockledger.sources.csv_files import read_lines
 from dockledger.sources.synthetic import Assortment
 from dockledger.storage.mart import Mart, without_exponents
+from dockledger.storage.publication import Publication
 from dockledger.storage.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,20 @@ def _show(result: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _inputs(options: argparse.Namespace) -> CsvInputs:
-    return CsvInputs(options.orders, options.inventory, options.position_column)
+    formats = tuple(options.date_format)
+    return CsvInputs(options.orders, options.inventory, options.position_column, formats)
+
+
+def _tables(options: argparse.Namespace) -> Mart:
+    """The published load in the folder, or else the tables that a single job stored there."""
+    current = Publication(build_session(), options.tables).current
+    return current if current.has_table("orders") else Mart(current.spark, options.tables)
+
+
+def _announce(options: argparse.Namespace, is_refused: bool) -> int:
+    if options.database and not is_refused:
+        Publication(build_session(), options.output).register(options.database)
+    return int(is_refused)
 
 
 def _generate(options: argparse.Namespace) -> int:
@@ -45,26 +59,25 @@ def _etl(options: argparse.Namespace) -> int:
     """Load order and inventory CSV files and write the KPI exports."""
     with cached(run_etl(build_session(), _inputs(options), options.output)) as outputs:
         _show(outputs, options)
-        return int(outputs.first().output_name == REFUSED)
+        return _announce(options, outputs.first().output_name == REFUSED)
 
 
 def _refresh(options: argparse.Namespace) -> int:
     """Run the load and the reports, passing over the stages that are already done."""
     with cached(refresh_dashboard(build_session(), _inputs(options), options.output)) as feeds:
         _show(feeds, options)
-        return int(feeds.isEmpty())
+        return _announce(options, feeds.isEmpty())
 
 
 def _report(options: argparse.Namespace) -> int:
     """Write the ten standard reports from the stored tables."""
-    spark = build_session()
-    tables, output = Mart(spark, options.tables), Mart(spark, options.output or options.tables)
-    return _show(run_reports(tables, output), options)
+    tables = _tables(options)
+    return _show(run_reports(tables, Mart(tables.spark, options.output or tables.folder)), options)
 
 
 def _sql(options: argparse.Namespace) -> int:
     """Run Spark SQL over the stored tables orders and inventory."""
-    mart = Mart(build_session(), options.tables)
+    mart = _tables(options)
     result = mart.sql(options.statement)
     return _show(mart.export(options.export, result) if options.export else result, options)
 
@@ -83,8 +96,8 @@ def _load_drops(options: argparse.Namespace) -> int:
 
 
 def _superseded(options: argparse.Namespace) -> int:
-    """List the replaced versions of tables and exports, which nothing reads any more."""
-    for folder in Mart(build_session(), options.tables).superseded_folders():
+    """List the replaced loads, tables and exports, which nothing reads any more."""
+    for folder in Publication(build_session(), options.tables).superseded_folders():
         print(folder)
     return 0
 
@@ -124,9 +137,14 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--products", type=int, default=10)
     generate.add_argument("--seed", type=int, default=42)
     for name, run in (("etl", _etl), ("refresh", _refresh)):
-        command(name, run, "orders", "inventory", "output").add_argument(
+        load = command(name, run, "orders", "inventory", "output")
+        load.add_argument(
             "--position-column", help="a column that numbers the rows, in place of file order"
         )
+        load.add_argument(
+            "--date-format", action="append", default=[], help="a further format, like %%d.%%m.%%Y"
+        )
+        load.add_argument("--database", help="enter the two tables in this database of the catalog")
     command("report", _report, "tables").add_argument("--output", metavar="PATH")
     sql = command("sql", _sql, "tables")
     sql.add_argument("statement")

@@ -1,54 +1,73 @@
 """Exact sums and the two rounding rules.
 
-Sums are taken in decimal, so they do not depend on how rows fall into partitions. Row values and
-dashboard exports round half to even in binary; reports round the exact value half away from zero.
-The rules differ on real data: a mean of 6961.125 is 6961.12 by one and 6961.13 by the other.
+A sum is taken in decimal and then given as the nearest double, so it does not depend on how rows
+fall into partitions. What a decimal cannot hold of a value, because it is absurdly large or small,
+is its *excess*. That is summed as a double and added, so no value is refused or left out.
+
+Row values and dashboard exports round half to even in binary; reports round the exact value half
+away from zero. The rules differ on real data: a mean of 6961.125 is 6961.12 by one and 6961.13 by
+the other.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
 
+# A decimal keeps this many digits free, so that any realistic number of rows can be summed.
+_DIGITS_FOR_ROWS = 14
 
-def _decimal(value: str, places: int) -> Column:
-    """A cast from double goes by way of text, so values of up to 15 digits are scaled instead."""
-    return F.expr(f"""
-        IF(abs({value}) < 1e{15 - places}D,
-           bigint(rint(({value}) * 1e{places}D)) * 1e-{places}BD,
-           CAST({value} AS DECIMAL(38, {places})))""")
 
+def _parts(value: str, places: int) -> tuple[str, str]:
+    """A double as a decimal and its excess. Casts go by way of text, so small values are scaled."""
+    is_small, scaled = f"abs({value}) < 1e{15 - places}D", f"rint(({value}) * 1e{places}D)"
+    fits = f"abs({value}) < 1e{38 - places - _DIGITS_FOR_ROWS}D"
+    decimal = f"""
+        CASE WHEN {is_small} THEN bigint({scaled}) * 1e-{places}BD
+             WHEN {fits} THEN CAST({value} AS DECIMAL(38, {places}))
+             WHEN NOT {fits} THEN 0 END"""
+    below_last_place = f"({value}) - {scaled} / 1e{places}D" if places > 2 else "0D"
+    return decimal, f"CASE WHEN {is_small} THEN {below_last_place} WHEN {fits} THEN 0D ELSE {value} END"
 
-def money(amount: str) -> Column:
-    """An amount of whole cents as a decimal."""
-    return _decimal(amount, 2)
 
+def money_parts(name: str) -> dict[str, Column]:
+    """An amount as ``<name>``, a decimal, and ``<name>_excess``, for totals that are added to."""
+    return dict(zip((name, f"{name}_excess"), map(F.expr, _parts(name, 2)), strict=True))
 
-def measure(value: str) -> Column:
-    """A quantity or fraction as a decimal of twelve places."""
-    return _decimal(value, 12)
+
+def from_parts(name: str) -> Column:
+    """The amount that :func:`money_parts`, or their sums, stand for."""
+    return F.expr(f"CAST({name} AS DOUBLE) + {name}_excess")
 
 
-def money_sum(amount: str) -> Column:
-    """The exact sum of amounts that are whole cents."""
-    return F.sum(money(amount))
+def money_sum(amount: str, over: WindowSpec | None = None) -> Column:
+    """The exact sum of amounts, each taken to whole cents, in a group or ``over`` a window."""
+    decimal, excess = _parts(amount, 2)
+    if over is None:
+        return F.expr(f"CAST(sum({decimal}) AS DOUBLE) + sum({excess})")
+    return F.expr(f"sum({decimal})").over(over).cast("double") + F.expr(f"sum({excess})").over(over)
+
+
+def measure(value: str) -> Column:
+    """A quantity below 10**12 as a decimal of twelve places."""
+    return F.expr(_parts(value, 12)[0])
 
 
 def measure_sum(value: str) -> Column:
     """The exact sum of quantities or fractions."""
-    return F.sum(measure(value))
+    return F.expr("CAST(sum({}) AS DOUBLE) + sum({})".format(*_parts(value, 12)))
 
 
-def as_double(value: str) -> Column:
-    """An exact value as the double that reports show."""
-    return F.expr(f"CAST({value} AS DOUBLE)")
+def to_cents(amount: str) -> str:
+    """A sum or difference of a few amounts, without the error of adding them as doubles."""
+    return f"(rint(({amount}) * 100) / 100)"
 
 
 def or_zero(value: str) -> Column:
-    """Like :func:`as_double`, with 0 for a sum of nothing."""
-    return F.expr(f"coalesce(CAST({value} AS DOUBLE), 0D)")
+    """A total, with 0 for a sum of nothing."""
+    return F.expr(f"coalesce({value}, 0D)")
 
 
 def ratio(numerator: str, denominator: str) -> Column:
@@ -70,7 +89,7 @@ def ratio_half_even(numerator: str, denominator: str, places: int) -> Column:
 
 
 def ratio_half_away(numerator: str, denominator: str, places: int) -> Column:
-    """The exact quotient of two decimal or whole values, rounded half away from zero."""
+    """The exact quotient of two totals or counts, rounded half away from zero."""
     return F.expr(f"{_whole_steps(numerator, denominator, places)} / 1e{places}D")
 
 
@@ -83,10 +102,14 @@ def _whole_steps(numerator: str, denominator: str, digits: int) -> str:
     """The quotient counted in steps of ``10 ** -digits``, to the nearest step.
 
     Decimal division is itself rounded, to as few as six places, and rounding that result again
-    turns near-ties into ties. The remainder is exact, so it decides instead.
+    turns near-ties into ties. The remainder is exact, so it decides instead. Values beyond the
+    range of the decimals are divided as doubles.
     """
-    size = f"abs({numerator})"
-    step = f"(abs(nullif({denominator}, 0)) * {Decimal(10) ** -digits:f}BD)"
+    size = f"abs(TRY_CAST({numerator} AS DECIMAL(36, 12)))"
+    divisor = f"abs(nullif(TRY_CAST({denominator} AS DECIMAL(26, 2)), 0))"
+    step = f"({divisor} * {Decimal(10) ** -digits:f}BD)"
     rest = f"({size} % {step})"
     steps = f"(({size} - {rest}) / {step} + IF({rest} >= {step} - {rest}, 1, 0))"
-    return f"CAST(IF(({numerator} < 0) = ({denominator} < 0), {steps}, -{steps}) AS DOUBLE)"
+    sign = f"IF(({numerator} < 0) = ({denominator} < 0), 1, -1)"
+    roughly = f"rint(try_divide(double({numerator}), {denominator}) * 1e{digits}D)"
+    return f"(coalesce(CAST({steps} AS DOUBLE) * {sign}, {roughly}) + 0D)"

@@ -11,21 +11,21 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A field has no double quote, or stands wholly in double quotes with inner ones doubled.
-# Possessive repeats keep the match linear, and off the stack, however long the line is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
 # Enough optional decimals for the smallest double.
 _PLAIN_DIGITS = "0.0" + "#" * 339
 
 
-def csv_cells(line: str) -> Column:
-    """The unquoted fields of one CSV line as an array, or null if its quoting is broken."""
-    return F.expr(f"""
-        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'{_LINE}' THEN transform(
-                 regexp_extract_all(concat(',', {line}), r',({_FIELD})'),
+def csv_cells(line: str, separator: str = ",") -> Column:
+    """The unquoted fields of one CSV line as an array, or null if its quoting is broken.
+
+    A field has no double quote, or stands wholly in double quotes with inner ones doubled.
+    """
+    # Possessive repeats keep the match linear, and off the stack, however long the line is.
+    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{separator}]*+)'
+    return F.expr(rf"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, '{separator}')
+             WHEN {line} RLIKE r'\A{field}(?:{separator}{field})*+\z' THEN transform(
+                 regexp_extract_all(concat('{separator}', {line}), r'{separator}({field})'),
                  cell -> IF(startswith(cell, '"'),
                             replace(substr(cell, 2, length(cell) - 2), '""', '"'),
                             cell))

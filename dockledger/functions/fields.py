@@ -5,10 +5,13 @@ neither missing nor of its kind. Both read as null. Spark's casts alone are too
 ``8d``, ``inf`` and ``2024-05-06 08:15``), so each is guarded by a pattern.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockledger.functions.text import sql_list
+from dockledger.functions.text import sql_list, sql_text
 from dockledger.schemas import LENIENT_FIELDS, Fields, Kind
 
 # What spreadsheets and data frame libraries write for "no value". Case counts; nothing is trimmed.
@@ -38,6 +41,17 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _WHOLE = r"\A *+[+-]?[0-9]{1,9}+(?:\.0*+)? *+\z"
 _DATE = r"\A[1-9][0-9]{3}-[0-9]{1,2}+-[0-9]{1,2}+\z"
 
+# What each code of a date format stands for.
+_DATE_CODES = {
+    "%Y": "([1-9][0-9]{3})",
+    "%m": "([0-9]{1,2})",
+    "%d": "([0-9]{1,2})",
+    "%H": "(?:[01][0-9]|2[0-3])",
+    "%M": "[0-5][0-9]",
+    "%S": "[0-5][0-9]",
+}
+_DAY_CODES = ("%Y", "%m", "%d")
+
 
 def _is_given(name: str) -> str:
     return f"{name} NOT IN {sql_list(MISSING_TOKENS)}"
@@ -55,17 +69,33 @@ def _number(name: str) -> str:
              THEN TRY_CAST({name} AS DOUBLE) END)"""
 
 
-def _value(name: str, kind: Kind) -> str:
-    return {
+def _date_in_format(name: str, date_format: str) -> str:
+    """The day of a text in a format such as ``%d.%m.%Y``. A time of day is checked and dropped."""
+    pieces = re.findall("%.|.", date_format)
+    order = [piece for piece in pieces if piece in _DAY_CODES]
+    if sorted(order) != sorted(_DAY_CODES) or any(len(p) > 1 for p in pieces if p not in _DATE_CODES):
+        raise ValueError(f"{date_format!r} must have %Y, %m and %d once, and may have %H, %M and %S")
+    pattern = "".join(_DATE_CODES.get(piece) or re.escape(piece) for piece in pieces)
+    whole = sql_text(rf"\A{pattern}\z")
+    day = "-".join(f"${order.index(code) + 1}" for code in _DAY_CODES)
+    return f"TRY_CAST(regexp_replace(regexp_substr({name}, {whole}), {whole}, '{day}') AS DATE)"
+
+
+def _value(name: str, kind: Kind, date_formats: Sequence[str] = ()) -> str:
+    value = {
         Kind.TEXT: f"CASE WHEN {_is_given(name)} THEN {name} END",
         Kind.NUMBER: _number(name),
         Kind.WHOLE: f"CASE WHEN {name} RLIKE r'{_WHOLE}' THEN int(double({name})) END",
         Kind.DATE: f"CASE WHEN {name} RLIKE r'{_DATE}' THEN TRY_CAST({name} AS DATE) END",
     }[kind]
+    if kind is not Kind.DATE or not date_formats:
+        return value
+    return f"coalesce({value}, {', '.join(_date_in_format(name, form) for form in date_formats)})"
 
 
-def _is_unreadable(name: str, kind: Kind) -> str:
-    return f"({name} IS NOT NULL AND {_value(name, kind)} IS NULL AND {_is_given(name)})"
+def _is_unreadable(name: str, kind: Kind, date_formats: Sequence[str] = ()) -> str:
+    value = _value(name, kind, date_formats)
+    return f"({name} IS NOT NULL AND {value} IS NULL AND {_is_given(name)})"
 
 
 def read_field(name: str, kind: Kind) -> Column:
@@ -73,9 +103,9 @@ def read_field(name: str, kind: Kind) -> Column:
     return F.expr(_value(name, kind))
 
 
-def read_fields(fields: Fields) -> dict[str, Column]:
-    """The values of all the fields, ready for ``withColumns``."""
-    return {name: read_field(name, kind) for name, kind in fields.items()}
+def read_fields(fields: Fields, date_formats: Sequence[str] = ()) -> dict[str, Column]:
+    """The values of all the fields, ready for ``withColumns``. Dates may be in further formats."""
+    return {name: F.expr(_value(name, kind, date_formats)) for name, kind in fields.items()}
 
 
 def is_unreadable(name: str, kind: Kind) -> Column:
@@ -83,10 +113,10 @@ def is_unreadable(name: str, kind: Kind) -> Column:
     return F.expr(_is_unreadable(name, kind))
 
 
-def has_fatal_value(fields: Fields) -> Column:
+def has_fatal_value(fields: Fields, date_formats: Sequence[str] = ()) -> Column:
     """True where a raw row has an unreadable field of the sort that gets its file refused."""
     checks = [
-        _is_unreadable(name, kind)
+        _is_unreadable(name, kind, date_formats)
         for name, kind in fields.items()
         if kind is not Kind.TEXT and name not in LENIENT_FIELDS
     ]

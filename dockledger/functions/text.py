@@ -13,10 +13,14 @@ _WORD_START = r"(?<!\p{L})(?=\p{L})"
 _SPACE_BEFORE_WORD = r" (?=\p{L})"
 
 
+def sql_text(value: str) -> str:
+    """Write a constant text as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def sql_list(values: Iterable[str]) -> str:
     """Write constant texts as the right-hand side of a SQL ``IN``."""
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return "(" + ", ".join(f"'{value}'" for value in escaped) + ")"
+    return f"({', '.join(map(sql_text, values))})"
 
 
 def title_case(text: str) -> Column:

@@ -1,48 +1,42 @@
-"""Refreshing everything that the dashboard reads, in stages that a restart does not repeat."""
+"""Publishing everything that outside readers use, in stages that a restart does not repeat."""
 
 import logging
-from collections.abc import Mapping
-from functools import partial
+import zlib
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockledger.jobs.etl import CsvInputs, InputRefused, etl_files, extract, load_tables, log_audit
+from dockledger import __version__
+from dockledger.functions.fields import has_fatal_value, read_fields
+from dockledger.jobs.etl import CsvInputs, Extract, complete_load, extract, load_tables, read_back
 from dockledger.plans.kpis import EXPORTS
-from dockledger.plans.reports import all_reports
-from dockledger.session import run_together
+from dockledger.registry import query
+from dockledger.schemas import INVENTORY_FIELDS, ORDER_FIELDS, Fields, InputRefused
 from dockledger.sources.csv_files import fingerprint
-from dockledger.storage.files import Location, Progress
+from dockledger.sources.feeds import Feeds
 from dockledger.storage.mart import Mart, control_totals
+from dockledger.storage.publication import Publication
 
 log = logging.getLogger(__name__)
 
 DASHBOARD_FEEDS = (*EXPORTS, "sql_anomalies", "sql_mom_growth")
 
+# The year-end load holds the rows that were received before this day.
+YEAR_END_CUTOFF = date(2025, 1, 1)
 
-def _progress(mart: Mart) -> Progress:
-    """The stages finished for the tables as they are now. Replacing a table voids them all."""
-    return Progress(mart.spark, f"{mart.folder}/progress/{mart.load_id()}")
 
-
-def ensure_tables(inputs: CsvInputs, mart: Mart) -> None:
-    """The first stage: load the tables, unless they were loaded from these very files."""
-    files = fingerprint(mart.spark, inputs.orders, inputs.inventory)
-    stage = f"tables-from-{files}-by-{inputs.position_column or 'line'}"
-    if stage in _progress(mart).finished():
+def ensure_tables(inputs: CsvInputs, publication: Publication) -> Mart:
+    """The first stage: store the tables, unless they were stored from these very files."""
+    reading = repr((__version__, inputs.position_column, inputs.date_formats)).encode()
+    files = fingerprint(publication.spark, inputs.orders, inputs.inventory)
+    label = f"from-{files}-as-{zlib.crc32(reading):08x}"
+    if mart := publication.find(label):
         log.info("the tables are up to date")
-        return
-    source = extract(mart.spark, inputs)
-    load_tables(source, mart)
-    _progress(mart).record(stage)
-    log_audit(source, mart)
-
-
-def _publish(mart: Mart, feeds: Mapping[str, DataFrame]) -> None:
-    """Copy each feed, a small summary, to the one file of fixed name that the dashboard imports."""
-    for name, rows in feeds.items():
-        file = Location(mart.spark, f"{mart.folder}/dashboard/{name}.csv")
-        header = ",".join(rows.columns) + "\n"
-        file.join_parts(Location(mart.spark, mart.csv_path(name)), header.encode())
+        return mart
+    mart = load_tables(extract(publication.spark, inputs), publication)
+    publication.label(mart, label)
+    return mart
 
 
 def refresh_dashboard(
@@ -50,28 +44,61 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Run the stages that are not finished yet, and return each feed's rows and control total.
 
-    After the tables, each file of the load and each report is a stage of its own. The dashboard's
-    files change last, when all its feeds are ready. If the input is refused, nothing is written and
-    there are no rows.
+    After the tables, each CSV output is a stage of its own. Readers see them all at once, when the
+    last is ready. If the input is refused, nothing is written and there are no rows.
     """
-    mart = Mart(spark, output)
+    publication = Publication(spark, output)
     try:
-        ensure_tables(inputs, mart)
+        mart = ensure_tables(inputs, publication)
     except InputRefused as refusal:
         log.error("input refused: %s", refusal)
         return spark.createDataFrame([], "feed string, row_count bigint, amount double")
+    files = complete_load(mart, with_reports=True)
+    publication.publish(mart)
+    feeds = {name: publication.current.exported(name, files[name].schema) for name in DASHBOARD_FEEDS}
+    return control_totals(feeds).selectExpr("name AS feed", "row_count", "amount")
 
-    progress = _progress(mart)
-    files = etl_files(mart) | all_reports(mart.orders(), mart.inventory())
 
-    def export(name: str) -> None:
-        mart.export(name, files[name])
-        progress.record(name)
+def publish_load(
+    raw_orders: DataFrame, raw_inventory: DataFrame, publication: Publication, database: str
+) -> DataFrame:
+    """Publish raw rows as two tables of ``database`` and 17 CSV outputs, and read them back.
 
-    finished = progress.finished()
-    run_together(spark, [partial(export, name) for name in files if name not in finished])
-    feeds = {name: mart.exported(name, files[name].schema) for name in DASHBOARD_FEEDS}
-    if "dashboard" not in finished:
-        _publish(mart, feeds)
-        progress.record("dashboard")
-    return control_totals(feeds).selectExpr("name AS feed", "row_count", "amount")
+    Raises ``InputRefused``, and changes nothing, if a date, count or cost is unreadable.
+    """
+
+    def checked(raw: DataFrame, fields: Fields) -> DataFrame:
+        return raw.withColumn("is_faulty", has_fatal_value(fields)).withColumns(read_fields(fields))
+
+    source = Extract(checked(raw_orders, ORDER_FIELDS), checked(raw_inventory, INVENTORY_FIELDS))
+    mart = load_tables(source, publication)
+    files = complete_load(mart, with_reports=True)
+    publication.publish(mart)
+    publication.register(database)
+    current = publication.current
+    paths = {name: current.csv_path(name).removeprefix(f"{current.folder}/") for name in files}
+    path_of = F.create_map(*(F.lit(text) for pair in paths.items() for text in pair))
+    return read_back(current, files).select(
+        "output_name", F.try_element_at(path_of, "output_name").alias("path"), "row_count", "amount"
+    )
+
+
+@query
+def mart_publish(
+    spark: SparkSession, folder: str, output: str | None = None, database: str = "default"
+) -> DataFrame:
+    """Publish the year-end load and then the one with the late rows, and show how outputs grew."""
+    feeds, publication = Feeds(spark, folder), Publication(spark, output)
+    orders, inventory = feeds.read("raw_orders"), feeds.read("raw_inventory")
+    loads = []
+    for rows in (orders.where(f"received_at < TIMESTAMP_NTZ '{YEAR_END_CUTOFF}'"), orders):
+        try:
+            loads.append(publish_load(rows, inventory, publication, database).collect())
+        except InputRefused as refusal:
+            log.error("load refused: %s", refusal)
+    first, standing = (loads[0], loads[-1]) if loads else ([], [])
+    before = {row.output_name: row.row_count for row in first}
+    return spark.createDataFrame(
+        [(*row, before[row.output_name]) for row in standing],
+        "output_name string, path string, row_count bigint, amount double, previous_rows bigint",
+    )

@@ -1,108 +1,162 @@
 """The full load: order and inventory CSV files in, tables, cleaned files and KPI exports out."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger import __version__
 from dockledger.operators.inventory import inventory_table
-from dockledger.operators.orders import orders_table
+from dockledger.operators.orders import IS_USABLE, orders_table
+from dockledger.operators.tally import Tally
+from dockledger.operators.totals import SharedTotals
 from dockledger.plans.kpis import all_exports
-from dockledger.plans.quality import audit_counts, null_profile
-from dockledger.schemas import INVENTORY_FIELDS, ORDER_FIELDS
+from dockledger.plans.quality import NULL_COUNTS
+from dockledger.plans.reports import GROUPINGS, all_reports
+from dockledger.schemas import INVENTORY_FIELDS, ORDER_FIELDS, InputRefused
 from dockledger.session import run_together
 from dockledger.sources.csv_files import read_csv
-from dockledger.storage.mart import Mart, control_totals
+from dockledger.storage.mart import ROW_DIGEST, Mart, control_totals
+from dockledger.storage.publication import Publication
+from dockledger.storage.scratch import scratch_tables
 
 log = logging.getLogger(__name__)
 
 REFUSED = "refused"
 
+# These grow with the input and are folders of parts. Every other CSV output is a single file.
+CLEANED_FILES = ("orders_cleaned", "inventory_cleaned")
+
 
 @dataclass(frozen=True)
 class CsvInputs:
     """Where the two inputs are: each a CSV file with a header, or a folder of such files.
 
     Of two copies of an order the one earlier in the files is kept, or, if ``position_column`` names
-    a column that numbers the rows, the one with the lower number.
+    a column that numbers the rows, the one with the lower number. Dates are year-month-day, or in
+    one of the further ``date_formats``, such as ``%Y/%m/%d``.
     """
 
     orders: str
     inventory: str
     position_column: str | None = None
-
-
-class InputRefused(Exception):
-    """Some input rows are too damaged to load, so nothing was written."""
-
-    def __init__(self, rows: int):
-        super().__init__(f"{rows} rows have too many fields or an unreadable date, count or cost")
-        self.rows = rows
+    date_formats: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Extract:
-    """Both inputs, read as values and found fit to load."""
+    """Both inputs, read as values, with ``row_id`` and ``is_faulty``."""
 
     orders: DataFrame
     inventory: DataFrame
 
 
 def extract(spark: SparkSession, inputs: CsvInputs) -> Extract:
-    """Read and check both inputs. Raises ``InputError`` or :class:`InputRefused`."""
+    """Open both inputs. Raises ``InputError``, or ``InputRefused`` for a quote left open."""
+    options = inputs.position_column, inputs.date_formats
     orders, inventory = run_together(
         spark,
         [
-            lambda: read_csv(spark, inputs.orders, ORDER_FIELDS, inputs.position_column),
-            lambda: read_csv(spark, inputs.inventory, INVENTORY_FIELDS, inputs.position_column),
+            lambda: read_csv(spark, inputs.orders, ORDER_FIELDS, *options),
+            lambda: read_csv(spark, inputs.inventory, INVENTORY_FIELDS, *options),
         ],
     )
-    flags = orders.select("is_faulty").union(inventory.select("is_faulty"))
-    if faulty_rows := flags.where("is_faulty").count():
-        raise InputRefused(faulty_rows)
     return Extract(orders, inventory)
 
 
-def load_tables(source: Extract, mart: Mart) -> None:
-    """Clean both inputs and replace the orders and inventory tables."""
-    run_together(
-        mart.spark,
-        [
-            lambda: mart.replace_orders(orders_table(source.orders)),
-            lambda: mart.replace_inventory(inventory_table(source.inventory)),
-        ],
-    )
-
-
-def log_audit(source: Extract, mart: Mart) -> None:
-    """Log the rows loaded, dropped and flagged, and the nulls found."""
-    counts = audit_counts(source.orders, mart.orders(), mart.inventory()).first()
-    log.info("row counts: %s", counts.asDict())
-    log.info("nulls in order fields: %s", dict(null_profile(source.orders).collect()))
-
+def load_tables(source: Extract, publication: Publication) -> Mart:
+    """Check and clean both inputs, store them as a draft, and return the mart that holds them.
 
-def etl_files(mart: Mart) -> dict[str, DataFrame]:
-    """What the load publishes as CSV, by file name: both stored tables and the five KPI exports."""
-    orders = mart.orders()
-    return {"orders_cleaned": orders, "inventory_cleaned": mart.inventory(), **all_exports(orders)}
+    Raises ``InputRefused`` before anything is written. Each input is read once; its faults and the
+    counts for the log are tallied on the way.
+    """
+    spark = publication.spark
+    orders_read = Tally(
+        faulty="count_if(is_faulty)", rows="count(*)", usable=f"count_if({IS_USABLE})", **NULL_COUNTS
+    )
+    stock_read = Tally(faulty="count_if(is_faulty)")
+    orders_kept = Tally(digest=ROW_DIGEST, rows="count(*)", flagged="sum(is_quantity_outlier)")
+    stock_kept = Tally(digest=ROW_DIGEST, rows="count(*)", flagged="sum(below_reorder)")
+    with scratch_tables(spark) as store:
+        orders, inventory = run_together(
+            spark,
+            [
+                lambda: orders_table(orders_read.on(source.orders), store=store),
+                lambda: store(inventory_table(stock_read.on(source.inventory))),
+            ],
+        )
+        if faulty := orders_read["faulty"] + stock_read["faulty"]:
+            raise InputRefused(faulty, "have too many fields or an unreadable date, count or cost")
+
+        def write_tables(mart: Mart) -> str:
+            run_together(
+                spark,
+                [
+                    lambda: mart.replace_orders(orders_kept.on(orders)),
+                    lambda: mart.replace_inventory(stock_kept.on(inventory)),
+                ],
+            )
+            return f"{__version__}_{orders_kept['digest']}_{stock_kept['digest']}"
+
+        mart = publication.draft(write_tables)
+    counts = {
+        "orders_loaded": orders_read["rows"],
+        "unusable_dropped": orders_read["rows"] - orders_read["usable"],
+        "duplicates_removed": orders_read["usable"] - orders_kept["rows"],
+        "orders_kept": orders_kept["rows"],
+        "quantity_outliers": orders_kept["flagged"],
+        "inventory_loaded": stock_kept["rows"],
+        "below_reorder_rows": stock_kept["flagged"],
+    }
+    log.info("row counts: %s", counts)
+    log.info("nulls in order fields: %s", {f: orders_read[f] for f in NULL_COUNTS if orders_read[f]})
+    return mart
+
+
+def complete_load(mart: Mart, with_reports: bool) -> dict[str, DataFrame]:
+    """Write those CSV outputs of a load that the mart lacks, and return the layout of all."""
+
+    def outputs(totals: DataFrame | SharedTotals) -> dict[str, DataFrame]:
+        cleaned = dict(zip(CLEANED_FILES, (orders, inventory), strict=True))
+        reports = all_reports(orders, inventory, totals) if with_reports else {}
+        return cleaned | all_exports(totals) | reports
+
+    def write_summaries() -> None:
+        with scratch_tables(mart.spark) as store:
+            shared = outputs(SharedTotals(orders, GROUPINGS, store))
+            mart.export_summaries({name: shared[name] for name in summaries})
+
+    orders, inventory = mart.orders(), mart.inventory()
+    files = outputs(orders)
+    missing = [name for name in files if not mart.has_export(name)]
+    summaries = [name for name in missing if name not in CLEANED_FILES]
+    jobs = [partial(mart.export, name, files[name]) for name in missing if name in CLEANED_FILES]
+    run_together(mart.spark, [*jobs, write_summaries] if summaries else jobs)
+    return files
+
+
+def read_back(mart: Mart, files: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``output_name``, ``row_count`` and ``amount`` of both tables and the named CSV outputs."""
+    stored = {name: mart.exported(name, rows.schema) for name, rows in files.items()}
+    totals = control_totals({"orders": mart.orders(), "inventory": mart.inventory(), **stored})
+    return totals.selectExpr("name AS output_name", "row_count", "amount")
 
 
 def run_etl(spark: SparkSession, inputs: CsvInputs, output: str | None = None) -> DataFrame:
-    """Replace all nine outputs and return the rows and control total of each, as read back.
+    """Publish all nine outputs and return the rows and control total of each, as read back.
 
     If the input is refused, the only row is ``refused`` with the number of rows at fault.
     """
+    publication = Publication(spark, output)
     try:
-        source = extract(spark, inputs)
+        mart = load_tables(extract(spark, inputs), publication)
     except InputRefused as refusal:
         log.error("input refused: %s", refusal)
         return spark.range(1).selectExpr(
             f"'{REFUSED}' AS output_name", f"{refusal.rows}L AS row_count", "0D AS amount"
         )
-    mart = Mart(spark, output)
-    load_tables(source, mart)
-    files, _ = run_together(
-        spark, [lambda: mart.export_all(etl_files(mart)), lambda: log_audit(source, mart)]
-    )
-    totals = control_totals({"orders": mart.orders(), "inventory": mart.inventory(), **files})
-    return totals.selectExpr("name AS output_name", "row_count", "amount")
+    files = complete_load(mart, with_reports=False)
+    publication.publish(mart)
+    return read_back(publication.current, files)

@@ -10,12 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.operators.changes import (
-    CHANGE_COLUMNS,
-    LATEST_CHANGE,
-    clean_changes,
-    unchanged_orders,
-)
+from dockledger.operators.changes import CHANGE_COLUMNS, CURRENT_VERSION, clean_changes, clean_loads
 from dockledger.operators.inventory import LATEST_COUNT, clean_counts
 from dockledger.operators.orders import FIRST_COPY, usable_orders
 from dockledger.registry import query
@@ -57,7 +52,7 @@ def _new_batches(
     The rows beyond the last recorded position are new, and ``cut`` numbers their batches. If the
     feed up to that position is not what was recorded, all of it is taken again.
     """
-    records = Progress(table.spark, f"{table.folder}/loaded")
+    records = Progress(table.spark, f"{table.folder}/loaded_by_{position}")
     steps = records.finished()
     extent = (F.count("*"), F.min(position), F.max(position))
     loaded = None
@@ -114,24 +109,31 @@ def orders_incremental_load(
 def changing_orders(spark: SparkSession, output: str) -> KeyedTable:
     """The table that holds each order as its latest change left it."""
     ddl = f"{ORDER_COLUMNS}, {CHANGE_COLUMNS}"
-    return KeyedTable(spark, f"{output}/current_orders", ddl, LATEST_CHANGE.key, "NOT is_deleted")
+    return KeyedTable(spark, f"{output}/current_orders", ddl, CURRENT_VERSION.key, "NOT is_deleted")
+
+
+def merge_loads(table: KeyedTable, raw_orders: DataFrame) -> None:
+    """Take in newly loaded orders. One that was already changed or deleted stays as it is."""
+    loads = clean_loads(raw_orders)
+    for in_batch in _new_batches(table, raw_orders, "row_id", lambda _: F.lit("all")):
+        table.merge(loads.where(in_batch), CURRENT_VERSION)
 
 
 def merge_changes(table: KeyedTable, raw_changes: DataFrame, batches: int = LOG_BATCHES) -> None:
     """Apply inserts, updates and deletes. Their order and the split into batches do not matter."""
     changes = clean_changes(raw_changes)
     for in_batch in _new_stretches(table, raw_changes, "change_id", batches):
-        table.merge(changes.where(in_batch), LATEST_CHANGE)
+        table.merge(changes.where(in_batch), CURRENT_VERSION)
 
 
 @query
 def orders_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the loaded orders once, then bring them up to date from the change log."""
+    """Bring the stored orders up to date from the order feed and the change log."""
     feeds = Feeds(spark, folder)
     table = changing_orders(spark, output or new_folder(spark))
-    table.put(unchanged_orders(feeds.read("raw_orders")), batch_id=0)
+    merge_loads(table, feeds.read("raw_orders"))
     merge_changes(table, feeds.read("order_changes"))
-    return table.read().drop("order_yearmonth", "changed_at", "is_deleted")
+    return table.read().drop("order_yearmonth", "changed_at", "is_deleted", "row_id")
 
 
 def current_inventory(spark: SparkSession, output: str) -> KeyedTable:

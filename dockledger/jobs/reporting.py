@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators.orders import clean_orders
-from dockledger.plans.reports import all_reports
+from dockledger.operators.totals import SharedTotals
+from dockledger.plans.reports import GROUPINGS, all_reports
 from dockledger.registry import query
 from dockledger.session import run_together
 from dockledger.sources.feeds import Feeds
 from dockledger.storage.mart import Mart, control_totals
+from dockledger.storage.scratch import scratch_tables
 
 
 @query
 def orders_clean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the orders table with the cleaned order feed."""
-    return Mart(spark, output).replace_orders(clean_orders(Feeds(spark, folder).read("raw_orders")))
+    with scratch_tables(spark) as store:
+        orders = clean_orders(Feeds(spark, folder).read("raw_orders"), store=store)
+        return Mart(spark, output).replace_orders(orders)
 
 
 @query
@@ -27,7 +31,10 @@ def run_reports(tables: Mart, output: Mart | None = None) -> DataFrame:
 
     The files go next to the tables unless ``output`` is another mart.
     """
-    reports = (output or tables).export_all(all_reports(tables.orders(), tables.inventory()))
+    orders, inventory = tables.orders(), tables.inventory()
+    with scratch_tables(tables.spark) as store:
+        totals = SharedTotals(orders, GROUPINGS, store)
+        reports = (output or tables).export_summaries(all_reports(orders, inventory, totals))
     return control_totals(reports).withColumnRenamed("name", "report")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.functions.amounts import MONEY, money_sum
+from dockledger.functions.amounts import money_sum, to_cents
 from dockledger.operators.changes import LATEST_CHANGE, clean_changes, unchanged_orders
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
@@ -13,8 +13,9 @@ from dockledger.storage.scratch import materialize, new_folder
 
 def monthly_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored orders and revenue per month. A month that loses its last order leaves it."""
-    ddl = f"month string, orders bigint, revenue {MONEY}"
-    return KeyedTable(spark, f"{output}/monthly_revenue", ddl, ["month"], "orders > 0")
+    ddl = "month string, orders bigint, revenue double"
+    folder = f"{output}/monthly_revenue"
+    return KeyedTable(spark, folder, ddl, ["month"], "orders > 0", tracks_changes=True)
 
 
 def before_and_after(raw_orders: DataFrame, raw_changes: DataFrame) -> DataFrame:
@@ -35,13 +36,11 @@ def before_and_after(raw_orders: DataFrame, raw_changes: DataFrame) -> DataFrame
         .groupBy("figures.month", "side")
         .agg(F.expr("count(*) AS orders"), money_sum("figures.revenue").alias("revenue"))
     )
-    return sides.groupBy("month").agg(
-        *(
-            F.expr(f"sum(IF(side = '{side}', {total}, 0)) AS {total}_{side}")
-            for side in ("before", "after")
-            for total in ("orders", "revenue")
-        )
-    )
+    totals = []
+    for side in ("before", "after"):
+        totals.append(F.expr(f"sum(IF(side = '{side}', orders, 0)) AS orders_{side}"))
+        totals.append(F.expr(f"sum(IF(side = '{side}', revenue, 0)) AS revenue_{side}"))
+    return sides.groupBy("month").agg(*totals)
 
 
 def restate(table: KeyedTable, raw_orders: DataFrame, raw_changes: DataFrame) -> DataFrame:
@@ -62,10 +61,10 @@ def restate(table: KeyedTable, raw_orders: DataFrame, raw_changes: DataFrame) ->
     return months.selectExpr(
         "month",
         "orders_before",
-        "double(revenue_before) AS revenue_before",
+        "revenue_before",
         "orders_after",
-        "double(revenue_after) AS revenue_after",
-        "double(revenue_after - revenue_before) AS revenue_change",
+        "revenue_after",
+        f"{to_cents('revenue_after - revenue_before')} AS revenue_change",
         "orders_after != orders_before OR revenue_after != revenue_before AS is_restated",
     )
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.jobs.etl import CsvInputs
-from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
 from dockledger.sources.synthetic import Assortment, generate_inventory, generate_orders
 from dockledger.storage.mart import write_csv
@@ -21,7 +20,6 @@ def write_sample_inputs(
     return inputs
 
 
-@query
 def synthetic_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Made-up orders for the real products, suppliers and warehouses, seventy per product."""
     feeds = Feeds(spark, folder)
@@ -30,7 +28,6 @@ def synthetic_orders(spark: SparkSession, folder: str) -> DataFrame:
     return generate_orders(assortment, ORDERS_PER_PRODUCT * catalog.count())
 
 
-@query
 def synthetic_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Made-up stock figures for every product of the real catalog."""
     return generate_inventory(Feeds(spark, folder).read("product_catalog"))

@@ -37,7 +37,7 @@ def _histories(demand: DataFrame, first_month: date, horizon: int) -> DataFrame:
     ahead = month_number("order_date") - month_number(f"DATE '{first_month}'")
     months = (
         demand.groupBy("product_id", ahead.alias("ahead"))
-        .agg(measure_sum("quantity").cast("double").alias("units"), F.expr("count(*) AS orders"))
+        .agg(measure_sum("quantity").alias("units"), F.expr("count(*) AS orders"))
         .withColumn("debut", F.min("ahead").over(Window.partitionBy("product_id")))
         .where("debut < 0")
     )

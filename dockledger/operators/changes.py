@@ -6,19 +6,27 @@ from dockledger.operators.dedupe import OnePerKey
 from dockledger.operators.orders import IS_USABLE, complete_orders, first_usable, type_orders
 from dockledger.schemas import ORDER_FIELDS
 
-# A loaded row has no change time, so that any change beats it.
 LATEST_CHANGE = OnePerKey(key=("order_id",), order=("changed_at", "change_id"), highest=True)
 
+# A loaded row has no change time, so any change beats it. Among loaded rows the first counts.
+CURRENT_VERSION = OnePerKey(LATEST_CHANGE.key, (*LATEST_CHANGE.order, "~row_id"), highest=True)
+
 # What a table of changing orders keeps next to their fields. A deleted order stays as a marker,
-# or an older change that arrives late would bring it back.
-CHANGE_COLUMNS = "change_id bigint, changed_at timestamp_ntz, is_deleted boolean"
+# or an older change or a loaded row that arrives late would bring it back.
+CHANGE_COLUMNS = "change_id bigint, changed_at timestamp_ntz, is_deleted boolean, row_id bigint"
 
 _APPLIES = f"is_deleted OR {IS_USABLE}"
 
 
 def _typed_changes(raw_changes: DataFrame) -> DataFrame:
     changes = type_orders(raw_changes).where("order_id IS NOT NULL")
-    return changes.selectExpr(*ORDER_FIELDS, "change_id", "changed_at", "op = 'D' AS is_deleted")
+    return changes.selectExpr(
+        *ORDER_FIELDS,
+        "change_id",
+        "changed_at",
+        "op = 'D' AS is_deleted",
+        "CAST(NULL AS BIGINT) AS row_id",
+    )
 
 
 def _typed_loads(raw_orders: DataFrame) -> DataFrame:
@@ -37,9 +45,14 @@ def clean_changes(raw_changes: DataFrame) -> DataFrame:
     return complete_orders(_typed_changes(raw_changes).where(_APPLIES))
 
 
+def clean_loads(raw_orders: DataFrame) -> DataFrame:
+    """The loaded rows that name an order and can be priced, in the shape of :func:`clean_changes`."""
+    return complete_orders(_typed_loads(raw_orders).where(IS_USABLE))
+
+
 def unchanged_orders(raw_orders: DataFrame) -> DataFrame:
     """The cleaned orders that have an id, in the shape of :func:`clean_changes`."""
-    return complete_orders(first_usable(_typed_loads(raw_orders))).drop("row_id")
+    return complete_orders(first_usable(_typed_loads(raw_orders)))
 
 
 def current_orders(raw_orders: DataFrame, raw_changes: DataFrame) -> DataFrame:
@@ -47,9 +60,6 @@ def current_orders(raw_orders: DataFrame, raw_changes: DataFrame) -> DataFrame:
 
     One shuffle settles both questions: the latest change wins, or else the first loaded copy.
     """
-    rows = _typed_loads(raw_orders).unionByName(
-        _typed_changes(raw_changes), allowMissingColumns=True
-    )
-    rule = OnePerKey(LATEST_CHANGE.key, (*LATEST_CHANGE.order, "-row_id"), highest=True)
-    winners = rule.pick(rows, eligible=_APPLIES)
+    rows = _typed_loads(raw_orders).unionByName(_typed_changes(raw_changes))
+    winners = CURRENT_VERSION.pick(rows, eligible=_APPLIES)
     return complete_orders(winners.where("NOT is_deleted")).drop("row_id", "is_deleted")

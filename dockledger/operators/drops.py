@@ -4,6 +4,8 @@ Files come as lines (``line_id``, ``file_name``, ``line_text``). Only the header
 file; every line is parsed where it lies, so a file of any size is spread over the cluster.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,11 @@ def file_kind() -> Column:
     return F.expr("IF(startswith(file_name, 'inventory'), 'inventory', 'orders')")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _cells(line: str) -> Column:
+    return F.when(F.col("has_semicolons"), csv_cells(line, ";")).otherwise(csv_cells(line))
+
+
+def _headers(lines: DataFrame, lenient: bool) -> DataFrame:
     """Per file, where each field of its kind stands in the header: from 1, or 0 if absent."""
     first_line = "min(IF(line_text != '', struct(line_id, line_text), NULL)) AS header"
     places = {}
@@ -36,15 +42,20 @@ def _headers(lines: DataFrame) -> DataFrame:
         kinds = sql_list(kind for kind, fields in FIELDS_BY_KIND.items() if name in fields)
         places[name] = f"IF(kind IN {kinds}, int(array_position(names, '{name}')), NULL)"
     absent = ", ".join(f"IF({place} = 0, '{name}', NULL)" for name, place in places.items())
-    names = csv_cells(r"regexp_replace(header.line_text, r'\A\x{FEFF}', '')")
+    semicolons = f"{lenient} AND contains(header_text, ';') AND NOT contains(header_text, ',')"
+    names = _cells("lower(header_text)" if lenient else "header_text")
     return (
         lines.groupBy("file_name")
         .agg(F.expr(first_line))
+        .withColumn("header_text", F.regexp_replace("header.line_text", r"\A\x{FEFF}", ""))
+        .withColumn("has_semicolons", F.expr(semicolons))
         .withColumns({"kind": file_kind(), "names": F.coalesce(names, F.array())})
         .selectExpr(
             "file_name",
             "kind",
             "header.line_id AS header_id",
+            "header_text",
+            "has_semicolons",
             "size(names) AS column_count",
             f"concat_ws(',', {absent}) AS missing_columns",
             *(f"{place} AS place_of_{name}" for name, place in places.items()),
@@ -52,24 +63,30 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, lenient: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Every line with its ``line_id``, the facts about it and its file, and its raw fields.
 
-    Fields are bound by the names in the file's header; those that a line lacks are null.
+    Fields are bound by the names in the file's header; those that a line lacks are null. If
+    ``lenient``, names match in any case, and a header with semicolons but no comma makes them the
+    file's separator.
     """
-    headers = materialize(_headers(lines))
+    headers = materialize(_headers(lines, lenient))
     fields = [f"get(cells, place_of_{name} - 1) AS {name}" for name in _ALL_FIELDS]
     return (
         lookup(lines, headers, "file_name", "inner", spread_by="line_id")
-        .withColumn("cells", csv_cells("line_text"))
+        .withColumn("cells", _cells("line_text"))
         .selectExpr(
             "line_id",
+            "line_text",
             *FILE_FACTS,
+            "line_text = header_text AS equals_header",
             "line_text != '' AND line_id != header_id AS is_data",
             "cells IS NULL OR size(cells) > column_count AS is_bad_line",
             *fields,
         )
-        .withColumn("has_bad_value", has_fatal_value(_ALL_FIELDS))
+        .withColumn("has_bad_value", has_fatal_value(_ALL_FIELDS, date_formats))
     )
 
 

@@ -14,7 +14,7 @@ from dockledger.functions.text import normalise_status
 from dockledger.operators.dedupe import OnePerKey
 from dockledger.operators.outliers import flag_high_outliers
 from dockledger.schemas import ORDER_FIELDS, ORDERS_TABLE, Kind, column_names, require_columns
-from dockledger.storage.scratch import materialize
+from dockledger.storage.scratch import Store, materialize
 
 # The address given to orders that name no buyer.
 PLACEHOLDER_EMAIL = "unknown@client.com"
@@ -96,15 +96,19 @@ def flag_quantity_outliers(orders: DataFrame) -> DataFrame:
     return flag_high_outliers(orders, "quantity", "is_quantity_outlier")
 
 
-def orders_table(typed: DataFrame, *extra_columns: str) -> DataFrame:
-    """The rows of the orders table, from order rows whose fields are already read."""
-    orders = flag_quantity_outliers(complete_orders(first_usable(typed)))
+def orders_table(typed: DataFrame, *extra_columns: str, store: Store = materialize) -> DataFrame:
+    """The rows of the orders table, from order rows whose fields are already read.
+
+    The kept rows are stored, so that the outlier limit reads one column instead of finding them anew.
+    """
+    kept = store(first_usable(typed.select("row_id", *ORDER_FIELDS, *extra_columns)))
+    orders = flag_quantity_outliers(complete_orders(kept))
     return orders.selectExpr(*column_names(ORDERS_TABLE), *extra_columns)
 
 
-def clean_orders(raw: DataFrame, *extra_columns: str) -> DataFrame:
+def clean_orders(raw: DataFrame, *extra_columns: str, store: Store = materialize) -> DataFrame:
     """The rows of the orders table, from raw rows with a ``row_id`` that gives their order."""
-    return orders_table(type_orders(raw), *extra_columns)
+    return orders_table(type_orders(raw), *extra_columns, store=store)
 
 
 def regular_demand(orders: DataFrame, *extra_columns: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The three-sigma test for unusually high values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEVIATIONS = 3.0
@@ -24,6 +24,17 @@ def upper_limits(
     )
 
 
+def upper_limit_of_histogram(
+    histogram: DataFrame, value: str, count: str, deviations: float = DEVIATIONS
+) -> Column:
+    """The limit of :func:`upper_limits` as a scalar subquery, from a row per distinct value."""
+    rows = histogram.where(f"{value} IS NOT NULL")
+    mean = rows.selectExpr(f"sum({value} * {count}) / sum({count})").scalar()
+    variance = f"try_divide(sum({count} * pow({value} - mean, 2)), sum({count}) - 1)"
+    limit = f"IF(count(*) > 1, first(mean) + {deviations}D * sqrt({variance}), NULL)"
+    return rows.withColumn("mean", mean).selectExpr(limit).scalar()
+
+
 def flag_high_outliers(
     rows: DataFrame, value: str, flag: str, deviations: float = DEVIATIONS
 ) -> DataFrame:

@@ -1,20 +1,19 @@
 """The additive measures that every order report is derived from."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.functions.amounts import as_double, measure_sum, money_sum
+from dockledger.functions.amounts import measure_sum, money_sum
+from dockledger.storage.scratch import Store
 
+# Totals of these names are doubles, and stay exact only if they are added up in decimal.
+_EXACT_SUMS = {"revenue": money_sum, "units": measure_sum, "discounts": measure_sum}
 
-def order_totals(orders: DataFrame, *keys: str | Column) -> DataFrame:
-    """Exact totals of cleaned orders per key. Spark computes only those that the caller selects.
 
-    ``order_rows`` counts every order, ``total_orders`` those with an id and ``timed_orders`` those
-    with a known delivery variance. ``revenue``, ``units`` and ``discounts`` are decimal sums, and
-    ``total_revenue`` is the revenue as a double. Each task sums its own rows before the shuffle,
-    so a key may hold any share of them.
-    """
-    totals = orders.groupBy(*keys).agg(
+def _measures() -> list[Column]:
+    return [
         F.expr("count(*) AS order_rows"),
         F.expr("count(order_id) AS total_orders"),
         F.expr("count_if(is_late = 1) AS late_orders"),
@@ -25,13 +24,46 @@ def order_totals(orders: DataFrame, *keys: str | Column) -> DataFrame:
         money_sum("revenue").alias("revenue"),
         measure_sum("quantity").alias("units"),
         measure_sum("discount").alias("discounts"),
-    )
-    return totals.withColumn("total_revenue", as_double("revenue"))
+    ]
+
+
+class SharedTotals:
+    """The :func:`order_totals` of several groupings with few groups, stored after a single scan."""
+
+    def __init__(self, orders: DataFrame, groupings: Iterable[tuple[str, ...]], store: Store):
+        sets = [list(keys) for keys in dict.fromkeys(groupings)]
+        self._keys = list(dict.fromkeys(key for keys in sets for key in keys))
+        totals = orders.groupingSets(sets, *self._keys).agg(
+            F.grouping_id().alias("left_out"), *_measures()
+        )
+        # In one partition, the reports need no shuffle to sort their few rows.
+        self._stored = store(totals.drop("units", "days_late")).coalesce(1)
+
+    def by(self, *keys: str) -> DataFrame:
+        """The totals of one of the groupings."""
+        left_out = int("".join("0" if key in keys else "1" for key in self._keys), 2)
+        return self._stored.where(f"left_out = {left_out}")
+
+
+Orders = DataFrame | SharedTotals
+
+
+def order_totals(orders: Orders, *keys: str | Column) -> DataFrame:
+    """Exact totals of cleaned orders per key. Spark computes only those that the caller selects.
+
+    ``order_rows`` counts every order, ``total_orders`` those with an id and ``timed_orders`` those
+    with a known delivery variance. ``revenue``, also called ``total_revenue``, ``units`` and
+    ``discounts`` are exact sums. Each task sums its own rows before the shuffle, so a key may hold
+    any share of them.
+    """
+    is_shared = isinstance(orders, SharedTotals)
+    totals = orders.by(*keys) if is_shared else orders.groupBy(*keys).agg(*_measures())
+    return totals.selectExpr("*", "revenue AS total_revenue")
 
 
 def summed(*names: str) -> list[Column]:
     """Aggregates that add up existing totals under their own names."""
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
+    return [_EXACT_SUMS.get(name, F.sum)(name).alias(name) for name in names]
 
 
 def overall(rows: DataFrame, *names: str) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.amounts import (
-    as_double,
     money_sum,
     or_zero,
     percent_half_away,
@@ -19,7 +18,7 @@ from dockledger.functions.amounts import (
     ratio_half_even,
 )
 from dockledger.operators.orders import ANOMALY_DAYS
-from dockledger.operators.totals import order_totals, summed
+from dockledger.operators.totals import Orders, order_totals, summed
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
 from dockledger.storage.mart import Mart
@@ -27,11 +26,11 @@ from dockledger.storage.mart import Mart
 CUBE_FILTERS = ("order_year", "category", "warehouse", "status")
 
 
-def _totals_by(orders: DataFrame, key: str) -> DataFrame:
-    return order_totals(orders.where(f"{key} IS NOT NULL"), key).orderBy(key)
+def _totals_by(orders: Orders, key: str) -> DataFrame:
+    return order_totals(orders, key).where(f"{key} IS NOT NULL").orderBy(key)
 
 
-def monthly_revenue(orders: DataFrame) -> DataFrame:
+def monthly_revenue(orders: Orders) -> DataFrame:
     """Revenue, orders and mean order value per month. Undated orders form the last row."""
     return _totals_by(orders, "order_yearmonth").select(
         "order_yearmonth",
@@ -41,7 +40,7 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def category_performance(orders: DataFrame) -> DataFrame:
+def category_performance(orders: Orders) -> DataFrame:
     """Revenue, orders, mean discount and on-time rate per category."""
     return _totals_by(orders, "category").select(
         "category",
@@ -52,7 +51,7 @@ def category_performance(orders: DataFrame) -> DataFrame:
     )
 
 
-def supplier_performance(orders: DataFrame) -> DataFrame:
+def supplier_performance(orders: Orders) -> DataFrame:
     """Revenue, orders, mean delivery variance and late rate per supplier."""
     return _totals_by(orders, "supplier").select(
         "supplier",
@@ -63,7 +62,7 @@ def supplier_performance(orders: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_performance(orders: DataFrame) -> DataFrame:
+def warehouse_performance(orders: Orders) -> DataFrame:
     """Revenue, orders and on-time rate per warehouse."""
     return _totals_by(orders, "warehouse").select(
         "warehouse",
@@ -73,7 +72,7 @@ def warehouse_performance(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_status(orders: DataFrame) -> DataFrame:
+def order_status(orders: Orders) -> DataFrame:
     """Orders and revenue per status."""
     totals = _totals_by(orders, "status")
     return totals.selectExpr("status", "total_orders AS order_count", "total_revenue")
@@ -83,7 +82,7 @@ class Export(NamedTuple):
     """A dashboard file: the column that it is grouped and sorted by, and how it is made."""
 
     key: str
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[Orders], DataFrame]
 
 
 EXPORTS = {
@@ -95,14 +94,15 @@ EXPORTS = {
 }
 
 
-def all_exports(orders: DataFrame) -> dict[str, DataFrame]:
+def all_exports(orders: Orders) -> dict[str, DataFrame]:
     """The five exports by file name."""
     return {name: export.build(orders) for name, export in EXPORTS.items()}
 
 
 def _publish(name: str, spark: SparkSession, folder: str, output: str | None) -> DataFrame:
     key, build = EXPORTS[name]
-    return Mart(spark, output).export(name, build(Feeds(spark, folder).orders())).orderBy(key)
+    summary = build(Feeds(spark, folder).orders())
+    return Mart(spark, output).export_summary(name, summary).orderBy(key)
 
 
 @query
@@ -196,9 +196,9 @@ def reconciliation(orders: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(key) AS export_rows"),
             F.expr("sum(IF(key IS NOT NULL, orders, 0)) AS exported_orders"),
-            or_zero("sum(revenue) FILTER (WHERE key IS NOT NULL)").alias("exported_revenue"),
+            money_sum("IF(key IS NOT NULL, revenue, 0)").alias("exported_revenue"),
             F.expr("sum(IF(key IS NULL, orders, 0)) AS omitted_orders"),
-            or_zero("sum(revenue) FILTER (WHERE key IS NULL)").alias("omitted_revenue"),
+            money_sum("IF(key IS NULL, coalesce(revenue, 0), 0)").alias("omitted_revenue"),
         )
     )
 
@@ -223,7 +223,7 @@ def cube(orders: DataFrame) -> DataFrame:
             F.col("rolled_up").cast("int"),
             *CUBE_FILTERS,
             "total_orders",
-            as_double("revenue").alias("total_revenue"),
+            F.expr("revenue AS total_revenue"),
             ratio("revenue", "order_rows").alias("avg_order_value"),
             ratio("late_orders", "order_rows").alias("late_rate"),
             ratio("variance_days", "timed_orders").alias("avg_variance"),

@@ -36,8 +36,8 @@ def backlog(orders: DataFrame, as_of: date = BACKLOG_DAY) -> DataFrame:
         .groupBy("warehouse", "status", F.expr(age_band))
         .agg(
             F.expr("count(*) AS open_orders"),
-            measure_sum("quantity").cast("double").alias("open_units"),
-            money_sum("revenue").cast("double").alias("open_revenue"),
+            measure_sum("quantity").alias("open_units"),
+            money_sum("revenue").alias("open_revenue"),
             F.expr("min(order_date) AS oldest_order_date"),
         )
     )

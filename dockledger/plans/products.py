@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.amounts import as_double, ratio
+from dockledger.functions.amounts import money_parts, ratio
 from dockledger.operators.inventory import stock_records
 from dockledger.operators.ordered import Ordering
 from dockledger.operators.totals import order_totals, overall, summed
@@ -71,8 +71,8 @@ def warehouse_best_sellers(orders: DataFrame, top: int = BEST_PRODUCTS) -> DataF
             *group,
             F.expr("place - 1 AS position"),
             "product_id",
-            as_double("units").alias("total_units_sold"),
-            as_double("revenue").alias("total_revenue"),
+            F.expr("units AS total_units_sold"),
+            F.expr("revenue AS total_revenue"),
             ratio("revenue", "group_revenue").alias("revenue_share"),
         )
     )
@@ -93,10 +93,10 @@ def margins(orders: DataFrame, inventory: DataFrame) -> DataFrame:
         .selectExpr(
             "product_id",
             "order_rows",
-            "double(units) AS units_sold",
+            "units AS units_sold",
             "total_revenue",
             "unit_cost",
-            "double(units) * unit_cost AS total_cost",
+            "units * unit_cost AS total_cost",
         )
         .withColumn("margin", F.expr("total_revenue - total_cost"))
         .withColumn("margin_rate", ratio("margin", "total_revenue"))
@@ -114,22 +114,30 @@ def abc_classes(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """Products with revenue, best first, classed by the share that those before them hold."""
     best_first = Ordering(within=(), order=(F.desc("revenue"), "product_id"))
     products = best_first.slice(
-        _product_totals(orders).where("revenue > 0").select("product_id", "revenue")
+        _product_totals(orders)
+        .where("revenue > 0")
+        .selectExpr("product_id", "revenue", "revenue AS own")
+        .withColumns(money_parts("own"))
     )
+
+    def starts_below(share: Decimal) -> str:
+        exactly = f"double(through - own - {share} * whole.own)"
+        return f"{exactly} + (through_excess - own_excess - {share} * whole.own_excess) < 0"
+
     abc_class = f"""
-        CASE WHEN through - revenue < {CLASS_A_SHARE} * whole.revenue THEN 'A'
-             WHEN through - revenue < {CLASS_B_SHARE} * whole.revenue THEN 'B'
+        CASE WHEN {starts_below(CLASS_A_SHARE)} THEN 'A'
+             WHEN {starts_below(CLASS_B_SHARE)} THEN 'B'
              ELSE 'C'
         END AS abc_class"""
     return (
-        best_first.running_totals(products, position="1", through="revenue")
-        .withColumn("whole", overall(products, "revenue"))
+        best_first.running_totals(products, position="1", through="own", through_excess="own_excess")
+        .withColumn("whole", overall(products, "revenue", "own", "own_excess"))
         .join(stock_records(inventory), "product_id", "left")
         .select(
             "product_id",
-            as_double("revenue").alias("total_revenue"),
+            F.expr("revenue AS total_revenue"),
             "position",
-            ratio("through", "whole.revenue").alias("cumulative_share"),
+            ratio("through + through_excess", "whole.revenue").alias("cumulative_share"),
             F.expr(abc_class),
             "inventory_value",
         )

@@ -1,6 +1,6 @@
 """What cleaning found wrong with the raw rows, so that senders can put it right."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from dockledger.functions.fields import is_unreadable, read_field
 from dockledger.functions.text import normalise_status
 from dockledger.operators.fuzzy import nearest_names
 from dockledger.operators.lookup import lookup
-from dockledger.operators.orders import IS_USABLE, orders_table, type_orders, usable_orders
+from dockledger.operators.orders import IS_USABLE, type_orders, usable_orders
+from dockledger.operators.outliers import upper_limit_of_histogram
 from dockledger.operators.totals import summed
 from dockledger.registry import query
 from dockledger.schemas import KNOWN_STATUSES, ORDER_FIELDS, Kind
@@ -17,12 +18,14 @@ from dockledger.sources.feeds import Feeds
 from dockledger.storage.mart import Mart
 from dockledger.storage.scratch import materialize
 
+# No discount means 0, so that field is never null.
+NULL_COUNTS = {name: f"count_if({name} IS NULL)" for name in ORDER_FIELDS if name != "discount"}
+
 
 def null_profile(typed_orders: DataFrame) -> DataFrame:
-    """The number of nulls in each field that has any. No discount means 0, so it never has."""
-    fields = [name for name in ORDER_FIELDS if name != "discount"]
-    counts = typed_orders.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in fields))
-    return counts.unpivot([], fields, "column_name", "null_count").where("null_count > 0")
+    """The number of nulls in each field that has any."""
+    counts = typed_orders.selectExpr(*(f"{count} AS {name}" for name, count in NULL_COUNTS.items()))
+    return counts.unpivot([], list(NULL_COUNTS), "column_name", "null_count").where("null_count > 0")
 
 
 @query
@@ -31,26 +34,35 @@ def orders_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return null_profile(type_orders(Feeds(spark, folder).read("raw_orders")))
 
 
-def audit_counts(typed_orders: DataFrame, orders: DataFrame, inventory: DataFrame) -> DataFrame:
-    """One row that accounts for every row that went into the orders and inventory tables."""
-    counts = [
-        typed_orders.selectExpr("count(*) AS orders_loaded", f"count_if({IS_USABLE}) AS usable"),
-        orders.selectExpr(
-            "count(*) AS orders_kept", "count_if(is_quantity_outlier = 1) AS quantity_outliers"
-        ),
-        inventory.selectExpr(
-            "count(*) AS inventory_loaded", "count_if(below_reorder = 1) AS below_reorder_rows"
-        ),
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
-    return stacked.agg(*summed(*stacked.columns)).selectExpr(
-        "orders_loaded",
-        "orders_loaded - usable AS unusable_dropped",
-        "usable - orders_kept AS duplicates_removed",
-        "orders_kept",
-        "quantity_outliers",
-        "inventory_loaded",
-        "below_reorder_rows",
+def audit_counts(typed_orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """One row that accounts for every row that goes into the orders and inventory tables.
+
+    The orders are read once, summed per id and then per kept quantity, which is all that is stored.
+    """
+    quantities = materialize(
+        typed_orders.groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS loaded"),
+            F.expr(f"count_if({IS_USABLE}) AS usable"),
+            F.expr(f"min_by(quantity, IF({IS_USABLE}, row_id, NULL)) AS quantity"),
+        )
+        .groupBy("quantity")
+        .agg(*summed("loaded", "usable"), F.expr("count(quantity) AS kept"))
+    )
+    stock = inventory.selectExpr("1 AS listed", "below_reorder")
+    counts = {
+        "orders_loaded": "loaded",
+        "unusable_dropped": "loaded - usable",
+        "duplicates_removed": "usable - kept",
+        "orders_kept": "kept",
+        "quantity_outliers": "IF(quantity > upper_limit, kept, 0)",
+        "inventory_loaded": "listed",
+        "below_reorder_rows": "below_reorder",
+    }
+    return (
+        quantities.withColumn("upper_limit", upper_limit_of_histogram(quantities, "quantity", "kept"))
+        .unionByName(stock, allowMissingColumns=True)
+        .selectExpr(*(f"coalesce(sum({term}), 0) AS {name}" for name, term in counts.items()))
     )
 
 
@@ -58,8 +70,7 @@ def audit_counts(typed_orders: DataFrame, orders: DataFrame, inventory: DataFram
 def etl_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in, rows out and what became of the difference."""
     feeds = Feeds(spark, folder)
-    typed = type_orders(feeds.read("raw_orders"))
-    return audit_counts(typed, orders_table(typed), feeds.inventory())
+    return audit_counts(type_orders(feeds.read("raw_orders")), feeds.inventory())
 
 
 def rejected_rows(raw_orders: DataFrame) -> DataFrame:

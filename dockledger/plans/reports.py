@@ -7,15 +7,29 @@ round half away from zero.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.amounts import as_double, percent_half_away, ratio_half_away
+from dockledger.functions.amounts import percent_half_away, ratio_half_away, to_cents
 from dockledger.operators.orders import ANOMALY_DAYS, delayed_orders
-from dockledger.operators.totals import order_totals
+from dockledger.operators.totals import Orders, order_totals
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
 
 WORST_ANOMALIES = 20
 BEST_PRODUCTS = 5
 
+# What the reports, and the dashboard's exports, sum the orders by.
+GROUPINGS = (
+    ("order_yearmonth",),
+    ("category",),
+    ("supplier",),
+    ("warehouse",),
+    ("status",),
+    ("order_year", "order_quarter"),
+)
+
+
+def _monthly_totals(orders: Orders) -> DataFrame:
+    return order_totals(orders, "order_yearmonth").withColumnRenamed("order_yearmonth", "month")
+
 
 def _mean_revenue() -> Column:
     return ratio_half_away("revenue", "order_rows", 2)
@@ -32,15 +46,15 @@ def _mean_variance() -> Column:
 def growth_columns() -> list[Column]:
     """The earlier revenue and the growth since, from the exact ``revenue`` and ``previous``."""
     return [
-        as_double("previous").alias("prev_month_revenue"),
-        percent_half_away("(revenue - previous)", "previous", 2).alias("mom_growth_pct"),
+        F.expr("previous AS prev_month_revenue"),
+        percent_half_away(to_cents("revenue - previous"), "previous", 2).alias("mom_growth_pct"),
     ]
 
 
-def monthly_revenue(orders: DataFrame) -> DataFrame:
+def monthly_revenue(orders: Orders) -> DataFrame:
     """Orders, revenue and mean order value per month. Undated orders form the last row."""
     return (
-        order_totals(orders, F.expr("order_yearmonth AS month"))
+        _monthly_totals(orders)
         .select("month", "total_orders", "total_revenue", _mean_revenue().alias("avg_order_value"))
         .orderBy("month")
     )
@@ -52,7 +66,7 @@ def sql_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_revenue(Feeds(spark, folder).orders())
 
 
-def category_summary(orders: DataFrame) -> DataFrame:
+def category_summary(orders: Orders) -> DataFrame:
     """Orders, revenue, discount and punctuality per category, highest revenue first."""
     discount = percent_half_away("discounts", "order_rows", 1).alias("avg_discount_pct")
     return (
@@ -68,7 +82,7 @@ def sql_category_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return category_summary(Feeds(spark, folder).orders())
 
 
-def supplier_summary(orders: DataFrame) -> DataFrame:
+def supplier_summary(orders: Orders) -> DataFrame:
     """Orders, revenue, mean delay and late rate per supplier, highest late rate first."""
     late = percent_half_away("late_orders", "order_rows", 1).alias("late_delivery_rate_pct")
     return (
@@ -84,7 +98,7 @@ def sql_supplier_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return supplier_summary(Feeds(spark, folder).orders())
 
 
-def warehouse_summary(orders: DataFrame) -> DataFrame:
+def warehouse_summary(orders: Orders) -> DataFrame:
     """Orders, revenue, punctuality and mean delay per warehouse, highest revenue first."""
     return (
         order_totals(orders, "warehouse")
@@ -130,13 +144,13 @@ def sql_anomalies_all(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies(delayed_orders(Feeds(spark, folder).read("raw_orders")))
 
 
-def monthly_growth(orders: DataFrame) -> DataFrame:
+def monthly_growth(orders: Orders) -> DataFrame:
     """Each month's revenue against that of the last month before it that had orders.
 
     The window sees one row per month, so the calendar bounds it.
     """
     return (
-        order_totals(orders, F.expr("order_yearmonth AS month"))
+        _monthly_totals(orders)
         .withColumn("previous", F.lag("revenue").over(Window.orderBy("month")))
         .select("month", F.expr("total_revenue AS monthly_revenue"), *growth_columns())
         .orderBy("month")
@@ -151,7 +165,7 @@ def sql_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products(orders: DataFrame, top: int = BEST_PRODUCTS) -> DataFrame:
     """The pairs of product and category with the highest revenue."""
-    units = as_double("units").alias("total_units_sold")
+    units = F.expr("units AS total_units_sold")
     return (
         order_totals(orders, "product_id", "category")
         .orderBy(F.desc("revenue"), "product_id", "category")
@@ -190,7 +204,7 @@ def sql_inventory_risk(spark: SparkSession, folder: str) -> DataFrame:
     return inventory_risk(Feeds(spark, folder).inventory())
 
 
-def status_breakdown(orders: DataFrame) -> DataFrame:
+def status_breakdown(orders: Orders) -> DataFrame:
     """Orders, revenue and mean revenue per status, highest revenue first."""
     return (
         order_totals(orders, "status")
@@ -210,7 +224,7 @@ def sql_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return status_breakdown(Feeds(spark, folder).orders())
 
 
-def quarterly(orders: DataFrame) -> DataFrame:
+def quarterly(orders: Orders) -> DataFrame:
     """Orders, revenue and punctuality per quarter. Undated orders form the first row."""
     quarter = ("order_year", "order_quarter")
     return (
@@ -226,17 +240,17 @@ def sql_quarterly(spark: SparkSession, folder: str) -> DataFrame:
     return quarterly(Feeds(spark, folder).orders())
 
 
-def all_reports(orders: DataFrame, inventory: DataFrame) -> dict[str, DataFrame]:
-    """The ten published reports by file name."""
+def all_reports(orders: DataFrame, inventory: DataFrame, totals: Orders) -> dict[str, DataFrame]:
+    """The ten published reports by file name. Seven need only the ``totals`` by :data:`GROUPINGS`."""
     return {
-        "sql_monthly_revenue": monthly_revenue(orders),
-        "sql_category_kpi": category_summary(orders),
-        "sql_supplier_kpi": supplier_summary(orders),
-        "sql_warehouse_kpi": warehouse_summary(orders),
+        "sql_monthly_revenue": monthly_revenue(totals),
+        "sql_category_kpi": category_summary(totals),
+        "sql_supplier_kpi": supplier_summary(totals),
+        "sql_warehouse_kpi": warehouse_summary(totals),
         "sql_anomalies": anomalies(orders, top=WORST_ANOMALIES),
-        "sql_mom_growth": monthly_growth(orders),
+        "sql_mom_growth": monthly_growth(totals),
         "sql_top_products": top_products(orders),
         "sql_inventory_risk": inventory_risk(inventory),
-        "sql_status_breakdown": status_breakdown(orders),
-        "sql_quarterly": quarterly(orders),
+        "sql_status_breakdown": status_breakdown(totals),
+        "sql_quarterly": quarterly(totals),
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.amounts import as_double, measure_sum, money_sum, or_zero, ratio
+from dockledger.functions.amounts import measure_sum, money_sum, or_zero, ratio, to_cents
 from dockledger.functions.dates import month_label, month_start
 from dockledger.operators.ordered import rank_descending
 from dockledger.operators.totals import order_totals, overall, summed
@@ -19,7 +19,7 @@ def discount_position(orders: DataFrame) -> DataFrame:
             F.expr("count(*) AS order_rows"),
             money_sum("revenue").alias("revenue"),
             measure_sum("discount").alias("discounts"),
-            measure_sum("quantity * unit_price * discount").alias("given"),
+            measure_sum("quantity * unit_price * discount").alias("discount_given"),
         )
     )
     return (
@@ -27,12 +27,12 @@ def discount_position(orders: DataFrame) -> DataFrame:
         .withColumn("whole", overall(categories, "order_rows", "revenue", "discounts"))
         .select(
             "category",
-            as_double("revenue").alias("total_revenue"),
+            F.expr("revenue AS total_revenue"),
             "revenue_rank",
             ratio("revenue", "whole.revenue").alias("revenue_share"),
             ratio("discounts", "order_rows").alias("avg_discount"),
             ratio("whole.discounts", "whole.order_rows").alias("overall_avg_discount"),
-            as_double("given").alias("discount_given"),
+            "discount_given",
         )
     )
 
@@ -48,7 +48,7 @@ def fourth_quarter_uplift(orders: DataFrame) -> DataFrame:
     quarters = {f"q{number}": number for number in range(1, 5)}
     dated = orders.where("warehouse IS NOT NULL AND order_date IS NOT NULL")
     side_by_side = [
-        F.expr(f"sum(IF(order_quarter = {number}, revenue, 0)) AS {name}")
+        money_sum(f"IF(order_quarter = {number}, revenue, 0)").alias(name)
         for name, number in quarters.items()
     ]
     return (
@@ -58,8 +58,8 @@ def fourth_quarter_uplift(orders: DataFrame) -> DataFrame:
         .select(
             "warehouse",
             "order_year",
-            *(as_double(name).alias(f"{name}_revenue") for name in quarters),
-            ratio("3 * q4", "greatest(q1 + q2 + q3, 0)").alias("q4_ratio"),
+            *(F.col(name).alias(f"{name}_revenue") for name in quarters),
+            ratio(to_cents("3 * q4"), to_cents("greatest(q1 + q2 + q3, 0)")).alias("q4_ratio"),
             F.expr("q4 > greatest(q1, q2, q3) AS q4_is_best"),
         )
     )
@@ -74,17 +74,18 @@ def warehouse_q4_uplift(spark: SparkSession, folder: str) -> DataFrame:
 def site_figures(orders: DataFrame, sites: DataFrame) -> DataFrame:
     """Every site with its totals and share of its territory; other orders form one nameless row."""
     totals = order_totals(orders, F.expr("warehouse AS named"))
-    territory_revenue = "IF(territory IS NULL, NULL, sum(revenue) OVER (PARTITION BY territory))"
+    in_territory = money_sum("IF(territory IS NULL, NULL, revenue)", Window.partitionBy("territory"))
     return (
         sites.join(totals, F.expr("warehouse = named"), "full")
         .groupBy(*sites.columns)
         .agg(*summed("order_rows", "revenue", "on_time_orders"))
+        .withColumn("in_territory", in_territory)
         .select(
             *sites.columns,
             F.expr("coalesce(order_rows, 0) AS order_rows"),
             or_zero("revenue").alias("total_revenue"),
             ratio("on_time_orders", "order_rows").alias("on_time_rate"),
-            ratio("coalesce(revenue, 0)", territory_revenue).alias("territory_share"),
+            ratio("coalesce(revenue, 0)", "in_territory").alias("territory_share"),
         )
     )
 
@@ -105,21 +106,22 @@ def waterfall(orders: DataFrame) -> DataFrame:
     dated = orders.where("order_date IS NOT NULL")
     entries = order_totals(dated, "product_id", month_start("order_date").alias("first_day"))
     both_sides = """
-        stack(2, first_day, CAST(NULL AS DECIMAL(38, 2)), revenue,
+        stack(2, first_day, CAST(NULL AS DOUBLE), revenue,
                  add_months(first_day, 1), revenue, NULL) AS (first_day, opening, closing)"""
+    steps = {
+        "opening_revenue": "coalesce(opening, 0)",
+        "new_revenue": "IF(opening IS NULL, closing, 0)",
+        "growth": "greatest(closing - opening, 0)",
+        "decline": "least(closing - opening, 0)",
+        "lost_revenue": "IF(closing IS NULL, -opening, 0)",
+        "closing_revenue": "closing",
+    }
     return (
         entries.selectExpr("product_id", both_sides)
         .groupBy("product_id", "first_day")
         .agg(*summed("opening", "closing"))
         .groupBy("first_day")
-        .agg(
-            or_zero("sum(opening)").alias("opening_revenue"),
-            or_zero("sum(closing) FILTER (WHERE opening IS NULL)").alias("new_revenue"),
-            or_zero("sum(greatest(closing - opening, 0))").alias("growth"),
-            or_zero("sum(least(closing - opening, 0))").alias("decline"),
-            or_zero("sum(-opening) FILTER (WHERE closing IS NULL)").alias("lost_revenue"),
-            as_double("sum(closing)").alias("closing_revenue"),
-        )
+        .agg(*(money_sum(amount).alias(name) for name, amount in steps.items()))
         .where("closing_revenue IS NOT NULL")
         .select(month_label("first_day").alias("month"), "*")
         .drop("first_day")
@@ -141,7 +143,7 @@ def daily_trend(orders: DataFrame) -> DataFrame:
     year = Window.partitionBy("category", "order_year").orderBy("order_date")
 
     def revenue_between(first_day: int, last_day: int) -> Column:
-        return F.sum("revenue").over(days.rangeBetween(first_day, last_day)).cast("double")
+        return money_sum("revenue", days.rangeBetween(first_day, last_day))
 
     dated = orders.where("category IS NOT NULL AND order_date IS NOT NULL")
     return order_totals(dated, "category", "order_year", "order_date").select(
@@ -149,7 +151,7 @@ def daily_trend(orders: DataFrame) -> DataFrame:
         "order_date",
         F.expr("total_revenue AS daily_revenue"),
         (revenue_between(-27, 0) / 28).alias("avg_28d"),
-        F.sum("revenue").over(year).cast("double").alias("ytd_revenue"),
+        money_sum("revenue", year).alias("ytd_revenue"),
         revenue_between(-364, -364).alias("year_ago_revenue"),
     )
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.amounts import measure, measure_sum, money_sum, or_zero, ratio
+from dockledger.operators.asof import as_of_join
 from dockledger.operators.inventory import stock_records, with_spell_end
 from dockledger.operators.ordered import Ordering
 from dockledger.operators.orders import IS_NOT_CANCELLED, regular_demand
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
 from dockledger.storage.mart import Mart
+from dockledger.storage.scratch import materialize
 
 # The day on which the current inventory was counted.
 COUNTED_ON = date(2024, 12, 31)
@@ -73,8 +75,10 @@ def allocate(orders: DataFrame, inventory: DataFrame) -> DataFrame:
         allowMissingColumns=True,
     )
     queue = Ordering(("product_id",), ("is_order", F.asc_nulls_last("order_date"), "row_id"))
-    queued = queue.slice(entries).withColumn("units", measure("quantity"))
-    allocated = "IF(lacking <= 0, quantity, double(greatest(units - lacking, 0)))"
+    # All quantities beyond the largest possible stock empty it alike.
+    queued = queue.slice(entries).withColumn("units", measure(f"least(quantity, {2**31}D)"))
+    left = "double(greatest(units - lacking, 0))"
+    allocated = f"IF(lacking <= 0 AND {left} > 0, quantity, {left})"
     return (
         queue.running_totals(queued, queue_position="is_order", lacking="units")
         .where("is_order = 1")
@@ -97,31 +101,39 @@ def pending_order_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return allocate(feeds.orders(), feeds.inventory())
 
 
-def suggested_reorder_levels(
-    orders: DataFrame, inventory: DataFrame, year: int = COUNTED_ON.year
-) -> DataFrame:
-    """Per product, the demand expected during one delivery time, plus safety stock.
+def days_in(year: int) -> int:
+    """365 or 366."""
+    return (date(year + 1, 1, 1) - date(year, 1, 1)).days
 
-    Days without demand count as 0. They enter the deviation by formula, not as rows.
-    """
-    days = (date(year + 1, 1, 1) - date(year, 1, 1)).days
-    squares = f"count(*) * (var_pop(units) + pow(avg(units), 2) * (1 - count(*) / {days}))"
-    demand = (
+
+def daily_demand(orders: DataFrame, year: int = COUNTED_ON.year) -> DataFrame:
+    """Per product and day with demand: the ``units``, and the sum and count of delivery times."""
+    return (
         regular_demand(orders, "actual_delivery_days")
         .where(F.col("order_date").between(date(year, 1, 1), date(year, 12, 31)))
         .withColumn("lead", F.expr("IF(actual_delivery_days > 0, actual_delivery_days, NULL)"))
         .groupBy("product_id", "order_date")
         .agg(
-            F.expr("sum(quantity) AS units"),
+            measure_sum("quantity").alias("units"),
             F.expr("sum(lead) AS lead_total"),
             F.expr("count(lead) AS deliveries"),
         )
-        .groupBy("product_id")
-        .agg(
-            F.expr(f"sum(units) / {days} AS daily_mean"),
-            F.expr(f"sqrt({squares} / {days - 1}) AS daily_std"),
-            ratio("sum(lead_total)", "sum(deliveries)").alias("lead_days"),
-        )
+    )
+
+
+def suggested_reorder_levels(
+    daily: DataFrame, inventory: DataFrame, year: int = COUNTED_ON.year
+) -> DataFrame:
+    """Per product, the :func:`daily_demand` expected during one delivery time, plus safety stock.
+
+    Days without demand count as 0. They enter the deviation by formula, not as rows.
+    """
+    days = days_in(year)
+    squares = f"count(*) * (var_pop(units) + pow(avg(units), 2) * (1 - count(*) / {days}))"
+    demand = daily.groupBy("product_id").agg(
+        F.expr(f"sum(units) / {days} AS daily_mean"),
+        F.expr(f"sqrt({squares} / {days - 1}) AS daily_std"),
+        ratio("sum(lead_total)", "sum(deliveries)").alias("lead_days"),
     )
     suggestion = f"daily_mean * lead_days + {SERVICE_FACTOR}D * daily_std * sqrt(lead_days)"
     return (
@@ -137,7 +149,56 @@ def suggested_reorder_levels(
 def reorder_level_review(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's reorder level next to the one its demand and delivery times call for."""
     feeds = Feeds(spark, folder)
-    return suggested_reorder_levels(feeds.orders(), feeds.inventory())
+    return suggested_reorder_levels(daily_demand(feeds.orders()), feeds.inventory())
+
+
+def turnover(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Between each two counts of a product: what was sold, what must have come in, and the turns.
+
+    Orders are summed per product and day before they meet the counts.
+    """
+    counts = Window.partitionBy("product_id").orderBy("snapshot_date")
+    periods = snapshots.dropna(subset="stock_on_hand").select(
+        "product_id",
+        F.expr("snapshot_date AS period_start"),
+        F.lead("snapshot_date").over(counts).alias("period_end"),
+        F.expr("stock_on_hand AS opening_stock"),
+        F.lead("stock_on_hand").over(counts).alias("closing_stock"),
+        "unit_cost",
+    )
+    periods = materialize(periods)
+    days = (
+        orders.where(f"{IS_NOT_CANCELLED} AND product_id IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("product_id", "order_date")
+        .agg(measure_sum("quantity").alias("units"))
+    )
+    sales = (
+        as_of_join(days, periods, "product_id", "order_date", "period_start", ["period_start"])
+        .groupBy("product_id", "period_start")
+        .agg(measure_sum("units").alias("units_sold"))
+    )
+    mean_stock = "greatest((bigint(opening_stock) + closing_stock) / 2, 0)"
+    turns = ratio("units_sold", mean_stock) * 365 / F.datediff("period_end", "period_start")
+    return (
+        periods.dropna(subset="period_end")
+        .join(sales, ["product_id", "period_start"], "left")
+        .fillna({"units_sold": 0.0})
+        .withColumns(
+            {
+                "implied_receipts": F.expr("bigint(closing_stock) - opening_stock + units_sold"),
+                "cost_of_goods": F.expr("units_sold * unit_cost"),
+                "annual_turns": turns,
+            }
+        )
+        .drop("unit_cost")
+    )
+
+
+@query
+def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each product's stock turns, and where units went missing between two counts."""
+    feeds = Feeds(spark, folder)
+    return turnover(feeds.orders(), feeds.snapshots())
 
 
 def value_trend(snapshots: DataFrame) -> DataFrame:

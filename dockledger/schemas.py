@@ -98,6 +98,14 @@ class InputError(ValueError):
     """An input is absent or lacks a required column."""
 
 
+class InputRefused(Exception):
+    """Some input rows are too damaged to load, so nothing was written."""
+
+    def __init__(self, rows: int, fault: str):
+        super().__init__(f"{rows} rows {fault}")
+        self.rows = rows
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise :class:`InputError` unless ``frame`` has all the columns, spelt exactly so."""
     present = set(frame.columns)

@@ -1,6 +1,7 @@
 """CSV files, read by header name and numbered in file order."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from dockledger.functions.fields import has_fatal_value, read_fields
 from dockledger.operators.lookup import lookup
 from dockledger.operators.ordered import Ordering
 from dockledger.schemas import Fields, InputError, require_columns
+from dockledger.sources.quoting import files_with_line_breaks_in_quotes
 from dockledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,12 +33,6 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
         raise InputError(f"no input at {path}") from error
 
 
-def _has_open_quotes(lines: DataFrame) -> bool:
-    """Whether any line ends inside quotes, so that its record goes on in the next."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() > 0
-
-
 def _numbered(stored: DataFrame, name: str) -> DataFrame:
     """Turn the stored :data:`_PLACE` of each row into 1, 2, 3 by file name and line."""
     in_file_order = Ordering(within=(), order=("_split",))
@@ -50,34 +46,43 @@ def _numbered(stored: DataFrame, name: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, fields: Fields, position_column: str | None = None
+    spark: SparkSession,
+    path: str,
+    fields: Fields,
+    position_column: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with equal headers, as values. It is parsed once.
+    """Read a CSV file, or a folder of files with equal headers, as values.
 
     The result has ``row_id``, the fields and ``is_faulty``, which marks rows with too many fields
     or a fatally unreadable one. ``row_id`` counts rows in file order, unless the files state it in
-    ``position_column``. Large files are split over tasks unless a quoted field spans lines.
+    ``position_column``. A large file is split over tasks unless one of its own quoted fields spans
+    lines. A quote that never closes raises ``InputRefused``.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=_has_open_quotes(_text(spark, path)))
-    header = reader.csv(path).schema
+    unsplittable = files_with_line_breaks_in_quotes(_text(spark, path))
+    header = spark.read.options(**CSV_DIALECT).csv(path, multiLine=bool(unsplittable)).schema
     width = len(header)
     log.info("%s has %d columns", path, width)
-    rows = reader.options(
-        enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="_odd_line"
-    ).csv(path, header.add("_odd_line", "string"))
-    rows = rows.withColumnRenamed(rows.columns[0], rows.columns[0].removeprefix(BYTE_ORDER_MARK))
-    require_columns(rows, [*fields, position_column] if position_column else fields, path)
-
+    header.add("_odd_line", "string")
+    place = [f"bigint(`{position_column}`) AS row_id"] if position_column else _PLACE
     # Spark sets short lines aside as well, but those are only padded with nulls.
     is_short = F.size(csv_cells("_odd_line")).between(0, width)
     is_misshapen = F.col("_odd_line").isNotNull() & ~is_short.eqNullSafe(True)
-    place = [f"bigint(`{position_column}`) AS row_id"] if position_column else _PLACE
-    stored = materialize(
-        rows.withColumn("is_faulty", is_misshapen | has_fatal_value(fields))
-        .selectExpr(*place, *fields, "is_faulty")
-        .withColumns(read_fields(fields))
-    )
-    return stored if position_column else _numbered(stored, "row_id")
+
+    def parse(whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, columnPruning=False)
+        rows = reader.csv(path, header, multiLine=whole_files, columnNameOfCorruptRecord="_odd_line")
+        rows = rows.where(F.col("_metadata.file_path").isin(unsplittable) == whole_files)
+        rows = rows.withColumnRenamed(rows.columns[0], rows.columns[0].removeprefix(BYTE_ORDER_MARK))
+        require_columns(rows, [*fields, position_column] if position_column else fields, path)
+        return (
+            rows.withColumn("is_faulty", is_misshapen | has_fatal_value(fields, date_formats))
+            .selectExpr(*place, *fields, "is_faulty")
+            .withColumns(read_fields(fields, date_formats))
+        )
+
+    rows = parse(False).union(parse(True)) if unsplittable else parse(False)
+    return rows if position_column else _numbered(materialize(rows), "row_id")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

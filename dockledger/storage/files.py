@@ -3,11 +3,15 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# What a job replaces is kept in a folder of this name, until a retention job expires it.
+REPLACED = "_replaced"
+
 
 def marking_success(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves :data:`SUCCESS_MARKER` in a finished folder, however Spark is set up."""
@@ -18,6 +22,7 @@ class Location:
     """A path on HDFS, an object store or a mounted disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._java = spark.sparkContext._jvm
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = getattr(self._java, "org.apache.hadoop.fs.Path")(path)
@@ -26,6 +31,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
@@ -57,6 +66,23 @@ class Location:
                     source.seek(len(header))
                     source.transferTo(target)
 
+    def take_place_of(self, path: str, replaced_folder: str) -> None:
+        """Rename this file or folder to ``path``. What stood there is kept in ``replaced_folder``."""
+        target = Location(self._spark, path)
+        if target.exists():
+            target.set_aside(replaced_folder)
+        self._rename(target)
+
+    def set_aside(self, folder: str) -> None:
+        """Move this file or folder to a new, dated subfolder of ``folder``."""
+        dated = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._rename(Location(self._spark, f"{folder}/{dated}/{self._path.getName()}"))
+
+    def _rename(self, target: "Location") -> None:
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self._path} to {target._path}")
+
     def touch(self) -> None:
         """Create this path as an empty file, unless it exists."""
         self._system.createNewFile(self._path)

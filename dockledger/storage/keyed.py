@@ -1,11 +1,15 @@
 """Inserts and upserts on plain Parquet folders.
 
 Each batch writes only its new and changed rows, to a folder of its own, which counts once Spark has
-marked it ``_SUCCESS``. A key's row is the one in the latest folder that has the key. So a batch is
-applied wholly or not at all, nothing stored is ever overwritten, and what a batch writes depends on
-its own size, not the table's. Batches that have piled up are folded into a snapshot.
+marked it ``_SUCCESS``. A key's row is the one in the latest folder that has the key, so a batch is
+applied wholly or not at all and nothing stored is ever overwritten.
+
+What a batch costs follows its own size, not the table's. Folders are sorted by key and are read
+only within the batch's key ranges. The latest folders are folded into one when they rival the one
+before them, so their number grows with the logarithm of the table.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
@@ -14,25 +18,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators.dedupe import OnePerKey
-from dockledger.operators.nearby import split_nearby
 from dockledger.schemas import as_declared, column_names
-from dockledger.storage.files import SUCCESS_MARKER, Location, marking_success
+from dockledger.storage.files import REPLACED, SUCCESS_MARKER, Location, marking_success
+from dockledger.storage.key_ranges import covering_ranges
+from dockledger.storage.scratch import scratch_tables
 
-# A snapshot is taken when this many batches have gathered and they add this share to the table.
-SNAPSHOT_AFTER_BATCHES = 4
-SNAPSHOT_AFTER_GROWTH = 0.25
+# A folder is folded with all later ones once they are this many and add this share to it.
+FOLD_AFTER_BATCHES = 4
+FOLD_AFTER_GROWTH = 0.25
 
-# From this size on, sparing the table a shuffle is worth another pass over the batch.
-LARGE_TABLE_BYTES = 1024**3
+# This many superseded folders stay where they are, for readers that are still at work on them.
+SUPERSEDED_IN_PLACE = 16
 
 _ALWAYS = "true"
 
 
 class _Folder(NamedTuple):
-    """One finished write. A snapshot sorts after the last batch that it includes."""
+    """One finished write, which holds the batches from ``first`` to ``last``."""
 
-    batch_id: int
-    kind: Literal["added", "changed", "snapshot"]
+    first: int
+    last: int
+    kind: Literal["added", "changed"]
     path: str
 
 
@@ -40,141 +46,140 @@ class KeyedTable:
     """A stored table with one row per key, null being a key too. One job writes it at a time.
 
     A row that fails the ``present`` condition stands for a removed key, and readers do not see it.
-    Writers may pass rising batch ids; a batch that was already applied is then skipped.
+    Writers may pass rising batch ids; a batch that was already applied is then skipped. A table
+    that ``tracks_changes`` stores next to each row the one it replaced.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str], present: str = _ALWAYS
+        self,
+        spark: SparkSession,
+        folder: str,
+        ddl: str,
+        key: Sequence[str],
+        present: str = _ALWAYS,
+        tracks_changes: bool = False,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.columns = column_names(ddl)
         self.key = tuple(key)
-        self._schema = f"{ddl}, batch_id bigint"
+        self._ddl = ddl
         self._present = present
+        self._tracks_changes = tracks_changes
         self._latest = OnePerKey(self.key, ("batch_id",), highest=True)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._visible(self._combine(self._in_force()))
+        return self._visible(self._combine(_in_force(self._finished())))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``, which has the leading key columns."""
-        return self._visible(self._matching(keys, self._in_force()))
+        return self._visible(self._matching(keys, _in_force(self._finished())))
 
     def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that a batch brought, and those it replaced or removed."""
-        brought = self._scan(
-            [f for f in self._finished() if f.batch_id == batch_id and f.kind != "snapshot"]
-        )
-        replaced = self._matching(brought.select(*self.key), self._in_force(before=batch_id))
-        return self._visible(brought), self._visible(replaced)
-
-    def has(self, batch_id: int | None) -> bool:
-        """Whether the batch with this id was applied."""
-        return batch_id is not None and any(f.batch_id >= batch_id for f in self._finished())
+        """The rows that the latest batch brought, and those it replaced if that is tracked."""
+        written = self._scan([f for f in self._finished() if f.first == f.last == batch_id])
+        replaced = written.where("previous IS NOT NULL").select("previous.*")
+        return self._visible(written), self._visible(replaced)
 
     def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Let ``rows``, one per key, take the place of whatever is stored under their keys."""
-        if self.has(batch_id):
-            return
-        if self._present != _ALWAYS:
-            # Removing a key that the table does not hold takes no row.
-            nearby, _ = self._around(rows, self._in_force())
-            current = self._visible(self._latest.pick(nearby))
-            held = current.selectExpr(*_renamed(self.key), "true AS _is_held")
-            rows = rows.join(held, _same(self.key), "left").where(f"({self._present}) OR _is_held")
-        self._apply(rows, "changed", batch_id)
+        # Removing a key that the table does not hold takes no row.
+        self._apply(rows, "changed", batch_id, self._present, f"({self._present}) OR _stored")
 
     def merge(self, rows: DataFrame, rule: OnePerKey, batch_id: int | None = None) -> None:
         """Leave for each key the row that wins by ``rule``, be it stored or among ``rows``."""
-        if not self.has(batch_id):
-            self._apply(self._admitted(rows, rule, rule.beats("_stored")), "changed", batch_id)
+        admitted = f"_stored IS NULL OR {rule.beats('_stored')}"
+        self._apply(rule.pick(rows), "changed", batch_id, rule.standing, admitted)
 
     def insert(self, rows: DataFrame, rule: OnePerKey, batch_id: int | None = None) -> None:
         """Add the row that wins by ``rule`` for each new key. Stored rows never change."""
-        if not self.has(batch_id):
-            self._apply(self._admitted(rows, rule, replaces="false"), "added", batch_id)
+        self._apply(rule.pick(rows), "added", batch_id, _ALWAYS, "_stored IS NULL")
 
     def snapshot(self) -> str | None:
         """Fold the table into one plain Parquet folder, removal markers included, and name it."""
-        folders = self._in_force()
+        folders = _in_force(self._finished())
         if len(folders) > 1:
-            return self._write(self._combine(folders), "snapshot", folders[-1].batch_id)
+            return self._fold(folders).path
         return folders[0].path if folders else None
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither readers nor a restart need, for a retention job to expire."""
-        folders = self._finished()
-        needed = self._in_force(before=folders[-1].batch_id) if folders else []
-        return [folder.path for folder in folders if needed and folder < needed[0]]
-
-    def _admitted(self, rows: DataFrame, rule: OnePerKey, replaces: str) -> DataFrame:
-        """The winners among ``rows`` whose key is new, or that meet the ``replaces`` condition."""
-        keys = rows.select(*self.key).distinct()
-        rivals = self._matching(keys, self._in_force()).selectExpr(
-            *_renamed(self.key), f"{rule.standing} AS _stored"
+        aside = f"{self.folder}/{REPLACED}"
+        return [f"{aside}/{name}" for name in Location(self.spark, aside).folders()]
+
+    def _apply(
+        self, rows: DataFrame, kind: str, batch_id: int | None, stored: str, admitted: str
+    ) -> None:
+        """Write the ``admitted`` rows. That condition sees their rival's ``stored`` as ``_stored``."""
+        finished = self._finished()
+        following = max((folder.last + 1 for folder in finished), default=0)
+        batch_id = following if batch_id is None else batch_id
+        if batch_id < following:
+            return
+        folders, rows = _in_force(finished), as_declared(rows, self._ddl)
+        for folder in [f for f in finished if f not in folders][:-SUPERSEDED_IN_PLACE]:
+            Location(self.spark, folder.path).set_aside(f"{self.folder}/{REPLACED}")
+        with scratch_tables(self.spark) as store:
+            if folders:
+                rows = self._with_rivals(store(rows), folders, stored)
+            else:
+                rows = rows.withColumn("_stored", F.lit(None))
+            stamped = rows.where(admitted).drop("_stored").selectExpr("*", f"{batch_id}L AS batch_id")
+            folders.append(self._write(stamped, kind, batch_id, batch_id))
+        self._fold_if_due(folders)
+
+    def _with_rivals(self, rows: DataFrame, folders: Sequence[_Folder], stored: str) -> DataFrame:
+        previous = [f"struct({', '.join(self.columns)}) AS previous"] if self._tracks_changes else []
+        rivals = self._matching(rows.select(*self.key), folders).selectExpr(
+            *_renamed(self.key), f"{stored} AS _stored", *previous
         )
-        loses = _same(self.key) & ~F.expr(replaces)
-        return rule.pick(rows).join(rivals, loses, "left_anti")
-
-    def _apply(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        if batch_id is None:
-            batch_id = max((folder.batch_id + 1 for folder in self._finished()), default=0)
-        stamped = as_declared(rows.withColumn("batch_id", F.lit(batch_id)), self._schema)
-        self._write(stamped, kind, batch_id)
-        folders = self._in_force()
-        if len(folders) > SNAPSHOT_AFTER_BATCHES:
-            base, *later = self._sizes(folders)
-            if sum(later) >= base * SNAPSHOT_AFTER_GROWTH:
-                self.snapshot()
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> str:
-        path = f"{self.folder}/{kind}-{batch_id:08d}-{uuid.uuid4().hex}"
-        marking_success(rows).parquet(path)
-        return path
+        return rows.join(rivals, _same(self.key), "left").drop(*rivals.columns[: len(self.key)])
+
+    def _fold_if_due(self, folders: Sequence[_Folder]) -> None:
+        if len(folders) <= FOLD_AFTER_BATCHES:
+            return
+        sizes = [Location(self.spark, folder.path).size() for folder in folders]
+        for place, size in enumerate(sizes[:-FOLD_AFTER_BATCHES]):
+            if sum(sizes[place + 1 :]) >= size * FOLD_AFTER_GROWTH:
+                self._fold(folders[place:])
+                return
+
+    def _fold(self, folders: Sequence[_Folder]) -> _Folder:
+        kind = "changed" if any(folder.kind == "changed" for folder in folders) else "added"
+        rows = self._combine(folders).drop("previous")
+        return self._write(rows, kind, folders[0].first, folders[-1].last)
+
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> _Folder:
+        path = f"{self.folder}/{last:08d}-{first:08d}-{kind}-{uuid.uuid4().hex}"
+        marking_success(rows.orderBy(*self.key)).parquet(path)
+        return _Folder(first, last, kind, path)
 
     def _finished(self) -> list[_Folder]:
+        """The finished folders, by their last batch."""
         folders = []
         for name in Location(self.spark, self.folder).folders_with(SUCCESS_MARKER):
-            kind, batch_id, _ = name.split("-")
-            folders.append(_Folder(int(batch_id), kind, f"{self.folder}/{name}"))
-        return sorted(folders)
-
-    def _in_force(self, before: int | None = None) -> list[_Folder]:
-        """The last snapshot and the batches since."""
-        folders = [f for f in self._finished() if before is None or f.batch_id < before]
-        snapshots = [place for place, folder in enumerate(folders) if folder.kind == "snapshot"]
-        return folders[max(snapshots, default=0) :]
+            last, first, kind, _ = name.split("-")
+            folders.append(_Folder(int(first), int(last), kind, f"{self.folder}/{name}"))
+        return folders
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        schema = f"{self._ddl}, batch_id bigint, previous struct<{self._ddl}>"
         if not folders:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
-
-    def _sizes(self, folders: Sequence[_Folder]) -> list[int]:
-        return [Location(self.spark, folder.path).size() for folder in folders]
-
-    def _around(self, keys: DataFrame, folders: Sequence[_Folder]) -> tuple[DataFrame, DataFrame]:
-        """The stored rows that may have one of the ``keys``, and those that cannot."""
-        stored = self._scan(folders)
-        if sum(self._sizes(folders)) < LARGE_TABLE_BYTES:
-            return stored, stored.limit(0)
-        return split_nearby(stored, keys, self.key[0])
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         """The rows of the folders, less those that a later one of them replaces."""
         replacing = [folder for folder in folders[1:] if folder.kind == "changed"]
         if not replacing:
             return self._scan(folders)
-        changed = self._scan(replacing)
-        nearby, others = self._around(changed, folders)
-        successors = changed.selectExpr(*_renamed([*self.key, "batch_id"]))
+        successors = self._scan(replacing).selectExpr(*_renamed([*self.key, "batch_id"]))
         is_replaced = _same(self.key) & F.expr("batch_id < _other_batch_id")
-        return nearby.join(successors, is_replaced, "left_anti").union(others)
+        return self._scan(folders).join(successors, is_replaced, "left_anti")
 
     def _matching(self, keys: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
-        nearby, _ = self._around(keys, folders)
+        nearby = self._scan(folders).where(covering_ranges(keys, self.key[0]))
         wanted = keys.selectExpr(*_renamed(keys.columns))
         return self._latest.pick(nearby.join(wanted, _same(keys.columns), "left_semi"))
 
@@ -182,6 +187,16 @@ class KeyedTable:
         return rows.where(self._present).selectExpr(*self.columns)
 
 
+def _in_force(finished: Sequence[_Folder]) -> list[_Folder]:
+    """The fewest folders that hold every batch, oldest first."""
+    chosen, earliest = [], math.inf
+    for folder in sorted(finished, key=lambda folder: (-folder.last, folder.first)):
+        if folder.last < earliest:
+            chosen.append(folder)
+            earliest = folder.first
+    return chosen[::-1]
+
+
 def _renamed(key: Sequence[str]) -> list[str]:
     return [f"{name} AS _other_{name}" for name in key]
 

@@ -1,28 +1,36 @@
 """The output folder of the batch jobs: Parquet tables for Spark, CSV files for dashboards."""
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockledger.functions.amounts import money_sum, or_zero
+from dockledger.functions.amounts import money_sum
 from dockledger.functions.csv_text import CSV_DIALECT, plain_number
-from dockledger.schemas import INVENTORY_TABLE, ORDERS_TABLE, InputError, column_names
+from dockledger.schemas import INVENTORY_TABLE, ORDERS_TABLE, InputError
 from dockledger.session import run_together
-from dockledger.storage.files import SUCCESS_MARKER, Location, marking_success
+from dockledger.storage.files import REPLACED, Location, marking_success
 from dockledger.storage.scratch import new_folder
 
 # Every output has one of these columns. Its sum is the output's control total.
 _AMOUNT_COLUMNS = ("total_revenue", "monthly_revenue", "revenue", "inventory_value")
 
+# These count units, so their whole values are printed without a decimal point.
+_UNIT_COLUMNS = ("quantity", "total_units_sold")
+
+# An aggregate that tells sets of rows apart, whatever their order.
+ROW_DIGEST = "string(sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(20))))"
+
 
 def without_exponents(frame: DataFrame) -> DataFrame:
     """The frame with its doubles as plain decimal text."""
-    doubles = [name for name, kind in frame.dtypes if kind == "double"]
-    return frame.withColumns({name: plain_number(f"`{name}`") for name in doubles})
+    texts = {name: plain_number(f"`{name}`") for name, kind in frame.dtypes if kind == "double"}
+    for name in texts.keys() & _UNIT_COLUMNS:
+        is_whole = F.col(name) == F.rint(name)
+        texts[name] = F.when(is_whole, F.substring_index(texts[name], ".", 1)).otherwise(texts[name])
+    return frame.withColumns(texts)
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -37,75 +45,71 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """One row per output: ``name``, ``row_count``, ``column_count`` and the exact ``amount``."""
 
-    def totals(name: str, rows: DataFrame) -> DataFrame:
+    def amounts(name: str, rows: DataFrame) -> DataFrame:
         amount = next(column for column in _AMOUNT_COLUMNS if column in rows.columns)
-        return rows.agg(F.expr("count(*) AS row_count"), money_sum(amount).alias("amount")).select(
-            F.lit(name).alias("name"),
-            "row_count",
-            F.lit(len(rows.columns)).alias("column_count"),
-            or_zero("amount").alias("amount"),
+        return rows.selectExpr(f"'{name}' AS name", "1 AS row", "0 AS width", f"{amount} AS amount")
+
+    spark = next(iter(outputs.values())).sparkSession
+    headings = ", ".join(f"('{name}', 0, {len(rows.columns)}, 0D)" for name, rows in outputs.items())
+    stacked = reduce(DataFrame.union, (amounts(name, rows) for name, rows in outputs.items()))
+    return (
+        stacked.union(spark.sql(f"VALUES {headings}").coalesce(1))
+        .groupBy("name")
+        .agg(
+            F.expr("sum(row) AS row_count"),
+            F.expr("max(width) AS column_count"),
+            money_sum("amount").alias("amount"),
         )
-
-    return reduce(DataFrame.unionByName, (totals(name, rows) for name, rows in outputs.items()))
+    )
 
 
 class Mart:
-    """Named tables in ``<folder>/tables`` and named CSV exports in ``<folder>/csv``.
+    """Named outputs at paths that never change::
 
-    An output is replaced by writing its next version to a new folder, which takes over once Spark
-    has marked it ``_SUCCESS``. Until then readers get the old one, and a job that fails costs them
-    nothing. Without a folder the mart is a temporary one.
+        <folder>/tables/<name>                Parquet tables
+        <folder>/outputs/<name>.csv           summaries, each a single file
+        <folder>/data/processed/<name>.csv    exports of any size, each a folder of parts
+
+    An output is written elsewhere and then renamed into place, so readers never see part of one
+    and a job that fails costs them nothing. If its rows are those that already stand there, nothing
+    changes. Otherwise the old output is set aside. Without a folder the mart is a temporary one.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = (folder or new_folder(spark)).rstrip("/")
 
-    def _versions(self, section: str, name: str) -> list[str]:
-        """The folder names of an output's complete versions, oldest first."""
-        if not name.isidentifier():
-            raise ValueError(f"{name!r} is not a plain output name")
-        return Location(self.spark, f"{self.folder}/{section}/{name}").folders_with(SUCCESS_MARKER)
-
-    def _current(self, section: str, name: str) -> str:
-        versions = self._versions(section, name)
-        if not versions:
-            raise InputError(f"no complete {name} in {self.folder}/{section}; write it first")
-        return f"{self.folder}/{section}/{name}/{versions[-1]}"
-
-    def _next(self, section: str, name: str) -> str:
-        numbers = [int(version.split("-")[0]) for version in self._versions(section, name)]
-        version = f"{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:12]}"
-        return f"{self.folder}/{section}/{name}/{version}"
-
     def table_path(self, name: str) -> str:
-        """The folder of a table's current version."""
-        return self._current("tables", name)
+        """The folder of a table."""
+        return f"{self.folder}/tables/{_plain(name)}"
 
     def csv_path(self, name: str) -> str:
-        """The folder of an export's current version."""
-        return self._current("csv", name)
+        """The file of a summary, or else the folder of an export."""
+        summary = self._summary_path(name)
+        return summary if Location(self.spark, summary).exists() else self._export_path(name)
+
+    def has_table(self, name: str) -> bool:
+        """Whether a table of this name is stored."""
+        return Location(self.spark, self.table_path(name)).exists()
+
+    def has_export(self, name: str) -> bool:
+        """Whether a summary or export of this name is stored."""
+        return Location(self.spark, self.csv_path(name)).exists()
 
     def superseded_folders(self) -> list[str]:
-        """The versions that have been replaced, for a retention job to expire."""
-        return [
-            f"{self.folder}/{section}/{name}/{version}"
-            for section in ("tables", "csv")
-            for name in Location(self.spark, f"{self.folder}/{section}").folders()
-            for version in self._versions(section, name)[:-1]
-        ]
-
-    def replace_table(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+        """The outputs that have been replaced, for a retention job to expire."""
+        aside = f"{self.folder}/{REPLACED}"
+        return [f"{aside}/{name}" for name in Location(self.spark, aside).folders()]
+
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` under ``name`` and return the stored table."""
-        path = self._next("tables", name)
-        marking_success(rows).partitionBy(list(partition_by)).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+        path = self.table_path(name)
+        self._replace(path, marking_success(rows).parquet, self.spark.read.parquet)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_orders(self, orders: DataFrame) -> DataFrame:
-        """Store cleaned orders by year, so that a question about one year reads only that year."""
-        return self.replace_table("orders", orders, partition_by=["order_year"])
+        """Store cleaned orders, one file per task, each sorted so that a scan can skip dates."""
+        return self.replace_table("orders", orders.sortWithinPartitions("order_date"))
 
     def replace_inventory(self, inventory: DataFrame) -> DataFrame:
         """Store the cleaned inventory."""
@@ -120,13 +124,9 @@ class Mart:
         return self._table("inventory", INVENTORY_TABLE)
 
     def _table(self, name: str, ddl: str) -> DataFrame:
-        stored = self.spark.read.schema(ddl).parquet(self.table_path(name))
-        return stored.selectExpr(*column_names(ddl))
-
-    def load_id(self) -> str:
-        """A text that changes whenever orders or inventory are replaced."""
-        orders, inventory = (self._versions("tables", name) for name in ("orders", "inventory"))
-        return "_".join(["load", *orders[-1:], *inventory[-1:]])
+        if not self.has_table(name):
+            raise InputError(f"no table {name} in {self.folder}; write it first")
+        return self.spark.read.schema(ddl).parquet(self.table_path(name))
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which ``orders`` and ``inventory`` name the stored tables."""
@@ -135,18 +135,61 @@ class Mart:
         return self.spark.sql(statement)
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the CSV export ``name`` and return it as read back."""
-        write_csv(rows, self._next("csv", name))
-        return self.exported(name, rows.schema)
+        """Replace the folder of CSV parts ``name`` and return it as read back."""
+
+        def lines(path: str) -> DataFrame:
+            return self.spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep="\n")
 
-    def export_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Run several exports side by side."""
-        jobs = [partial(self.export, name, rows) for name, rows in outputs.items()]
+        self._replace(self._export_path(name), partial(write_csv, rows), lines)
+        return self._read_csv(self._export_path(name), rows.schema)
+
+    def export_summary(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the single CSV file ``name`` with a few rows and return it as read back."""
+
+        def write(path: str) -> None:
+            write_csv(rows, f"{path}.parts")
+            header = f"{','.join(rows.columns)}\n".encode()
+            Location(self.spark, path).join_parts(Location(self.spark, f"{path}.parts"), header)
+
+        self._replace(self._summary_path(name), write, partial(self.spark.read.text, wholetext=True))
+        return self._read_csv(self._summary_path(name), rows.schema)
+
+    def export_summaries(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several summaries side by side."""
+        jobs = [partial(self.export_summary, name, rows) for name, rows in outputs.items()]
         return dict(zip(outputs, run_together(self.spark, jobs), strict=True))
 
     def exported(self, name: str, schema: StructType) -> DataFrame:
-        """Read a CSV export back."""
+        """Read a summary or an export back."""
+        return self._read_csv(self.csv_path(name), schema)
+
+    def _read_csv(self, path: str, schema: StructType) -> DataFrame:
         # Spark reads "" as null unless some other text is named as the null value. Cleaning turns
         # NULL into null, so no export holds that text.
         reader = self.spark.read.options(**CSV_DIALECT, nullValue="NULL")
-        return reader.csv(self.csv_path(name), schema, multiLine=True, lineSep="\n")
+        return reader.csv(path, schema, multiLine=True, lineSep="\n")
+
+    def _summary_path(self, name: str) -> str:
+        return f"{self.folder}/outputs/{_plain(name)}.csv"
+
+    def _export_path(self, name: str) -> str:
+        return f"{self.folder}/data/processed/{_plain(name)}.csv"
+
+    def _replace(
+        self, path: str, write: Callable[[str], None], read: Callable[[str], DataFrame]
+    ) -> None:
+        def content(stored: str) -> tuple:
+            rows = read(stored)
+            return rows.dtypes, rows.selectExpr(ROW_DIGEST).first()
+
+        with Location(self.spark, self.folder).temporary_child("_writing") as staging:
+            fresh = f"{staging}/output"
+            write(fresh)
+            if not Location(self.spark, path).exists() or content(path) != content(fresh):
+                Location(self.spark, fresh).take_place_of(path, f"{self.folder}/{REPLACED}")
+
+
+def _plain(name: str) -> str:
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} is not a plain output name")
+    return name

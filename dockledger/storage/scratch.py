@@ -50,12 +50,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize`, whose tables last only until the block ends."""
     numbers = count()
     with Location(spark, shared_folder(spark)).temporary_child("scratch") as folder:
-
-        def store(frame: DataFrame) -> DataFrame:
-            with settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
-                return _write_and_read(frame, f"{folder}/{next(numbers)}")
-
-        yield store
+        with settings(spark, _FREE_SHUFFLE_FILES):
+            yield lambda frame: _write_and_read(frame, f"{folder}/{next(numbers)}")
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live lists of what needs someone's attention: very late deliveries, overdue orders, low stock."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,8 +101,9 @@ def live_overdue_orders(raw_orders: DataFrame, raw_changes: DataFrame, output: s
     spark, folder = raw_orders.sparkSession, f"{output}/live_overdue_orders"
     figures = "order_id string, supplier string, deadline date, closed_on date"
     is_unsettled = "deadline IS NOT NULL AND (closed_on IS NULL OR closed_on > deadline)"
-    unsettled = KeyedTable(spark, f"{folder}/unsettled", figures, ["order_id"], is_unsettled)
-    clock = KeyedTable(spark, f"{folder}/clock", "feed string, today date", ["feed"])
+    tracked = partial(KeyedTable, spark, tracks_changes=True)
+    unsettled = tracked(f"{folder}/unsettled", figures, ["order_id"], is_unsettled)
+    clock = tracked(f"{folder}/clock", "feed string, today date", ["feed"])
     overdue = KeyedTable(spark, f"{folder}/overdue", figures, ["order_id"], "deadline IS NOT NULL")
 
     def apply(rows: DataFrame, batch_id: int) -> None:

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.functions.amounts import MONEY, as_double, money, ratio
-from dockledger.operators.changes import (
-    CHANGE_COLUMNS,
-    LATEST_CHANGE,
-    clean_changes,
-    unchanged_orders,
-)
+from dockledger.functions.amounts import MONEY, from_parts, money_parts, ratio
+from dockledger.operators.changes import CHANGE_COLUMNS, CURRENT_VERSION, clean_changes, clean_loads
 from dockledger.operators.dedupe import OnePerKey
 from dockledger.operators.orders import complete_orders, type_orders
 from dockledger.registry import query
@@ -24,33 +19,34 @@ FIRST_REPORT = OnePerKey(key=("order_id",), order=("changed_at", "change_id"))
 
 
 def live_order_status(raw_orders: DataFrame, raw_changes: DataFrame, output: str) -> LiveTable:
-    """Orders and revenue per current status, from a table of orders and a stream of changes."""
+    """Orders and revenue per current status, from the streams of orders and of their changes."""
     spark, folder = raw_orders.sparkSession, f"{output}/live_order_status"
     orders = KeyedTable(
         spark,
         f"{folder}/orders",
         f"order_id string, status string, revenue double, {CHANGE_COLUMNS}",
-        LATEST_CHANGE.key,
+        CURRENT_VERSION.key,
         present="NOT is_deleted",
+        tracks_changes=True,
     )
     statuses = KeyedTable(
         spark,
         f"{folder}/statuses",
-        f"status string, order_count bigint, revenue {MONEY}",
+        f"status string, order_count bigint, revenue {MONEY}, revenue_excess double",
         ["status"],
         present="order_count > 0",
     )
 
     def contributions(rows: DataFrame) -> DataFrame:
-        return rows.select("status", F.expr("1 AS order_count"), money("revenue").alias("revenue"))
+        counted = rows.selectExpr("status", "1 AS order_count", "revenue")
+        return counted.withColumns(money_parts("revenue"))
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        orders.merge(changes, LATEST_CHANGE, batch_id)
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        orders.merge(rows, CURRENT_VERSION, batch_id)
         update_totals(statuses, orders, batch_id, contributions)
 
-    orders.put(unchanged_orders(raw_orders), batch_id=0)
-    update_totals(statuses, orders, 0, contributions)
-    return LiveTable(clean_changes(raw_changes).select(orders.columns), apply, statuses)
+    versions = clean_loads(raw_orders).unionByName(clean_changes(raw_changes))
+    return LiveTable(versions.select(orders.columns), apply, statuses)
 
 
 @query
@@ -58,9 +54,9 @@ def stream_order_status(spark: SparkSession, folder: str, output: str | None = N
     """Stream order changes into the count and revenue of each status."""
     feeds = Feeds(spark, folder)
     statuses = live_order_status(
-        feeds.read("raw_orders"), feeds.stream("order_changes"), output or new_folder(spark)
+        feeds.stream("raw_orders"), feeds.stream("order_changes"), output or new_folder(spark)
     ).catch_up()
-    return statuses.select("status", "order_count", as_double("revenue").alias("total_revenue"))
+    return statuses.select("status", "order_count", from_parts("revenue").alias("total_revenue"))
 
 
 def live_supplier_periods(raw_changes: DataFrame, output: str) -> LiveTable:
@@ -74,6 +70,7 @@ def live_supplier_periods(raw_changes: DataFrame, output: str) -> LiveTable:
         f"{folder}/deliveries",
         "order_id string, changed_at timestamp_ntz, change_id bigint, supplier string, is_late int",
         FIRST_REPORT.key,
+        tracks_changes=True,
     )
     periods = KeyedTable(
         spark,

@@ -5,20 +5,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from dockledger.operators.totals import summed
-from dockledger.session import shuffle_partitions
+from dockledger.session import settings, shuffle_partitions
 from dockledger.storage.keyed import KeyedTable
 from dockledger.storage.scratch import cached
 
+# No row is ever too late for the streams, so their state belongs on disk, not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A stream, the step that applies one of its micro-batches, and the table that results.
 
-    ``apply`` gets batch ids from 1, which leaves 0 for a table's starting rows. It hands the id to
-    each table it writes, so a batch that is replayed after a stop takes effect exactly once.
+    ``apply`` hands the batch's id to each table it writes, so a batch that is replayed after a stop
+    takes effect exactly once. State is kept in RocksDB, however the session is set up.
     """
 
     stream: DataFrame
@@ -28,28 +35,31 @@ class LiveTable:
 
     def _apply_batch(self, rows: DataFrame, number: int) -> None:
         if not self.keeps_state:
-            self.apply(rows, number + 1)
+            self.apply(rows, number)
             return
         # State is saved as the batch is computed, so that must happen once, even on a replay that
         # writes nothing. Spark fails to cache a batch that claims a sort order; coalesce drops it.
         with cached(rows.coalesce(shuffle_partitions(rows.sparkSession))) as updated:
-            self.apply(updated.hint("rebalance"), number + 1)
+            self.apply(updated, number)
 
-    def _writer(self) -> DataStreamWriter:
-        return (
-            self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.table.folder}/checkpoint")
-            .foreachBatch(self._apply_batch)
-        )
+    def _start(self, **trigger: object) -> StreamingQuery:
+        with settings(self.stream.sparkSession, _STATE_ON_DISK):
+            return (
+                self.stream.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.table.folder}/checkpoint")
+                .foreachBatch(self._apply_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
         """Take in whatever has arrived since the last run, stop, and return the table."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.table.read()
 
     def follow(self, every: str = "1 minute") -> StreamingQuery:
         """Keep looking for new files until the returned query is stopped."""
-        return self._writer().trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
 
 def update_totals(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.functions.amounts import MONEY, as_double, money, ratio
+from dockledger.functions.amounts import MONEY, from_parts, money_parts, ratio
 from dockledger.operators.orders import FIRST_COPY, IS_USABLE, type_orders, usable_orders
 from dockledger.registry import query
 from dockledger.schemas import ORDER_COLUMNS
@@ -53,22 +53,24 @@ def live_monthly_revenue(raw_orders: DataFrame, output: str) -> LiveTable:
         f"{folder}/counted_orders",
         "order_id string, row_id bigint, order_yearmonth string, revenue double, is_late int",
         FIRST_COPY.key,
+        tracks_changes=True,
     )
     months = KeyedTable(
         spark,
         f"{folder}/months",
         "month string, order_rows bigint, total_orders bigint, "
-        f"revenue {MONEY}, late_orders bigint",
+        f"revenue {MONEY}, revenue_excess double, late_orders bigint",
         ["month"],
         present="order_rows > 0",
     )
 
     def contributions(orders: DataFrame) -> DataFrame:
-        return orders.withColumn("revenue", money("revenue")).selectExpr(
+        return orders.withColumns(money_parts("revenue")).selectExpr(
             "order_yearmonth AS month",
             "1 AS order_rows",
             "int(order_id IS NOT NULL) AS total_orders",
             "revenue",
+            "revenue_excess",
             "is_late AS late_orders",
         )
 
@@ -86,11 +88,11 @@ def stream_monthly_revenue(
     """Stream new order files into the monthly revenue table, counting no order twice."""
     raw_orders = Feeds(spark, folder).stream("raw_orders")
     months = live_monthly_revenue(raw_orders, output or new_folder(spark)).catch_up()
-    return months.select(
+    return months.withColumn("total_revenue", from_parts("revenue")).select(
         "month",
         "total_orders",
-        as_double("revenue").alias("total_revenue"),
-        ratio("revenue", "order_rows").alias("avg_order_value"),
+        "total_revenue",
+        ratio("total_revenue", "order_rows").alias("avg_order_value"),
         "late_orders",
     )
 
@@ -104,6 +106,7 @@ def live_feed_quality(raw_orders: DataFrame, output: str) -> LiveTable:
         f"{folder}/files",
         f"received_on date, source_file string, {counts}",
         ["received_on", "source_file"],
+        tracks_changes=True,
     )
     days = KeyedTable(
         spark, f"{folder}/days", f"received_on date, files bigint, {counts}", ["received_on"]

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.session import settings
 from dockledger.sources.feeds import FEEDS
 
 # Plan as for big inputs: nothing is small enough to broadcast or to gather in one task.
@@ -153,6 +154,22 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str, ordered=F
     assert_same_rows(tuples(result.toArrow()), tuples(expected), ordered)
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession):
+    """A list that holds, once the block has ended, the plans of all queries that ran in it."""
+
+    def finished() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return {run.executionId(): run for run in map(latest.apply, range(latest.size()))}
+
+    before, plans = max(finished(), default=-1), []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 5000}):
+        yield plans
+    plans += [run.physicalPlanDescription() for number, run in finished().items() if number > before]
+
+
 def file_times(folder: str | Path) -> dict[Path, int]:
     """When each file below a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

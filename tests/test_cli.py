@@ -17,7 +17,7 @@ def run(spark, monkeypatch, capsys):
     return command
 
 
-def test_from_made_up_files_to_reports(run, tmp_path):
+def test_from_made_up_files_to_reports(spark, run, tmp_path):
     raw, mart = tmp_path / "raw", tmp_path / "mart"
     run("generate", "--output", raw, "--orders", 321)
     inputs = ("--orders", raw / "orders", "--inventory", raw / "inventory")
@@ -25,17 +25,20 @@ def test_from_made_up_files_to_reports(run, tmp_path):
     assert "sql_quarterly" in run("report", "--tables", mart)
     assert "321" in run("sql", "--tables", mart, "SELECT count(*) FROM orders")
     run("sql", "--tables", mart, "--export", "stock", "SELECT product_id, unit_cost FROM inventory")
-    assert list(mart.glob("csv/stock/*/*.csv"))
+    assert list(mart.glob("current/data/processed/stock.csv/*.csv"))
 
     assert "false" not in run("check-drops", "--drops", raw / "orders")
-    assert "ORD-" in run("load-drops", "orders", "--drops", raw / "orders", "--output", mart)
-    assert run("superseded", "--tables", mart).startswith(f"{mart}/tables/orders/000001-")
+    drops = ("--drops", raw / "orders", "--output", mart / "current")
+    assert "ORD-" in run("load-drops", "orders", *drops)
+    assert run("superseded", "--tables", mart).startswith(f"{mart}/current/_replaced/")
 
     # A damaged file, made up for the test.
     header = next((raw / "inventory").glob("*.csv")).read_text().splitlines()[0]
-    (raw / "inventory" / "late.csv").write_text(f"{header}\nP1,Tools,plenty\n")
+    (raw / "inventory" / "late.csv").write_text(f"{header}\nP1,Tools,5,1,2.5,2024/01/15\n")
     assert "refused" in run("etl", *inputs, "--output", mart, status=1)
     run("refresh", *inputs, "--output", mart, status=1)
+    run("etl", *inputs, "--output", mart, "--date-format", "%Y/%m/%d", "--database", "from_cli")
+    assert spark.newSession().table("from_cli.inventory").count() == 11
 
 
 def test_an_absent_input_exits_with_2(run, tmp_path):
@@ -46,8 +49,8 @@ def test_an_absent_input_exits_with_2(run, tmp_path):
 def test_queries_keep_their_results_in_the_output_folder(run, awkward_folder, tmp_path):
     run("query", "kpi_cards", "--feeds", awkward_folder, "--output", tmp_path)
     run("query", "inventory_clean", "--feeds", awkward_folder, "--output", tmp_path)
-    assert list(tmp_path.glob("csv/kpi_cards/*/*.csv"))
-    assert list(tmp_path.glob("tables/inventory/*/*.parquet"))
+    assert list(tmp_path.glob("data/processed/kpi_cards.csv/*.csv"))
+    assert list(tmp_path.glob("tables/inventory/*.parquet"))
 
 
 def test_every_query_is_listed_with_a_one_line_purpose(run):

@@ -1,5 +1,6 @@
 """Every query that SQL can state must agree with DuckDB."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -35,16 +36,18 @@ def checks(spark, request):
     yield {
         (feeds, name): pool.submit(check, sessions[feeds], name, request.getfixturevalue(feeds))
         for feeds, name in selected
+        if feeds != "realistic_folder" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("feeds", FOLDERS)
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_the_query_agrees_with_its_statement(checks, feeds, name):
+def test_the_query_agrees_with_its_statement(checks, request, feeds, name):
+    request.getfixturevalue(feeds)
     checks[feeds, name].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"mart_publish"}))
 def test_other_queries_return_nothing_for_empty_feeds(spark, empty_folder, name):
     assert QUERIES[name](spark, empty_folder).collect() == []

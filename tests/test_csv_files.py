@@ -1,8 +1,10 @@
 """Reading CSV files. Their contents, the damaged lines included, are made up for the tests."""
 
+from datetime import date
+
 import pytest
 
-from dockledger.schemas import InputError, Kind
+from dockledger.schemas import InputError, InputRefused, Kind
 from dockledger.session import settings
 from dockledger.sources.csv_files import BYTE_ORDER_MARK, fingerprint, read_csv, read_lines
 from tests.support import rows_of
@@ -49,6 +51,44 @@ def test_rows_are_numbered_by_file_and_line_across_splits(spark, tmp_path):
     assert sorted(rows) == [(number, number) for number in range(1, 2400)]
 
 
+@pytest.mark.parametrize("later_line", ["9,plain", '9,"quoted, properly"', '9,"open too'])
+def test_a_quote_that_never_closes_gets_its_file_refused(spark, tmp_path, later_line):
+    (tmp_path / "fine.csv").write_text('units,name\n1,"two\nlines"\n')
+    lines = ["units,name", '1,"a\nb"', '2,"a@b.c', *["3,x"] * 50, later_line, *["4,y"] * 47]
+    (tmp_path / "cut.csv").write_text("\n".join(lines))
+    with pytest.raises(InputRefused, match=r"never closes, in \S*/cut.csv$"):
+        read_csv(spark, str(tmp_path), FIELDS)
+
+
+def test_only_a_file_with_a_line_break_in_quotes_is_read_whole(spark, tmp_path):
+    (tmp_path / "a b%.csv").write_text('name,units,seq\n"x\n""y"",\n",0,0\n"z\n","1",1\n')
+    lines = [f'12" Pipes,{number},{number}\n' for number in range(2, 1000)]
+    (tmp_path / "b.csv").write_text("".join(["name,units,seq\n", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        rows = read_csv(spark, str(tmp_path), FIELDS, "seq")
+        found = sorted(rows_of(rows.selectExpr("row_id", "name", "spark_partition_id()")))
+        numbered = sorted(rows_of(read_csv(spark, str(tmp_path), FIELDS), "row_id", "units"))
+    assert [name for _, name, _ in found] == ['x\n"y",\n', "z\n", *['12" Pipes'] * 998]
+    assert len({task for *_, task in found[2:]}) > 3
+    assert numbered == [(number + 1, number) for number in range(1000)]
+
+
+def test_further_date_formats_are_read_only_if_named(spark, tmp_path):
+    texts = ["2024-1-15", "2024/01/15", "15.1.2024", "2024-01-15T23:59:59"]
+    texts += ["2024/02/30", "15x1x2024", "2024-01-15T24:00:00"]
+    (tmp_path / "a.csv").write_text("\n".join(["day", *texts]))
+
+    def days(*formats):
+        rows = read_csv(spark, str(tmp_path), {"day": Kind.DATE}, date_formats=formats)
+        return [row[1:] for row in sorted(rows_of(rows))]
+
+    good, bad = (date(2024, 1, 15), False), (None, True)
+    assert days() == [good] + [bad] * 6
+    assert days("%Y/%m/%d", "%d.%m.%Y", "%Y-%m-%dT%H:%M:%S") == [good] * 4 + [bad] * 3
+    with pytest.raises(ValueError, match="must have"):
+        days("%Y/%m")
+
+
 def test_files_with_differing_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,units\na,1\n")
     (tmp_path / "b.csv").write_text("units,name\n2,b\n")

@@ -2,17 +2,32 @@
 
 import csv
 import logging
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from dockledger.jobs.dashboard import DASHBOARD_FEEDS, ensure_tables, refresh_dashboard
+from dockledger.jobs.dashboard import (
+    DASHBOARD_FEEDS,
+    ensure_tables,
+    mart_publish,
+    refresh_dashboard,
+)
 from dockledger.jobs.drops import orders_csv_load
 from dockledger.jobs.etl import CsvInputs, run_etl
 from dockledger.jobs.reporting import orders_clean, run_reports
 from dockledger.schemas import INVENTORY_FIELDS, ORDER_FIELDS
+from dockledger.storage.files import Location
 from dockledger.storage.mart import Mart
-from tests.support import assert_same_rows, feed_table, file_times, rows_of
+from dockledger.storage.publication import Publication
+from tests.support import (
+    assert_same_rows,
+    feed_table,
+    file_times,
+    rows_of,
+    stopping_at,
+    write_feeds,
+)
 
 ORDERS = [
     {"order_id": "A", "quantity": 2_000_000, "actual_delivery_days": 15},
@@ -33,20 +48,25 @@ def write_inputs(folder: Path, orders=ORDERS, inventory=({},)) -> CsvInputs:
 
 
 def text_of(mart: Mart, name: str) -> str:
-    return "".join(part.read_text() for part in sorted(Path(mart.csv_path(name)).glob("*.csv")))
+    return Path(mart.folder, "outputs", f"{name}.csv").read_text()
 
 
 @pytest.fixture
-def mart(spark, tmp_path):
-    return Mart(spark, str(tmp_path / "mart"))
+def site(spark, tmp_path):
+    return Publication(spark, str(tmp_path / "mart"))
 
 
-def test_a_load_writes_nine_outputs_and_a_rerun_the_same(spark, tmp_path, mart, caplog):
+@pytest.fixture
+def mart(site):
+    return site.current
+
+
+def test_a_load_writes_nine_outputs_and_a_rerun_the_same(spark, tmp_path, site, mart, caplog):
     inputs = write_inputs(tmp_path)
     caplog.set_level(logging.INFO, "dockledger")
     for _ in range(2):
         assert_same_rows(
-            rows_of(run_etl(spark, inputs, mart.folder)),
+            rows_of(run_etl(spark, inputs, site.folder)),
             [
                 ("orders", 2, 20_000_010.0),
                 ("orders_cleaned", 2, 20_000_010.0),
@@ -59,6 +79,8 @@ def test_a_load_writes_nine_outputs_and_a_rerun_the_same(spark, tmp_path, mart,
                 ("kpi_order_status", 2, 20_000_010.0),
             ],
         )
+    assert all(path.is_relative_to(mart.folder) for path in file_times(site.folder))
+    assert len(list(Path(site.folder).rglob("kpi_*.csv"))) == 5
     assert text_of(mart, "kpi_order_status") == (
         "status,order_count,total_revenue\nDelivered,1,20000000.0\nPending,1,10.0\n"
     )
@@ -68,20 +90,32 @@ def test_a_load_writes_nine_outputs_and_a_rerun_the_same(spark, tmp_path, mart,
     assert "{'category': 1, 'quantity': 1}" in caplog.text
 
 
-def test_unreadable_dates_and_counts_get_the_input_refused(spark, tmp_path, mart):
+def test_unreadable_dates_and_counts_get_the_input_refused(spark, tmp_path, site):
     # Damaged values, made up for the test.
     damaged = [{"order_date": "soon", "promised_delivery_days": "x"}, {"discount": "10%"}]
     inputs = write_inputs(tmp_path, damaged, [{"unit_cost": "free"}])
-    assert rows_of(run_etl(spark, inputs, mart.folder)) == [("refused", 2, 0.0)]
-    assert rows_of(refresh_dashboard(spark, inputs, mart.folder)) == []
-    assert not Path(mart.folder).exists()
+    assert rows_of(run_etl(spark, inputs, site.folder)) == [("refused", 2, 0.0)]
+    assert rows_of(refresh_dashboard(spark, inputs, site.folder)) == []
+    assert not Path(site.folder).exists()
 
 
-def test_reports_are_written_from_the_tables_and_leave_them_alone(spark, tmp_path, mart):
-    ensure_tables(write_inputs(tmp_path), mart)
+def test_an_unclosed_quote_gets_the_input_refused(spark, tmp_path, site, caplog):
+    inputs = write_inputs(tmp_path, [{}, {}, {"contact_email": "a@b.c"}, *[{}] * 97])
+    # A damaged line, made up for the test.
+    Path(inputs.orders).write_text(Path(inputs.orders).read_text().replace("a@b.c", '"a@b.c'))
+    assert rows_of(run_etl(spark, inputs, site.folder)) == [("refused", 1, 0.0)]
+    assert "raw_orders.csv" in caplog.text and not Path(site.folder).exists()
+
+
+def test_reports_are_written_from_the_tables_and_leave_them_alone(spark, tmp_path, site, mart):
+    site.publish(ensure_tables(write_inputs(tmp_path), site))
     before, elsewhere = file_times(mart.folder), Mart(spark, str(tmp_path / "reports"))
     assert len(run_reports(mart, elsewhere).collect()) == 10
     assert file_times(mart.folder) == before
+    written = file_times(elsewhere.folder)
+    run_reports(mart, elsewhere)
+    assert file_times(elsewhere.folder) == written
+    assert text_of(elsewhere, "sql_top_products").splitlines()[1] == "P1,Tools,1,2000000,20000000.0"
     assert text_of(elsewhere, "sql_mom_growth").splitlines() == [
         "month,monthly_revenue,prev_month_revenue,mom_growth_pct",
         "2024-01,20000000.0,,",
@@ -94,41 +128,66 @@ def test_reports_are_written_from_the_tables_and_leave_them_alone(spark, tmp_pat
     assert rows_of(mart.sql(joined)) == [(2,)]
 
 
-def test_a_stopped_refresh_resumes_without_redoing_its_stages(spark, tmp_path, mart, monkeypatch):
-    inputs, export = write_inputs(tmp_path), Mart.export
-
-    def stop_in_the_reports(self, name, rows):
-        if name == "sql_mom_growth":
-            raise ConnectionError
-        return export(self, name, rows)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Mart, "export", stop_in_the_reports)
-        refresh_dashboard(spark, inputs, mart.folder)
-    dashboard = Path(mart.folder, "dashboard")
-    assert text_of(mart, "kpi_order_status") and not dashboard.exists()
+def test_a_stopped_refresh_resumes_without_redoing_its_stages(spark, tmp_path, site, mart):
+    inputs = write_inputs(tmp_path)
+    with stopping_at(Mart, "export_summary", call=9):
+        refresh_dashboard(spark, inputs, site.folder)
+    assert not Path(mart.folder).exists()
 
-    feeds = {feed: rest for feed, *rest in refresh_dashboard(spark, inputs, mart.folder).collect()}
-    assert mart.superseded_folders() == []
+    drafted = set(file_times(site.folder).values())
+    feeds = {feed: rest for feed, *rest in refresh_dashboard(spark, inputs, site.folder).collect()}
+    assert drafted < set(file_times(mart.folder).values()) and site.superseded_folders() == []
     assert set(feeds) == set(DASHBOARD_FEEDS)
     assert feeds["sql_mom_growth"] == feeds["kpi_monthly_revenue"] == [2, 20_000_010.0]
     assert feeds["sql_anomalies"] == [1, 20_000_000.0]
 
-    before = file_times(mart.folder)
-    refresh_dashboard(spark, inputs, mart.folder)
-    assert file_times(mart.folder) == before
-
-    write_inputs(tmp_path, [{"actual_delivery_days": 15}])
-    assert set(rows_of(refresh_dashboard(spark, inputs, mart.folder), "amount")) == {(10.0,)}
-    for feed in DASHBOARD_FEEDS:
-        assert (dashboard / f"{feed}.csv").read_text() == text_of(mart, feed)
-
-
-def test_tables_that_another_job_replaced_are_loaded_again(spark, tmp_path, mart, empty_folder):
+    before = file_times(site.folder)
+    refresh_dashboard(spark, inputs, site.folder)
+    assert file_times(site.folder) == before
+
+
+def test_readers_never_see_two_loads_at_once(spark, tmp_path, site, mart):
+    refresh_dashboard(spark, write_inputs(tmp_path), site.folder)
+    first_load = file_times(mart.folder)
+    inputs = write_inputs(tmp_path, [{"actual_delivery_days": 15}])
+    with stopping_at(Publication, "publish", call=1):
+        refresh_dashboard(spark, inputs, site.folder)
+    assert file_times(mart.folder) == first_load
+    with stopping_at(Location, "_rename", call=2):
+        refresh_dashboard(spark, inputs, site.folder)
+    assert not file_times(mart.folder)
+    assert set(rows_of(refresh_dashboard(spark, inputs, site.folder), "amount")) == {(10.0,)}
+    assert len(site.superseded_folders()) == 1
+
+
+# The date "soon" is damaged, made up for the test.
+@pytest.mark.parametrize(("late_date", "orders"), [("2024-12-30", 2), ("soon", 1)])
+def test_a_second_load_replaces_all_outputs_unless_refused(spark, tmp_path, site, late_date, orders):
+    late = {"received_at": datetime(2025, 1, 1), "order_date": late_date}
+    folder = write_feeds(tmp_path / "feeds", raw_orders=[{}, late], raw_inventory=[{}])
+    found = {name: rest for name, *rest in mart_publish(spark, folder, site.folder, "site").collect()}
+    assert len(found) == 19
+    assert found["orders"] == [None, orders, 10.0 * orders, 1]
+    assert found["orders_cleaned"] == ["data/processed/orders_cleaned.csv", orders, 10.0 * orders, 1]
+    assert found["sql_mom_growth"] == ["outputs/sql_mom_growth.csv", orders, 10.0 * orders, 1]
+    assert len([path for path in Path(site.folder).glob("current/outputs/*.csv") if path.is_file()]) == 15
+    assert spark.newSession().table("site.orders").count() == orders
+
+
+def test_publishing_leaves_other_peoples_tables_alone(spark, site, empty_folder):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.orders")
+    with pytest.raises(ValueError, match="belongs to someone else"):
+        mart_publish(spark, empty_folder, site.folder, "taken")
+    assert spark.table("taken.orders").count() == 3
+
+
+def test_tables_that_another_job_replaced_are_loaded_again(spark, tmp_path, site, empty_folder):
+    mart = site.current
     inputs = write_inputs(tmp_path)
-    ensure_tables(inputs, mart)
+    site.publish(ensure_tables(inputs, site))
     orders_clean(spark, empty_folder, mart.folder)
-    ensure_tables(inputs, mart)
+    site.publish(ensure_tables(inputs, site))
     assert mart.orders().count() == 2
 
 

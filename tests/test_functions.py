@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.amounts import (
     measure_sum,
-    money,
     money_sum,
     percent_half_away,
     ratio_half_away,
@@ -95,7 +94,6 @@ def test_half_even_rounding_equals_that_of_numpy(spark):
 
 def test_the_two_rounding_rules_part_on_a_tie(spark):
     month = frame(spark, "total double, n int", [(570812.25, 82)])
-    month = month.withColumn("total", money("total"))
     means = month.select(*(mean("total", "n", 2) for mean in (ratio_half_even, ratio_half_away)))
     assert tuple(means.first()) == (6961.12, 6961.13)
 
@@ -120,15 +118,31 @@ def test_half_away_rounding_is_exact_on_ties_and_near_ties(spark):
 def test_sums_are_exact_however_the_rows_are_split(spark, partitions):
     dice = random.Random(1)
     amounts = [Decimal(dice.randint(-(10**n), 10**n)) / 100 for n in [*range(1, 16)] * 40]
-    amounts += [Decimal("1.10")] * 1000 + [Decimal(10) ** 20]
+    amounts += [Decimal("1.10")] * 1000
     rows = frame(spark, "x double", zip(map(float, amounts))).repartition(partitions)
-    assert tuple(rows.agg(money_sum("x"), measure_sum("x")).first()) == (sum(amounts),) * 2
+    assert rows.agg(money_sum("x")).first()[0] == float(sum(amounts))
+    quantities = [amount for amount in amounts if abs(amount) < 10**12]
+    assert rows.where("abs(x) < 1e12").agg(measure_sum("x")).first()[0] == float(sum(quantities))
 
 
-def test_grid_quantiles_skip_nulls_and_count_far_values_at_the_edge(spark):
+@pytest.mark.parametrize("value", [1e20, 1e30, -1e40, 1e308, math.inf])
+def test_no_value_is_too_large_for_a_sum_or_a_mean(spark, value):
+    totals = frame(spark, "x double", [(value,), (10.0,), (None,)]).agg(
+        money_sum("x").alias("money"), measure_sum("x").alias("measure")
+    )
+    assert tuple(totals.first()) == (value, value)
+    if abs(value) < 1e300:
+        assert totals.select(ratio_half_away("money", "2", 2)).first()[0] == pytest.approx(value / 2)
+
+
+def test_no_quantity_is_too_small_for_a_sum(spark):
+    assert frame(spark, "x double", [(1e-13,)] * 2).agg(measure_sum("x")).first()[0] == 2e-13
+
+
+def test_grid_quantiles_skip_nulls_and_have_no_edge(spark):
     quantiles = grid_quantiles(F.col("x"), [0.0, 0.5, 1.0], step=0.5)
-    values = [-1e300, 0.9, 1.4, 2.1, 1e300, None]
-    assert evaluate(spark, quantiles, values, "double") == [[-5000.0, 1.5, 5000.0]]
+    values = [-1e300, 0.9, 1.4, 2.1, 1234567.0, None]
+    assert evaluate(spark, quantiles, values, "double") == [pytest.approx([-1e300, 1.5, 1234500])]
 
 
 def test_every_short_line_splits_like_the_csv_module_or_is_broken(spark):

@@ -7,7 +7,7 @@ import pytest
 from dockledger.crosscheck import statements
 from dockledger.jobs import incremental, restatement
 from dockledger.storage.files import Progress
-from tests.support import assert_matches_sql, feed, file_times, rows_of, stopping_at
+from tests.support import assert_matches_sql, feed, file_times, rows_of, stopping_at, write_feeds
 
 LOADS = [
     incremental.orders_incremental_load,
@@ -28,6 +28,19 @@ def test_a_stopped_load_resumes_and_a_rerun_writes_nothing(spark, awkward_folder
     assert file_times(tmp_path) == before
 
 
+def test_a_rerun_after_both_feeds_grew_equals_a_fresh_run(spark, tmp_path):
+    orders = [{"order_id": name} for name in ("A", "deleted", "changed", "new", "A")]
+    changes = [{"order_id": "deleted", "op": "D"}, {"order_id": "changed", "quantity": 7}]
+    output = str(tmp_path / "output")
+    incremental.orders_upsert(
+        spark, write_feeds(tmp_path / "early", raw_orders=orders[:1], order_changes=changes), output
+    )
+    grown = write_feeds(tmp_path / "late", raw_orders=orders, order_changes=[*changes, {}])
+    result = incremental.orders_upsert(spark, grown, output)
+    assert dict(rows_of(result, "order_id", "quantity")) == {"A": 1, "changed": 7, "new": 1, "O3": 1}
+    assert_matches_sql(result, statements()["orders_upsert"], grown)
+
+
 def test_more_files_for_a_loaded_year_add_only_their_new_orders(spark, tmp_path):
     table = incremental.loaded_orders(spark, str(tmp_path))
     first = [{"row_id": 5, "order_id": "A"}, {"row_id": 6, "order_id": None}]

@@ -10,7 +10,6 @@ from dockledger.operators.asof import as_of_join
 from dockledger.operators.dedupe import OnePerKey
 from dockledger.operators.fuzzy import nearest_names
 from dockledger.operators.lookup import lookup
-from dockledger.operators.nearby import split_nearby
 from dockledger.operators.ordered import Ordering, rank_descending
 from dockledger.plans.quality import supplier_name_matches
 from dockledger.sources.feeds import Feeds
@@ -55,16 +54,6 @@ def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark, skewed):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
-@pytest.mark.parametrize(("max_stems", "nearby_rows"), [(500, 251), (10, 301), (1, 5001)])
-def test_rows_far_from_a_batchs_keys_are_set_aside(spark, max_stems, nearby_rows):
-    keys = [None, *(f"ORDER-{number:06d}" for number in range(5000))]
-    batch = [None, *keys[-250:]]
-    tables = (frame(spark, "key string", zip(texts)) for texts in (keys, batch * 2))
-    nearby, others = map(rows_of, split_nearby(*tables, "key", max_stems))
-    assert len(nearby) == nearby_rows and set(zip(batch)) <= set(nearby)
-    assert_same_rows(nearby + others, zip(keys))
-
-
 @pytest.mark.parametrize("within", [(), ("key",)])
 def test_running_totals_carry_over_from_slice_to_slice(spark, skewed, within):
     ordering = Ordering(within, ("row_id",))

@@ -5,8 +5,11 @@ import re
 
 import pytest
 
+from dockledger.jobs.reporting import orders_clean, sql_report_run
 from dockledger.plans import products, reports
+from dockledger.plans.quality import etl_quality_counts
 from dockledger.registry import all_queries
+from tests.support import recorded_plans, write_feeds
 
 READ_ONLY = {
     name: query
@@ -44,3 +47,19 @@ def test_top_lists_are_cut_in_each_task(plan):
     assert "TakeOrderedAndProject" in plan(reports.sql_anomalies)
     assert "TakeOrderedAndProject" in plan(reports.sql_top_products)
     assert "row_number(), 6, Partial" in plan(products.top_products_by_warehouse)
+
+
+@pytest.mark.parametrize("query", [orders_clean, etl_quality_counts])
+def test_the_raw_orders_are_read_and_shuffled_once(spark, tmp_path, query):
+    folder = write_feeds(tmp_path, raw_orders=[{}] * 1000)
+    with recorded_plans(spark) as plans:
+        query(spark, folder).collect()
+    assert sum("raw_orders.parquet" in plan for plan in plans) == 1
+    shuffles = {found for plan in plans for found in re.findall(r"hashpartitioning\(order_id#\d+", plan)}
+    assert len(shuffles) == 1
+
+
+def test_seven_reports_share_one_scan_of_the_orders(spark, awkward_folder):
+    with recorded_plans(spark) as plans:
+        sql_report_run(spark, awkward_folder)
+    assert sum("/tables/orders]" in plan for plan in plans) == 3

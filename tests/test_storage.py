@@ -10,13 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dockledger.operators.dedupe import OnePerKey
-from dockledger.schemas import InputError
+from dockledger.session import settings
 from dockledger.storage import keyed
 from dockledger.storage.files import Location
+from dockledger.storage.key_ranges import MAX_RANGES, covering_ranges
 from dockledger.storage.keyed import KeyedTable
 from dockledger.storage.mart import Mart, write_csv
-from dockledger.storage.scratch import materialize, shared_folder
-from tests.support import assert_same_rows, frame, rows_of
+from dockledger.storage.scratch import materialize, scratch_tables, shared_folder
+from tests.support import assert_same_rows, file_times, frame, rows_of
 
 DDL = "key string, version int, is_gone boolean"
 NEWEST = OnePerKey(("key",), ("version", "is_gone"), highest=True)
@@ -24,12 +25,11 @@ NEWEST = OnePerKey(("key",), ("version", "is_gone"), highest=True)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), DDL, ["key"], present="NOT is_gone")
+    return KeyedTable(spark, str(tmp_path / "table"), DDL, ["key"], "NOT is_gone", True)
 
 
-@pytest.mark.parametrize("large_from", [1, keyed.LARGE_TABLE_BYTES])
-def test_merging_batches_equals_updating_a_dictionary(spark, table, monkeypatch, large_from):
-    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", large_from)
+def test_merging_batches_equals_updating_a_dictionary(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "SUPERSEDED_IN_PLACE", 1)
     dice, model = random.Random(5), {}
     for batch_id in range(7):
         before = {row for row in model.values() if not row[2]}
@@ -48,10 +48,38 @@ def test_merging_batches_equals_updating_a_dictionary(spark, table, monkeypatch,
         assert_same_rows(rows_of(replaced), before - after)
 
     superseded = table.superseded_folders()
-    assert len(superseded) == 5
+    assert len(superseded) == 4 and len(list(Path(table.folder).glob("0*"))) == 4
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_a_small_batch_reads_little_more_of_a_table_ten_times_the_size(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(entry.getBytesRead() for entry in statistics)
+
+    def cost(size):
+        table = KeyedTable(spark, str(tmp_path / str(size)), DDL, ["key"])
+        columns = ("format_string('K%08d-%x', id, hash(id)) AS key", "false AS is_gone")
+        with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+            table.put(spark.range(size).selectExpr(*columns, "hash(id) AS version"))
+        batch = spark.range(size - 100, size + 100).selectExpr(*columns, f"{2**31 - 1} AS version")
+        before = bytes_read()
+        # Vectored reads are missing from the file system's statistics.
+        with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            table.merge(batch, NEWEST)
+        return bytes_read() - before
+
+    assert cost(600_000) < 1.5 * cost(60_000)
+
+
+def test_key_ranges_cover_the_batch_and_leave_out_the_wide_gaps(spark):
+    keys = [None, "", " padded", "it's", *(f"K{number:06d}" for number in range(50_000, 59_000, 7))]
+    others = [f"K{number:06d}" for number in range(0, 49_000, 500)]
+    condition = covering_ranges(frame(spark, "key string", zip(keys)), "key")
+    assert condition.count(" OR ") <= MAX_RANGES
+    assert_same_rows(rows_of(frame(spark, "key string", zip(keys + others)).where(condition)), zip(keys))
+
+
 def test_inserting_changes_no_stored_row_and_reading_stays_a_scan(spark, table, capsys):
     table.insert(frame(spark, DDL, [("a", 1, False), (None, 1, False)]), NEWEST)
     table.insert(frame(spark, DDL, [("a", 2, False), (None, 2, False), ("b", 2, False)]), NEWEST)
@@ -94,13 +122,20 @@ def test_exports_survive_odd_text_and_are_ordinary_csv(spark, tmp_path):
     assert lines == [[text or "", f"{amount:.1f}"] for text, amount in rows[:-1]] + [["none", ""]]
 
 
-def test_a_new_version_replaces_the_old_one_without_removing_it(spark, tmp_path):
-    mart = Mart(spark, str(tmp_path))
-    mart.export("report", frame(spark, "a int, b int", [(1, 2)]))
-    first = mart.csv_path("report")
-    mart.export("report", frame(spark, "a int, b int", []))
-    assert [part.read_text() for part in Path(mart.csv_path("report")).glob("*.csv")] == ["a,b\n"]
-    assert mart.superseded_folders() == [first] and Path(first).exists()
+def test_an_output_is_replaced_at_its_path_and_only_if_it_differs(spark, tmp_path):
+    mart, rows = Mart(spark, str(tmp_path)), frame(spark, "a int, b int", [(1, None), (2, 3)])
+    writers = (mart.export, mart.export_summary, mart.replace_table)
+    for write in writers:
+        write("report", rows)
+    before = file_times(tmp_path)
+    for write in writers:
+        write("report", rows.coalesce(1))
+    assert file_times(tmp_path) == before
+    for write in writers:
+        assert rows_of(write("report", frame(spark, "a int, b int", []))) == []
+    assert (tmp_path / "outputs/report.csv").read_text() == "a,b\n"
+    assert [part.read_text() for part in tmp_path.glob("data/processed/report.csv/*.csv")] == ["a,b\n"]
+    assert len(mart.superseded_folders()) == 3
     with pytest.raises(ValueError, match="plain output name"):
         mart.export("..", frame(spark, "a int", []))
 
@@ -113,8 +148,7 @@ def test_a_half_written_table_is_not_read(spark, tmp_path):
             mart.replace_table("numbers", spark.range(9).where("id < 8 OR raise_error('lost')"))
 
     fail_to_replace()
-    with pytest.raises(InputError, match="no complete numbers"):
-        mart.table_path("numbers")
+    assert not mart.has_table("numbers")
     mart.replace_table("numbers", spark.range(2))
     fail_to_replace()
     assert spark.read.parquet(mart.table_path("numbers")).count() == 2
@@ -133,6 +167,13 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        (file,) = store(spark.range(3).coalesce(1)).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from dockledger.crosscheck import statements
 from dockledger.schemas import InputError
@@ -56,11 +57,7 @@ def landing(spark, tmp_path):
 def test_shuffled_arrivals_and_a_stop_mid_batch_change_nothing(landing, stream, writes):
     feeds = awkward_feeds()
     for part in range(3):
-        # The status stream starts from a complete table of orders.
-        whole = ["raw_orders"] if stream is changes.stream_order_status else []
-        landing.arrive(**{name: feeds[name][part::3] for name in feeds if name not in whole})
-        if part == 0 and whole:
-            landing.arrive(raw_orders=feeds["raw_orders"])
+        landing.arrive(**{name: rows[part::3] for name, rows in feeds.items()})
         if part == 1:
             with stopping_at(KeyedTable, "_write", call=writes):
                 landing.run(stream)
@@ -76,6 +73,32 @@ def test_a_stream_starts_without_files_but_not_without_a_column(spark, tmp_path)
         orders.stream_orders_ingest(spark, str(tmp_path))
 
 
+def test_a_later_file_without_a_column_is_named(landing):
+    landing.arrive(raw_orders=[{}])
+    assert len(rows_of(landing.run(orders.stream_orders_ingest))) == 1
+    lacking = feed_table("raw_orders", [{"order_id": "B"}]).drop_columns("quantity")
+    pq.write_table(lacking, Path(landing.folder, "raw_orders.parquet", "late.parquet"))
+    with pytest.raises(StreamingQueryException, match="late.parquet: missing columns quantity"):
+        landing.run(orders.stream_orders_ingest)
+    with pytest.raises(InputError, match="late.parquet: missing columns quantity$"):
+        Feeds(landing.spark, landing.folder).read("raw_orders")
+
+
+def test_state_is_kept_on_disk_in_any_session(landing):
+    landing.arrive(raw_orders=[{"actual_delivery_days": 20}])
+    landing.run(alerts.stream_anomaly_alerts)
+    (offsets,) = Path(landing.output).glob("*/checkpoint/offsets/0")
+    assert "RocksDB" in offsets.read_text()
+    assert "RocksDB" not in landing.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_an_absurd_amount_leaves_no_trace_once_it_is_replaced(landing):
+    landing.arrive(raw_orders=[{"row_id": 2, "order_id": "A", "quantity": "1e40"}, {"row_id": 3}])
+    assert rows_of(landing.run(orders.stream_monthly_revenue), "total_revenue") == [(1e41,)]
+    landing.arrive(raw_orders=[{"row_id": 1, "order_id": "A"}])
+    assert rows_of(landing.run(orders.stream_monthly_revenue), "total_revenue") == [(20.0,)]
+
+
 def test_a_file_with_an_old_time_stamp_is_not_too_late(landing):
     landing.arrive(raw_orders=[{"row_id": 2, "order_id": "A", "order_date": "2099-12-31"}])
     assert rows_of(landing.run(orders.stream_monthly_revenue), "month") == [("2099-12",)]
@@ -91,8 +114,8 @@ def test_totals_stay_right_across_snapshots_while_following(spark, landing):
     running = live.follow("0 seconds")
     running.processAllAvailable()
     running.stop()
-    assert live.table.superseded_folders()
-    assert rows_of(live.table.read()) == [("2024-01", 1, 1, 50, 0)]
+    assert any("00000004-00000000" in file for file in live.table.read().inputFiles())
+    assert rows_of(live.table.read()) == [("2024-01", 1, 1, 50, 0.0, 0)]
 
 
 def test_an_alert_worsens_in_place_whichever_stream_moves(landing):
