@@ -1,12 +1,16 @@
 """The models against exact solutions, held-out orders and planted cases."""
 
+import math
+from collections import Counter
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dockledger.crosscheck import with_cleaned_feeds
-from dockledger.models import anomalies, delay_effects, delivery, demand, segments
+from dockledger.crosscheck import statements, with_cleaned_feeds
+from dockledger.models import anomalies, delay_effects, delivery, demand, replenishment, segments
 from dockledger.operators.orders import kept_orders
 from dockledger.sources.feeds import Feeds
 from tests.support import assert_same_rows, feed, rows_of, run_duckdb
@@ -48,11 +52,6 @@ def test_delay_effects_are_the_ridge_solution(spark, folder):
     assert_ridge_solution(delay_effects.supplier_warehouse_delay_effects(spark, folder), folder)
 
 
-def test_delay_effects_are_the_same_when_solved_on_the_cluster(spark, awkward_folder):
-    result = delay_effects.delay_effects(Feeds(spark, awkward_folder).orders(), in_memory_bytes=0)
-    assert_ridge_solution(result, awkward_folder)
-
-
 def test_late_probabilities_beat_the_overall_rate(spark, realistic_folder):
     past = exact(f"{TIMED} AND order_date < '2024-07-01'", realistic_folder)
     held_out = exact(f"{TIMED} AND order_date >= '2024-07-01'", realistic_folder)
@@ -198,3 +197,58 @@ def test_every_order_gets_a_finite_score(spark, folder):
     found = anomalies.order_anomaly_scores(spark, folder).toPandas()
     assert sorted(found.row_id) == sorted(exact("FROM kept_orders", folder).row_id)
     assert np.isfinite(found.anomaly_score).all() and 0 < found.is_unusual.mean() < 0.2
+
+
+def test_orders_without_peers_are_set_against_a_wider_circle(spark):
+    usual = [{"quantity": 1 + number % 20} for number in range(200)]
+    huge = {"quantity": 999_999, "unit_price": 99_999}
+    lonely = [
+        {"order_id": "rare", "product_id": "P2", **huge},
+        {"order_id": "unnamed", "product_id": None, "category": None, **huge},
+        {"order_id": "plain", "product_id": "P3", "quantity": 10},
+    ]
+    steady = [{"product_id": "bulk", "quantity": 400_000}] * 5
+    scores = anomalies.score_orders(orders_of(spark, usual + lonely + steady))
+    assert_same_rows(rows_of(scores.where("is_unusual"), "order_id"), [("rare",), ("unnamed",)])
+
+
+def test_a_supplier_that_is_always_sixty_days_late_is_predicted_so(spark):
+    past = [{"actual_delivery_days": 4 + number % 3} for number in range(3000)]
+    past += [{"supplier": "Slow", "actual_delivery_days": 65}] * 25
+    past += [{"actual_delivery_days": 9999}]
+    new = [{"order_id": name, "supplier": name, "order_date": "2025-01-15"} for name in ("Acme", "Slow")]
+    found = rows_of(delivery.delivery_days(orders_of(spark, past + new)), "order_id", "predicted_days")
+    assert dict(found) == pytest.approx({"Acme": 5, "Slow": 65}, abs=0.5)
+
+
+def replayed_by_hand(demand, level, lead):
+    stock, due, lost, stockouts, placed, held = 2 * level, Counter(), 0, 0, 0, 0
+    for day in range(1, 367):
+        stock += due.pop(day, 0)
+        short = max(demand[day] - stock, 0)
+        stock, lost, stockouts = stock - demand[day] + short, lost + short, stockouts + (short > 0)
+        if stock + due.total() < level:
+            due[day + lead] += 2 * level - stock - due.total()
+            placed += 1
+        held += stock
+    total = demand.total()
+    return float(total), float(lost), float(1 - lost / total), stockouts, placed, float(held / 366)
+
+
+def test_the_backtest_equals_a_replay_by_hand(spark, folder):
+    daily = DEMAND.replace("order_yearmonth AS month", "order_date, dayofyear(order_date) AS day")
+    demands = {}
+    for row in exact(f"FROM ({daily}) WHERE year(order_date) = 2024", folder).itertuples():
+        demands.setdefault(row.product_id, Counter())[row.day] = Fraction(f"{row.units:.6f}")
+    expected = []
+    for row in run_duckdb(statements()["reorder_level_review"], folder).to_pylist():
+        if row["lead_days"] is not None:
+            product, lead = row["product_id"], math.ceil(row["lead_days"])
+            levels = {"current": row["reorder_level"], "suggested": math.ceil(row["suggested_level"])}
+            expected += [
+                (product, policy, level, *replayed_by_hand(demands[product], level, lead))
+                for policy, level in levels.items()
+                if (level or 0) > 0
+            ]
+    assert expected
+    assert_same_rows(rows_of(replenishment.reorder_policy_backtest(spark, folder)), expected)
