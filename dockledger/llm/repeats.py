@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from dockledger.llm.arrays import changes, owners, runs
 from dockledger.llm.grouped import columns, split_crowded, whole_groups, without_loners
 from dockledger.llm.texts import Spans, Texts, as_bytes, maximal_runs, text_portions
+from dockledger.session import settings
 from dockledger.storage.scratch import Store, materialize, scratch_tables
 
 # The text's hash tells apart rows that share an id.
@@ -32,6 +33,9 @@ _SHARD = ("anchor", "part")
 _MOST_WINDOWS_IN_FRAGMENT = 128
 _FRAGMENTS_AT_ONCE = 512
 
+# Each step is stored before the next begins, so its large shuffle files can go at once.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Binding the content to a variable keeps Spark from copying all of it for every cut.
 _CUT_FRAGMENTS = """
     inline(transform(array(content), whole -> transform(cuts, cut -> struct(
@@ -66,8 +70,8 @@ def with_repeated_spans(documents: DataFrame, method: WindowMethod, capacity: in
         "doc_id", "text", f"coalesce(doc_id, {2**63 - 1}L) AS doc", "hash(text) AS variant"
     )
     pieces = rows.selectExpr(*_DOCUMENT, "0 AS origin", "CAST(text AS BINARY) AS content")
-    found = []
-    with scratch_tables(documents.sparkSession) as store:
+    spark, found = documents.sparkSession, []
+    with settings(spark, _FREE_SHUFFLE_FILES), scratch_tables(spark) as store:
         for size in chain(method.anchor_sizes, repeat(method.anchor_sizes[-1])):
             cuts = _shared_cuts(pieces, method, size, capacity, store)
             outcome = store(_compare_fragments(pieces.join(cuts, [*_DOCUMENT, "origin"]), method))
