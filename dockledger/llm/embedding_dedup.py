@@ -82,7 +82,7 @@ class StableHashing:
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.95,
-    recall: float = 0.99,
+    recall: float = 0.999,
     bucket_capacity: int = 256,
     seed: int = 0,
 ) -> DataFrame:
