@@ -30,6 +30,12 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcasting only if it measures small enough."""
+    is_small = size_in_bytes(table) <= _broadcast_limit(table.sparkSession)
+    return F.broadcast(table) if is_small else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", spread_by: str = "row_id"
 ) -> DataFrame:

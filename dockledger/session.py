@@ -33,9 +33,11 @@ def build_session(app_name: str = "dockledger") -> SparkSession:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change some of the session's settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    current = {name: spark.conf.get(name, None) for name in values}
+    # What another thread has already set is also left for that thread to restore.
+    before = {name: value for name, value in current.items() if value != values[name]}
+    for name in before:
+        spark.conf.set(name, values[name])
     try:
         yield
     finally:
