@@ -91,7 +91,7 @@ GENERATORS = (
         "phone",
         "digits >= 7",
         r"(?=[+(0-9])(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,5}\)[ .-]?)?"
-        r"[0-9]{1,12}+(?:[ ./-][0-9]{2,8}+(?![0-9])){0,4}(?![0-9])",
+        r"[0-9]{1,12}+(?:(?! [0-9]++\.[0-9])(?: / |[ ./-])[0-9]{2,8}+(?![0-9])){0,4}(?![0-9])",
     ),
     Generator("ssn", "digits >= 9", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     Generator(

@@ -1,7 +1,8 @@
 """Made-up sentences with labelled personal data, to train on until annotated text is at hand.
 
 In a format, ``#`` is a digit, ``N`` a digit from 2 to 9, ``H`` a hexadecimal digit and ``~`` a
-lower-case letter. ``L`` is the Luhn digit of a card, and ``??`` the check digits of an IBAN.
+lower-case letter. ``L`` is the Luhn digit of a card and ``!`` a wrong one, and ``??`` stands for the
+check digits of an IBAN.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,13 @@ _FORMATS = {
     ),
     None: (
         "20##-0N-1#|1#.0N.20##|0N/2#/19##|19##-20##|1#:##:##|#.##.####|N#.#.#####.####|N##.###.###|"
-        "N ### ### ###|N######|N########|N#########|1############|N###############|978-#-###-#####-#|"
-        "N####.##|#.########|## ## ## ##|N### N### N###|#####-####|N## N##|#### #### #### ####|"
+        "N ### ### ###|N######|N########|N#########|1###########!|N##############!|978-#-###-#####-!|"
+        "N####.##|#.########|## ## ## ##|N### N### N##!|#####-####|N## N##|#### #### #### ###!|"
         "HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH|HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH|"
         "~~0#########~|H~4##############L~H|HHHHHHHHHHHHHHHHHH|~#########~#|AB##############|"
         "XY##WXYZ####QRST|~~~~ at ~~~~~.~~~~~|~~~~~ at ~~~~~~.com|~~~ at ~~~~.txt|add::face|"
-        "N##.N##.N##.N##|20##-0N-1# 1#:##:##|###-###|###-##-####-###|0########~~H"
+        "N##.N##.N##.N##|20##-0N-1# 1#:##:##|###-###|###-##-####-###|0########~~H|"
+        "+#.####|+N##.##|+N#################!"
     ),
 }
 
@@ -58,8 +60,12 @@ _LEADS = {
     "iban": "IBAN |to the account |Konto: |bank details: ",
     None: "Order |invoice no. |ISBN |version |serial number: |tracking |Ref: |a total of |ticket #",
 }
+
+# Numbers that fail their check are harmless even after such a lead.
+_MISLEADING_FORMATS = {"ip": "N##.3##.N##.N##|1#:##:##", "card": "4##############!|20##-0N-1#"}
+
 _PLAIN_LEADS = '|~~~~ ~~ ~~~~~~ |~~~~~, |~~~~~~. |~~~~\n|~~~ (|~~~~: |~~~~~=|~~~~~ = "'
-_TAILS = '| ~~~~ ~~~|. ~~~~~|, ~~~|\n~~~~|) ~~|.|" ~~~'
+_TAILS = '| ~~~~ ~~~|. ~~~~~|, ~~~|\n~~~~|) ~~|.|" ~~~| N####################| 1##.1##.1##.1## ~~'
 
 _FILL = """
     array_join(transform(split({0}, ''), (symbol, place) -> coalesce(
@@ -92,6 +98,11 @@ def labelled_examples(spark: SparkSession, per_format: int = 40) -> DataFrame:
         for layout in layouts.split("|")
         for leads in (_LEADS[kind], *always)
     ]
+    cases += [
+        {"kind": None, "format": layout, "leads": _LEADS[kind].split("|"), "plain": False}
+        for kind, layouts in _MISLEADING_FORMATS.items()
+        for layout in layouts.split("|")
+    ]
     schema = "kind: string, format: string, leads: array<string>, plain: boolean"
     span = "struct(kind, length(lead) AS start, length(lead || value) AS end)"
     return (
@@ -103,6 +114,7 @@ def labelled_examples(spark: SparkSession, per_format: int = 40) -> DataFrame:
         .withColumn("lead", F.expr(f"if(plain, {_FILL.format('lead')}, lead)"))
         .withColumn("value", F.expr(_FILL.format("format")))
         .withColumn("value", F.expr(f"replace(value, 'L', string({_LUHN_DIGIT}))"))
+        .withColumn("value", F.expr(f"replace(value, '!', string(({_LUHN_DIGIT} + 3) % 10))"))
         .withColumn("value", F.expr(f"replace(value, '??', lpad(string({_IBAN_DIGITS}), 2, '0'))"))
         .selectExpr(
             f"lead || value || {_FILL.format('tail')} AS text",
