@@ -22,10 +22,11 @@ _PAIRS_AT_ONCE = 2**17
 
 
 def compare_within_buckets(members: DataFrame, compare: Comparison, schema: str) -> DataFrame:
-    """Show ``compare`` every two rows of the same ``bucket`` once, and return what it makes of them.
+    """Show ``compare`` every two rows of the same ``bucket`` once, and return its results.
 
-    ``members`` comes from ``split_crowded``. ``compare`` gets a block of rows and a bounded number
-    of pairs in it, as two arrays of row numbers.
+    ``members`` comes from ``split_crowded``: a row of one ``part`` meets the first ``parts`` of
+    them. ``compare`` gets a block of rows and a bounded number of pairs in it, as two arrays of row
+    numbers.
     """
     tiles = (
         members.withColumn("_other", F.expr("explode(sequence(0, parts - 1))"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import mix
 from dockledger.llm.buckets import compare_within_buckets
+from dockledger.llm.cliques import find_cliques, seat_around_cliques
 from dockledger.llm.components import contract, with_component_ids
 from dockledger.llm.grouped import columns, split_crowded, without_loners
 from dockledger.operators.lookup import lookup
@@ -83,7 +84,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.95,
     recall: float = 0.999,
-    bucket_capacity: int = 256,
+    bucket_capacity: int = 512,
     seed: int = 0,
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -91,7 +92,7 @@ def near_duplicate_vectors(
     Two rows are linked only if the cosine of their ``embedding``, in double precision, is at least
     ``min_cosine``. A pair right at the threshold is found with chance ``recall``, closer ones more
     surely and equal ones always. ``component_id`` is the lowest id that can be reached over links,
-    and the row with that id is ``kept``. ``bucket_capacity`` does not change the result.
+    and the row with that id is ``kept``. ``bucket_capacity`` bounds the rows compared in one go.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing;
     nor do vectors of different lengths link. A repeated row is one more copy. A null id takes the
@@ -135,14 +136,25 @@ def _neighbours(
         partial(_hash_batches, hashing), "node bigint, bucket bigint"
     )
     split = split_crowded(store(hashed), "bucket", "node", capacity, store)
-    seats = (
-        without_loners(split, "bucket")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "part", "parts")).alias("seats"))
+    seats = without_loners(split.where("parts = 1"), "bucket")
+    crowded = store(split.where("parts > 1"))
+    cliques = vectors.limit(0).selectExpr("node", "node AS clique", "0L AS neighbours")
+    if not crowded.isEmpty():
+        cliques = find_cliques(crowded, vectors, min_cosine, store)
+        seats = seats.unionByName(seat_around_cliques(crowded, cliques, capacity, store))
+    own_seats = F.collect_list(F.struct("bucket", "part", "parts")).alias("seats")
+    members = (
+        vectors.join(seats.groupBy("node").agg(own_seats), "node")
+        .join(cliques, "node", "left")
+        .selectExpr(
+            "node", "coalesce(clique, node) AS clique", "copies", "embedding", "inline(seats)"
+        )
     )
-    members = vectors.join(seats, "node").select("node", "copies", "embedding", F.inline("seats"))
     check = partial(_check_pairs, hashing, min_cosine)
-    return compare_within_buckets(members, check, "node bigint, parent bigint, neighbours bigint")
+    checked = compare_within_buckets(
+        members, check, "node bigint, parent bigint, neighbours bigint"
+    )
+    return checked.union(cliques)
 
 
 def _hash_batches(
@@ -159,8 +171,10 @@ def _hash_batches(
 def _check_pairs(
     hashing: StableHashing, min_cosine: float, block: pa.Table, one: np.ndarray, other: np.ndarray
 ) -> pa.RecordBatch:
-    """Count each close pair in the first table in which it collides, and so exactly once."""
-    node, copies, bucket = columns(block, "node", "copies", "bucket")
+    """Count a close pair that shares no clique in the first table in which it collides, so once."""
+    node, clique, copies, bucket = columns(block, "node", "clique", "copies", "bucket")
+    unsettled = clique[one] != clique[other]
+    one, other = one[unsettled], other[unsettled]
     linked = np.zeros(len(one), bool)
     for rows, units in _unit_vectors(block["embedding"].combine_chunks()):
         place = np.full(len(block), -1)

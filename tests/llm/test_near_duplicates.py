@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dockledger.llm import simhash
+from dockledger.llm import embedding_dedup, simhash
+from dockledger.llm.buckets import compare_within_buckets
 from dockledger.llm.components import LINKS, connected_components
 from dockledger.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 from dockledger.llm.grouped import split_crowded, whole_groups
@@ -23,9 +24,18 @@ def vectors_of(spark, rows):
     return spark.createDataFrame(table).coalesce(2)
 
 
+def by_brute_force(vectors):
+    links = brute_force.cosine_links(vectors, 0.95)
+    degrees = Counter(node for link in links for node in link)
+    groups = brute_force.components(range(len(vectors)), links)
+    return [(node, degrees[node], root, node == root) for node, root in groups.items()]
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark):
     base = prose("base", 900).split()
-    texts = [None, "", " \n", "One", "one", "ÉA b", "éa\u00a0b", "a b c d", "a\tB\vc  d", "x " * 70_000]
+    texts = [
+        None, "", " \n", "One", "one", "ÉA b", "éa\u00a0b", "a b c d", "a\tB\vc  d", "x " * 70_000
+    ]
     texts += [" ".join([*base[:n], "changed", *base[n + 1 :]]) for n in range(0, 900, 30)]
     texts = dict(enumerate(texts + [prose(n % 20) for n in range(30)], -5))
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
@@ -52,7 +62,9 @@ def test_the_grid_join_misses_no_link_and_adds_none(spark, distance, capacity):
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, prose(1), "c"), (2, prose(1), "b"), (2, prose(1), "b"), (None, prose(1), "n")]
     rows += [(9, None, "null"), (10, "", "empty"), (None, prose(2), "alone")]
-    kept = simhash.drop_near_duplicates(frame(spark, "doc_id bigint, text string, key string", rows))
+    kept = simhash.drop_near_duplicates(
+        frame(spark, "doc_id bigint, text string, key string", rows)
+    )
     assert_same_rows(rows_of(kept), [rows[1], rows[4], rows[6]])
 
 
@@ -83,12 +95,25 @@ def test_vector_links_equal_brute_force(spark, capacity):
     centres = dice.standard_normal((60, 24))[[*range(60), *range(30), *[0] * 30]]
     vectors = (centres + 0.2 * dice.standard_normal(centres.shape)).astype(np.float32)
     vectors = np.vstack([vectors, vectors[:5], vectors[:5], 8 * vectors[3:9]])
-    links = brute_force.cosine_links(vectors, 0.95)
-    degrees = Counter(node for link in links for node in link)
-    groups = brute_force.components(range(len(vectors)), links)
     rows = vectors_of(spark, enumerate(vectors.tolist()))
     found = near_duplicate_vectors(rows, recall=0.999999, bucket_capacity=capacity)
-    assert_same_rows(rows_of(found), [(n, degrees[n], root, n == root) for n, root in groups.items()])
+    assert_same_rows(rows_of(found), by_brute_force(vectors))
+
+
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_all_of_it(spark, monkeypatch):
+    dice, compared = np.random.default_rng(5), []
+    noise = np.repeat([0.03, 0.33], [900, 20])[:, None] * dice.standard_normal((920, 24))
+    vectors = (dice.standard_normal(24) + noise).astype(np.float32)[[*range(920), 0, 0]]
+
+    def counting(members, *others):
+        compared.append(members.selectExpr("avg(parts)").first()[0])
+        return compare_within_buckets(members, *others)
+
+    monkeypatch.setattr(embedding_dedup, "compare_within_buckets", counting)
+    rows = vectors_of(spark, enumerate(vectors.tolist()))
+    found = near_duplicate_vectors(rows, recall=0.999999, bucket_capacity=32)
+    assert_same_rows(rows_of(found), by_brute_force(vectors))
+    assert compared[0] < 3
 
 
 @pytest.mark.parametrize("corpus_size", [1000, 10**8])
@@ -105,5 +130,7 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [*enumerate(odd), (20, [1e-30, 1e-30]), (21, [3e38, 3e38]), (22, [1.0, 1.0, 0.0])]
     rows += [(30, [1.0, -1.0]), (30, [1.0, -1.0]), (None, [1.0, -1.0])]
     expected = [(number, 0, number, True) for number in (*range(12), 22)]
-    expected += [(20, 1, 20, True), (21, 1, 20, False), *[(30, 2, 30, True)] * 2, (None, 2, 30, False)]
+    expected += [
+        (20, 1, 20, True), (21, 1, 20, False), *[(30, 2, 30, True)] * 2, (None, 2, 30, False)
+    ]
     assert_same_rows(rows_of(near_duplicate_vectors(vectors_of(spark, rows))), expected)
