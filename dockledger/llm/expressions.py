@@ -29,11 +29,6 @@ def running(values: str, combine: str) -> str:
     )
 
 
-def quoted(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A small table that is part of the plan, so that reading it needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

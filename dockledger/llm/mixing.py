@@ -1,9 +1,9 @@
 """Interleaving the sources of a corpus so that every stretch of it has the target weights.
 
 Each source is shuffled and cut into blocks of equal size. As in proportionate-fair scheduling
-(Baruah et al., 1996), block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)``
-and is due before slot ``ceil((j + 1) / w)``. Each slot takes the released block that is due first.
-After any number of slots, every source is then less than one block from its share.
+(Baruah et al., 1996), block ``j`` of a source with weight ``w`` is released at slot
+``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Each slot takes the released block
+that is due first. After any number of slots, every source is less than one block from its share.
 
 With whole-number shares the pattern repeats after their sum of slots. One such period is worked
 out, and a block's slot follows from its number, so the corpus is never sorted as a whole.
@@ -40,7 +40,7 @@ _SERVE = """
 def tempered_weights(
     documents: DataFrame, exponent: float = 0.7, size: Column | None = None
 ) -> dict[str | None, float]:
-    """Weights that follow each source's total ``size`` to a power. Below 1 it lifts small sources."""
+    """Each source's total ``size`` to a power, as its weight. Below 1 that lifts small sources."""
     return {source: total**exponent for source, total in _totals(_sized(documents, size)).items()}
 
 
@@ -55,14 +55,14 @@ def mix_sources(
     """Give the documents their places in a mix of their ``source`` values.
 
     ``size`` measures a document, say in tokens; by default each counts 1. A block holds exactly
-    ``block_size``, so a document may go on in its source's next block. The mix has ``slots`` blocks,
-    by default just enough to hold every document. A source that runs out starts over.
+    ``block_size``, so a document may go on in its source's next block. The mix has ``slots``
+    blocks, by default just enough to hold every document. A source that runs out starts over.
 
     Returns a row for each document and block that it is in. To the document's columns it adds, or
     replaces, ``position`` (the order to read in), ``slot``, the source's ``block`` with its
     ``release`` and ``deadline``, the ``epoch``, the part of the document from ``start`` up to
-    ``end``, and ``target_weight``. Weights are exact if they are ratios of whole numbers that sum to
-    at most :data:`MAX_PERIOD`, and are otherwise rounded to such, none of them to zero.
+    ``end``, and ``target_weight``. Weights are exact if they are ratios of whole numbers that sum
+    to at most :data:`MAX_PERIOD`, and are otherwise rounded to such, none of them to zero.
 
     A null source is a source of its own. Sources without a positive weight are left out, and the
     weights of absent ones go to the others. A size that is null or below 1 counts 1. Repeated rows
@@ -111,7 +111,7 @@ def mix_sources(
 
 
 def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: each ``slot``'s source ``number`` and its ``turn``."""
+    """Earliest deadline first over one period: each ``slot``'s ``number`` and ``turn``."""
     schedule = f"""
         aggregate(
             slice(sequence(0, period), 1, period),

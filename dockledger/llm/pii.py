@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.functions.text import sql_text
 from dockledger.llm.boosting import BoostedTrees, platt_scaling, sigmoid
-from dockledger.llm.expressions import let, quoted, running
+from dockledger.llm.expressions import let, running
 from dockledger.llm.pii_candidates import FEATURES, KINDS, candidates, feature_array
 from dockledger.llm.pii_examples import labelled_examples
 
@@ -43,7 +44,7 @@ class SpanModel:
         ordered = f"""sort_array(transform({kept}, span -> struct(
             span.start, span.kind, -span.minus_end AS end, span.learnt, span.doubt)))"""
         return f"""transform({ordered}, span -> struct(
-            array({", ".join(map(quoted, KINDS))})[span.kind] AS kind, span.start, span.end,
+            array({", ".join(map(sql_text, KINDS))})[span.kind] AS kind, span.start, span.end,
             NOT span.learnt AS certain, -span.doubt AS probability))"""
 
 
@@ -58,7 +59,7 @@ def fit_span_model(
     error is raised unless both shares of the texts hold candidates.
     """
     sample = labelled.select("text", "spans").orderBy(F.xxhash64("text")).limit(max_texts)
-    kind = f"array({', '.join(map(quoted, KINDS))})[span.kind]"
+    kind = f"array({', '.join(map(sql_text, KINDS))})[span.kind]"
     right = f"""exists(spans, known -> known.kind = {kind} AND known.start <= span.start
         AND span.end <= known.end AND 2 * (span.end - span.start) > known.end - known.start)"""
     examples = (
@@ -85,7 +86,9 @@ def fit_span_model(
     slope, intercept = platt_scaling(margins, labels, counts).tolist()
     chances = sigmoid(slope * margins + intercept)
     thresholds = {
-        name: _threshold(*(values[kinds == number] for values in (chances, labels, counts)), precision)
+        name: _threshold(
+            *(values[kinds == number] for values in (chances, labels, counts)), precision
+        )
         for number, name in enumerate(KINDS)
     }
     return SpanModel(trees, slope, intercept, thresholds)

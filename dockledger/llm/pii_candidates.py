@@ -6,7 +6,8 @@ and a match is tried only where a run of its first characters begins.
 
 from typing import NamedTuple
 
-from dockledger.llm.expressions import let, quoted, running
+from dockledger.functions.text import sql_text
+from dockledger.llm.expressions import let, running
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
@@ -60,7 +61,9 @@ GENERATORS = (
         rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         "true",
     ),
-    Generator("ip", "digits >= 4", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _parts_fit_a_byte("value")),
+    Generator(
+        "ip", "digits >= 4", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _parts_fit_a_byte("value")
+    ),
     Generator("card", "digits >= 12", r"[0-9](?:[ -]?[0-9])++", _passes_luhn("value")),
     Generator(
         "phone",
@@ -117,15 +120,20 @@ _COMMON_DOMAINS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu"
 
 
 def _matches(value: str, pattern: str) -> str:
-    return f"{value} RLIKE {quoted(pattern)}"
+    return f"{value} RLIKE {sql_text(pattern)}"
 
 
 def _mentions(words: str) -> str:
     return _matches("span.before", rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})")
 
 
+def _touches(before: str, after: str) -> str:
+    sides = _matches("right(span.before, 2)", rf"{before}\z"), _matches("span.after", f"^{after}")
+    return " OR ".join(sides)
+
+
 def _count(pattern: str) -> str:
-    return f"regexp_count(span.value, {quoted(pattern)})"
+    return f"regexp_count(span.value, {sql_text(pattern)})"
 
 
 _OWN_CUE = " ".join(f"WHEN {KINDS.index(kind)} THEN {_mentions(_CUES[kind])}" for kind in KINDS)
@@ -154,14 +162,8 @@ FEATURES = {
         f"CASE span.kind WHEN {KINDS.index('card')} THEN {_passes_luhn('span.value')} "
         f"WHEN {KINDS.index('iban')} THEN {_passes_mod_97('span.value')} ELSE false END"
     ),
-    "inside_word": (
-        _matches("right(span.before, 1)", r"[\p{L}_]") + " OR " + _matches("span.after", r"^[\p{L}_]")
-    ),
-    "inside_number": (
-        _matches("right(span.before, 2)", r"^[0-9]?[.,/-]\z")
-        + " OR "
-        + _matches("span.after", r"^[.,/-][0-9]")
-    ),
+    "inside_word": _touches(r"[\p{L}_]", r"[\p{L}_]"),
+    "inside_number": _touches(r"[0-9][.,/-]", r"[.,/-][0-9]"),
     "own_cue": f"CASE span.kind {_OWN_CUE} END",
     "harmless_cue": _mentions(_HARMLESS_CUES),
 }
@@ -187,7 +189,7 @@ def feature_array() -> str:
 
 def _proposals(generator: Generator) -> str:
     """Offsets are the running lengths of the matches and of the gaps between them."""
-    pattern = quoted(generator.pattern)
+    pattern = sql_text(generator.pattern)
     ends = running("transform(found, (value, n) -> length(gaps[n]) + length(value))", "{} + {}")
     spans = f"""transform(found, (value, n) -> struct(
         ends[n] - length(value) AS start, ends[n] AS end, {KINDS.index(generator.kind)} AS kind,

@@ -1,8 +1,8 @@
 """Made-up sentences with labelled personal data, to train on until annotated text is at hand.
 
 In a format, ``#`` is a digit, ``N`` a digit from 2 to 9, ``H`` a hexadecimal digit and ``~`` a
-lower-case letter. ``L`` is the Luhn digit of a card and ``!`` a wrong one, and ``??`` stands for the
-check digits of an IBAN.
+lower-case letter. ``L`` is the Luhn digit of a card and ``!`` a wrong one, and ``??`` stands for
+the check digits of an IBAN.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +37,13 @@ _FORMATS = {
     ),
     None: (
         "20##-0N-1#|1#.0N.20##|0N/2#/19##|19##-20##|1#:##:##|#.##.####|N#.#.#####.####|N##.###.###|"
-        "N ### ### ###|N######|N########|N#########|1###########!|N##############!|978-#-###-#####-!|"
+        "N ### ### ###|N######|N########|N#########|1###########!|N##############!|"
         "N####.##|#.########|## ## ## ##|N### N### N##!|#####-####|N## N##|#### #### #### ###!|"
         "HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH|HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH|"
         "~~0#########~|H~4##############L~H|HHHHHHHHHHHHHHHHHH|~#########~#|AB##############|"
         "XY##WXYZ####QRST|~~~~ at ~~~~~.~~~~~|~~~~~ at ~~~~~~.com|~~~ at ~~~~.txt|add::face|"
         "N##.N##.N##.N##|20##-0N-1# 1#:##:##|###-###|###-##-####-###|0########~~H|"
-        "+#.####|+N##.##|+N#################!"
+        "978-#-###-#####-!|+#.####|+N##.##|+N#################!"
     ),
 }
 
@@ -90,7 +90,7 @@ _IBAN_DIGITS = """
 
 
 def labelled_examples(spark: SparkSession, per_format: int = 40) -> DataFrame:
-    """Sentences as ``text`` with their ``spans``: ``per_format`` with a telling lead, as many without."""
+    """Rows of ``text`` and ``spans``: ``per_format`` with a telling lead, and as many without."""
     cases = [
         {"kind": kind, "format": layout, "leads": leads.split("|"), "plain": leads == _PLAIN_LEADS}
         for formats, always in ((_FORMATS, [_PLAIN_LEADS]), (_ANNOUNCED_FORMATS, []))
@@ -108,7 +108,9 @@ def labelled_examples(spark: SparkSession, per_format: int = 40) -> DataFrame:
     return (
         literal_table(spark, cases, schema)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(per_format))))
-        .withColumns({"id": F.xxhash64("format", "plain", "copy"), "tails": F.lit(_TAILS.split("|"))})
+        .withColumns(
+            {"id": F.xxhash64("format", "plain", "copy"), "tails": F.lit(_TAILS.split("|"))}
+        )
         .withColumn("lead", F.expr("leads[pmod(hash(id, 'lead'), size(leads))]"))
         .withColumn("tail", F.expr("tails[pmod(hash(id, 'tail'), size(tails))]"))
         .withColumn("lead", F.expr(f"if(plain, {_FILL.format('lead')}, lead)"))

@@ -4,7 +4,8 @@ With ``prior`` the share of good texts among the unlabelled, the risk on the bad
 unlabelled risk less ``prior`` times that of the positives. Kept from going negative (Kiryo et al.,
 2017), the whole risk under the logistic loss is
 
-    prior * loss(positives as good) + max(0, loss(unlabelled as bad) - prior * loss(positives as bad))
+    prior * loss(positives as good)
+        + max(0, loss(unlabelled as bad) - prior * loss(positives as bad))
 
 For a linear model this is the maximum of two convex functions, so Newton steps minimise it in a
 few passes. Every pass covers all rows, and only sums of fixed size leave the tasks.

@@ -143,7 +143,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    parts = F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    )
     return F.array_join(parts, ",")
 
 

@@ -62,7 +62,7 @@ class Level:
     end: np.ndarray
 
     def compress_runs(self) -> "Level":
-        """Name each run of one symbol. An interior loses its outer runs, which may go on outside."""
+        """Name each run of one symbol. An interior loses its outer runs, which may go on."""
         begins = changes(self.symbols)
         heads = np.append(np.flatnonzero(begins), len(begins))
         symbols, lengths = self.symbols[heads[:-1]], np.diff(heads).view(np.uint64)
@@ -83,7 +83,7 @@ class Level:
         return self._regrouped(symbols, heads, group + ~left, group + ~left)
 
     def lowest_phrases(self, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which interiors hold symbols that span ``words``; the name and place of the lowest such."""
+        """Which interiors hold symbols that span ``words``, and the lowest name and its place."""
         ends = np.searchsorted(self.bounds, self.bounds[:-1] + words)
         ends = ends[ends < len(self.bounds)]
         names = SpanNames(self.symbols).between(np.arange(len(ends)), ends)

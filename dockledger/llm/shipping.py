@@ -17,5 +17,5 @@ class _WithItsCode:
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast an object of bounded size with its class, which executors may not have installed."""
+    """Broadcast an object of bounded size with its class, which the executors may lack."""
     return spark.sparkContext.broadcast(_WithItsCode(model))

@@ -89,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 
 def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Add ``stack``: the ``length`` and ``label`` of each prefix of the row's ``key``, shortest first.
+    """Add ``stack``: the ``length`` and ``label`` of each prefix of ``key``, shortest first.
 
     ``prefixes`` has distinct ``key`` values, each with one of a few ``label`` values. Only their
     distinct lengths are gathered, which are fewer than the square root of twice their total length.
@@ -104,7 +104,9 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
         (F.array_position(entries, F.col("entry")) - 1).cast("int").alias("bit"),
         F.expr("stack(2, binary(key), 1, binary(key) || X'FF', -1) AS (point, step)"),
     )
-    points = probes.selectExpr("binary(key) AS point", "xxhash64(*) AS spread", "struct(*) AS probe")
+    points = probes.selectExpr(
+        "binary(key) AS point", "xxhash64(*) AS spread", "struct(*) AS probe"
+    )
     sums = {
         f"bits_{word}": (
             f"CASE WHEN bit DIV {_BITS_PER_SUM} = {word} "

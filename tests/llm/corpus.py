@@ -21,7 +21,9 @@ SYLLABLES = {
 }
 
 SCHEMAS = {
-    "documents": arrow_schema("doc_id bigint, text string, lang string, source string, n_chars bigint"),
+    "documents": arrow_schema(
+        "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    ),
     "labels": arrow_schema("doc_id bigint, quality int"),
     "benchmark": arrow_schema("item_id bigint, text string"),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),

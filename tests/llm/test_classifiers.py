@@ -58,7 +58,8 @@ def test_languages_are_told_apart_despite_quoted_foreign_text(spark):
     unseen += [(None, "und"), ("", "und"), ("12 ?!", "und")]
     found = identify_languages(frame(spark, "text string, truth string", unseen), model).collect()
     assert [row.lang_pred for row in found] == [lang for _, lang in unseen]
-    assert all(0.4 < row.score <= 1 for row in found[:9]) and all(not row.score for row in found[9:])
+    assert all(0.4 < row.score <= 1 for row in found[:9])
+    assert all(not row.score for row in found[9:])
 
 
 def test_false_positives_are_taken_off_for_any_number_of_languages():

@@ -37,7 +37,8 @@ def test_copies_at_the_edit_limit_are_found_and_none_beyond_it(spark):
         size = list(items)[doc_id % 6]
         words, limit = plain_words(items[size]), int(0.15 * size)
         passage = edited(words, limit if doc_id < 300 else 2 * limit + 2, dice)
-        texts[doc_id] = f"{prose(doc_id, doc_id % 4 * 9)} {passage} {prose(-doc_id, doc_id % 5 * 7)}"
+        before, after = prose(doc_id, doc_id % 4 * 9), prose(-doc_id, doc_id % 5 * 7)
+        texts[doc_id] = f"{before} {passage} {after}"
         if (edits := brute_force.edit_distance_within(words, plain_words(texts[doc_id]))) <= limit:
             expected.add((doc_id, size, edits))
     matches = benchmark_matches(documents(spark, texts), benchmark(spark, items.items()))
@@ -53,7 +54,9 @@ def test_case_and_punctuation_do_not_hide_an_item(spark, block_bytes):
     texts = [(1, f"😀 {disguised}?"), (2, None), (3, ""), (4, item[:22]), (5, item[22:])]
     texts += [(None, item), (6, f"{long} {item} {item}"), (7, prose(7))]
     items = [(1, item), (2, other), (3, None), (4, ""), (5, "the moon")]
-    matches = benchmark_matches(documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes)
+    matches = benchmark_matches(
+        documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes
+    )
     assert_same_rows(
         rows_of(matches, "doc_id", "item_id", "edits", "start", "end"),
         [(1, 1, 0, 2, 44), (None, 1, 0, 0, 40), (6, 1, 0, len(long) + 1, len(long) + 41)],
@@ -67,7 +70,9 @@ def test_only_the_contaminated_text_goes_even_under_a_shared_id(spark):
 
 
 @repeatable
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=9), st.lists(st.integers(0, 3), max_size=25))
+@given(
+    st.lists(st.integers(0, 3), min_size=1, max_size=9), st.lists(st.integers(0, 3), max_size=25)
+)
 def test_the_closest_passage_has_the_least_edit_distance(item, words):
     edits, start, end = closest_passage(np.array(item), np.array(words))
     assert edits == brute_force.edit_distance_within(item, words)

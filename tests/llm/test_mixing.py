@@ -32,7 +32,9 @@ def largest_lag(sources, shares):
     return lag
 
 
-@pytest.mark.parametrize("weights", [{"a": 50, "b": 30, "c": 20}, {"a": 17, "b": 1, "c": 1, "d": 2}])
+@pytest.mark.parametrize(
+    "weights", [{"a": 50, "b": 30, "c": 20}, {"a": 17, "b": 1, "c": 1, "d": 2}]
+)
 def test_the_slots_are_those_of_earliest_deadline_first(spark, weights):
     rows = frame(spark, DDL, [(number, "aabcd"[number % 5], 1) for number in range(60)])
     mixed = mix_sources(rows, weights | {"absent": 9}, slots=130).orderBy("position").collect()
@@ -57,7 +59,9 @@ def test_blocks_are_full_and_every_document_is_covered_in_any_layout(spark):
         wanted[doc_id] += tokens or 1
     assert covered == wanted
     shares = {row.source: row.target_weight for row in mixed}
-    assert shares == pytest.approx({s: w / sum(weights.values()) for s, w in weights.items()}, abs=1e-3)
+    assert shares == pytest.approx(
+        {s: w / sum(weights.values()) for s, w in weights.items()}, abs=1e-3
+    )
     assert largest_lag({row.slot: row.source for row in mixed}.values(), shares) < 1
 
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 3}):
@@ -66,5 +70,7 @@ def test_blocks_are_full_and_every_document_is_covered_in_any_layout(spark):
 
 
 def test_added_columns_replace_those_of_the_same_name(spark):
-    rows = frame(spark, "doc_id bigint, source string, slot string, size string", [(1, "a", "x", "y")])
+    rows = frame(
+        spark, "doc_id bigint, source string, slot string, size string", [(1, "a", "x", "y")]
+    )
     assert rows_of(mix_sources(rows, {"a": 0.1}), "doc_id", "size", "slot") == [(1, "y", 0)]

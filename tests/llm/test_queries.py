@@ -125,7 +125,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = {number: prose(number, 150) for number in range(90)}
     # Junk, a copy, a leak and an address, all made up for the test.
     texts |= {number: texts[number].upper().replace(" ", "!! ") for number in range(80, 90)}
-    texts |= {90: texts[5], 91: f"{prose(91)} {item}", 92: f"{prose(92)} jo@example.com {prose(93)}"}
+    texts |= {
+        90: texts[5], 91: f"{prose(91)} {item}", 92: f"{prose(92)} jo@example.com {prose(93)}"
+    }
     folder = write_tables(
         tmp_path,
         CLASHING,

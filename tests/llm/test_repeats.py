@@ -23,10 +23,14 @@ from tests.llm.corpus import documents, prose, repeatable
 def awkward_texts():
     dice, notice = random.Random(1), prose("notice", 22)
     texts = [None, "", " \t\n", "short", "a" * 99, "b" * 100, "c" * 101, "é" * 400, "\0" * 150]
-    texts += ["the " * 35, "one " * 36, "ha ho " * 90, "x\u00a0y\vz\fw\r" * 30, prose("line", 9) * 20]
+    texts += [
+        "the " * 35, "one " * 36, "ha ho " * 90, "x\u00a0y\vz\fw\r" * 30, prose("line", 9) * 20
+    ]
     texts += [prose("copied", 120)] * 14
     texts += [f"{prose(n, 30)} {notice} {prose(n % 4, 30)}" for n in range(30)]
-    texts += [f"{prose((n, 1), n)}\n{prose('shared', 34 + n % 3)}  {prose((n, 2), 9)}" for n in range(9)]
+    texts += [
+        f"{prose((n, 1), n)}\n{prose('shared', 34 + n % 3)}  {prose((n, 2), 9)}" for n in range(9)
+    ]
     texts += [" ".join(dice.choices("ab", [12, 1], k=300)) for _ in range(4)]
     texts += [prose("long", 30_000) + " " + prose("long", 60)]
     dice.shuffle(texts)
@@ -34,7 +38,9 @@ def awkward_texts():
 
 
 def by_id(result):
-    return {row.doc_id: ([tuple(span) for span in row.removed], row.kept) for row in result.collect()}
+    return {
+        row.doc_id: ([tuple(span) for span in row.removed], row.kept) for row in result.collect()
+    }
 
 
 @pytest.mark.parametrize("shard_fragments", [8, 2048])

@@ -23,7 +23,9 @@ def test_nested_rules_and_a_hot_host_across_slices(spark, as_if_large):
 
     def place():
         host = ".".join(dice.choices(["a", "ab", "a-b", "é"], k=dice.randint(1, 4)))
-        return host, "".join(dice.choices(["/", "/x", "/xy", "/😀", "/" + "z" * 9], k=dice.randint(0, 4)))
+        return host, "".join(
+            dice.choices(["/", "/x", "/xy", "/😀", "/" + "z" * 9], k=dice.randint(0, 4))
+        )
 
     rules = [(dice.choice(["allow", "block"]), *place()) for _ in range(300)]
     places = [place() for _ in range(600)] + [("a.a", "/x")] * 300
@@ -38,7 +40,9 @@ def test_odd_urls_and_rules(spark):
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
         "http://example.com": ("example.com", "", None, "allow"),
-        "HTTP://WWW.Example.COM/en/a#b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "HTTP://WWW.Example.COM/en/a#b": (
+            "www.example.com", "/en/a", "www.example.com/en/", "allow"
+        ),
         "x://m.example.com/en/?a://b": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
