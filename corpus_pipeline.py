@@ -38,7 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and recount ``n_chars``. Every row stays, null texts as null."""
+    """Replace personal data by tags and recount ``n_chars``. All rows stay, null texts as null."""
     redacted = pii.redact_personal_data(docs, pii.default_span_model(spark))
     if "n_chars" not in docs.columns:
         return redacted
