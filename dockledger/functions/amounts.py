@@ -29,7 +29,8 @@ def _parts(value: str, places: int) -> tuple[str, str]:
              WHEN {fits} THEN CAST({value} AS DECIMAL(38, {places}))
              WHEN NOT {fits} THEN 0 END"""
     below_last_place = f"({value}) - {scaled} / 1e{places}D" if places > 2 else "0D"
-    return decimal, f"CASE WHEN {is_small} THEN {below_last_place} WHEN {fits} THEN 0D ELSE {value} END"
+    excess = f"CASE WHEN {is_small} THEN {below_last_place} WHEN {fits} THEN 0D ELSE {value} END"
+    return decimal, excess
 
 
 def money_parts(name: str) -> dict[str, Column]:

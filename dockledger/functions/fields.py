@@ -73,8 +73,9 @@ def _date_in_format(name: str, date_format: str) -> str:
     """The day of a text in a format such as ``%d.%m.%Y``. A time of day is checked and dropped."""
     pieces = re.findall("%.|.", date_format)
     order = [piece for piece in pieces if piece in _DAY_CODES]
-    if sorted(order) != sorted(_DAY_CODES) or any(len(p) > 1 for p in pieces if p not in _DATE_CODES):
-        raise ValueError(f"{date_format!r} must have %Y, %m and %d once, and may have %H, %M and %S")
+    codes = {piece for piece in pieces if len(piece) > 1}
+    if sorted(order) != sorted(_DAY_CODES) or not codes <= _DATE_CODES.keys():
+        raise ValueError(f"{date_format!r} must have %Y, %m and %d once, and may have %H, %M, %S")
     pattern = "".join(_DATE_CODES.get(piece) or re.escape(piece) for piece in pieces)
     whole = sql_text(rf"\A{pattern}\z")
     day = "-".join(f"${order.index(code) + 1}" for code in _DAY_CODES)

@@ -7,7 +7,7 @@ _SIGNIFICANT_DIGITS = 4
 
 
 def on_grid(value: Column, step: float) -> Column:
-    """The nearest multiple of ``step`` that has at most four significant digits. There is no edge."""
+    """The value rounded to a whole number of steps, with at most four significant digits."""
     steps = value / step
     digits = F.floor(F.log10(F.least(F.greatest(F.abs(steps), F.lit(1.0)), F.lit(1e308)))) + 1
     coarseness = F.pow(10.0, F.greatest(digits - _SIGNIFICANT_DIGITS, F.lit(0)))

@@ -55,7 +55,9 @@ def refresh_dashboard(
         return spark.createDataFrame([], "feed string, row_count bigint, amount double")
     files = complete_load(mart, with_reports=True)
     publication.publish(mart)
-    feeds = {name: publication.current.exported(name, files[name].schema) for name in DASHBOARD_FEEDS}
+    feeds = {
+        name: publication.current.exported(name, files[name].schema) for name in DASHBOARD_FEEDS
+    }
     return control_totals(feeds).selectExpr("name AS feed", "row_count", "amount")
 
 

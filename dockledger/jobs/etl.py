@@ -111,7 +111,8 @@ def load_tables(source: Extract, publication: Publication) -> Mart:
         "below_reorder_rows": stock_kept["flagged"],
     }
     log.info("row counts: %s", counts)
-    log.info("nulls in order fields: %s", {f: orders_read[f] for f in NULL_COUNTS if orders_read[f]})
+    nulls = {field: orders_read[field] for field in NULL_COUNTS if orders_read[field]}
+    log.info("nulls in order fields: %s", nulls)
     return mart
 
 
@@ -138,7 +139,7 @@ def complete_load(mart: Mart, with_reports: bool) -> dict[str, DataFrame]:
 
 
 def read_back(mart: Mart, files: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``output_name``, ``row_count`` and ``amount`` of both tables and the named CSV outputs."""
+    """The ``output_name``, ``row_count`` and ``amount`` of both tables and the named files."""
     stored = {name: mart.exported(name, rows.schema) for name, rows in files.items()}
     totals = control_totals({"orders": mart.orders(), "inventory": mart.inventory(), **stored})
     return totals.selectExpr("name AS output_name", "row_count", "amount")

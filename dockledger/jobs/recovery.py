@@ -33,7 +33,7 @@ _OUTCOME = """
 def recover_files(
     lines: DataFrame, mart: Mart, date_formats: Sequence[str] = RESELLER_DATE_FORMATS
 ) -> list[DataFrame]:
-    """Replace and return the tables ``recovered_orders``, ``recovered_inventory`` and ``quarantine``.
+    """Replace and return ``recovered_orders``, ``recovered_inventory`` and ``quarantine``.
 
     Every data line of a refused file goes to one of them: typed if it can be read with semicolons,
     any header case and the further date formats, and otherwise as it stood, with its ``outcome``.

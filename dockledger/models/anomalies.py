@@ -99,7 +99,9 @@ def _departures(rows: DataFrame) -> dict[str, Column]:
     choices = {name: [] for name in _SIGNALS}
     for (name, signal, gap), found in zip(gaps, rows.agg(*quantiles).first(), strict=True):
         low, middle, high = found or (0.0, 0.0, 0.0)
-        choices[name].append((gap - middle) / max((high - low) / _MIDDLE_WIDTH, signal.least_spread))
+        choices[name].append(
+            (gap - middle) / max((high - low) / _MIDDLE_WIDTH, signal.least_spread)
+        )
     return {f"{name}_departure": F.coalesce(*choices[name], F.lit(0.0)) for name in _SIGNALS}
 
 

@@ -80,7 +80,9 @@ def backtest_levels(
         suggested_reorder_levels(daily, inventory, year)
         .dropna(subset="lead_days")
         .join(years, "product_id")
-        .selectExpr("product_id", f"{policies} AS (policy, level)", "ceil(lead_days) AS lead", "demand")
+        .selectExpr(
+            "product_id", f"{policies} AS (policy, level)", "ceil(lead_days) AS lead", "demand"
+        )
         .where("level > 0")
         .mapInArrow(replay, _RESULT)
     )

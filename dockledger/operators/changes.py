@@ -46,7 +46,7 @@ def clean_changes(raw_changes: DataFrame) -> DataFrame:
 
 
 def clean_loads(raw_orders: DataFrame) -> DataFrame:
-    """The loaded rows that name an order and can be priced, in the shape of :func:`clean_changes`."""
+    """The loaded rows that name an order and can be priced, shaped like :func:`clean_changes`."""
     return complete_orders(_typed_loads(raw_orders).where(IS_USABLE))
 
 

@@ -99,7 +99,7 @@ def flag_quantity_outliers(orders: DataFrame) -> DataFrame:
 def orders_table(typed: DataFrame, *extra_columns: str, store: Store = materialize) -> DataFrame:
     """The rows of the orders table, from order rows whose fields are already read.
 
-    The kept rows are stored, so that the outlier limit reads one column instead of finding them anew.
+    The kept rows are stored, so the outlier limit reads one column instead of finding them anew.
     """
     kept = store(first_usable(typed.select("row_id", *ORDER_FIELDS, *extra_columns)))
     orders = flag_quantity_outliers(complete_orders(kept))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 class Tally:
-    """Aggregates that Spark takes while it computes a frame, so that they cost no scan of their own."""
+    """Aggregates that Spark takes while it computes a frame, so they cost no scan of their own."""
 
     def __init__(self, **aggregates: str):
         self._aggregates = aggregates

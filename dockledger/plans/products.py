@@ -130,7 +130,9 @@ def abc_classes(orders: DataFrame, inventory: DataFrame) -> DataFrame:
              ELSE 'C'
         END AS abc_class"""
     return (
-        best_first.running_totals(products, position="1", through="own", through_excess="own_excess")
+        best_first.running_totals(
+            products, position="1", through="own", through_excess="own_excess"
+        )
         .withColumn("whole", overall(products, "revenue", "own", "own_excess"))
         .join(stock_records(inventory), "product_id", "left")
         .select(

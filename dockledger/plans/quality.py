@@ -25,7 +25,8 @@ NULL_COUNTS = {name: f"count_if({name} IS NULL)" for name in ORDER_FIELDS if nam
 def null_profile(typed_orders: DataFrame) -> DataFrame:
     """The number of nulls in each field that has any."""
     counts = typed_orders.selectExpr(*(f"{count} AS {name}" for name, count in NULL_COUNTS.items()))
-    return counts.unpivot([], list(NULL_COUNTS), "column_name", "null_count").where("null_count > 0")
+    profile = counts.unpivot([], list(NULL_COUNTS), "column_name", "null_count")
+    return profile.where("null_count > 0")
 
 
 @query
@@ -49,6 +50,7 @@ def audit_counts(typed_orders: DataFrame, inventory: DataFrame) -> DataFrame:
         .groupBy("quantity")
         .agg(*summed("loaded", "usable"), F.expr("count(quantity) AS kept"))
     )
+    limit = upper_limit_of_histogram(quantities, "quantity", "kept")
     stock = inventory.selectExpr("1 AS listed", "below_reorder")
     counts = {
         "orders_loaded": "loaded",
@@ -60,7 +62,7 @@ def audit_counts(typed_orders: DataFrame, inventory: DataFrame) -> DataFrame:
         "below_reorder_rows": "below_reorder",
     }
     return (
-        quantities.withColumn("upper_limit", upper_limit_of_histogram(quantities, "quantity", "kept"))
+        quantities.withColumn("upper_limit", limit)
         .unionByName(stock, allowMissingColumns=True)
         .selectExpr(*(f"coalesce(sum({term}), 0) AS {name}" for name, term in counts.items()))
     )

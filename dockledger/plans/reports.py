@@ -241,7 +241,7 @@ def sql_quarterly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_reports(orders: DataFrame, inventory: DataFrame, totals: Orders) -> dict[str, DataFrame]:
-    """The ten published reports by file name. Seven need only the ``totals`` by :data:`GROUPINGS`."""
+    """The ten published reports by file name. Seven need only ``totals`` by :data:`GROUPINGS`."""
     return {
         "sql_monthly_revenue": monthly_revenue(totals),
         "sql_category_kpi": category_summary(totals),

@@ -74,7 +74,9 @@ def warehouse_q4_uplift(spark: SparkSession, folder: str) -> DataFrame:
 def site_figures(orders: DataFrame, sites: DataFrame) -> DataFrame:
     """Every site with its totals and share of its territory; other orders form one nameless row."""
     totals = order_totals(orders, F.expr("warehouse AS named"))
-    in_territory = money_sum("IF(territory IS NULL, NULL, revenue)", Window.partitionBy("territory"))
+    in_territory = money_sum(
+        "IF(territory IS NULL, NULL, revenue)", Window.partitionBy("territory")
+    )
     return (
         sites.join(totals, F.expr("warehouse = named"), "full")
         .groupBy(*sites.columns)

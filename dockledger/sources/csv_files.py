@@ -61,7 +61,7 @@ def read_csv(
     """
     unsplittable = files_with_line_breaks_in_quotes(_text(spark, path))
     header = spark.read.options(**CSV_DIALECT).csv(path, multiLine=bool(unsplittable)).schema
-    width = len(header)
+    width, first_name = len(header), next(iter(header.names), "")
     log.info("%s has %d columns", path, width)
     header.add("_odd_line", "string")
     place = [f"bigint(`{position_column}`) AS row_id"] if position_column else _PLACE
@@ -71,9 +71,11 @@ def read_csv(
 
     def parse(whole_files: bool) -> DataFrame:
         reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, columnPruning=False)
-        rows = reader.csv(path, header, multiLine=whole_files, columnNameOfCorruptRecord="_odd_line")
+        rows = reader.csv(
+            path, header, multiLine=whole_files, columnNameOfCorruptRecord="_odd_line"
+        )
         rows = rows.where(F.col("_metadata.file_path").isin(unsplittable) == whole_files)
-        rows = rows.withColumnRenamed(rows.columns[0], rows.columns[0].removeprefix(BYTE_ORDER_MARK))
+        rows = rows.withColumnRenamed(first_name, first_name.removeprefix(BYTE_ORDER_MARK))
         require_columns(rows, [*fields, position_column] if position_column else fields, path)
         return (
             rows.withColumn("is_faulty", is_misshapen | has_fatal_value(fields, date_formats))

@@ -33,7 +33,9 @@ def files_with_line_breaks_in_quotes(lines: DataFrame) -> list[str]:
     opening = quoting.where(F.col("value").rlike(_OPENS)).select("file").distinct()
     files = [row.file for row in opening.collect()]
     if files and (unclosed := _unclosed(quoting.where(F.col("file").isin(files)))):
-        raise InputRefused(len(unclosed), f"open a quote that never closes, in {', '.join(unclosed)}")
+        raise InputRefused(
+            len(unclosed), f"open a quote that never closes, in {', '.join(unclosed)}"
+        )
     return files
 
 

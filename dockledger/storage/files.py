@@ -67,7 +67,7 @@ class Location:
                     source.transferTo(target)
 
     def take_place_of(self, path: str, replaced_folder: str) -> None:
-        """Rename this file or folder to ``path``. What stood there is kept in ``replaced_folder``."""
+        """Rename this file or folder to ``path``. The old one goes to ``replaced_folder``."""
         target = Location(self._spark, path)
         if target.exists():
             target.set_aside(replaced_folder)

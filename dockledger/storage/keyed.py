@@ -111,7 +111,7 @@ class KeyedTable:
     def _apply(
         self, rows: DataFrame, kind: str, batch_id: int | None, stored: str, admitted: str
     ) -> None:
-        """Write the ``admitted`` rows. That condition sees their rival's ``stored`` as ``_stored``."""
+        """Write the ``admitted`` rows. In that condition, ``_stored`` is the rival's ``stored``."""
         finished = self._finished()
         following = max((folder.last + 1 for folder in finished), default=0)
         batch_id = following if batch_id is None else batch_id
@@ -125,12 +125,14 @@ class KeyedTable:
                 rows = self._with_rivals(store(rows), folders, stored)
             else:
                 rows = rows.withColumn("_stored", F.lit(None))
-            stamped = rows.where(admitted).drop("_stored").selectExpr("*", f"{batch_id}L AS batch_id")
-            folders.append(self._write(stamped, kind, batch_id, batch_id))
+            stamped = rows.where(admitted).selectExpr("*", f"{batch_id}L AS batch_id")
+            folders.append(self._write(stamped.drop("_stored"), kind, batch_id, batch_id))
         self._fold_if_due(folders)
 
     def _with_rivals(self, rows: DataFrame, folders: Sequence[_Folder], stored: str) -> DataFrame:
-        previous = [f"struct({', '.join(self.columns)}) AS previous"] if self._tracks_changes else []
+        previous = [
+            f"struct({', '.join(self.columns)}) AS previous"
+        ] if self._tracks_changes else []
         rivals = self._matching(rows.select(*self.key), folders).selectExpr(
             *_renamed(self.key), f"{stored} AS _stored", *previous
         )

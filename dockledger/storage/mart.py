@@ -28,8 +28,8 @@ def without_exponents(frame: DataFrame) -> DataFrame:
     """The frame with its doubles as plain decimal text."""
     texts = {name: plain_number(f"`{name}`") for name, kind in frame.dtypes if kind == "double"}
     for name in texts.keys() & _UNIT_COLUMNS:
-        is_whole = F.col(name) == F.rint(name)
-        texts[name] = F.when(is_whole, F.substring_index(texts[name], ".", 1)).otherwise(texts[name])
+        digits = F.substring_index(texts[name], ".", 1)
+        texts[name] = F.when(F.col(name) == F.rint(name), digits).otherwise(texts[name])
     return frame.withColumns(texts)
 
 
@@ -50,7 +50,9 @@ def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
         return rows.selectExpr(f"'{name}' AS name", "1 AS row", "0 AS width", f"{amount} AS amount")
 
     spark = next(iter(outputs.values())).sparkSession
-    headings = ", ".join(f"('{name}', 0, {len(rows.columns)}, 0D)" for name, rows in outputs.items())
+    headings = ", ".join(
+        f"('{name}', 0, {len(rows.columns)}, 0D)" for name, rows in outputs.items()
+    )
     stacked = reduce(DataFrame.union, (amounts(name, rows) for name, rows in outputs.items()))
     return (
         stacked.union(spark.sql(f"VALUES {headings}").coalesce(1))
@@ -151,7 +153,9 @@ class Mart:
             header = f"{','.join(rows.columns)}\n".encode()
             Location(self.spark, path).join_parts(Location(self.spark, f"{path}.parts"), header)
 
-        self._replace(self._summary_path(name), write, partial(self.spark.read.text, wholetext=True))
+        self._replace(
+            self._summary_path(name), write, partial(self.spark.read.text, wholetext=True)
+        )
         return self._read_csv(self._summary_path(name), rows.schema)
 
     def export_summaries(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

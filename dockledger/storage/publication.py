@@ -81,7 +81,8 @@ class Publication:
 
     def superseded_folders(self) -> list[str]:
         """The loads and outputs that have been replaced, for a retention job to expire."""
-        return Mart(self.spark, self.folder).superseded_folders() + self.current.superseded_folders()
+        loads = Mart(self.spark, self.folder).superseded_folders()
+        return loads + self.current.superseded_folders()
 
     def _drafts(self) -> list[Mart]:
         names = Location(self.spark, f"{self.folder}/{_DRAFTS}").folders()

@@ -167,7 +167,9 @@ def recorded_plans(spark: SparkSession):
     before, plans = max(finished(), default=-1), []
     with settings(spark, {"spark.sql.maxMetadataStringLength": 5000}):
         yield plans
-    plans += [run.physicalPlanDescription() for number, run in finished().items() if number > before]
+    plans += [
+        run.physicalPlanDescription() for number, run in finished().items() if number > before
+    ]
 
 
 def file_times(folder: str | Path) -> dict[Path, int]:

@@ -162,15 +162,23 @@ def test_readers_never_see_two_loads_at_once(spark, tmp_path, site, mart):
 
 # The date "soon" is damaged, made up for the test.
 @pytest.mark.parametrize(("late_date", "orders"), [("2024-12-30", 2), ("soon", 1)])
-def test_a_second_load_replaces_all_outputs_unless_refused(spark, tmp_path, site, late_date, orders):
+def test_a_second_load_replaces_all_outputs_unless_refused(
+    spark, tmp_path, site, late_date, orders
+):
     late = {"received_at": datetime(2025, 1, 1), "order_date": late_date}
     folder = write_feeds(tmp_path / "feeds", raw_orders=[{}, late], raw_inventory=[{}])
-    found = {name: rest for name, *rest in mart_publish(spark, folder, site.folder, "site").collect()}
+    found = {
+        name: rest for name, *rest in mart_publish(spark, folder, site.folder, "site").collect()
+    }
     assert len(found) == 19
     assert found["orders"] == [None, orders, 10.0 * orders, 1]
-    assert found["orders_cleaned"] == ["data/processed/orders_cleaned.csv", orders, 10.0 * orders, 1]
+    assert found["orders_cleaned"] == [
+        "data/processed/orders_cleaned.csv", orders, 10.0 * orders, 1
+    ]
     assert found["sql_mom_growth"] == ["outputs/sql_mom_growth.csv", orders, 10.0 * orders, 1]
-    assert len([path for path in Path(site.folder).glob("current/outputs/*.csv") if path.is_file()]) == 15
+    assert len(
+        [path for path in Path(site.folder).glob("current/outputs/*.csv") if path.is_file()]
+    ) == 15
     assert spark.newSession().table("site.orders").count() == orders
 
 

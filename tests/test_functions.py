@@ -132,7 +132,9 @@ def test_no_value_is_too_large_for_a_sum_or_a_mean(spark, value):
     )
     assert tuple(totals.first()) == (value, value)
     if abs(value) < 1e300:
-        assert totals.select(ratio_half_away("money", "2", 2)).first()[0] == pytest.approx(value / 2)
+        assert totals.select(
+            ratio_half_away("money", "2", 2)
+        ).first()[0] == pytest.approx(value / 2)
 
 
 def test_no_quantity_is_too_small_for_a_sum(spark):

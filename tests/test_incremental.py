@@ -37,7 +37,9 @@ def test_a_rerun_after_both_feeds_grew_equals_a_fresh_run(spark, tmp_path):
     )
     grown = write_feeds(tmp_path / "late", raw_orders=orders, order_changes=[*changes, {}])
     result = incremental.orders_upsert(spark, grown, output)
-    assert dict(rows_of(result, "order_id", "quantity")) == {"A": 1, "changed": 7, "new": 1, "O3": 1}
+    assert dict(
+        rows_of(result, "order_id", "quantity")
+    ) == {"A": 1, "changed": 7, "new": 1, "O3": 1}
     assert_matches_sql(result, statements()["orders_upsert"], grown)
 
 

@@ -216,8 +216,13 @@ def test_a_supplier_that_is_always_sixty_days_late_is_predicted_so(spark):
     past = [{"actual_delivery_days": 4 + number % 3} for number in range(3000)]
     past += [{"supplier": "Slow", "actual_delivery_days": 65}] * 25
     past += [{"actual_delivery_days": 9999}]
-    new = [{"order_id": name, "supplier": name, "order_date": "2025-01-15"} for name in ("Acme", "Slow")]
-    found = rows_of(delivery.delivery_days(orders_of(spark, past + new)), "order_id", "predicted_days")
+    new = [
+        {"order_id": name, "supplier": name, "order_date": "2025-01-15"}
+        for name in ("Acme", "Slow")
+    ]
+    found = rows_of(
+        delivery.delivery_days(orders_of(spark, past + new)), "order_id", "predicted_days"
+    )
     assert dict(found) == pytest.approx({"Acme": 5, "Slow": 65}, abs=0.5)
 
 
@@ -244,7 +249,9 @@ def test_the_backtest_equals_a_replay_by_hand(spark, folder):
     for row in run_duckdb(statements()["reorder_level_review"], folder).to_pylist():
         if row["lead_days"] is not None:
             product, lead = row["product_id"], math.ceil(row["lead_days"])
-            levels = {"current": row["reorder_level"], "suggested": math.ceil(row["suggested_level"])}
+            levels = {
+                "current": row["reorder_level"], "suggested": math.ceil(row["suggested_level"])
+            }
             expected += [
                 (product, policy, level, *replayed_by_hand(demands[product], level, lead))
                 for policy, level in levels.items()

@@ -55,7 +55,9 @@ def test_the_raw_orders_are_read_and_shuffled_once(spark, tmp_path, query):
     with recorded_plans(spark) as plans:
         query(spark, folder).collect()
     assert sum("raw_orders.parquet" in plan for plan in plans) == 1
-    shuffles = {found for plan in plans for found in re.findall(r"hashpartitioning\(order_id#\d+", plan)}
+    shuffles = {
+        found for plan in plans for found in re.findall(r"hashpartitioning\(order_id#\d+", plan)
+    }
     assert len(shuffles) == 1
 
 

@@ -30,9 +30,13 @@ FILES = {
 
 def test_each_line_of_a_refused_file_is_recovered_or_quarantined(spark, tmp_path):
     lines = [{"file_name": name, "line_text": text} for name in FILES for text in FILES[name]]
-    folder, mart = write_feeds(tmp_path / "feeds", csv_lines=lines), Mart(spark, str(tmp_path / "out"))
+    folder, mart = write_feeds(
+        tmp_path / "feeds", csv_lines=lines
+    ), Mart(spark, str(tmp_path / "out"))
     day, nothing = date(2024, 3, 9), (None,) * 4
-    assert sorted(rows_of(refused_files_recovery(spark, folder, mart.folder).drop("file_name"))) == [
+    assert sorted(
+        rows_of(refused_files_recovery(spark, folder, mart.folder).drop("file_name"))
+    ) == [
         (4, "recovered", None, "P1", day, 10.0),
         (6, "recovered", None, "P2", day, None),
         (7, "repeated_header", *nothing),

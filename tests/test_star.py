@@ -43,6 +43,8 @@ def test_a_later_load_adds_members_and_changes_no_key(spark, tmp_path):
 
     first = load("first", [{"product_id": "M"}, {"product_id": "gone", "order_date": "2024-01-18"}])
     assert first == {None: 0, "M": 1, "gone": 2, "unsold": 3}
-    assert load("second", [{"product_id": "A"}, {"product_id": "M"}, {}]) == first | {"A": 4, "P1": 5}
+    assert load(
+        "second", [{"product_id": "A"}, {"product_id": "M"}, {}]
+    ) == first | {"A": 4, "P1": 5}
     days = dict(rows_of(spark.read.parquet(mart.table_path("dim_date")), "date_key", "order_date"))
     assert days == {0: None} | {20240100 + day: date(2024, 1, day) for day in range(15, 19)}

@@ -77,7 +77,9 @@ def test_key_ranges_cover_the_batch_and_leave_out_the_wide_gaps(spark):
     others = [f"K{number:06d}" for number in range(0, 49_000, 500)]
     condition = covering_ranges(frame(spark, "key string", zip(keys)), "key")
     assert condition.count(" OR ") <= MAX_RANGES
-    assert_same_rows(rows_of(frame(spark, "key string", zip(keys + others)).where(condition)), zip(keys))
+    assert_same_rows(
+        rows_of(frame(spark, "key string", zip(keys + others)).where(condition)), zip(keys)
+    )
 
 
 def test_inserting_changes_no_stored_row_and_reading_stays_a_scan(spark, table, capsys):
@@ -134,7 +136,9 @@ def test_an_output_is_replaced_at_its_path_and_only_if_it_differs(spark, tmp_pat
     for write in writers:
         assert rows_of(write("report", frame(spark, "a int, b int", []))) == []
     assert (tmp_path / "outputs/report.csv").read_text() == "a,b\n"
-    assert [part.read_text() for part in tmp_path.glob("data/processed/report.csv/*.csv")] == ["a,b\n"]
+    assert [
+        part.read_text() for part in tmp_path.glob("data/processed/report.csv/*.csv")
+    ] == ["a,b\n"]
     assert len(mart.superseded_folders()) == 3
     with pytest.raises(ValueError, match="plain output name"):
         mart.export("..", frame(spark, "a int", []))

@@ -28,9 +28,35 @@ FIELDS = (
     "actual_delivery_days status contact_email"
 ).split()
 ORDERS = [
-    ("A", "2024-01-10", "P1", "Tools", "Acme", "North", 10, 10, 0.1, 5, "Delivered", "x@example.com"),
+    (
+        "A",
+        "2024-01-10",
+        "P1",
+        "Tools",
+        "Acme",
+        "North",
+        10,
+        10,
+        0.1,
+        5,
+        "Delivered",
+        "x@example.com",
+    ),
     ("B", "2024-01-20", "P2", "Toys", "Acme", "North", 2, 5, 0, 7, " delivered", "y@example.com"),
-    ("C", "2024-02-05", "P1", "Tools", "Bolt", "South", 15, 10, 0, 15, "Delivered", " X@example.com"),
+    (
+        "C",
+        "2024-02-05",
+        "P1",
+        "Tools",
+        "Bolt",
+        "South",
+        15,
+        10,
+        0,
+        15,
+        "Delivered",
+        " X@example.com",
+    ),
     ("D", "2024-02-05", "P3", "Toys", "Acme", "North", 5, 8, 0.5, 4, "Cancelled", None),
     ("E", "2024-11-01", "P1", "Tools", "Bolt", "North", 20, 10, 0, 6, "Pending", None),
     ("F", "2024-12-01", "P1", "Tools", "Bolt", "South", 3, 10, 0, None, "Pending", None),
@@ -38,7 +64,9 @@ ORDERS = [
     ("A", "2024-01-10", "P1", "Tools", "Acme", "North", 20, 10, 0.1, 5, "Lost", None),
     ("H", "2024-01-10", "P1", "Tools", "Acme", "North", "12 pcs", 10, 0, 5, "Pending", None),
 ]
-COUNTS = [("P1", JAN, 50, 2), ("P1", FEB, 4, 2), ("P1", MAR, 6, 3), ("P2", JAN, 8, 2), ("P2", MAR, 12, 2)]
+COUNTS = [
+    ("P1", JAN, 50, 2), ("P1", FEB, 4, 2), ("P1", MAR, 6, 3), ("P2", JAN, 8, 2), ("P2", MAR, 12, 2)
+]
 FEEDS = {
     "raw_orders": [dict(zip(FIELDS, order, strict=True)) for order in ORDERS],
     "raw_inventory": [
