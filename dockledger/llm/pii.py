@@ -37,7 +37,8 @@ class SpanModel:
         scored = f"""transform({candidates(f"coalesce({text}, '')")}, span -> struct(
             span.start, -span.end AS minus_end, NOT span.certain AS learnt,
             -{probability} AS doubt, span.kind))"""
-        taken = f"sort_array(filter({scored}, span -> -span.doubt >= array({thresholds})[span.kind]))"
+        is_sure_enough = f"-span.doubt >= array({thresholds})[span.kind]"
+        taken = f"sort_array(filter({scored}, span -> {is_sure_enough}))"
         adding = "(span, n) -> NOT span.learnt OR n = 0 OR -span.minus_end > reach[n - 1]"
         reach = running("transform(taken, span -> -span.minus_end)", "greatest({}, {})")
         kept = let("taken", taken, let("reach", reach, f"filter(taken, {adding})"))
