@@ -74,7 +74,10 @@ def load_tables(source: Extract, publication: Publication) -> Mart:
     """
     spark = publication.spark
     orders_read = Tally(
-        faulty="count_if(is_faulty)", rows="count(*)", usable=f"count_if({IS_USABLE})", **NULL_COUNTS
+        faulty="count_if(is_faulty)",
+        rows="count(*)",
+        usable=f"count_if({IS_USABLE})",
+        **NULL_COUNTS,
     )
     stock_read = Tally(faulty="count_if(is_faulty)")
     orders_kept = Tally(digest=ROW_DIGEST, rows="count(*)", flagged="sum(is_quantity_outlier)")
