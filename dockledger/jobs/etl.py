@@ -15,10 +15,17 @@ from dockledger.operators.totals import SharedTotals
 from dockledger.plans.kpis import all_exports
 from dockledger.plans.quality import NULL_COUNTS
 from dockledger.plans.reports import GROUPINGS, all_reports
-from dockledger.schemas import INVENTORY_FIELDS, ORDER_FIELDS, InputRefused
+from dockledger.schemas import (
+    INVENTORY_FIELDS,
+    INVENTORY_TABLE,
+    ORDER_FIELDS,
+    ORDERS_TABLE,
+    InputRefused,
+    column_names,
+)
 from dockledger.session import run_together
 from dockledger.sources.csv_files import read_csv
-from dockledger.storage.mart import ROW_DIGEST, Mart, control_totals
+from dockledger.storage.mart import Mart, control_totals, row_digest
 from dockledger.storage.publication import Publication
 from dockledger.storage.scratch import scratch_tables
 
@@ -80,8 +87,10 @@ def load_tables(source: Extract, publication: Publication) -> Mart:
         **NULL_COUNTS,
     )
     stock_read = Tally(faulty="count_if(is_faulty)")
-    orders_kept = Tally(digest=ROW_DIGEST, rows="count(*)", flagged="sum(is_quantity_outlier)")
-    stock_kept = Tally(digest=ROW_DIGEST, rows="count(*)", flagged="sum(below_reorder)")
+    orders_kept, stock_kept = (
+        Tally(digest=row_digest(column_names(ddl)), rows="count(*)", flagged=f"sum({flag})")
+        for ddl, flag in ((ORDERS_TABLE, "is_quantity_outlier"), (INVENTORY_TABLE, "below_reorder"))
+    )
     with scratch_tables(spark) as store:
         orders, inventory = run_together(
             spark,

@@ -1,6 +1,6 @@
 """The output folder of the batch jobs: Parquet tables for Spark, CSV files for dashboards."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,11 @@ _AMOUNT_COLUMNS = ("total_revenue", "monthly_revenue", "revenue", "inventory_val
 # These count units, so their whole values are printed without a decimal point.
 _UNIT_COLUMNS = ("quantity", "total_units_sold")
 
-# An aggregate that tells sets of rows apart, whatever their order.
-ROW_DIGEST = "string(sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(20))))"
+
+def row_digest(columns: Iterable[str]) -> str:
+    """An aggregate that tells sets of rows apart, whatever their order."""
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return f"string(sum(CAST(xxhash64({values}) AS DECIMAL(20))))"
 
 
 def without_exponents(frame: DataFrame) -> DataFrame:
@@ -184,7 +187,7 @@ class Mart:
     ) -> None:
         def content(stored: str) -> tuple:
             rows = read(stored)
-            return rows.dtypes, rows.selectExpr(ROW_DIGEST).first()
+            return rows.dtypes, rows.selectExpr(row_digest(rows.columns)).first()
 
         with Location(self.spark, self.folder).temporary_child("_writing") as staging:
             fresh = f"{staging}/output"
