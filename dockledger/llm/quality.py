@@ -34,6 +34,9 @@ _TOLERANCE = 1e-4
 # learn them by heart.
 _CONTRAST_PENALTY = 0.03
 
+# What is believed of a weight beforehand. It counts for less with every trusted text.
+_WEIGHT_VARIANCE = 10
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -68,8 +71,9 @@ def fit_quality_model(
     """Fit on the ``features`` of trusted good texts and of a whole corpus, which may hold them too.
 
     Without a ``prior``, it is estimated from how far the corpus overlaps the positives. ``penalty``
-    weighs the squared weights. Repeated rows count as often as they occur, and other columns are
-    ignored. If either table is empty there is nothing to learn, and every text scores 0.5.
+    weighs the squared weights, and is raised if the positives are few. Repeated rows count as often
+    as they occur, and other columns are ignored. If either table is empty there is nothing to
+    learn, and every text scores 0.5.
     """
     rows = positives.selectExpr("true AS trusted", "features").union(
         unlabelled.selectExpr("false AS trusted", "features")
@@ -77,8 +81,10 @@ def fit_quality_model(
     with scratch_tables(rows.sparkSession) as store:
         rows = store(rows)
         untrained = np.zeros(FEATURE_COUNT)
-        if rows.select("trusted").distinct().count() < 2:
+        sizes = dict(rows.groupBy("trusted").count().collect())
+        if len(sizes) < 2:
             return QualityModel(untrained, 1.0)
+        penalty += 1 / (_WEIGHT_VARIANCE * sizes[True])
         if prior is None:
             contrast = _minimise(rows, _contrast_risk, _CONTRAST_PENALTY, untrained)
             prior = _estimate_prior(*_sum_by_trust(rows, partial(_score_histogram, contrast)))
