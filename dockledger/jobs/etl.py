@@ -99,7 +99,10 @@ def load_tables(source: Extract, publication: Publication) -> Mart:
                 lambda: store(inventory_table(stock_read.on(source.inventory))),
             ],
         )
-        if faulty := orders_read["faulty"] + stock_read["faulty"]:
+        if orders_read["faulty"] or stock_read["faulty"]:
+            # A task that was run again is tallied again, so the figure to report is counted anew.
+            flags = source.orders.select("is_faulty").union(source.inventory.select("is_faulty"))
+            faulty = flags.selectExpr("count_if(is_faulty)").first()[0]
             raise InputRefused(faulty, "have too many fields or an unreadable date, count or cost")
 
         def write_tables(mart: Mart) -> str:

@@ -99,6 +99,17 @@ def test_unreadable_dates_and_counts_get_the_input_refused(spark, tmp_path, site
     assert not Path(site.folder).exists()
 
 
+def test_overlong_lines_are_counted_when_rows_bring_their_position(spark, tmp_path, site):
+    inputs = write_inputs(tmp_path, [{}] * 3)
+    for path in map(Path, (inputs.orders, inputs.inventory)):
+        header, *lines = path.read_text().splitlines()
+        # The last line of each file is damaged, made up for the test.
+        numbered = (f"{number},{line}" for number, line in enumerate(lines))
+        path.write_text("\n".join([f"seq,{header}", *numbered]) + ",surplus")
+    refusal = run_etl(spark, CsvInputs(inputs.orders, inputs.inventory, "seq"), site.folder)
+    assert rows_of(refusal) == [("refused", 2, 0.0)]
+
+
 def test_an_unclosed_quote_gets_the_input_refused(spark, tmp_path, site, caplog):
     inputs = write_inputs(tmp_path, [{}, {}, {"contact_email": "a@b.c"}, *[{}] * 97])
     # A damaged line, made up for the test.
