@@ -7,7 +7,7 @@ look alike are summed into weighted cells first, and the optimizer iterates over
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -18,7 +18,7 @@ from dockledger.functions.quantiles import grid_quantiles
 from dockledger.operators.lookup import lookup
 from dockledger.registry import query
 from dockledger.sources.feeds import Feeds
-from dockledger.storage.scratch import materialize
+from dockledger.storage.scratch import materialize, new_folder
 
 # Orders dated before this day are learnt from; the others are predicted.
 CUTOFF = date(2024, 7, 1)
@@ -86,7 +86,11 @@ def late_probabilities(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     else:
         cells = past.groupBy(*_TRAITS, "is_late").agg(F.expr("count(*) AS orders"))
         regression = LogisticRegression(labelCol="is_late", regParam=1 / count, **_FIT)
-        model = regression.fit(_with_features(cells))
+        # A fresh model drags its session into every task, which fails once the session has used
+        # observations. One that is read back holds only its coefficients.
+        path = f"{new_folder(orders.sparkSession, 'model')}/late"
+        regression.fit(_with_features(cells)).save(path)
+        model = LogisticRegressionModel.load(path)
         scored = model.transform(_with_features(new)).withColumn(
             "late_probability", vector_to_array(F.col("probability"))[1]
         )

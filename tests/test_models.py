@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockledger.crosscheck import statements, with_cleaned_feeds
 from dockledger.models import anomalies, delay_effects, delivery, demand, replenishment, segments
 from dockledger.operators.orders import kept_orders
+from dockledger.operators.tally import Tally
 from dockledger.sources.feeds import Feeds
 from tests.support import assert_same_rows, feed, rows_of, run_duckdb
 
@@ -199,6 +200,14 @@ def test_every_order_gets_a_finite_score(spark, folder):
     assert np.isfinite(found.anomaly_score).all() and 0 < found.is_unusual.mean() < 0.2
 
 
+@pytest.mark.parametrize(
+    "query", [delivery.late_delivery_model, delivery.delivery_days_model, segments.product_segments]
+)
+def test_models_run_in_a_session_that_has_tallied_a_load(spark, awkward_folder, query):
+    Tally(rows="count(*)").on(spark.range(1)).collect()
+    assert query(spark, awkward_folder).collect()
+
+
 def test_orders_without_peers_are_set_against_a_wider_circle(spark):
     usual = [{"quantity": 1 + number % 20} for number in range(200)]
     huge = {"quantity": 999_999, "unit_price": 99_999}
