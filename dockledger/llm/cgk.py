@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 
-from dockledger.llm.arrays import SpanNames, mix, portions, ranges
+from dockledger.llm.arrays import SpanNames, mix, offsets_of, portions, ranges
 
 # Longer sequences are indexed in parts, of which one has no more than its share of the edits.
 _LONGEST_PART = 64
@@ -19,7 +19,7 @@ _LONGEST_PART = 64
 _SAMPLED_POSITIONS = 4
 _REPETITIONS_AT_ONCE = 16
 _TRIALS = 400
-_WALKS_AT_ONCE = 2**14
+_WALKS_AT_ONCE = 2**11
 _PADDING = np.uint64(0)
 
 
@@ -53,22 +53,35 @@ class CgkIndex:
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of (text, item, word at which the item would start) for the colliding windows."""
-        for length, starts in self._plausible_windows(words):
-            repetitions, keys, part_of_key, numbers, shifts = self._tables[length]
-            for some in portions(np.full(len(starts), repetitions), _WALKS_AT_ONCE):
-                start = starts[some]
-                text = np.searchsorted(offsets, start, "right") - 1
-                places = start[:, None] + np.arange(length)
-                inside = places < offsets[text + 1, None]
-                windows = np.where(inside, words.take(places, mode="clip"), _PADDING)
-                probes = sampled_keys(windows, range(repetitions)).ravel()
-                low = np.searchsorted(keys, probes)
-                hit = np.flatnonzero(keys.take(low, mode="clip") == probes)
-                mates = np.searchsorted(keys, probes[hit], "right") - low[hit]
-                window = np.repeat(hit // repetitions, mates)
-                part = part_of_key[ranges(low[hit], mates)]
-                window, part = np.divmod(np.unique(window * len(numbers) + part), len(numbers))
-                yield np.column_stack([text[window], numbers[part], start[window] - shifts[part]])
+        spans = SpanNames(words)
+        for length, start in self._plausible_windows(words):
+            *_, numbers, shifts = self._tables[length]
+            text = np.searchsorted(offsets, start, "right") - 1
+            end = np.minimum(start + length, offsets[text + 1])
+            # Equal windows, as in repetitive text, are embedded once.
+            _, first, distinct = np.unique(spans.between(start, end), True, True)
+            hit, part = self._collisions(words, start[first], end[first], length)
+            mates = np.bincount(hit, minlength=len(first))
+            window = np.repeat(np.arange(len(start)), mates[distinct])
+            part = part[ranges(offsets_of(mates)[distinct], mates[distinct])]
+            yield np.column_stack([text[window], numbers[part], start[window] - shifts[part]])
+
+    def _collisions(
+        self, words: np.ndarray, start: np.ndarray, end: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The windows and indexed parts that share a key in some repetition, sorted by window."""
+        repetitions, keys, part_of_key, numbers, _ = self._tables[length]
+        pairs = []
+        for some in portions(np.full(len(start), repetitions), _WALKS_AT_ONCE):
+            places = start[some, None] + np.arange(length)
+            windows = np.where(places < end[some, None], words.take(places, mode="clip"), _PADDING)
+            probes = sampled_keys(windows, range(repetitions)).ravel()
+            low = np.searchsorted(keys, probes)
+            hit = np.flatnonzero(keys.take(low, mode="clip") == probes)
+            mates = np.searchsorted(keys, probes[hit], "right") - low[hit]
+            window = some.start + np.repeat(hit // repetitions, mates)
+            pairs.append(np.unique(window * len(numbers) + part_of_key[ranges(low[hit], mates)]))
+        return np.divmod(np.concatenate(pairs), len(numbers))
 
     def _plausible_windows(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each indexed length, the starts of the windows that are worth embedding.
@@ -81,7 +94,7 @@ class CgkIndex:
         lengths = lengths[known]
         for length in self._tables:
             needed = length - 1 - 2 * self.edits_allowed(length)
-            if needed < 1:
+            if needed < 1 <= len(words):
                 yield length, np.arange(len(words))
                 continue
             pairs = known[lengths & np.uint64(1 << length - 1) != 0]
