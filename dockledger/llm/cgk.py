@@ -8,6 +8,7 @@ differing positions. Each repetition has its own coins and samples a few positio
 
 from collections.abc import Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,6 +24,16 @@ _WALKS_AT_ONCE = 2**11
 _PADDING = np.uint64(0)
 
 
+class _Table(NamedTuple):
+    """The sorted keys of the parts of one length, and each part's item and place in it."""
+
+    repetitions: int
+    keys: np.ndarray
+    part_of_key: np.ndarray
+    items: np.ndarray
+    shifts: np.ndarray
+
+
 class CgkIndex:
     """Finds the windows of a text that are within ``max_edit_rate`` edits per word of an item.
 
@@ -36,15 +47,16 @@ class CgkIndex:
         for number, words in enumerate(items):
             for part in np.array_split(np.arange(len(words)), -(-len(words) // _LONGEST_PART)):
                 by_length.setdefault(len(part), []).append((number, part[0], words[part]))
+        # By the hash of a word pair, one bit for each length of part that holds it.
         self._pair_lengths = np.zeros(1 << max(16, (4 * sum(map(len, items))).bit_length()), "u8")
-        self._tables = {}
+        self._tables: dict[int, _Table] = {}
         for length, parts in by_length.items():
             numbers, shifts, words = map(np.array, zip(*parts, strict=True))
             repetitions = repetitions_for(length, self.edits_allowed(length), recall)
             keys = sampled_keys(words, range(repetitions)).ravel()
             order = np.argsort(keys)
             part_of_key = (order // repetitions).astype(np.int32)
-            self._tables[length] = (repetitions, keys[order], part_of_key, numbers, shifts)
+            self._tables[length] = _Table(repetitions, keys[order], part_of_key, numbers, shifts)
             self._pair_lengths[self._pair_cells(words.ravel())] |= np.uint64(1 << length - 1)
 
     def edits_allowed(self, length: int) -> int:
@@ -55,16 +67,18 @@ class CgkIndex:
         """Rows of (text, item, word at which the item would start) for the colliding windows."""
         spans = SpanNames(words)
         for length, start in self._plausible_windows(words):
-            *_, numbers, shifts = self._tables[length]
+            table = self._tables[length]
             text = np.searchsorted(offsets, start, "right") - 1
             end = np.minimum(start + length, offsets[text + 1])
             # Equal windows, as in repetitive text, are embedded once.
-            _, first, distinct = np.unique(spans.between(start, end), True, True)
+            names = spans.between(start, end)
+            _, first, distinct = np.unique(names, return_index=True, return_inverse=True)
             hit, part = self._collisions(words, start[first], end[first], length)
             mates = np.bincount(hit, minlength=len(first))
             window = np.repeat(np.arange(len(start)), mates[distinct])
             part = part[ranges(offsets_of(mates)[distinct], mates[distinct])]
-            yield np.column_stack([text[window], numbers[part], start[window] - shifts[part]])
+            place = start[window] - table.shifts[part]
+            yield np.column_stack([text[window], table.items[part], place])
 
     def _collisions(
         self, words: np.ndarray, start: np.ndarray, end: np.ndarray, length: int

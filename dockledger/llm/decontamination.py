@@ -51,12 +51,12 @@ def benchmark_matches(
 
     Items are indexed and broadcast in blocks of about ``block_bytes`` of text, with one scan of the
     corpus per block. Items of fewer than ``min_words``, which any prose may hold, match nothing,
-    and neither do null or empty texts. Null ids are passed on, repeated rows match again, other
-    columns are ignored, and an empty table gives an empty result.
+    and neither do null or empty texts. Null ids are passed on. A repeated document matches again,
+    a repeated item once. Other columns are ignored, and an empty table gives an empty result.
     """
     if not (0 <= max_edit_rate <= 0.3 and 0 < recall < 1 and min_words > 0):
         raise ValueError("max_edit_rate must be in [0, 0.3], recall in (0, 1), min_words positive")
-    items = benchmark.selectExpr("CAST(item_id AS BIGINT)", "text")
+    items = benchmark.selectExpr("CAST(item_id AS BIGINT)", "text").distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text)), 0) + 16 * count(*)").first()[0]
     blocks = max(1, math.ceil(size / block_bytes))
     rows = documents.select(F.col("doc_id").cast("bigint"), text_hash(), "text")
