@@ -20,7 +20,7 @@ from dockledger.llm.arrays import mix
 from dockledger.llm.buckets import compare_within_buckets
 from dockledger.llm.cliques import find_cliques, seat_around_cliques
 from dockledger.llm.components import contract, with_component_ids
-from dockledger.llm.grouped import columns, split_crowded, without_loners
+from dockledger.llm.grouped import columns
 from dockledger.operators.lookup import lookup
 from dockledger.storage.scratch import Store, materialize, scratch_tables
 
@@ -132,12 +132,15 @@ def _neighbours(
     vectors: DataFrame, hashing: StableHashing, min_cosine: float, capacity: int, store: Store
 ) -> DataFrame:
     """Partial counts of each ``node``'s ``neighbours``, each with a ``parent`` it can reach."""
-    hashed = vectors.select("node", "embedding").mapInArrow(
-        partial(_hash_batches, hashing), "node bigint, bucket bigint"
+    hash_batches = partial(_hash_batches, hashing)
+    hashed = store(
+        vectors.select("node", "embedding").mapInArrow(hash_batches, "node bigint, bucket bigint")
     )
-    split = split_crowded(store(hashed), "bucket", "node", capacity, store)
-    seats = without_loners(split.where("parts = 1"), "bucket")
-    crowded = store(split.where("parts > 1"))
+    shared = hashed.groupBy("bucket").count().where("count > 1")
+    shared = store(shared.selectExpr("bucket", f"int(ceil(count / {capacity})) AS parts"))
+    in_company = store(lookup(hashed, shared, "bucket", "inner", spread_by="node"))
+    seats = in_company.where("parts = 1").withColumn("part", F.lit(0))
+    crowded = in_company.where("parts > 1")
     cliques = vectors.limit(0).selectExpr("node", "node AS clique", "0L AS neighbours")
     if not crowded.isEmpty():
         cliques = find_cliques(crowded, vectors, min_cosine, store)
