@@ -62,11 +62,11 @@ class SpanNames:
     """
 
     def __init__(self, values: np.ndarray):
-        terms = np.cumprod(np.full(len(values), _BASE, np.uint64))
+        terms = _powers(_BASE, len(values))
         terms *= values + np.uint64(1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(terms, out=self._sums[1:])
-        self._shifts = np.cumprod(np.full(len(values) + 1, _INVERSE_BASE, np.uint64))
+        self._shifts = _powers(_INVERSE_BASE, len(values) + 1)
 
     def between(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         """The name of each span from ``start`` up to but without ``end``."""
@@ -77,6 +77,13 @@ class SpanNames:
         return self.between(slice(None, -width), slice(width, None))
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """Consecutive powers modulo 2**64, as the products of two short tables."""
+    fine = np.cumprod(np.full(512, base, np.uint64))
+    coarse = np.cumprod(np.full(count // 512 + 1, fine[-1]))
+    return np.multiply.outer(coarse, fine).ravel()[:count]
+
+
 def with_positions(names: np.ndarray) -> np.ndarray:
     """Names whose lower half is replaced by their position, so a minimum tells where it is."""
     return (names & 0xFFFFFFFF00000000) | np.arange(len(names), dtype=np.uint64)

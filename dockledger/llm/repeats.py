@@ -31,7 +31,7 @@ _DOCUMENT = ("doc", "variant")
 _SHARD = ("anchor", "part")
 
 _MOST_WINDOWS_IN_FRAGMENT = 128
-_FRAGMENTS_AT_ONCE = 512
+_FRAGMENTS_AT_ONCE = 256
 
 # Each step is stored before the next begins, so its large shuffle files can go at once.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -180,7 +180,7 @@ def _compare_batches(
 ) -> Iterator[pa.RecordBatch]:
     for block in whole_groups(batches, _SHARD, _FRAGMENTS_AT_ONCE):
         fragments = _in_corpus_order(block)
-        texts = as_bytes(fragments["content"])
+        texts = as_bytes(fragments["content"].combine_chunks())
         windows, first_copy, removed = method.compare(texts)
         crowded = np.repeat(fragments["crowded"].to_numpy(), np.diff(windows.offsets))
         yield _located(fragments, texts, windows, removed, with_content=False)

@@ -29,7 +29,8 @@ def remove_later_copies(
     Earlier means in a document with a lower id, or before it in the same one. Strings may overlap,
     never cross documents, and are judged on the input. Returns one row per document: ``doc_id``,
     ``n_bytes``, the maximal ``removed`` byte spans, and the ``kept`` UTF-8 bytes, in which a cut
-    may split a character. ``shard_fragments`` bounds a task's memory and does not change the result.
+    may split a character. ``shard_fragments`` bounds a task's memory and does not change the
+    result.
 
     A null text is empty, and a null id comes last. Rows that repeat both id and text are one
     document and each get its result; other rows that share an id are ordered by a hash of their
@@ -50,20 +51,32 @@ def longest_previous_factors(prefixes: np.ndarray) -> np.ndarray:
     Row ``i`` holds the first bytes of suffix ``i``, and factors are measured to that depth.
     """
     count, depth = prefixes.shape
-    suffix_array = np.argsort(prefixes.view(f"S{depth}").ravel(), kind="stable")
-    factors = np.zeros(count, np.int64)
-    differs = np.ones((count, depth + 1), bool)
-    for order in (suffix_array, suffix_array[::-1]):
-        rank = previous_smaller(order)
-        earlier = np.empty(count, np.int64)
-        earlier[order] = np.where(rank >= 0, order[rank], -1)
-        np.not_equal(prefixes, prefixes.take(earlier, axis=0), out=differs[:, :depth])
-        np.maximum(factors, differs.argmax(axis=1), out=factors, where=earlier >= 0)
+    factors, forwards = np.zeros(count, np.int64), suffix_array(prefixes)
+    for order in (forwards, forwards[::-1]):
+        ranks = np.flatnonzero(factors[order] < depth)
+        smaller = previous_smaller(order, ranks)
+        suffix, earlier = order[ranks[smaller >= 0]], order[smaller[smaller >= 0]]
+        differs = prefixes.take(suffix, axis=0) != prefixes.take(earlier, axis=0)
+        common = differs.argmax(axis=1)
+        common[(common == 0) & ~differs[:, 0]] = depth
+        factors[suffix] = np.maximum(factors[suffix], common)
     return factors
 
 
-def previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each of some distinct values, the index of the nearest smaller one before it, or -1.
+def suffix_array(prefixes: np.ndarray) -> np.ndarray:
+    """The suffixes in the order of their first bytes.
+
+    A quick sort of integers on four bytes leaves the merge sort on whole rows little to do.
+    """
+    leading = np.zeros((len(prefixes), 8), np.uint8)
+    leading[:, : min(4, prefixes.shape[1])] = prefixes[:, :4]
+    rough = positions_in(np.sort(with_positions(leading.view(">u8").ravel())))
+    rows = prefixes.view(f"S{prefixes.shape[1]}").ravel()
+    return rough[np.argsort(rows.take(rough), kind="stable")]
+
+
+def previous_smaller(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For the given places among distinct values, the nearest earlier one that is smaller, or -1.
 
     All searches climb a tree of minima together, then descend, so no input takes more than a
     logarithmic number of steps.
@@ -76,9 +89,9 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
         below = tree[2 << level : 4 << level]
         tree[1 << level : 2 << level] = np.minimum(below[::2], below[1::2])
 
-    found = np.empty(len(values), np.int64)
-    searching, wanted = np.arange(len(values)), values.astype(np.int32)
-    node, height = searching + leaves, 0
+    found = np.empty(len(places), np.int64)
+    searching, wanted = np.arange(len(places)), values[places].astype(np.int32)
+    node, height = places + leaves, 0
     while len(searching):
         smaller = tree[node] < wanted
         arrived, going_on = np.flatnonzero(smaller), np.flatnonzero(~smaller)

@@ -14,7 +14,7 @@ PORTION_BYTES = 128 * 1024
 
 
 class Spans(NamedTuple):
-    """Spans of a flat array. Those of text ``i`` are number ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Spans of a flat array. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     start: np.ndarray
     end: np.ndarray
@@ -46,19 +46,19 @@ def encoded(column: pa.Array) -> list[bytes]:
 
 
 def as_bytes(column: pa.Array) -> Texts:
-    """The bytes of a string or binary column."""
-    values = encoded(column)
-    return Texts(np.frombuffer(b"".join(values), np.uint8), _offsets(values))
+    """The bytes of a string or binary column, without copying them. A null text is empty."""
+    values = column.cast(pa.large_binary()).fill_null(b"")
+    _, bounds, content = values.buffers()
+    offsets = np.frombuffer(bounds, np.int64)[values.offset :][: len(values) + 1]
+    units = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return Texts(units, offsets - offsets[0])
 
 
 def as_characters(column: pa.Array) -> Texts:
     """The code points of a string column. Bytes that are not UTF-8 become U+FFFD."""
     values = [value.decode(errors="replace") for value in encoded(column)]
-    return Texts(np.frombuffer("".join(values).encode("utf-32-le"), "<u4"), _offsets(values))
-
-
-def _offsets(values: list) -> np.ndarray:
-    return offsets_of(np.fromiter(map(len, values), np.int64, len(values)))
+    lengths = np.fromiter(map(len, values), np.int64, len(values))
+    return Texts(np.frombuffer("".join(values).encode("utf-32-le"), "<u4"), offsets_of(lengths))
 
 
 def maximal_runs(inside: np.ndarray, offsets: np.ndarray) -> Spans:
