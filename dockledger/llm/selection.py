@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.operators.dedupe import OnePerKey
+from dockledger.operators.lookup import broadcast_if_small
+from dockledger.storage.scratch import materialize
 
 
 def text_hash() -> Column:
@@ -16,20 +18,17 @@ def text_hash() -> Column:
 
 
 def without_documents(documents: DataFrame, named: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are not named."""
-    return _keyed(documents).join(_keys(named), "key", "left_anti").select("document.*")
+    """The rows that are not named. Their texts are shuffled only if the names are many."""
+    names = broadcast_if_small(materialize(named.selectExpr("doc_id AS id", "text_hash AS hash")))
+    is_named = F.expr("doc_id <=> id AND text_hash = hash")
+    return _named(documents).join(names, is_named, "left_anti").select("document.*")
 
 
-def only_documents(documents: DataFrame, named: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each that is named."""
-    once = OnePerKey(("key",), ("xxhash64(CAST(document AS STRING))",)).pick(_keyed(documents))
-    return once.join(_keys(named), "key", "left_semi").select("document.*")
+def once_each(documents: DataFrame) -> DataFrame:
+    """One row of those that repeat both id and text."""
+    any_one = OnePerKey(("doc_id", "text_hash"), ("xxhash64(CAST(document AS STRING))",))
+    return any_one.pick(_named(documents)).select("document.*")
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    key = F.struct("doc_id", text_hash())
-    return documents.select(key.alias("key"), F.struct("*").alias("document"))
-
-
-def _keys(named: DataFrame) -> DataFrame:
-    return named.select(F.struct("doc_id", "text_hash").alias("key"))
+def _named(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", text_hash(), F.struct("*").alias("document"))

@@ -8,7 +8,6 @@ in at least one grid. Cell mates are tested on Manhattan distance, and then exac
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from dockledger.llm.buckets import compare_within_buckets
 from dockledger.llm.components import LINKS, contract, with_component_ids
 from dockledger.llm.grouped import columns, split_crowded
-from dockledger.llm.selection import only_documents, text_hash
+from dockledger.llm.selection import once_each, text_hash, without_documents
 from dockledger.llm.texts import encoded
 from dockledger.storage.scratch import Store, materialize, scratch_tables
 
@@ -67,7 +66,9 @@ def near_duplicate_groups(
     """
     with scratch_tables(documents.sparkSession) as store:
         prints = store(
-            documents.select("doc_id", text_hash(), fingerprint("text", shingle_words).alias("node"))
+            documents.select(
+                "doc_id", text_hash(), fingerprint("text", shingle_words).alias("node")
+            )
         )
         distinct = store(prints.select("node").distinct())
         links = fingerprint_links(distinct, max_distance, cell_capacity, store)
@@ -86,7 +87,10 @@ def drop_near_duplicates(
     stays for each distinct text.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return only_documents(documents, groups.where("doc_id <=> component_id"))
+    is_first = F.expr("doc_id <=> component_id")
+    kept = without_documents(documents, groups.where(~is_first))
+    repeated = groups.where(is_first).groupBy("doc_id", "text_hash").count().where("count > 1")
+    return kept if repeated.isEmpty() else once_each(kept)
 
 
 def fingerprint_links(
