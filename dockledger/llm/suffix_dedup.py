@@ -10,6 +10,7 @@ their first bytes, so all that agree far enough meet in one shard, which gets it
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,57 +52,70 @@ def longest_previous_factors(prefixes: np.ndarray) -> np.ndarray:
     Row ``i`` holds the first bytes of suffix ``i``, and factors are measured to that depth.
     """
     count, depth = prefixes.shape
-    factors, forwards = np.zeros(count, np.int64), suffix_array(prefixes)
-    for order in (forwards, forwards[::-1]):
-        ranks = np.flatnonzero(factors[order] < depth)
-        smaller = previous_smaller(order, ranks)
-        suffix, earlier = order[ranks[smaller >= 0]], order[smaller[smaller >= 0]]
-        differs = prefixes.take(suffix, axis=0) != prefixes.take(earlier, axis=0)
-        common = differs.argmax(axis=1)
-        common[(common == 0) & ~differs[:, 0]] = depth
-        factors[suffix] = np.maximum(factors[suffix], common)
+    order = suffix_array(prefixes)
+    common = common_prefixes(prefixes.take(order, axis=0))
+    # Ties stand in order of position, so a tied suffix has its previous smaller one beside it.
+    factors, untied = np.full(count, depth), np.flatnonzero(common < depth)
+    order, common = order[untied].astype(np.int32), common[untied]
+    with_previous = _shared_with_previous_smaller(order, common)
+    with_next = _shared_with_previous_smaller(order[::-1], np.roll(common[::-1], 1))[::-1]
+    factors[order] = np.maximum(with_previous, with_next)
     return factors
 
 
 def suffix_array(prefixes: np.ndarray) -> np.ndarray:
-    """The suffixes in the order of their first bytes.
+    """The suffixes in the order of their first bytes, and then of their positions.
 
-    A quick sort of integers on four bytes leaves the merge sort on whole rows little to do.
+    A quick sort of integers, made of leading bits and position, leaves the merge sort on whole
+    rows little to do.
     """
-    leading = np.zeros((len(prefixes), 8), np.uint8)
-    leading[:, : min(4, prefixes.shape[1])] = prefixes[:, :4]
-    rough = positions_in(np.sort(with_positions(leading.view(">u8").ravel())))
-    rows = prefixes.view(f"S{prefixes.shape[1]}").ravel()
-    return rough[np.argsort(rows.take(rough), kind="stable")]
+    count, depth = prefixes.shape
+    leading, bits = np.zeros((count, 8), np.uint8), count.bit_length()
+    leading[:, :depth] = prefixes[:, :8]
+    keys = leading.view(">u8").ravel() >> bits << bits | np.arange(count, dtype=np.uint64)
+    rough = (np.sort(keys) & (1 << bits) - 1).view(np.int64)
+    return rough[np.argsort(prefixes.view(f"S{depth}").ravel().take(rough), kind="stable")]
+
+
+def common_prefixes(rows: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row shares with the one before it. The first shares none."""
+    differs = np.ones(rows.shape, bool)
+    np.not_equal(rows[1:], rows[:-1], out=differs[1:])
+    common = differs.argmax(axis=1).astype(np.min_scalar_type(rows.shape[1]))
+    common[(common == 0) & ~differs[:, 0]] = rows.shape[1]
+    return common
 
 
-def previous_smaller(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For the given places among distinct values, the nearest earlier one that is smaller, or -1.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """Among distinct values from zero up, the place of the nearest smaller one before each, or -1.
 
-    All searches climb a tree of minima together, then descend, so no input takes more than a
-    logarithmic number of steps.
+    All searches leap back over larger values together, in halving steps, so no input takes more
+    than a logarithmic number of them.
     """
-    leaves = 1 << len(values).bit_length()
-    tree = np.full(2 * leaves, np.iinfo(np.int32).max, np.int32)
-    tree[leaves] = -1
-    tree[leaves + 1 : leaves + 1 + len(values)] = values
-    for level in reversed(range(len(values).bit_length())):
-        below = tree[2 << level : 4 << level]
-        tree[1 << level : 2 << level] = np.minimum(below[::2], below[1::2])
-
-    found = np.empty(len(places), np.int64)
-    searching, wanted = np.arange(len(places)), values[places].astype(np.int32)
-    node, height = places + leaves, 0
-    while len(searching):
-        smaller = tree[node] < wanted
-        arrived, going_on = np.flatnonzero(smaller), np.flatnonzero(~smaller)
-        holder, bound = node[arrived], wanted[arrived]
-        for _ in range(height):
-            holder = 2 * holder + (tree[2 * holder + 1] < bound)
-        found[searching[arrived]] = holder - leaves - 1
-        searching, wanted = searching[going_on], wanted[going_on]
-        node, height = (node[going_on] - 1) >> 1, height + 1
-    return found
+    guarded = np.insert(values, 0, -1)
+    minima, place = _trailing_minima(guarded), np.arange(len(values))
+    for level in reversed(range(len(minima))):
+        place -= (minima[level].take(place) > guarded[1:]).astype(np.int64) << level
+    return place - 1
+
+
+def _shared_with_previous_smaller(order: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Two suffixes share the least of the ``common`` prefixes between their ranks."""
+    smaller, rank = previous_smaller(order), np.arange(len(order))
+    level = np.frexp(rank - smaller)[1].astype(np.int64) - 1
+    minima, row = _trailing_minima(common), level * len(order)
+    return np.minimum(minima.take(row + rank), minima.take(row + smaller + (1 << level)))
+
+
+def _trailing_minima(values: np.ndarray) -> np.ndarray:
+    """Row ``k`` holds, for each place, the least of the ``2**k`` values that end there."""
+    minima = np.empty((len(values).bit_length(), len(values)), values.dtype)
+    minima[:1] = values
+    for level, (below, above) in enumerate(pairwise(minima)):
+        reach = 1 << level
+        above[:reach] = below[:reach]
+        np.minimum(below[reach:], below[:-reach], out=above[reach:])
+    return minima
 
 
 @dataclass(frozen=True)

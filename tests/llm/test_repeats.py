@@ -5,7 +5,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -78,11 +78,12 @@ def test_previous_smaller_values(values):
         max((before for before in range(place) if values[before] < value), default=-1)
         for place, value in enumerate(values)
     ]
-    assert previous_smaller(np.array(values, np.int64), np.arange(len(values))).tolist() == expected
+    assert previous_smaller(np.array(values, np.int64)).tolist() == expected
 
 
 @repeatable
-@given(st.text("\0ab", min_size=21, max_size=90), st.sampled_from([1, 5, 8, 21]))
+@given(st.text("\0abé", min_size=21, max_size=90), st.sampled_from([1, 5, 8, 21]))
+@example("ab" * 200 + "\0" + "ab" * 170, 300)
 def test_longest_previous_factors(text, depth):
     data = (text + text[:30]).encode()
     prefixes = [data[start : start + depth] for start in range(len(data) - depth + 1)]
