@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import changes, owners, runs
-from dockledger.llm.grouped import columns, split_crowded, whole_groups, without_loners
+from dockledger.llm.grouped import columns, split_crowded, whole_groups
+from dockledger.llm.marks import MARK, shared_marks
 from dockledger.llm.texts import Spans, Texts, as_bytes, maximal_runs, text_portions
 from dockledger.session import settings
 from dockledger.storage.scratch import Store, materialize, scratch_tables
@@ -112,20 +113,16 @@ def _shared_cuts(
     pieces: DataFrame, method: WindowMethod, size: int, capacity: int, store: Store
 ) -> DataFrame:
     """For each piece of text, where to cut the fragments whose anchor also occurs elsewhere."""
-    marks = pieces.mapInArrow(
-        partial(_mark_batches, method, size),
-        "anchor bigint, doc bigint, variant int, origin int, start int, length int",
-    )
+    marks = shared_marks(pieces, partial(_mark_batches, method, size))
     cut = F.expr("struct(anchor, part, parts > 1 AS crowded, start, length)")
     with scratch_tables(pieces.sparkSession) as briefly:
         split = split_crowded(briefly(marks), "anchor", "doc, variant, start", capacity, briefly)
-        shared = without_loners(split, "anchor")
-        return store(shared.groupBy(*_DOCUMENT, "origin").agg(F.collect_set(cut).alias("cuts")))
+        return store(split.groupBy(*_DOCUMENT, "origin").agg(F.collect_set(cut).alias("cuts")))
 
 
 def _mark_batches(
     method: WindowMethod, size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[np.ndarray]:
     for batch in batches:
         for rows in text_portions(batch["content"]):
             pieces = batch[rows]
@@ -133,18 +130,13 @@ def _mark_batches(
             windows, anchor, position = method.anchors(texts, size)
             first, end = _fragment_bounds(windows.offsets, anchor, position)
             piece = np.searchsorted(windows.offsets, first, "right") - 1
-            doc, variant, origin = (key[piece] for key in columns(pieces, *_DOCUMENT, "origin"))
-            start = windows.start[first]
-            yield pa.record_batch(
-                {
-                    "anchor": anchor[first].view(np.int64),
-                    "doc": doc,
-                    "variant": variant,
-                    "origin": origin,
-                    "start": (origin + start - texts.offsets[piece]).astype(np.int32),
-                    "length": (windows.end[end - 1] - start).astype(np.int32),
-                }
-            )
+            start, marks = windows.start[first], np.zeros(len(first), MARK)
+            for name in (*_DOCUMENT, "origin"):
+                marks[name] = pieces[name].to_numpy()[piece]
+            marks["anchor"] = anchor[first].view(np.int64)
+            marks["start"] = marks["origin"] + start - texts.offsets[piece]
+            marks["length"] = windows.end[end - 1] - start
+            yield marks
 
 
 def _fragment_bounds(
