@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import SpanNames, changes, mix, offsets_of, positions_in, with_positions
 from dockledger.llm.repeats import covered_bytes, span_lists, with_repeated_spans
-from dockledger.llm.texts import Spans, Texts, as_bytes, sliding_windows, split_words, text_portions
+from dockledger.llm.texts import (
+    Spans,
+    Texts,
+    as_bytes,
+    numbered,
+    sliding_windows,
+    split_words,
+    text_portions,
+)
 
 
 def remove_repeated_passages(
@@ -139,20 +147,13 @@ class _SharedSymbols:
         words = split_words(texts)
         windows = sliding_windows(words.offsets, self.width)
         letters = texts.units.tobytes().translate(None, b" \t\n\v\f\r")
-        numbers = _numbered(letters, offsets_of(words.end - words.start))
+        numbers = numbered(letters, offsets_of(words.end - words.start))
         sequences = sliding_window_view(numbers, self.width)[windows.start]
-        passage = _numbered(sequences, np.arange(len(sequences) + 1) * sequences[0].nbytes)
+        passage = numbered(sequences, np.arange(len(sequences) + 1) * sequences[0].nbytes)
         first_copy = changes(np.maximum.accumulate(passage))
         return _in_bytes(windows, words), first_copy, np.bincount(passage)[passage] > 1
 
 
-def _numbered(content: bytes | np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Number byte strings from zero as they first appear. Only equal ones share a number."""
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-    strings = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-    return strings.dictionary_encode().indices.to_numpy()
-
-
 def _in_bytes(windows: Spans, words: Spans) -> Spans:
     return Spans(words.start[windows.start], words.end[windows.end - 1], windows.offsets)
 

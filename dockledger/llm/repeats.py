@@ -32,7 +32,7 @@ _DOCUMENT = ("doc", "variant")
 _SHARD = ("anchor", "part")
 
 _MOST_WINDOWS_IN_FRAGMENT = 128
-_FRAGMENTS_AT_ONCE = 256
+_FRAGMENTS_AT_ONCE = 768
 
 # Each step is stored before the next begins, so its large shuffle files can go at once.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -17,9 +17,9 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from dockledger.llm.arrays import SpanNames, positions_in, with_positions
+from dockledger.llm.arrays import SpanNames, changes, positions_in, with_positions
 from dockledger.llm.repeats import covered_bytes, span_lists, with_repeated_spans
-from dockledger.llm.texts import Spans, Texts, as_bytes, sliding_windows, text_portions
+from dockledger.llm.texts import Spans, Texts, as_bytes, numbered, sliding_windows, text_portions
 
 
 def remove_later_copies(
@@ -138,9 +138,13 @@ class _PreviousFactors:
         return windows, names.take(position), position
 
     def compare(self, texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
+        """Equal fragments are sorted once: each suffix of a later one ties with its twin."""
         windows = sliding_windows(texts.offsets, self.width)
-        prefixes = sliding_window_view(texts.units, self.width)[windows.start]
-        later = longest_previous_factors(prefixes) >= self.width
+        is_new = changes(np.maximum.accumulate(numbered(*texts)))
+        distinct = np.repeat(is_new, np.diff(windows.offsets))
+        prefixes = sliding_window_view(texts.units, self.width)[windows.start[distinct]]
+        later = ~distinct
+        later[distinct] = longest_previous_factors(prefixes) >= self.width
         return windows, ~later, later
 
 

@@ -61,6 +61,13 @@ def as_characters(column: pa.Array) -> Texts:
     return Texts(np.frombuffer("".join(values).encode("utf-32-le"), "<u4"), offsets_of(lengths))
 
 
+def numbered(content: bytes | np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number byte strings from zero as they first appear. Only equal ones share a number."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    strings = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return strings.dictionary_encode().indices.to_numpy()
+
+
 def maximal_runs(inside: np.ndarray, offsets: np.ndarray) -> Spans:
     """The longest runs of flagged units, none of which crosses from one text to the next."""
     joined = np.zeros(len(inside) + 1, bool)
