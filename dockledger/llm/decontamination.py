@@ -4,6 +4,7 @@ Every item-sized window of every document is looked up in a CGK index of the ite
 collision is verified by exact edit distance. The corpus is scanned in place and never shuffled.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -21,9 +22,20 @@ from dockledger.llm.selection import text_hash, without_documents
 from dockledger.llm.shipping import broadcast_model
 from dockledger.llm.texts import Spans, as_characters, maximal_runs, text_portions
 
+log = logging.getLogger(__name__)
+
 _MATCHES = "doc_id bigint, text_hash bigint, item_id bigint, edits int, start int, end int"
 _PORTION_BYTES = 1024**2
 
+# The code points, from and up to, of the scripts that put no spaces between words.
+_UNSPACED = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x3040, 0xA000),  # Kana and Han
+    (0xF900, 0xFB00),  # Han, compatibility forms
+    (0x20000, 0x40000),  # Han, supplementary planes
+)
+
 
 class _Block(NamedTuple):
     """Some benchmark items, and their index."""
@@ -43,16 +55,18 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row for each document and benchmark item that it holds.
 
-    Texts are compared as words of letters and digits, in lower case. A passage matches an item if
+    Texts are compared as words of letters and digits, in lower case. In scripts without spaces,
+    such as Chinese, Japanese and Thai, each letter is a word. A passage matches an item if
     at most ``max_edit_rate`` times the item's words must be inserted, deleted or replaced. Exact
     copies are always found, those at that limit with chance ``recall``, and nothing beyond it.
     Returns ``doc_id``, ``text_hash``, ``item_id``, and the ``edits``, ``start`` and exclusive
     ``end`` (in code points) of the closest passage, the first of them in a tie.
 
     Items are indexed and broadcast in blocks of about ``block_bytes`` of text, with one scan of the
-    corpus per block. Items of fewer than ``min_words``, which any prose may hold, match nothing,
-    and neither do null or empty texts. Null ids are passed on. A repeated document matches again,
-    a repeated item once. Other columns are ignored, and an empty table gives an empty result.
+    corpus per block. Items of fewer than ``min_words``, which any prose may hold, match nothing and
+    are counted in a warning. Null and empty texts match nothing either. Null ids are passed on. A
+    repeated document matches again, a repeated item once. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     if not (0 <= max_edit_rate <= 0.3 and 0 < recall < 1 and min_words > 0):
         raise ValueError("max_edit_rate must be in [0, 0.3], recall in (0, 1), min_words positive")
@@ -93,6 +107,8 @@ def closest_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]
 def _index(items: pa.Table, max_edit_rate: float, recall: float, min_words: int) -> _Block:
     names, spans = _words(items["text"].combine_chunks())
     usable = np.flatnonzero(np.diff(spans.offsets) >= min_words)
+    if short := len(items) - len(usable):
+        log.warning("%d benchmark items have under %d words and are not sought", short, min_words)
     words = [names[spans.offsets[item] : spans.offsets[item + 1]] for item in usable]
     ids = items["item_id"].take(usable).to_pylist()
     return _Block(ids, words, CgkIndex(words, max_edit_rate, recall))
@@ -101,10 +117,12 @@ def _index(items: pa.Table, max_edit_rate: float, recall: float, min_words: int)
 def _words(column: pa.Array) -> tuple[np.ndarray, Spans]:
     """The hash of each word, and where it stands within its own text."""
     texts = as_characters(column).translate(lambda c: ord(c.lower()[0]) if c.isalnum() else 0)
-    words = maximal_runs(texts.units != 0, texts.offsets)
-    origin = np.repeat(texts.offsets[:-1], np.diff(words.offsets))
-    names = SpanNames(texts.units).between(words.start, words.end)
-    return names, Spans(words.start - origin, words.end - origin, words.offsets)
+    high = np.flatnonzero(texts.units >= _UNSPACED[0][0])
+    alone = high[np.searchsorted(np.ravel(_UNSPACED), texts.units[high], "right") % 2 == 1]
+    start, end, _ = maximal_runs(texts.units != 0, np.hstack([texts.offsets, alone, alone + 1]))
+    offsets = np.searchsorted(start, texts.offsets)
+    origin = np.repeat(texts.offsets[:-1], np.diff(offsets))
+    return SpanNames(texts.units).between(start, end), Spans(start - origin, end - origin, offsets)
 
 
 def _search_batches(

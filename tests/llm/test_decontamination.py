@@ -63,6 +63,17 @@ def test_case_and_punctuation_do_not_hide_an_item(spark, block_bytes):
     )
 
 
+def test_items_in_scripts_without_spaces_are_found_and_short_ones_reported(spark, caplog):
+    item = "月亮离地球有多远请用千米回答"
+    texts = {1: f"他问{item}然后走了", 2: "quiz" + item.replace("千", "万"), 3: "今天的月亮很圆"}
+    matches = benchmark_matches(documents(spark, texts), benchmark(spark, [(1, item), (2, "月亮")]))
+    assert_same_rows(
+        rows_of(matches, "doc_id", "item_id", "edits", "start", "end"),
+        [(1, 1, 0, 2, 16), (2, 1, 1, 4, 18)],
+    )
+    assert "1 benchmark items have under 6 words" in caplog.text
+
+
 def test_only_the_contaminated_text_goes_even_under_a_shared_id(spark):
     rows = [(1, prose(1)), (1, prose(2)), (None, prose(1)), (None, None)]
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(None, prose(1, 20))] * 2))
