@@ -3,6 +3,7 @@
 Generators propose overlapping spans generously. Well-formed addresses, cards and international
 phone numbers are certain. Every other candidate is scored by gradient-boosted trees on its format
 and context, and is taken if its calibrated probability reaches the threshold of its kind.
+Access tokens and keys count as personal data, and are told from checksums by their context.
 """
 
 from dataclasses import dataclass

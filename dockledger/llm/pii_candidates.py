@@ -9,7 +9,7 @@ from typing import NamedTuple
 from dockledger.functions.text import sql_text
 from dockledger.llm.expressions import let, running
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 _CONTEXT_CHARACTERS = 40
 
@@ -52,6 +52,7 @@ _ANY_LOCAL = r"[\p{L}0-9._%+'-]"
 _AT = r"(?: ?[\[({<](?i:at)[\])}>] ?| ?@ ?| (?i:at) )"
 _DOT = r"(?: ?[\[({<](?i:dot)[\])}>] ?| (?i:dot) |\.)"
 _HEX = "[0-9A-Fa-f]"
+_KEY = "[0-9A-Za-z_+/-]"
 
 # Guards may use ``text``, and ``digits``, the number of digits in it.
 GENERATORS = (
@@ -102,6 +103,11 @@ GENERATORS = (
         "digits >= 10",
         r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?(?![0-9A-Za-z])",
     ),
+    Generator(
+        "secret",
+        "digits >= 1",
+        rf"(?<!{_KEY})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z]){_KEY}{{16,}}+={{0,2}}",
+    ),
 )
 
 # Words that announce each kind of personal data, and words that announce a harmless number.
@@ -112,8 +118,15 @@ _CUES = {
     "phone": "phone|tel|tél|telefon|teléfono|call|mobile|cell|fax|whatsapp|reach",
     "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|bank|konto|compte|cuenta",
+    "secret": "token|secret|passwor[dt]|passwd|bearer|(?:api|access|private).?key",
 }
-_HARMLESS_CUES = "order|invoice|isbn|version|build|serial|tracking|sku|ref|total|price|ticket|doi"
+_HARMLESS_CUES = (
+    "order|invoice|isbn|version|build|serial|tracking|sku|ref|total|price|ticket|doi|"
+    "commit|checksum"
+)
+
+# How the access keys of well-known services begin.
+_KEY_PREFIXES = "AKIA|AIza|gh[opsu]_|sk_live_|xox[abp]-"
 
 # The endings of most e-mail addresses.
 _COMMON_DOMAINS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu"
@@ -158,6 +171,7 @@ FEATURES = {
     "starts_like_card": _matches("span.value", "^[3-6]"),
     "ends_like_phone": _matches("span.value", r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$"),
     "looks_like_date": _matches("span.value", r"^(?:19|20)[0-9]{2}[ ./-]|[./-](?:19|20)[0-9]{2}$"),
+    "starts_like_key": _matches("span.value", f"^(?:{_KEY_PREFIXES})"),
     "passes_check": (
         f"CASE span.kind WHEN {KINDS.index('card')} THEN {_passes_luhn('span.value')} "
         f"WHEN {KINDS.index('iban')} THEN {_passes_mod_97('span.value')} ELSE false END"
@@ -165,6 +179,7 @@ FEATURES = {
     "inside_word": _touches(r"[\p{L}_]", r"[\p{L}_]"),
     "inside_number": _touches(r"[0-9][.,/-]", r"[.,/-][0-9]"),
     "own_cue": f"CASE span.kind {_OWN_CUE} END",
+    "named_as_secret": _matches("span.before", rf"(?i)(?:{_CUES['secret']})(?: is)?\W+\z"),
     "harmless_cue": _mentions(_HARMLESS_CUES),
 }
 

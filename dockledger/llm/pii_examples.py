@@ -1,8 +1,8 @@
 """Made-up sentences with labelled personal data, to train on until annotated text is at hand.
 
-In a format, ``#`` is a digit, ``N`` a digit from 2 to 9, ``H`` a hexadecimal digit and ``~`` a
-lower-case letter. ``L`` is the Luhn digit of a card and ``!`` a wrong one, and ``??`` stands for
-the check digits of an IBAN.
+In a format, ``#`` is a digit, ``N`` a digit from 2 to 9, ``H`` a hexadecimal digit, ``~`` a
+lower-case letter and ``^`` a capital. ``L`` is the Luhn digit of a card and ``!`` a wrong one, and
+``??`` stands for the check digits of an IBAN.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,10 @@ _FORMATS = {
         "DE?? #### #### #### #### ##|DE??##################|FR?? #### #### #### #### #### ###|"
         "ES??####################|GB?? WEST #### #### #### ##|BE?? #### #### ####"
     ),
+    "secret": (
+        "AKIA^^N^^^^N^^^^^N^^|ghp_~^~#^^~~#~^~^#~~^^~#~^~~#^~^~~#^~^~~|"
+        "sk_live_#~^~~^#^~~^~#~^^~#~^~~^#|xoxb-N#N#N#N#N#N-~^~#^~~^#~^^~#~^~~#^~^~^"
+    ),
     None: (
         "20##-0N-1#|1#.0N.20##|0N/2#/19##|19##-20##|1#:##:##|#.##.####|N#.#.#####.####|N##.###.###|"
         "N ### ### ###|N######|N########|N#########|1###########!|N##############!|"
@@ -43,12 +47,20 @@ _FORMATS = {
         "~~0#########~|H~4##############L~H|HHHHHHHHHHHHHHHHHH|~#########~#|AB##############|"
         "XY##WXYZ####QRST|~~~~ at ~~~~~.~~~~~|~~~~~ at ~~~~~~.com|~~~ at ~~~~.txt|add::face|"
         "N##.N##.N##.N##|20##-0N-1# 1#:##:##|###-###|###-##-####-###|0########~~H|"
-        "978-#-###-#####-!|+#.####|+N##.##|+N#################!"
+        "978-#-###-#####-!|+#.####|+N##.##|+N#################!|~~~~-~~-~~~~~~-~~~~-20##|"
+        "~~~/~~~~~/~~~~~~_~N/~~~~|^~~~~^~~~~~N^~~~~~~|~^~#^^~~#~^~^#~~^^~#~^~~#^~^"
     ),
 }
 
-# Bare digits are personal data only where the words before them say so.
-_ANNOUNCED_FORMATS = {"phone": "N##N######|N##-####|0N#########", "ssn": "N########"}
+# Bare digits and random letters are personal data only where the words before them say so.
+_ANNOUNCED_FORMATS = {
+    "phone": "N##N######|N##-####|0N#########",
+    "ssn": "N########",
+    "secret": (
+        "HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH|HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH|"
+        "^~#~~^#~^^~#~~^#|~^~#^^~~#~^~^#~~^^~#~^~~#^~^|^~#~/^^~#~+~^#~~^^~#~^=="
+    ),
+}
 
 # What may stand before each kind, and before anything at all.
 _LEADS = {
@@ -58,7 +70,11 @@ _LEADS = {
     "phone": "Phone: |call me on |Tel. |mobile |you can reach us at |Fax |my cell is ",
     "ssn": "SSN: |social security number |the taxpayer number is ",
     "iban": "IBAN |to the account |Konto: |bank details: ",
-    None: "Order |invoice no. |ISBN |version |serial number: |tracking |Ref: |a total of |ticket #",
+    "secret": 'token: |API_KEY=|password = "|Authorization: Bearer |the secret is ',
+    None: (
+        "Order |invoice no. |ISBN |version |serial number: |tracking |Ref: |a total of |ticket #|"
+        "commit |checksum: |the secret of it, see "
+    ),
 }
 
 # Numbers that fail their check are harmless even after such a lead.
@@ -67,12 +83,13 @@ _MISLEADING_FORMATS = {"ip": "N##.3##.N##.N##|1#:##:##", "card": "4#############
 _PLAIN_LEADS = '|~~~~ ~~ ~~~~~~ |~~~~~, |~~~~~~. |~~~~\n|~~~ (|~~~~: |~~~~~=|~~~~~ = "'
 _TAILS = '| ~~~~ ~~~|. ~~~~~|, ~~~|\n~~~~|) ~~|.|" ~~~| N####################| 1##.1##.1##.1## ~~'
 
+# No L is drawn, since it would then be taken for the place of a Luhn digit.
 _FILL = """
     array_join(transform(split({0}, ''), (symbol, place) -> coalesce(
         transform(
             array(try_element_at(map(
                 '#', '0123456789', 'N', '23456789', 'H', '0123456789abcdef',
-                '~', 'abcdefghijklmnopqrstuvwxyz'), symbol)),
+                '~', 'abcdefghijklmnopqrstuvwxyz', '^', 'ABCDEFGHIJKMNOPQRSTUVWXYZ'), symbol)),
             choices -> substring(choices, pmod(hash(id, '{0}', place), length(choices)) + 1, 1))[0],
         symbol)), '')
 """

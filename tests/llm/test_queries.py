@@ -1,6 +1,7 @@
 """The queries and the pipeline on realistic, odd and empty tables."""
 
 import hashlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -93,6 +94,15 @@ def test_digests_equal_brute_force(results, texts):
         assert row.fingerprint == f"{brute_force.simhash(texts[row.doc_id]):016x}"
 
 
+def test_the_trees_find_the_assigned_tokens_of_the_corpus_and_no_other_secrets(results, texts):
+    found, assigned = set(), set()
+    for row in results["personal_data_spans"].itertuples():
+        found |= {(row.doc_id, span) for span in row.spans.split(",") if span.startswith("secret")}
+        for token in re.finditer(r'(?i)token\W+"([0-9a-f]{40})"', texts[row.doc_id]):
+            assigned.add((row.doc_id, f"secret:{token.start(1)}:{token.end(1)}"))
+    assert assigned and found == assigned
+
+
 def test_every_verbatim_benchmark_item_is_found(results, table, texts):
     items = table("benchmark").set_index("item_id").text.to_dict()
     for row in results["benchmark_contamination"].itertuples():
