@@ -17,10 +17,13 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from dockledger.llm.arrays import SpanNames, changes, positions_in, with_positions
+from dockledger.llm.arrays import changes, mix, positions_in, runs, with_positions
 from dockledger.llm.repeats import covered_bytes, span_lists, with_repeated_spans
 from dockledger.llm.texts import Spans, Texts, as_bytes, numbered, sliding_windows, text_portions
 
+# Multiplying by an odd number is one to one, and spreads every byte over the leading bits.
+_SCRAMBLER = 0x9E3779B97F4A7C15
+
 
 def remove_later_copies(
     documents: DataFrame, min_bytes: int = 100, shard_fragments: int = 2048
@@ -129,25 +132,44 @@ class _PreviousFactors:
         return (self.width + 2) // 3, (3 * self.width + 3) // 4, self.width
 
     def anchors(self, texts: Texts, size: int) -> tuple[Spans, np.ndarray, np.ndarray]:
-        names = SpanNames(texts.units).sliding(size)
-        lowest, reach, choices = with_positions(names), 1, self.width - size + 1
+        """A window's minimizer is its leftmost string of ``size`` bytes with the lowest head."""
+        heads = _heads(texts.units, size)
+        lowest, reach, choices = with_positions(heads), 1, self.width - size + 1
         while step := min(reach, choices - reach):
             lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
         windows = sliding_windows(texts.offsets, self.width)
         position = positions_in(lowest.take(windows.start))
-        return windows, names.take(position), position
+        first, end = runs(changes(position))
+        chosen, names = position[first], np.zeros(len(first), np.uint64)
+        for shift in (*range(0, size - 8, 8), max(size - 8, 0)):
+            names = mix(names + heads.take(chosen + shift))
+        return windows, np.repeat(names, end - first), position
 
     def compare(self, texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
-        """Equal fragments are sorted once: each suffix of a later one ties with its twin."""
+        """Equal fragments are sorted once: each suffix of a later one ties with its twin.
+
+        The sort goes beyond their heads only for the suffixes that a head does not tell apart.
+        """
         windows = sliding_windows(texts.offsets, self.width)
         is_new = changes(np.maximum.accumulate(numbered(*texts)))
-        distinct = np.repeat(is_new, np.diff(windows.offsets))
-        prefixes = sliding_window_view(texts.units, self.width)[windows.start[distinct]]
-        later = ~distinct
-        later[distinct] = longest_previous_factors(prefixes) >= self.width
+        later = np.repeat(~is_new, np.diff(windows.offsets))
+        distinct = np.flatnonzero(~later)
+        heads = _heads(texts.units, self.width).take(windows.start[distinct])
+        by_head = np.sort(with_positions(heads))
+        same = ~changes(by_head >> 32)
+        tied = distinct[np.sort(positions_in(by_head[same | np.roll(same, -1)]))]
+        prefixes = sliding_window_view(texts.units, self.width)[windows.start[tied]]
+        later[tied] = longest_previous_factors(prefixes) >= self.width
         return windows, ~later, later
 
 
+def _heads(units: np.ndarray, size: int) -> np.ndarray:
+    """For each position, a scrambled number that stands for its next ``size`` bytes, up to 8."""
+    padded = np.append(units, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(units), "<u8", padded, strides=(1,))
+    return eights * np.uint64((_SCRAMBLER << 8 * max(8 - size, 0)) % 2**64)
+
+
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_portions(batch["text"], 2**20):
