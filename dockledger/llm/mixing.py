@@ -5,36 +5,29 @@ Each source is shuffled and cut into blocks of equal size. As in proportionate-f
 ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Each slot takes the released block
 that is due first. After any number of slots, every source is less than one block from its share.
 
-With whole-number shares the pattern repeats after their sum of slots. One such period is worked
-out, and a block's slot follows from its number, so the corpus is never sorted as a whole.
+The slots are cut into frames that are scheduled in parallel. Each frame takes over the blocks that
+still wait when it begins, so the result is that of a single pass over all slots, and the corpus is
+never sorted as a whole.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.llm.expressions import let, literal_table
+from dockledger.llm.expressions import let
 from dockledger.session import shuffle_partitions
 
 Weights = Mapping[str | None, float]
 
-# The most slots in a period, which bounds both the sources and what is broadcast.
-MAX_PERIOD = 10_000
+# The slots of a frame, unless there are more sources. The schedule does not depend on it.
+_FRAME_SLOTS = 1024
 
-_NEXT_DUE = """
-    array_min(transform(done.served, (served, source) -> CASE
-        WHEN served * period DIV shares[source] <= slot
-        THEN struct(((served + 1) * period + shares[source] - 1) DIV shares[source] AS due, source)
-    END)).source
-"""
-_SERVE = """
-    struct(
-        transform(done.served, (served, source) -> served + int(source = chosen)) AS served,
-        concat(done.turns, array(chosen * period + done.served[chosen])) AS turns)
-"""
+# Shares are counted in at most so many parts: more than a double tells apart, yet within a bigint.
+_PARTS = 2**62
 
 
 def tempered_weights(
@@ -61,8 +54,7 @@ def mix_sources(
     Returns a row for each document and block that it is in. To the document's columns it adds, or
     replaces, ``position`` (the order to read in), ``slot``, the source's ``block`` with its
     ``release`` and ``deadline``, the ``epoch``, the part of the document from ``start`` up to
-    ``end``, and ``target_weight``. Weights are exact if they are ratios of whole numbers that sum
-    to at most :data:`MAX_PERIOD`, and are otherwise rounded to such, none of them to zero.
+    ``end``, and ``target_weight``, the source's weight over the sum of those in the mix.
 
     A null source is a source of its own. Sources without a positive weight are left out, and the
     weights of absent ones go to the others. A size that is null or below 1 counts 1. Repeated rows
@@ -78,51 +70,135 @@ def mix_sources(
     if slots is None:
         blocks = (-(-total // block_size) for total in totals.values())
         slots = max((-(-n * period // s) for n, s in zip(blocks, shares, strict=True)), default=0)
-    plan = literal_table(
-        documents.sparkSession,
-        (
-            {"name": source, "number": number, "total": total, "share": shares[number]}
-            for number, (source, total) in enumerate(totals.items())
-        ),
-        "name: string, number: int, total: bigint, share: bigint",
-    ).withColumns({"period": F.lit(period).cast("bigint"), "slots": F.lit(slots).cast("bigint")})
+    whole = math.fsum(weights[source] for source in totals)
+    by_source = {
+        "name": pa.array(list(totals), pa.string()),
+        "number": pa.array(range(len(totals)), pa.int32()),
+        "total": pa.array(totals.values(), pa.int64()),
+        "weight": pa.array([float(weights[source]) / whole for source in totals], pa.float64()),
+        "reach": pa.array([-(-slots * s // period) * block_size for s in shares], pa.int64()),
+    }
+    plan = documents.sparkSession.createDataFrame(pa.table(by_source))
     planned = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
     pieces = _cut_into_blocks(_with_offsets(planned, seed), block_size)
-    turns = period_schedule(documents.sparkSession, shares)
-    placed = (
-        pieces.withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(turns), ["number", "turn"])
-        .withColumn("slot", F.expr("block DIV share * period + slot"))
-        .where("slot < slots")
-    )
+    # The optimizer cannot see that the schedule grows with the corpus, and would broadcast it.
+    turns = schedule(documents.sparkSession, shares, slots).hint("merge")
+    placed = pieces.join(turns, ["number", "block"])
     added = {
         "position": f"slot * {block_size} + greatest(begin - block * {block_size}, 0)",
         "slot": "slot",
         "block": "block",
-        "release": "block * period DIV share",
-        "deadline": "((block + 1) * period + share - 1) DIV share",
+        "release": "release",
+        "deadline": "deadline",
         "epoch": "epoch",
         "start": f"greatest(block * {block_size} - begin, 0)",
         "end": f"least((block + 1) * {block_size} - begin, size)",
-        "target_weight": "share / period",
+        "target_weight": "weight",
     }
     own = [F.col("document")[name].alias(name) for name in documents.drop(*added).columns]
     return placed.select(*own, *(F.expr(term).alias(name) for name, term in added.items()))
 
 
-def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: each ``slot``'s ``number`` and ``turn``."""
-    schedule = f"""
-        aggregate(
-            slice(sequence(0, period), 1, period),
-            struct(transform(shares, share -> 0) AS served, CAST(array() AS array<int>) AS turns),
-            (done, slot) -> {let("chosen", _NEXT_DUE, _SERVE)}).turns
+def schedule(
+    spark: SparkSession, shares: list[int], slots: int, frame_slots: int = _FRAME_SLOTS
+) -> DataFrame:
+    """Earliest deadline first, for sources that are numbered as their ``shares`` are listed.
+
+    Returns each ``slot`` with its source's ``number``, ``block``, ``release`` and ``deadline``.
+    Within a frame the blocks choose by deadline, each the first free slot from its release on.
+    """
+    width = max(frame_slots, len(shares))
+    listed = [pa.array(range(len(shares)), pa.int32()), pa.array(shares, pa.int64())]
+    sources = spark.createDataFrame(pa.table(listed, ["number", "share"])).selectExpr(
+        "number",
+        "CAST(share AS DECIMAL(19, 0)) AS share",
+        f"CAST({sum(shares)} AS DECIMAL(19, 0)) AS period",
+    )
+    # A frame is named by its first slot. In it a source releases the blocks from low up to high.
+    quotas = (
+        spark.range(0, max(slots, 0), width)
+        .toDF("frame")
+        .crossJoin(F.broadcast(sources))
+        .withColumn("low", F.expr("(frame * share + period - 1) DIV period"))
+        .withColumn("high", F.expr(f"((frame + {width}) * share + period - 1) DIV period"))
+    )
+    blocks = (
+        quotas.withColumn("block", F.expr("explode(sequence(low - 1, high - 1))"))
+        .where("block >= 0")
+        .withColumn("release", F.expr("block * period DIV share"))
+        .withColumn("deadline", F.expr("((block + 1) * period + share - 1) DIV share"))
+        .select("frame", "low", F.struct("deadline", "number", "block", "release").alias("job"))
+    )
+    ready = (
+        blocks.where("job.release >= frame")
+        .select("frame", "job")
+        .union(_still_waiting(quotas, blocks))
+        .withColumn("wanted", F.expr("greatest(job.release - frame, 0)"))
+        .withColumn("places", F.expr(f"least({slots} - frame, {width})"))
+    )
+    return _take_places(ready, earliest_first=True).selectExpr("frame + place AS slot", "job.*")
+
+
+def _still_waiting(quotas: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each ``frame``, every ``job`` that was released before it and has no slot yet.
+
+    How many blocks wait at any time follows from the releases alone, as each slot serves one. Say
+    that this backlog has not been under ``level`` since some slot. Then fewer than ``level`` of
+    the waiting blocks are older than that, so each level is a place for one block released since.
+    Only a source's last block can wait, and those that are due last get the places.
+    """
+    by_release = Window.partitionBy("frame").orderBy("job.release", "job.number")
+    released = F.sum(F.expr("if(job.release < frame, low, 1)")).over(by_release)
+    rises = (
+        blocks.withColumn("level", released - F.col("job.release"))
+        .where("job.release >= frame")
+        .groupBy("frame", "level")
+        .agg(F.max("job.release").alias("rise"))
+    )
+    backlog = quotas.groupBy("frame").agg((F.sum("low") - F.col("frame")).alias("places"))
+    earlier = Window.partitionBy("level").orderBy("frame")
+    levels = (
+        backlog.where("places > 0")
+        .withColumn("level", F.expr("explode(sequence(1L, places))"))
+        .unionByName(rises, allowMissingColumns=True)
+        .withColumn(
+            "since", F.max("rise").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+        )
+        .where("places IS NOT NULL")
+    )
+    last = blocks.where("job.release < frame AND frame < job.deadline")
+    newest_first = Window.partitionBy("frame").orderBy(F.desc("since"), F.asc_nulls_first("level"))
+    choices = (
+        last.withColumn("since", F.col("job.release"))
+        .unionByName(levels, allowMissingColumns=True)
+        .withColumn("wanted", F.count("level").over(newest_first))
+        .withColumn("places", F.count("level").over(Window.partitionBy("frame")))
+        .where("job IS NOT NULL")
+    )
+    return _take_places(choices, earliest_first=False).select("frame", "job")
+
+
+def _take_places(jobs: DataFrame, earliest_first: bool) -> DataFrame:
+    """By deadline, each ``job`` takes its frame's first free ``place`` from ``wanted`` on.
+
+    A frame has so many ``places``. Jobs that find none of them free are left out.
     """
-    settings = [{"shares": shares, "period": sum(shares)}]
+    # Each step copies the state, which is far cheaper for bytes than for arrays.
+    ahead = "instr(string(substring(done.free, wanted + 1)), '.')"
+    take = """struct(
+        if(ahead = 0, done.free, overlay(done.free, binary('x'), wanted + ahead)) AS free,
+        concat(done.taken, string(if(ahead = 0, -1, wanted + ahead - 1)), ' ') AS taken)"""
+    taken = f"""aggregate(
+        CAST(queue.wanted AS array<int>),
+        struct(binary(repeat('.', int(places))) AS free, '' AS taken),
+        (done, wanted) -> {let("ahead", ahead, take)},
+        done -> CAST(split(rtrim(done.taken), ' ') AS array<int>))"""
+    queue = F.sort_array(F.collect_list(F.struct("job", "wanted")), earliest_first)
     return (
-        literal_table(spark, settings, "shares: array<int>, period: int")
-        .selectExpr("period", f"posexplode({schedule}) AS (slot, entry)")
-        .selectExpr("slot", "int(entry DIV period) AS number", "bigint(entry % period) AS turn")
+        jobs.groupBy("frame")
+        .agg(queue.alias("queue"), F.max("places").alias("places"))
+        .selectExpr("frame", f"inline(arrays_zip(queue.job, {taken})) AS (job, place)")
+        .where("place >= 0")
     )
 
 
@@ -137,21 +213,16 @@ def _sized(documents: DataFrame, size: Column | None) -> DataFrame:
 
 
 def _totals(rows: DataFrame) -> dict[str | None, int]:
-    totals = rows.groupBy("source").sum("size").orderBy("source").limit(MAX_PERIOD + 1).collect()
-    if len(totals) > MAX_PERIOD:
-        raise ValueError(f"cannot mix more than {MAX_PERIOD} sources; group them first")
-    return dict(totals)
+    return dict(rows.groupBy("source").sum("size").orderBy("source").collect())
 
 
 def _whole_shares(weights: list[float]) -> list[int]:
-    """The smallest whole numbers in the ratio of the weights, or the nearest that fit a period."""
-    exact = [Fraction(weight) / Fraction(math.fsum(weights)) for weight in weights]
-    simple = [share.limit_denominator(100 * MAX_PERIOD) for share in exact]
-    period = math.lcm(*(share.denominator for share in simple))
-    if period <= MAX_PERIOD and all(simple):
-        return [int(share * period) for share in simple]
-    spare = MAX_PERIOD - len(weights)
-    return [max(1, round(share * spare)) for share in exact]
+    """Whole numbers in the ratio of the weights as written, to within one of :data:`_PARTS`."""
+    written = [Fraction(str(weight)) for weight in weights]
+    whole = sum(written)
+    exact = [weight / whole for weight in written]
+    parts = min(math.lcm(*(share.denominator for share in exact)), _PARTS)
+    return [max(1, round(share * parts)) for share in exact]
 
 
 def _with_offsets(rows: DataFrame, seed: int) -> DataFrame:
@@ -178,11 +249,10 @@ def _with_offsets(rows: DataFrame, seed: int) -> DataFrame:
 
 def _cut_into_blocks(rows: DataFrame, block_size: int) -> DataFrame:
     """A row for each epoch and block of a document, as far as its source may get in the mix."""
-    reach = f"(slots * share + period - 1) DIV period * {block_size}"
     blocks = f"sequence(begin DIV {block_size}, (begin + size - 1) DIV {block_size})"
     return (
-        rows.where(f"offset < {reach}")
-        .withColumn("epoch", F.expr(f"explode(sequence(0, ({reach} - offset - 1) DIV total))"))
+        rows.where("offset < reach")
+        .withColumn("epoch", F.expr("explode(sequence(0, (reach - offset - 1) DIV total))"))
         .withColumn("begin", F.expr("epoch * total + offset"))
         .withColumn("block", F.expr(f"explode({blocks})"))
     )

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from dockledger.llm.mixing import mix_sources, tempered_weights
+from dockledger.llm.mixing import mix_sources, schedule, tempered_weights
 from dockledger.session import settings
 from tests.support import AS_IF_LARGE, frame, rows_of
 
@@ -69,6 +69,39 @@ def test_blocks_are_full_and_every_document_is_covered_in_any_layout(spark):
         assert again.orderBy("position").collect() == mixed
 
 
+@pytest.mark.parametrize(
+    "shares", [[1], [5, 3, 2], [9001, 4003, 1, 7, 30, 31, 500, 2], [3**n for n in range(12)]]
+)
+def test_frames_join_up_to_one_pass_of_earliest_deadline_first(spark, shares):
+    turns = schedule(spark, shares, 2003, frame_slots=7).orderBy("slot")
+    expected = earliest_deadline_first(dict(enumerate(shares)), 2003)
+    assert rows_of(turns, "slot", "number") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [[5_000_000, 1, *range(500_000, 500_019)], [5_000_000, *range(1, 10_101)]],
+    ids=["a tiny source", "thousands of sources"],
+)
+def test_a_long_mix_stays_within_a_block_of_the_requested_weights(spark, sizes):
+    weights = {f"s{number}": size**0.7 for number, size in enumerate(sizes)}
+    whole, slots = math.fsum(weights.values()), 50_000
+    rows = frame(spark, DDL, [(number, source, 1) for number, source in enumerate(weights)])
+    mixed = sorted(mix_sources(rows, weights, slots=slots).collect(), key=lambda row: row.slot)
+    assert [row.slot for row in mixed] == list(range(slots))
+
+    # A source is furthest behind just before its turn or at the end, and furthest ahead just after.
+    served, lag = Counter(), 0
+    for row in mixed:
+        share, before = weights[row.source] / whole, served[row.source]
+        lag = max(lag, row.slot * share - before, before + 1 - (row.slot + 1) * share)
+        served[row.source] += 1
+    lag = max(lag, *(slots * weight / whole - served[name] for name, weight in weights.items()))
+    assert lag < 1
+    assert all(row.target_weight == weights[row.source] / whole for row in mixed)
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+
+
 def test_added_columns_replace_those_of_the_same_name(spark):
     rows = frame(
         spark, "doc_id bigint, source string, slot string, size string", [(1, "a", "x", "y")]
