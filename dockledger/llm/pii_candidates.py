@@ -12,6 +12,7 @@ from dockledger.llm.expressions import let, running
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 _CONTEXT_CHARACTERS = 40
+_LONG_SPAN = 320
 
 
 class Generator(NamedTuple):
@@ -154,7 +155,7 @@ _OWN_CUE = " ".join(f"WHEN {KINDS.index(kind)} THEN {_mentions(_CUES[kind])}" fo
 # Whole numbers and truth values that describe the candidate ``span``.
 FEATURES = {
     **{f"is_{kind}": f"span.kind = {number}" for number, kind in enumerate(KINDS)},
-    "length": "span.end - span.start",
+    "length": f"least(span.end - span.start, {_LONG_SPAN})",
     "digits": _count("[0-9]"),
     "digit_groups": _count("[0-9]+"),
     "spaces": _count(" "),
@@ -183,8 +184,11 @@ FEATURES = {
     "harmless_cue": _mentions(_HARMLESS_CUES),
 }
 
-# No personal data of these kinds is shorter or longer, apart from what a rule makes certain.
-_PLAUSIBLE = "span.certain OR span.end - span.start BETWEEN 6 AND 320"
+# Unless a rule makes it certain, no personal data is shorter and no number longer. Keys have no
+# upper length, and a disguise makes an e-mail address longer than any plain one.
+_PLAUSIBLE = f"""span.certain OR span.end - span.start >= 6 AND (
+    span.kind IN ({KINDS.index("secret")}, {KINDS.index("email")})
+    OR span.end - span.start <= {_LONG_SPAN})"""
 
 
 def candidates(text: str) -> str:
