@@ -75,10 +75,7 @@ GENERATORS = (
     ),
     Generator(
         "email",
-        " OR ".join(
-            f"contains(text, '{sign}')"
-            for sign in ("@", "[", "{", "<", "(at)", "(AT)", "(dot)", " dot ", " DOT ")
-        ),
+        f"text RLIKE {sql_text(_AT)}",
         rf"(?<!{_ANY_LOCAL}){_ANY_LOCAL}{{1,64}}+{_AT}"
         rf"(?:[\p{{L}}0-9-]{{1,63}}+{_DOT}){{1,4}}\p{{L}}{{2,24}}+",
     ),
