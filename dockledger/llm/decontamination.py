@@ -2,6 +2,7 @@
 
 Every item-sized window of every document is looked up in a CGK index of the items, and each
 collision is verified by exact edit distance. The corpus is scanned in place and never shuffled.
+Items too short to be told from prose that way are compared with whole lines and sentences.
 """
 
 import logging
@@ -16,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.llm.arrays import SpanNames, changes, runs
+from dockledger.llm.arrays import SpanNames, changes, owners, ranges, runs
 from dockledger.llm.cgk import CgkIndex
 from dockledger.llm.selection import text_hash, without_documents
 from dockledger.llm.shipping import broadcast_model
@@ -36,13 +37,24 @@ _UNSPACED = (
     (0x20000, 0x40000),  # Han, supplementary planes
 )
 
+# What sets a line or sentence apart: line and cell breaks, stops, colons and double quotes.
+_BREAKS = [*map(ord, '\n\r\v\f\x85\u2028\u2029\t|.!?…:;"“”„«»。．！？：；「」؟۔।॥།။។')]
+
+
+class _Phrases(NamedTuple):
+    """The short items of one length: their sorted hashes, and the number of each in its block."""
+
+    names: np.ndarray
+    items: np.ndarray
+
 
 class _Block(NamedTuple):
-    """Some benchmark items, and their index."""
+    """Some benchmark items: first those in the index, then the short ones, by their length."""
 
     ids: list[int | None]
     words: list[np.ndarray]
     index: CgkIndex
+    phrases: dict[int, _Phrases]
 
 
 def benchmark_matches(
@@ -63,10 +75,11 @@ def benchmark_matches(
     ``end`` (in code points) of the closest passage, the first of them in a tie.
 
     Items are indexed and broadcast in blocks of about ``block_bytes`` of text, with one scan of the
-    corpus per block. Items of fewer than ``min_words``, which any prose may hold, match nothing and
-    are counted in a warning. Null and empty texts match nothing either. Null ids are passed on. A
-    repeated document matches again, a repeated item once. Other columns are ignored, and an empty
-    table gives an empty result.
+    corpus per block. Any prose may hold an item of fewer than ``min_words``, so such an item
+    matches only without edits and where it fills whole lines, sentences or quotations; a label
+    such as ``Q:`` may stand before it. A warning counts these items. Null and empty texts match
+    nothing. Null ids are passed on. A repeated document matches again, a repeated item once. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     if not (0 <= max_edit_rate <= 0.3 and 0 < recall < 1 and min_words > 0):
         raise ValueError("max_edit_rate must be in [0, 0.3], recall in (0, 1), min_words positive")
@@ -106,12 +119,21 @@ def closest_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]
 
 def _index(items: pa.Table, max_edit_rate: float, recall: float, min_words: int) -> _Block:
     names, spans = _words(items["text"].combine_chunks())
-    usable = np.flatnonzero(np.diff(spans.offsets) >= min_words)
-    if short := len(items) - len(usable):
-        log.warning("%d benchmark items have under %d words and are not sought", short, min_words)
+    lengths = np.diff(spans.offsets)
+    long = np.flatnonzero(lengths >= min_words)
+    short = np.flatnonzero((lengths > 0) & (lengths < min_words))
+    if len(short):
+        message = "%d benchmark items have under %d words and match only whole lines or sentences"
+        log.warning(message, len(short), min_words)
+    usable = np.hstack([long, short])
     words = [names[spans.offsets[item] : spans.offsets[item + 1]] for item in usable]
     ids = items["item_id"].take(usable).to_pylist()
-    return _Block(ids, words, CgkIndex(words, max_edit_rate, recall))
+    hashes = SpanNames(names).between(spans.offsets[short], spans.offsets[short + 1])
+    order, phrases = np.argsort(hashes), {}
+    for length in np.unique(lengths[short]).tolist():
+        chosen = order[lengths[short[order]] == length]
+        phrases[length] = _Phrases(hashes[chosen], len(long) + chosen)
+    return _Block(ids, words, CgkIndex(words[: len(long)], max_edit_rate, recall), phrases)
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, Spans]:
@@ -149,7 +171,7 @@ def _verified_matches(block: _Block, texts: pa.Array) -> dict[tuple[int, int], t
     collisions = np.vstack([np.empty((0, 3), int), *block.index.candidates(names, spans.offsets)])
     text_of, item_of, place = collisions[np.lexsort(collisions.T[::-1])].T
     apart = changes(text_of, item_of) | (np.diff(place, prepend=0) > 256)
-    matches = {}
+    matches = _whole_sentences(block, texts, names, spans) if block.phrases else {}
     for first, after in zip(*runs(apart), strict=True):
         text, item = key = text_of[first], item_of[first]
         wanted = block.words[item]
@@ -160,3 +182,35 @@ def _verified_matches(block: _Block, texts: pa.Array) -> dict[tuple[int, int], t
         if edits <= allowed and (key not in matches or edits < matches[key][0]):
             matches[key] = (edits, spans.start[low + start], spans.end[low + end - 1])
     return matches
+
+
+def _whole_sentences(
+    block: _Block, texts: pa.Array, names: np.ndarray, spans: Spans
+) -> dict[tuple[int, int], tuple[int, ...]]:
+    """Like :func:`_verified_matches`, for the short items that reach from a break to a break."""
+    text_of, hashes, matches = owners(spans.offsets), SpanNames(names), {}
+    breaks = _breaks(texts, spans)
+    for length, phrases in block.phrases.items():
+        starts = np.flatnonzero(breaks[:-length] & breaks[length:])
+        starts = starts[text_of[starts] == text_of[starts + length - 1]]
+        probes = hashes.between(starts, starts + length)
+        low = np.searchsorted(phrases.names, probes)
+        mates = np.searchsorted(phrases.names, probes, "right") - low
+        items = phrases.items[ranges(low, mates)]
+        for start, item in zip(np.repeat(starts, mates), items, strict=True):
+            key, end = (text_of[start], item), start + length
+            if key not in matches and np.array_equal(names[start:end], block.words[item]):
+                matches[key] = (0, spans.start[start], spans.end[end - 1])
+    return matches
+
+
+def _breaks(column: pa.Array, words: Spans) -> np.ndarray:
+    """Whether a text, line or sentence ends before each word, and after the last."""
+    texts = as_characters(column)
+    starts = words.start + texts.offsets[owners(words.offsets)]
+    marks = np.flatnonzero(np.isin(texts.units, _BREAKS))
+    # The dots of "3.14" and "example.com" end nothing.
+    marks = marks[(texts.units[marks] != ord(".")) | ~np.isin(marks + 1, starts)]
+    breaks = np.zeros(len(starts) + 1, bool)
+    breaks[np.searchsorted(starts, marks)] = breaks[words.offsets] = True
+    return breaks

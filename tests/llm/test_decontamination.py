@@ -74,6 +74,23 @@ def test_items_in_scripts_without_spaces_are_found_and_short_ones_reported(spark
     assert "1 benchmark items have under 6 words" in caplog.text
 
 
+@pytest.mark.parametrize("others", [[], [(9, prose("long item", 20))]])
+def test_short_items_are_found_where_they_fill_a_line_or_sentence(spark, others):
+    item = "Who painted the night watch?"
+    items = [(1, item), (2, item.upper()), (3, "14"), (4, "月亮"), (5, "Why? Who knows"), (6, "?")]
+    texts = [item, f"😀 Q: {item} {item}", "one\n14\ntwo", "他说。月亮。", "So. Why? Who knows."]
+    texts += ["who painted", "the night watch", "Who painted the day watch?", "It is 3.14.", None]
+    texts += ["We had 14 apples.", "?"]
+    matches = benchmark_matches(
+        documents(spark, enumerate(texts)), benchmark(spark, items + others)
+    )
+    assert_same_rows(
+        rows_of(matches, "doc_id", "item_id", "edits", "start", "end"),
+        [(0, 1, 0, 0, 27), (0, 2, 0, 0, 27), (1, 1, 0, 5, 32), (1, 2, 0, 5, 32)]
+        + [(2, 3, 0, 4, 6), (3, 4, 0, 3, 5), (4, 5, 0, 4, 18)],
+    )
+
+
 def test_only_the_contaminated_text_goes_even_under_a_shared_id(spark):
     rows = [(1, prose(1)), (1, prose(2)), (None, prose(1)), (None, None)]
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(None, prose(1, 20))] * 2))
