@@ -1,7 +1,8 @@
 """Building small feeds and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import random
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
@@ -24,6 +25,9 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": 5,
 }
 
+# What the addresses of :func:`bulky_orders` take, and so about what shuffling them once costs.
+BULK_BYTES = 1_000_000
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -96,6 +100,12 @@ def feed(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(feed_table(name, rows), FEEDS[name])
 
 
+def bulky_orders() -> list[dict]:
+    """A thousand orders with long, random addresses, made up for the tests."""
+    dice = random.Random(7)
+    return [{"contact_email": dice.randbytes(BULK_BYTES // 2000).hex()} for _ in range(1000)]
+
+
 def write_feeds(folder: Path, **rows: Iterable[Mapping]) -> str:
     """Write every feed to a folder; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -172,6 +182,18 @@ def recorded_plans(spark: SparkSession):
     ]
 
 
+def with_bytes_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list, int]:
+    """The rows of a job, and the bytes that were shuffled to get them."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    return job().collect(), so_far() - before
+
+
 def file_times(folder: str | Path) -> dict[Path, int]:
     """When each file below a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

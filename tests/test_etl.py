@@ -21,11 +21,14 @@ from dockledger.storage.files import Location
 from dockledger.storage.mart import Mart
 from dockledger.storage.publication import Publication
 from tests.support import (
+    BULK_BYTES,
     assert_same_rows,
+    bulky_orders,
     feed_table,
     file_times,
     rows_of,
     stopping_at,
+    with_bytes_shuffled,
     write_feeds,
 )
 
@@ -193,6 +196,16 @@ def test_a_second_load_replaces_all_outputs_unless_refused(
     assert spark.newSession().table("site.orders").count() == orders
 
 
+def test_publishing_shuffles_only_the_orders_that_repeat(spark, tmp_path, site):
+    orders = [*bulky_orders(), {"order_id": "O1", "quantity": 9}]
+    folder = write_feeds(tmp_path / "feeds", raw_orders=orders, raw_inventory=[{}])
+    outputs, shuffled = with_bytes_shuffled(
+        spark, lambda: mart_publish(spark, folder, site.folder, "bulky")
+    )
+    assert ("orders", None, 1000, 10_000.0, 1000) in outputs
+    assert 0 < shuffled < BULK_BYTES / 2
+
+
 def test_publishing_leaves_other_peoples_tables_alone(spark, site, empty_folder):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.orders")
