@@ -7,7 +7,17 @@ import pytest
 from dockledger.crosscheck import statements
 from dockledger.jobs import incremental, restatement
 from dockledger.storage.files import Progress
-from tests.support import assert_matches_sql, feed, file_times, rows_of, stopping_at, write_feeds
+from tests.support import (
+    BULK_BYTES,
+    assert_matches_sql,
+    bulky_orders,
+    feed,
+    file_times,
+    rows_of,
+    stopping_at,
+    with_bytes_shuffled,
+    write_feeds,
+)
 
 LOADS = [
     incremental.orders_incremental_load,
@@ -43,6 +53,14 @@ def test_a_rerun_after_both_feeds_grew_equals_a_fresh_run(spark, tmp_path):
     assert_matches_sql(result, statements()["orders_upsert"], grown)
 
 
+def test_an_unchanged_order_is_shuffled_once_from_feed_to_reader(spark, tmp_path, as_if_large):
+    changes = [{"op": "D"}, {"quantity": 7}, {"order_id": "O2", "quantity": 8}]
+    folder = write_feeds(tmp_path, raw_orders=bulky_orders(), order_changes=changes)
+    orders, shuffled = with_bytes_shuffled(spark, lambda: incremental.orders_upsert(spark, folder))
+    assert sorted(order.quantity for order in orders) == [*[1] * 998, 8]
+    assert 0 < shuffled < 1.5 * BULK_BYTES
+
+
 def test_more_files_for_a_loaded_year_add_only_their_new_orders(spark, tmp_path):
     table = incremental.loaded_orders(spark, str(tmp_path))
     first = [{"row_id": 5, "order_id": "A"}, {"row_id": 6, "order_id": None}]

@@ -90,6 +90,14 @@ def test_inserting_changes_no_stored_row_and_reading_stays_a_scan(spark, table,
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_every_file_of_a_merged_table_is_sorted_by_key(spark, table):
+    for version in (1, 2):
+        columns = ("string(hash(id)) AS key", f"{version} AS version", "false AS is_gone")
+        table.merge(spark.range(100 * version).selectExpr(*columns), NEWEST)
+    files = [rows_of(spark.read.parquet(file), "key") for file in table.read().inputFiles()]
+    assert sum(map(len, files)) == 300 and all(keys == sorted(keys) for keys in files)
+
+
 def test_a_batch_id_takes_effect_once(spark, table):
     table.put(frame(spark, DDL, [("a", 5, False), ("b", 5, False)]), batch_id=1)
     table.put(frame(spark, DDL, [("a", 9, False)]), batch_id=1)
