@@ -6,6 +6,8 @@ import pytest
 
 from dockledger.crosscheck import statements
 from dockledger.jobs import incremental, restatement
+from dockledger.session import settings
+from dockledger.sources.feeds import Feeds
 from dockledger.storage.files import Progress
 from tests.support import (
     BULK_BYTES,
@@ -61,6 +63,33 @@ def test_an_unchanged_order_is_shuffled_once_from_feed_to_reader(spark, tmp_path
     assert 0 < shuffled < 1.5 * BULK_BYTES
 
 
+def test_each_years_orders_are_shuffled_once(spark, tmp_path, as_if_large):
+    arrivals = [
+        {**order, "received_at": datetime(2022 + number % 2, 6, 1)}
+        for number, order in enumerate(bulky_orders())
+    ]
+    folder = write_feeds(tmp_path, raw_orders=arrivals)
+    orders, shuffled = with_bytes_shuffled(
+        spark, lambda: incremental.orders_incremental_load(spark, folder)
+    )
+    assert len(orders) == 1000
+    assert 0 < shuffled < 1.5 * BULK_BYTES
+
+
+def test_checking_a_feeds_files_does_not_read_their_texts(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(entry.getBytesRead() for entry in statistics)
+
+    orders = feed(spark, "raw_orders", bulky_orders())
+    orders.repartition(2).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    before = bytes_read()
+    # Vectored reads are missing from the file system's statistics.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        Feeds(spark, tmp_path).read("raw_orders")
+    assert 0 < bytes_read() - before < BULK_BYTES / 2
+
+
 def test_more_files_for_a_loaded_year_add_only_their_new_orders(spark, tmp_path):
     table = incremental.loaded_orders(spark, str(tmp_path))
     first = [{"row_id": 5, "order_id": "A"}, {"row_id": 6, "order_id": None}]
