@@ -1,5 +1,6 @@
 """Reading CSV files. Their contents, the damaged lines included, are made up for the tests."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from dockledger.schemas import InputError, InputRefused, Kind
 from dockledger.session import settings
 from dockledger.sources.csv_files import BYTE_ORDER_MARK, fingerprint, read_csv, read_lines
-from tests.support import rows_of
+from dockledger.storage.files import COMPACT_CSV
+from dockledger.storage.mart import write_csv
+from tests.support import frame, rows_of
 
 FIELDS = {"name": Kind.TEXT, "units": Kind.WHOLE}
 
@@ -73,6 +76,26 @@ def test_only_a_file_with_a_line_break_in_quotes_is_read_whole(spark, tmp_path):
     assert numbered == [(number + 1, number) for number in range(1000)]
 
 
+@pytest.mark.parametrize("name", ['12" Pipes, bent', "two\nlines"])
+def test_compressed_parts_are_read_in_order_like_plain_ones(spark, tmp_path, name):
+    rows = frame(spark, "name string, units int", [("a", 7), (None, 8), (name, None), (" é", 9)])
+    folder = str(tmp_path / "parts")
+    write_csv(rows.coalesce(1), folder, **COMPACT_CSV | {"maxRecordsPerFile": 2})
+    assert sorted(rows_of(read_csv(spark, folder, FIELDS))) == [
+        (1, "a", 7, False),
+        (2, None, 8, False),
+        (3, name, None, False),
+        (4, " é", 9, False),
+    ]
+
+
+def test_a_compressed_part_does_not_grow_with_the_task_that_writes_it(spark, tmp_path):
+    longest, folder = COMPACT_CSV["maxRecordsPerFile"], tmp_path / "parts"
+    write_csv(spark.range(longest + 1, numPartitions=1), str(folder), **COMPACT_CSV)
+    parts = [gzip.decompress(part.read_bytes()) for part in sorted(folder.glob("part-*"))]
+    assert [part.count(b"\n") - 1 for part in parts] == [longest, 1]
+
+
 def test_further_date_formats_are_read_only_if_named(spark, tmp_path):
     texts = ["2024-1-15", "2024/01/15", "15.1.2024", "2024-01-15T23:59:59"]
     texts += ["2024/02/30", "15x1x2024", "2024-01-15T24:00:00"]
