@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from dockledger import session
 from dockledger.jobs.dashboard import (
     DASHBOARD_FEEDS,
     ensure_tables,
@@ -17,13 +18,14 @@ from dockledger.jobs.drops import orders_csv_load
 from dockledger.jobs.etl import CsvInputs, run_etl
 from dockledger.jobs.reporting import orders_clean, run_reports
 from dockledger.schemas import INVENTORY_FIELDS, ORDER_FIELDS
-from dockledger.storage.files import Location
-from dockledger.storage.mart import Mart
+from dockledger.storage.files import COMPACT_CSV, Location
+from dockledger.storage.mart import Mart, write_csv
 from dockledger.storage.publication import Publication
 from tests.support import (
     BULK_BYTES,
     assert_same_rows,
     bulky_orders,
+    feed,
     feed_table,
     file_times,
     rows_of,
@@ -93,6 +95,21 @@ def test_a_load_writes_nine_outputs_and_a_rerun_the_same(spark, tmp_path, site,
     assert "{'category': 1, 'quantity': 1}" in caplog.text
 
 
+def test_compressed_input_is_loaded_in_tasks_of_bounded_size(spark, tmp_path, site, monkeypatch):
+    monkeypatch.setattr(session, "_SORTABLE_SPLIT_BYTES", BULK_BYTES // 8)
+    inputs = CsvInputs(str(tmp_path / "orders"), str(tmp_path / "stock"), "row_id")
+    orders = feed(spark, "raw_orders", bulky_orders()).coalesce(1)
+    write_csv(orders, inputs.orders, **COMPACT_CSV | {"maxRecordsPerFile": 100})
+    write_csv(feed(spark, "raw_inventory", [{}]), inputs.inventory)
+    # As with a large input, there is no idle core for which Spark would make the splits smaller.
+    packed = {"spark.sql.files.minPartitionNum": 1, "spark.sql.files.openCostInBytes": 0}
+    with session.settings(spark, packed):
+        outputs = rows_of(run_etl(spark, inputs, site.folder))
+    assert ("orders", 1000, 10_000.0) in outputs and ("orders_cleaned", 1000, 10_000.0) in outputs
+    sorted_together = site.current.orders().groupBy("_metadata.file_path").count()
+    assert max(rows_of(sorted_together, "count")) <= (250,)
+
+
 def test_unreadable_dates_and_counts_get_the_input_refused(spark, tmp_path, site):
     # Damaged values, made up for the test.
     damaged = [{"order_date": "soon", "promised_delivery_days": "x"}, {"discount": "10%"}]
